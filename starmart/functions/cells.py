@@ -39,12 +39,16 @@ MISSING_SPELLINGS = (
 FIRST_DAY = "1677-09-22"
 LAST_DAY = "2262-04-11"
 
+_DIGITS = r"(?:\d++\.?+\d*+|\.\d++)"
 _INTEGER = r"^\s*+[+-]?+\d++\s*+\z"
-_NUMBER = r"^\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z"
-_USUAL_MONEY = r"^\$?+\d[\d,]*+\.?+\d*+\z"
+_NUMBER = rf"^\s*+[+-]?+{_DIGITS}(?:[eE][+-]?+\d++)?+\s*+\z"
+# As a decimal, a number with an exponent of six digits or more would take minutes to round. Such a number is
+# either too large or rounds to nothing, as does zero with any exponent.
+_MODERATE_NUMBER = rf"^\s*+[+-]?+{_DIGITS}(?:[eE][+-]?+0*\d{{1,5}})?\s*+\z"
+_VANISHING_NUMBER = rf"^\s*+[+-]?+(?:{_DIGITS}[eE]-0*+\d{{6,}}|(?:0++\.?+0*+|\.0++)[eE][+-]?+\d++)\s*+\z"
 _YEAR = r"^ *+[+-]?+\d{1,9}+ *+\z"
-_MONTH_DAY_YEAR = r"^ *+(\d{1,2})/(\d{1,2})/(\d{4}) *+\z"
-_YEAR_MONTH_DAY = r"^ *+\d{4}-\d\d-\d\d *+\z"
+_MONTH_DAY_YEAR = r"^\d\d?+/\d\d?+/\d{4}\z"
+_YEAR_MONTH_DAY = r"^\d{4}-\d\d-\d\d\z"
 
 _NUMBER_LIMIT = 1e16
 
@@ -78,10 +82,9 @@ def number_kind(column: str) -> Column:
 def parse_money(column: str) -> Column:
     """The amount, rounded half up to cents, of a number with '$' and ',' anywhere in it."""
     bare = F.replace(F.replace(column, F.lit("$")), F.lit(","))
-    # Extreme exponents are settled as doubles; as decimals they would expand to billions of digits.
-    size = F.abs(bare.try_cast("double"))
-    unusual = F.when(size < 0.001, "0").when(size <= _NUMBER_LIMIT, bare)
-    return F.when(F.rlike(column, F.lit(_USUAL_MONEY)), bare).when(bare.rlike(_NUMBER), unusual).try_cast(MONEY)
+    # Because the condition names `bare` twice, Spark computes it once and reuses it in all branches.
+    amount = F.when((bare != "") & bare.rlike(_MODERATE_NUMBER), bare.try_cast(MONEY))
+    return F.coalesce(amount, F.when(bare.rlike(_VANISHING_NUMBER), 0))
 
 
 def parse_hours(column: str) -> Column:
@@ -103,8 +106,9 @@ def parse_year(column: str) -> Column:
 
 def parse_date(column: str, formats: Sequence[str] = ()) -> Column:
     """The day written as 7/4/2011, 07/04/2011, 2011-07-04 or in one of the Spark datetime `formats`."""
-    text = F.col(column)
-    iso = F.when(text.rlike(_MONTH_DAY_YEAR), F.regexp_replace(text, _MONTH_DAY_YEAR, "$3-$1-$2"))
+    text = F.trim(column)
+    month_day = F.replace(F.substring_index(text, "/", 2), F.lit("/"), F.lit("-"))
+    iso = F.when(text.rlike(_MONTH_DAY_YEAR), F.concat_ws("-", F.substring_index(text, "/", -1), month_day))
     iso = iso.when(text.rlike(_YEAR_MONTH_DAY), text)
-    day = F.coalesce(iso.try_cast("date"), *(F.try_to_date(F.trim(text), pattern) for pattern in formats))
-    return F.when(day.between(FIRST_DAY, LAST_DAY), day)
+    day = F.coalesce(iso.try_cast("date"), *(F.try_to_date(text, pattern) for pattern in formats))
+    return F.when((day >= FIRST_DAY) & (day <= LAST_DAY), day)

@@ -25,11 +25,12 @@ def amount_ladder(df: DataFrame, group: Sequence[str], amount: str, rows: str |
     `BAND_WIDTH`. A band has at most 100 * `BAND_WIDTH` distinct amounts however many rows there are; one
     window runs inside each band, and a second one over the bands' subtotals.
     """
-    steps = df.groupBy(*group, F.col(amount).alias("amount")).agg(F.sum(rows or F.lit(1)).alias("ties"))
-    # As a struct, a group with null labels still matches itself, and join and window share one shuffle.
-    steps = steps.select(
-        F.struct(*group).alias("group"), quotient(F.col("amount"), BAND_WIDTH).alias("band"), "amount", "ties"
-    )
+    amounts = df.where(F.isnotnull(amount))
+    steps = amounts.groupBy(*group, F.col(amount).alias("amount")).agg(F.sum(rows or F.lit(1)).alias("ties"))
+    # Neither key of the join below can be null. So a group with null labels still matches itself, and both
+    # sides keep the same plan, whose shuffle Spark then computes only once.
+    band = F.zeroifnull(quotient(F.col("amount"), BAND_WIDTH))
+    steps = steps.select(F.struct(*group).alias("group"), band.alias("band"), "amount", "ties")
     step_amount = F.col("amount") * F.col("ties")
 
     whole_group = Window.partitionBy("group")

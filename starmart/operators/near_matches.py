@@ -5,50 +5,52 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-PIECE_LENGTH = 64
+from starmart.scratch import materialize
+
+LONGEST_PIECE = 64
 
 
 def one_edit_links(df: DataFrame, id_column: str, text: str, block: Sequence[str] = ()) -> DataFrame:
     """Edges (`src`, `dst`) that connect exactly the rows of a block whose texts are one edit apart.
 
     An edit inserts, deletes or replaces one code point. Texts must be distinct within a block, and the
-    block columns must not be null.
+    block columns must not be null. `df` is read twice, so it should be a stored table.
 
     Every text yields the patterns `prefix ? suffix` that it fits, with the wildcard on each character and
     in each gap. Two texts are one edit apart exactly if they share a pattern. So the rows of a pattern are
     all linked to each other, and an edge from each to the smallest id connects them. A pattern has at
     most one row per Unicode character, however large the block is.
     """
-    patterns = _wildcard_patterns(df, id_column, text, block)
+    pieces = _pieces(df, id_column, text, block)
+    # A piece whose surroundings no other text has cannot hold the edit. That rules out nearly all of them.
+    shared = materialize(pieces.groupBy("high", "low").count().where("count > 1"))
+    places = pieces.join(shared, ["high", "low"], "semi").withColumn("place", F.expr("explode(sequence(0, places - 1))"))
+    rest = F.expr("concat(left(piece, place), substr(piece, place + covers + 1))")
+    patterns = places.select("src", *_digest("high", "low", "place", rest))
     smallest = F.min("src").over(Window.partitionBy("high", "low"))
     return patterns.select("src", smallest.alias("dst")).where("src != dst").distinct()
 
 
-def _wildcard_patterns(df: DataFrame, id_column: str, text: str, block: Sequence[str]) -> DataFrame:
-    """One row per id (`src`) and pattern, as a 128-bit digest (`high`, `low`).
+def _pieces(df: DataFrame, id_column: str, text: str, block: Sequence[str]) -> DataFrame:
+    """Cut each text in halves, or in more pieces if it is long, once for each kind of wildcard.
 
-    A text is cut into pieces, and what surrounds a piece is digested once for all patterns inside it.
-    This keeps a pasted note of thousands of characters cheap while all of it is compared.
+    The wildcard `covers` one character or, in a gap, none, and has `places` positions in the `piece`. The
+    block and all the text around the piece go into a 128-bit digest (`high`, `low`). So even a pasted note
+    of thousands of characters is compared whole, without being copied once per character.
     """
-    # The wildcard covers one character or, in a gap, none.
     texts = df.select(
         F.col(id_column).alias("src"), *block, F.col(text).alias("text"), F.expr("explode(array(0, 1)) AS covers")
     )
     pieces = (
-        texts.withColumn("last_place", F.expr("length(text) - covers"))
-        .where("last_place >= 0")
-        .withColumn("start", F.expr(f"explode(sequence(0, last_place, {PIECE_LENGTH}))"))
+        texts.withColumn("all_places", F.expr("length(text) + 1 - covers"))
+        .where("all_places > 0")
+        .withColumn("step", F.expr(f"int(least(ceil(all_places / 2), {LONGEST_PIECE}))"))
+        .withColumn("start", F.expr("explode(sequence(0, all_places - 1, step))"))
+        .withColumn("places", F.expr("least(step, all_places - start)"))
     )
-    before, behind = F.expr("left(text, start)"), F.expr(f"substr(text, start + {PIECE_LENGTH} + covers)")
-    pieces = pieces.select(
-        "src",
-        "covers",
-        *_digest(*block, before, behind),
-        F.expr(f"substr(text, start + 1, {PIECE_LENGTH - 1} + covers) AS piece"),
-        F.expr(f"sequence(0, least({PIECE_LENGTH - 1}, last_place - start)) AS places"),
-    )
-    rest = F.expr("concat(left(piece, place), substr(piece, place + covers + 1))")
-    return pieces.withColumn("place", F.explode("places")).select("src", *_digest("high", "low", "place", rest))
+    before, behind = F.expr("left(text, start)"), F.expr("substr(text, start + places + covers)")
+    piece = F.expr("substr(text, start + 1, places - 1 + covers)")
+    return pieces.select("src", "covers", "places", piece.alias("piece"), *_digest(*block, "all_places", before, behind))
 
 
 def _digest(*parts: Column | str) -> list[Column]:

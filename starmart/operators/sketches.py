@@ -13,8 +13,9 @@ DISTINCT_SKETCH_BITS = 14
 
 
 def row_digest(columns: Sequence[str]) -> Column:
-    """A hash of several cells in which null is a value with a position. `xxhash64` alone skips nulls."""
-    return F.xxhash64(*columns, *map(F.isnull, columns))
+    """A hash of several text cells. Null counts as empty text, since `xxhash64` alone would skip it."""
+    empty = F.lit("")
+    return F.xxhash64(*(F.coalesce(column, empty) for column in columns))
 
 
 def estimate_distinct(df: DataFrame, subjects: Mapping[str, Column | str]) -> DataFrame:

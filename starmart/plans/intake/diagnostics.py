@@ -9,6 +9,7 @@ from starmart.functions.pay import gross_pay
 from starmart.operators.aggregates import group_sum
 from starmart.operators.cleaning import normalize_missing
 from starmart.operators.profiling import cells_of
+from starmart.operators.sketches import row_digest
 from starmart.plans.intake.records import MINIMUM_SALARY, convert_cells
 from starmart.schema import MONEY_COLUMNS, RAW_COLUMNS, RECORD_COLUMNS
 
@@ -46,9 +47,9 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
 
 def duplicate_groups(raw: DataFrame) -> DataFrame:
     """The converted records that several raw rows share: `copies` rows in `raw_forms` different spellings."""
-    forms = normalize_missing(raw, RAW_COLUMNS).groupBy(*RAW_COLUMNS).count()
-    groups = group_sum(convert_cells(forms, keep=["count"]), RECORD_COLUMNS, copies="count", raw_forms=F.lit(1))
-    return groups.where("copies > 1")
+    forms = normalize_missing(raw, RAW_COLUMNS).withColumn("form", row_digest(RAW_COLUMNS))
+    groups = convert_cells(forms, keep=["form"]).groupBy(*RECORD_COLUMNS)
+    return groups.agg(F.count("*").alias("copies"), F.count_distinct("form").alias("raw_forms")).where("copies > 1")
 
 
 def load_reconciliation(raw: DataFrame) -> DataFrame:

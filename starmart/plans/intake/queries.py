@@ -36,7 +36,7 @@ def clean_money(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Show the date that each distinct start-date text of the export becomes, and how often it occurs."""
-    return diagnostics.date_spellings(read_export(spark, folder))
+    return diagnostics.date_spellings(read_export(spark, folder, spread=False))
 
 
 def clean_payroll(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,7 +46,7 @@ def clean_payroll(spark: SparkSession, folder: str) -> DataFrame:
 
 def rejected_rows(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Keep the rows whose salary is missing, unreadable or under 1 in `<target>/rejected_rows`."""
-    rejected = diagnostics.rejected_rows(read_export(spark, folder))
+    rejected = diagnostics.rejected_rows(read_export(spark, folder, spread=False))
     return write_table(rejected, f"{target or scratch_path(spark, 'quarantine')}/rejected_rows", "overwrite")
 
 

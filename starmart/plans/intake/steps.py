@@ -20,12 +20,12 @@ from starmart.star import Star
 
 def normalize_missing(spark: SparkSession, folder: str) -> DataFrame:
     """The export with every spelling of a missing value turned into null."""
-    return cleaning.normalize_missing(tables.read_export(spark, folder))
+    return cleaning.normalize_missing(tables.read_export(spark, folder, spread=False))
 
 
 def drop_columns(spark: SparkSession, folder: str) -> DataFrame:
     """The export without the middle initial, which identifies nobody."""
-    return cleaning.drop_columns(tables.read_export(spark, folder), OPTIONAL_COLUMNS)
+    return cleaning.drop_columns(tables.read_export(spark, folder, spread=False), OPTIONAL_COLUMNS)
 
 
 def fill_text(spark: SparkSession, folder: str) -> DataFrame:

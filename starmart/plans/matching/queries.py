@@ -15,5 +15,5 @@ def link_employee_identities(spark: SparkSession, folder: str) -> DataFrame:
 
 def cluster_title_spellings(spark: SparkSession, folder: str) -> DataFrame:
     """Group the export's mistyped job titles with their usual spelling, so that reports need not split them."""
-    clusters = spellings.cluster_spellings(read_export(spark, folder), "title_description")
+    clusters = spellings.cluster_spellings(read_export(spark, folder, spread=False), "title_description")
     return clusters.withColumnsRenamed({"label": "cleaned_title", "usual": "usual_title"})

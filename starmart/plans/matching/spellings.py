@@ -34,8 +34,7 @@ def link_employee_identities(employees: DataFrame) -> DataFrame:
         "agency_start_date",
         "stack(2, 'last', last_name, first_name, 'first', first_name, last_name) AS (which, name, other_name)",
     )
-    shared_blocks = materialize(names.groupBy(*block).count().where("count > 1"))
-    linked = connected_components(one_edit_links(names.join(shared_blocks, block, "semi"), "node", "name", block))
+    linked = connected_components(one_edit_links(names, "node", "name", block))
 
     sizes = group_sum(linked.join(spellings, "node"), ["component"], members="ids")
     persons = spellings.join(linked.join(materialize(sizes), "component"), "node", "left")

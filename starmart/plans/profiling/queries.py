@@ -25,7 +25,7 @@ def profile_table(
 
 def profile_shape(spark: SparkSession, folder: str) -> DataFrame:
     """The export's numbers of rows and columns."""
-    return profiling.profile_shape(read_export(spark, folder))
+    return profiling.profile_shape(read_export(spark, folder, spread=False))
 
 
 def profile_types(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,27 +35,27 @@ def profile_types(spark: SparkSession, folder: str) -> DataFrame:
 
 def profile_nulls(spark: SparkSession, folder: str) -> DataFrame:
     """Each column's missing cells, as a count and a percentage."""
-    return profiling.profile_nulls(_cells(spark, folder))
+    return profiling.profile_nulls(_cells(spark, folder, spread=False))
 
 
 def profile_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The number of rows that merely repeat another."""
-    return profiling.profile_duplicates(_cells(spark, folder))
+    return profiling.profile_duplicates(_cells(spark, folder, spread=False))
 
 
 def profile_bad_values(spark: SparkSession, folder: str, column: str = SALARY_COLUMN) -> DataFrame:
     """The number of salaries that are present but unreadable."""
-    return profiling.profile_bad_values(_cells(spark, folder), column)
+    return profiling.profile_bad_values(_cells(spark, folder, spread=False), column)
 
 
 def profile_numeric(spark: SparkSession, folder: str, column: str = SALARY_COLUMN) -> DataFrame:
     """The number, mean and extremes of the readable salaries."""
-    return profiling.profile_numeric(_cells(spark, folder), column)
+    return profiling.profile_numeric(_cells(spark, folder, spread=False), column)
 
 
 def profile_cardinality(spark: SparkSession, folder: str, columns: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
     """The exact number of distinct texts in each category column."""
-    return profiling.profile_cardinality(_cells(spark, folder), columns)
+    return profiling.profile_cardinality(_cells(spark, folder, spread=False), columns)
 
 
 def profile_by_year(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,5 +76,5 @@ def approx_frequent_values(spark: SparkSession, folder: str, share: float = 0.01
     return sketches.frequent_values(_cells(spark, folder), RAW_COLUMNS, share)
 
 
-def _cells(spark: SparkSession, folder: str) -> DataFrame:
-    return staging_rows(read_export(spark, folder))
+def _cells(spark: SparkSession, folder: str, spread: bool = True) -> DataFrame:
+    return staging_rows(read_export(spark, folder, spread))

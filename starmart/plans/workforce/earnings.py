@@ -7,7 +7,7 @@ from starmart.functions.exact import ratio
 from starmart.functions.pay import gross_pay, years_of_service
 from starmart.operators.distribution import amount_ladder, gini, rows_for_half, top_share
 from starmart.operators.ranking import largest_first, top_k_per_group
-from starmart.plans.workforce.employees import employee_agency_pay
+from starmart.plans.workforce.employees import employee_agency_pay, employee_year_pay
 from starmart.schema import AGENCY
 from starmart.star import Star
 
@@ -36,10 +36,10 @@ def overtime_concentration(star: Star) -> DataFrame:
     )
 
 
-def pay_inequality(years: DataFrame) -> DataFrame:
-    """From `employee_years` with positive pay: each year's Gini coefficient and the top percent's share."""
+def pay_inequality(star: Star) -> DataFrame:
+    """Among each year's employees with positive pay: the Gini coefficient and the top percent's share."""
     return (
-        amount_ladder(years.where("gross_pay > 0"), ["fiscal_year"], "gross_pay")
+        amount_ladder(employee_year_pay(star).where("gross_pay > 0"), ["fiscal_year"], "gross_pay")
         .groupBy("fiscal_year")
         .agg(
             F.max("group_rows").alias("employees"),

@@ -46,6 +46,12 @@ def employee_agency_pay(star: Star, amount: Column | str) -> DataFrame:
     return group_sum(postings, ["employee_id", "last_name", "first_name", "fiscal_year", AGENCY.label], pay="pay")
 
 
+def employee_year_pay(star: Star) -> DataFrame:
+    """The `gross_pay` of `employee_years` alone, which spares the search for the main job."""
+    postings = _postings(star, F.sum(gross_pay()).alias("gross"))
+    return group_sum(postings, ["employee_id", "fiscal_year"], gross_pay="gross")
+
+
 def last_year(*columns: str) -> Column:
     """A struct of the employee's `columns` one fiscal year earlier; null if they had no row then."""
     return _neighbour_year(-1, columns)

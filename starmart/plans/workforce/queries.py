@@ -53,7 +53,7 @@ def overtime_concentration(spark: SparkSession, folder: str) -> DataFrame:
 
 def pay_inequality(spark: SparkSession, folder: str) -> DataFrame:
     """How unequally each fiscal year's pay is spread over employees."""
-    return earnings.pay_inequality(_years(spark, folder))
+    return earnings.pay_inequality(Star.open(spark, folder))
 
 
 def tenure_pay_bands(spark: SparkSession, folder: str) -> DataFrame:

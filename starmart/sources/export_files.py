@@ -15,6 +15,7 @@ from pyspark.sql.streaming import DataStreamReader
 from starmart.operators.cleaning import normalize_missing
 from starmart.schema import HEADERS
 from starmart.scratch import materialize
+from starmart.sources.folders import EVERY_FILE
 
 LINE_KINDS = ("empty", "misquoted", "long", "short", "complete")
 LINES_PER_VOLUME = 2_000_000
@@ -61,6 +62,11 @@ class ExportFiles:
         cells = fields.withColumns({column: _unquote(F.col(column)) for column in self.headers})
         return normalize_missing(cells, list(self.headers))
 
+    def absent_columns(self) -> list[str]:
+        """The wanted columns that none of the files has."""
+        found = self.layouts.selectExpr(*(f"any(places[{index}] >= 0)" for index in range(len(self.headers)))).first()
+        return [column for column, is_found in zip(self.headers, found) if not is_found]
+
     def rejected_lines(self) -> DataFrame:
         """The lines that cannot be read safely, with the `reason`: 'misquoted' or 'long'."""
         rejected = self._checked_lines().where("kind IN ('misquoted', 'long')")
@@ -98,7 +104,7 @@ def scan_csv(spark: SparkSession, path: str, headers: Mapping[str, str] = HEADER
 
 def read_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """The lines of all files at or below `path`, as a table or a stream, with the block that each is from."""
-    text = reader.option("recursiveFileLookup", True).text(str(path), lineSep="\n")
+    text = reader.options(**EVERY_FILE).text(str(path), lineSep="\n")
     return text.selectExpr(
         "_metadata.file_path AS source_file",
         "_metadata.file_block_start AS block_start",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.schema import CHANGES_SCHEMA, FEED_SCHEMA, HEADERS, LINE_ARCHIVE_SCHEMA, OPTIONAL_COLUMNS
+from starmart.sources.folders import Folder
 
 
 def read_table(spark: SparkSession, folder: str, name: str, schema: str | None = None) -> DataFrame:
@@ -45,9 +46,17 @@ def as_export(df: DataFrame) -> DataFrame:
     return df.select(*(cell.cast("string").alias(column) for column, cell in cells.items()))
 
 
-def read_export(spark: SparkSession, folder: str) -> DataFrame:
-    """The current export, `payroll_raw`: one row of uncleaned text per person, job and fiscal year."""
-    return as_export(read_table(spark, folder, "payroll_raw"))
+def read_export(spark: SparkSession, folder: str, spread: bool = True) -> DataFrame:
+    """The current export, `payroll_raw`: one row of uncleaned text per person, job and fiscal year.
+
+    Spark reads a file of a few megabytes in one task, though parsing it is work for several. Such a file is
+    dealt out to the cores unless `spread` is off; a larger export has splits enough and is never shuffled.
+    """
+    raw, cores = as_export(read_table(spark, folder, "payroll_raw")), spark.sparkContext.defaultParallelism
+    if not spread or 2 * len(raw.inputFiles()) >= cores:
+        return raw
+    megabytes = Folder(spark, folder).size("payroll_raw.parquet") >> 20
+    return raw.repartition(min(cores, 2 * megabytes)) if 0 < megabytes < 2 * cores else raw
 
 
 def read_feed(spark: SparkSession, folder: str) -> DataFrame:

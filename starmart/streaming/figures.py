@@ -15,6 +15,7 @@ from starmart.operators.ranking import largest_first
 from starmart.plans.intake.records import clean_payroll
 from starmart.plans.reports.spending import overtime_ranking
 from starmart.schema import AGENCY, FACT_TABLE, LOCATION, RAW_COLUMNS
+from starmart.scratch import materialize
 from starmart.sources.releases import Release
 from starmart.sources.tables import empty_table
 from starmart.star import Star
@@ -87,7 +88,7 @@ def _keep_current(
     finish: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
     def replace(release: Release, figures: DataFrame) -> None:
-        release.replace(table, finish(figures) if finish else figures)
+        release.replace(table, finish(materialize(figures)) if finish else figures)
 
     spark = totals.sparkSession
     release = Release.latest(spark, target)

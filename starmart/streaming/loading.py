@@ -7,6 +7,7 @@ therefore has no watermark; it holds one key per distinct record, in RocksDB.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from starmart.operators.numbering import largest_id
 from starmart.plans.intake.records import clean_payroll
 from starmart.plans.intake.staging import REJECTED_LINES_TABLE
 from starmart.plans.warehouse import corrections
@@ -69,17 +70,20 @@ def load_warehouse(feed: DataFrame, target: str, every: str | None = None) -> St
         for dimension in DIMENSIONS:
             release.create(dimension.table, typed(dimension.columns))
         create_fact(release)
-        release.notes["streamed_records"] = 0
+        release.notes.update(last_id=0, last_id_as_of=1)
         release.publish()
-    elif "streamed_records" not in release.notes:
+    elif "last_id" not in release.notes:
         raise ValueError(f"{target} was loaded by another job, so the stream would not recognise its records")
 
     def load(release: Release, new_records: DataFrame) -> None:
-        records = assign_fact_key(new_records, after=release.notes["streamed_records"])
+        # The noted id saves a scan of the fact, unless another job has published in between.
+        is_noted = release.notes["last_id_as_of"] == release.number
+        last_id = release.notes["last_id"] if is_noted else largest_id(release.table(FACT_TABLE), "payroll_id")
+        records = assign_fact_key(new_records, after=last_id)
         extend_dimensions(release, records)
         members = {dimension: release.table(dimension.table) for dimension in DIMENSIONS}
         append_fact(release, build_fact(records, members), periods=members[TIME].count())
-        release.notes["streamed_records"] += records.count()
+        release.notes.update(last_id=last_id + records.count(), last_id_as_of=release.number + 1)
 
     writer = clean_payroll(feed).writeStream.foreachBatch(publishing(spark, target, load))
     return start(spark, writer, target, every, large_state=True)

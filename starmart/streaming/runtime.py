@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from starmart.scratch import scratch_scope
+from starmart.sources.folders import EVERY_FILE
 from starmart.sources.releases import Release
 
 # State that grows with the data belongs on the executors' disks, not in their heaps.
@@ -21,7 +22,7 @@ LARGE_STATE = {
 
 def read_landing(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """The rows of the Parquet files that land at or below `folder`, as a stream."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(str(folder))
+    return spark.readStream.schema(schema).options(**EVERY_FILE).parquet(str(folder))
 
 
 def start(
@@ -51,7 +52,8 @@ def publishing(
     """A `foreachBatch` function that publishes, in one release, whatever `apply` writes for a batch.
 
     The release notes the batch's number. If the job dies after publishing and before Spark has recorded the
-    batch, Spark hands it over again, and it is recognised and skipped.
+    batch, Spark hands it over again, and it is recognised and skipped. `apply` must read its batch once and to
+    the end, because only then does a stateful operator save its state.
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -60,7 +62,6 @@ def publishing(
         if batch_id < last_batch:
             raise RuntimeError(f"The checkpoint under {target} is older than the tables published there")
         if batch_id == last_batch:
-            # A stateful operator saves its state only when the batch is read to its end.
             batch.write.format("noop").mode("overwrite").save()
             return
 
