@@ -1,6 +1,7 @@
 """What agencies pay above or below others for the same job titles."""
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
@@ -10,72 +11,71 @@ from starmart.functions.labels import label
 from starmart.functions.literals import array_literal
 from starmart.operators.aggregates import group_sum, union_all
 from starmart.operators.numbering import number_rows
-from starmart.schema import AGENCY, TITLE
+from starmart.schema import AGENCY, TITLE, Dimension
 from starmart.scratch import materialize
 from starmart.session import map_together
 from starmart.star import Star
 
-_DIMENSIONS = (AGENCY, TITLE)
-
 
 def agency_pay_premiums(star: Star, penalty: float = 10.0) -> DataFrame:
     """The `pay_factor` of every agency and title among annual salaries; 1.1 means a tenth above the rest.
 
     The centred log salary is fitted as an agency effect plus a title effect, minimising the squared errors
     plus `penalty` times the squared effects. Rows of the same agency and title are merged into one weighted
-    row first, which leaves the solution unchanged, so the solver never iterates over the fact.
+    cell first, which leaves the solution unchanged, so the solver never iterates over the fact.
     """
     salaried = star.with_fact(star.fact.where("base_salary > 0"))
-    sums = salaried.member_sums(_DIMENSIONS, by=["pay_basis"], rows=F.lit(1), logs=F.log("base_salary"))
+    sums = salaried.member_sums([AGENCY, TITLE], by=["pay_basis"], rows=F.lit(1), logs=F.log("base_salary"))
     annual = sums.where((label("pay_basis") == "PER ANNUM") & F.isnotnull(AGENCY.label))
     cells = materialize(group_sum(annual, [AGENCY.label, TITLE.label], rows="rows", logs="logs"))
 
-    def indexed_labels(dimension):
+    def indexed_labels(dimension: Dimension) -> DataFrame:
         return number_rows(group_sum(cells, [dimension.label], fact_rows="rows"), dimension.name, after=-1)
 
-    labels = map_together(cells.sparkSession, indexed_labels, _DIMENSIONS)
-    mean = cells.agg(F.sum("logs") / F.sum("rows")).first()[0]
-    design = cells.withColumn("target", F.col("logs") / F.col("rows") - F.lit(mean))
+    labels = map_together(cells.sparkSession, indexed_labels, (AGENCY, TITLE))
+    mean = cells.agg(F.sum("logs") / F.sum("rows")).scalar()
+    design = cells.withColumn("target", F.col("logs") / F.col("rows") - mean)
     for dimension, table in labels.items():
         design = design.join(table.drop("fact_rows"), dimension.label)
-    effects = array_literal(_ridge_effects(design, penalty) if mean is not None else [], "double")
+    effects = _ridge_effects(design, {dimension.name: table.count() for dimension, table in labels.items()}, penalty)
 
-    first_slots = {AGENCY: 0, TITLE: labels[AGENCY].count()}
-    return union_all(
-        table.select(
+    def factors(dimension: Dimension) -> DataFrame:
+        effect = F.get(array_literal(effects[dimension.name], "double"), F.col(dimension.name).cast("int"))
+        return labels[dimension].select(
             F.lit(dimension.name).alias("dimension"),
             F.col(dimension.label).alias("cleaned_label"),
             "fact_rows",
-            F.exp(F.zeroifnull(F.get(effects, F.col(dimension.name).cast("int") + first_slots[dimension]))).alias(
-                "pay_factor"
-            ),
+            F.exp(effect).alias("pay_factor"),
         )
-        for dimension, table in labels.items()
-    )
+
+    return union_all(map(factors, labels))
 
 
-def _ridge_effects(design: DataFrame, penalty: float) -> list[float]:
-    """The agencies' effects followed by the titles', by index; none if all cells are paid alike."""
-    indexes = [dimension.name for dimension in _DIMENSIONS]
-    design = materialize(design.select(*indexes, "target", F.col("rows").cast("double")))
-    targets = VectorAssembler(inputCols=["target"], outputCol="vector").transform(design)
-    deviation = float(targets.select(Summarizer.std(F.col("vector"), F.col("rows"))).first()[0][0])
+def _ridge_effects(design: DataFrame, sizes: dict[str, int], penalty: float) -> dict[str, list[float]]:
+    """Fit `target`, weighted by `rows`, on the index columns in `sizes`. Returns each one's effects by index."""
+    indexes = list(sizes)
+    # Spark fixes the effect of a constant indicator, such as that of an only agency, at zero. One extra cell
+    # without any indicator prevents that and adds nothing to the error.
+    neutral = design.sparkSession.range(1).select(*map(F.lit, [*sizes.values(), 0.0, 1.0]))
+    design = materialize(design.select(*indexes, "target", "rows").union(neutral))
+    summary = Summarizer.std(array_to_vector(F.array("target")), F.col("rows"))
+    (deviation,), rows = design.agg(summary, F.sum("rows")).first()
     if deviation < 1e-9:
-        return []
+        return {index: [0.0] * size for index, size in sizes.items()}
 
     indicators = [f"is_{index}" for index in indexes]
-    encoded = OneHotEncoder(inputCols=indexes, outputCols=indicators, dropLast=False).fit(design).transform(design)
-    encoded = VectorAssembler(inputCols=indicators, outputCol="features").transform(encoded)
-    # Spark averages the squared errors and divides its penalty by the target's standard deviation.
-    strength = penalty * deviation / design.agg(F.sum("rows")).first()[0]
+    encoded = OneHotEncoder(inputCols=indexes, outputCols=indicators, dropLast=True).fit(design).transform(design)
     ridge = LinearRegression(
         labelCol="target",
         weightCol="rows",
-        regParam=strength,
+        # Spark averages the squared errors and divides its penalty by the target's standard deviation.
+        regParam=penalty * deviation / rows,
         fitIntercept=False,
         standardization=False,
         solver="l-bfgs",
         tol=1e-13,
         maxIter=2000,
     )
-    return ridge.fit(encoded).coefficients.toArray().tolist()
+    model = ridge.fit(VectorAssembler(inputCols=indicators, outputCol="features").transform(encoded))
+    coefficients = iter(model.coefficients.toArray().tolist())
+    return {index: [next(coefficients) for _ in range(size)] for index, size in sizes.items()}

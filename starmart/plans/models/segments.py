@@ -33,7 +33,8 @@ def cluster_pay_profiles(fact: DataFrame, segments: int = 8, seed: int = 0) -> D
         for name, mean, deviation in zip(MEASURES, means, deviations)
     )
     points = logs.select("payroll_id", F.array(*scaled).alias("point")).withColumn("features", array_to_vector("point"))
-    model = KMeans(k=segments, seed=seed, predictionCol="cluster", tol=0.01).fit(points)
+    # The block solver fails if there are fewer distinct points than segments.
+    model = KMeans(k=segments, seed=seed, predictionCol="cluster", tol=0.01, solver="row").fit(points)
     assigned = model.transform(points)
 
     # The model's centres date from before the last assignment, so the segments' true means are taken anew.
