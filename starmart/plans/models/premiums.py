@@ -1,81 +1,71 @@
 """What agencies pay above or below others for the same job titles."""
 
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.labels import label
 from starmart.functions.literals import array_literal
-from starmart.operators.aggregates import group_sum, union_all
+from starmart.operators.aggregates import group_sum
 from starmart.operators.numbering import number_rows
-from starmart.schema import AGENCY, TITLE, Dimension
+from starmart.schema import AGENCY, TITLE
 from starmart.scratch import materialize
-from starmart.session import map_together
 from starmart.star import Star
 
+LARGEST_ERROR = 5e-4
+MAX_PASSES = 1000
+
+_SIDES = ("agency", "title")
+
 
 def agency_pay_premiums(star: Star, penalty: float = 10.0) -> DataFrame:
     """The `pay_factor` of every agency and title among annual salaries; 1.1 means a tenth above the rest.
 
     The centred log salary is fitted as an agency effect plus a title effect, minimising the squared errors
     plus `penalty` times the squared effects. Rows of the same agency and title are merged into one weighted
-    cell first, which leaves the solution unchanged, so the solver never iterates over the fact.
+    cell first, which leaves the solution unchanged, so the fit never iterates over the fact.
     """
     salaried = star.with_fact(star.fact.where("base_salary > 0"))
     sums = salaried.member_sums([AGENCY, TITLE], by=["pay_basis"], rows=F.lit(1), logs=F.log("base_salary"))
     annual = sums.where((label("pay_basis") == "PER ANNUM") & F.isnotnull(AGENCY.label))
-    cells = materialize(group_sum(annual, [AGENCY.label, TITLE.label], rows="rows", logs="logs"))
+    cells = group_sum(annual, [AGENCY.label, TITLE.label], rows="rows", logs="logs")
+    cells = materialize(cells.toDF(*_SIDES, "rows", "logs"))
 
-    def indexed_labels(dimension: Dimension) -> DataFrame:
-        return number_rows(group_sum(cells, [dimension.label], fact_rows="rows"), dimension.name, after=-1)
+    sides = cells.unpivot("rows", list(_SIDES), "dimension", "cleaned_label")
+    labels = number_rows(group_sum(sides, ["dimension", "cleaned_label"], fact_rows="rows"), "slot", after=-1)
+    labels = labels.withColumn("slot", F.col("slot").cast("int"))
+    for side in _SIDES:
+        slots = labels.where(F.col("dimension") == side).select(F.col("cleaned_label").alias(side), "slot")
+        cells = cells.join(slots, side).drop(side).withColumnRenamed("slot", side)
 
-    labels = map_together(cells.sparkSession, indexed_labels, (AGENCY, TITLE))
-    mean = cells.agg(F.sum("logs") / F.sum("rows")).scalar()
-    design = cells.withColumn("target", F.col("logs") / F.col("rows") - mean)
-    for dimension, table in labels.items():
-        design = design.join(table.drop("fact_rows"), dimension.label)
-    effects = _ridge_effects(design, {dimension.name: table.count() for dimension, table in labels.items()}, penalty)
+    effects = array_literal(_ridge_effects(materialize(cells), labels.count(), penalty), "double")
+    return labels.select("dimension", "cleaned_label", "fact_rows", F.exp(F.get(effects, "slot")).alias("pay_factor"))
 
-    def factors(dimension: Dimension) -> DataFrame:
-        effect = F.get(array_literal(effects[dimension.name], "double"), F.col(dimension.name).cast("int"))
-        return labels[dimension].select(
-            F.lit(dimension.name).alias("dimension"),
-            F.col(dimension.label).alias("cleaned_label"),
-            "fact_rows",
-            F.exp(effect).alias("pay_factor"),
-        )
 
-    return union_all(map(factors, labels))
+def _ridge_effects(cells: DataFrame, slots: int, penalty: float) -> np.ndarray:
+    """The effect in each slot, by conjugate gradients with one aggregation over the cells per pass.
 
+    Only vectors with one number per label leave the cluster. An effect's error is at most the residual
+    divided by the penalty, which gives a stopping rule that holds at any size. MLlib's solver stops on the
+    relative change of the loss instead, which among billions of rows no longer shows the rare titles.
+    """
 
-def _ridge_effects(design: DataFrame, sizes: dict[str, int], penalty: float) -> dict[str, list[float]]:
-    """Fit `target`, weighted by `rows`, on the index columns in `sizes`. Returns each one's effects by index."""
-    indexes = list(sizes)
-    # Spark fixes the effect of a constant indicator, such as that of an only agency, at zero. One extra cell
-    # without any indicator prevents that and adds nothing to the error.
-    neutral = design.sparkSession.range(1).select(*map(F.lit, [*sizes.values(), 0.0, 1.0]))
-    design = materialize(design.select(*indexes, "target", "rows").union(neutral))
-    summary = Summarizer.std(array_to_vector(F.array("target")), F.col("rows"))
-    (deviation,), rows = design.agg(summary, F.sum("rows")).first()
-    if deviation < 1e-9:
-        return {index: [0.0] * size for index, size in sizes.items()}
+    def per_slot(for_agency: Column | str, for_title: Column | str) -> np.ndarray:
+        shares = cells.select(F.explode(F.create_map("agency", for_agency, "title", for_title)))
+        totals = dict(shares.groupBy("key").agg(F.sum("value")).collect())
+        return np.array([totals[slot] for slot in range(slots)], dtype=float)
 
-    indicators = [f"is_{index}" for index in indexes]
-    encoded = OneHotEncoder(inputCols=indexes, outputCols=indicators, dropLast=True).fit(design).transform(design)
-    ridge = LinearRegression(
-        labelCol="target",
-        weightCol="rows",
-        # Spark averages the squared errors and divides its penalty by the target's standard deviation.
-        regParam=penalty * deviation / rows,
-        fitIntercept=False,
-        standardization=False,
-        solver="l-bfgs",
-        tol=1e-13,
-        maxIter=2000,
-    )
-    model = ridge.fit(VectorAssembler(inputCols=indicators, outputCol="features").transform(encoded))
-    coefficients = iter(model.coefficients.toArray().tolist())
-    return {index: [next(coefficients) for _ in range(size)] for index, size in sizes.items()}
+    rows, logs = per_slot("rows", "rows"), per_slot("logs", "logs")
+    diagonal = rows + penalty
+    effects, residual = np.zeros(slots), logs - rows * logs.sum() / max(rows.sum(), 1)
+    direction = residual / diagonal
+    for _ in range(MAX_PASSES):
+        if np.linalg.norm(residual) <= penalty * LARGEST_ERROR:
+            return effects
+        moves, weight = array_literal(direction, "double"), F.col("rows")
+        response = diagonal * direction + per_slot(weight * F.get(moves, "title"), weight * F.get(moves, "agency"))
+        remaining = residual @ (residual / diagonal)
+        step = remaining / (direction @ response)
+        effects, residual = effects + step * direction, residual - step * response
+        direction = residual / diagonal + residual @ (residual / diagonal) / remaining * direction
+    raise RuntimeError(f"The pay premiums did not converge in {MAX_PASSES} passes")

@@ -4,6 +4,7 @@ Rows travel between executors and the database in parallel. Only DDL and single-
 application's own connection. Replacing tables together needs transactional DDL, as in PostgreSQL and Derby.
 """
 
+import os
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -12,7 +13,7 @@ from dataclasses import dataclass, field
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.scratch import runs_locally, scratch_path
+from starmart.scratch import runs_locally
 from starmart.session import map_together
 
 BATCH_SIZE = 5000
@@ -148,8 +149,7 @@ def open_database(spark: SparkSession, url: str | None = None) -> Iterator[Datab
         raise ValueError(f"Pass a database address or set {URL_SETTING}; executors cannot reach an embedded one.")
 
     # Derby would otherwise write its log into the working directory.
-    log = scratch_path(spark, "derby-log").removeprefix("file:")
-    spark._jvm.java.lang.System.getProperties().putIfAbsent("derby.stream.error.file", log)
+    spark._jvm.java.lang.System.getProperties().putIfAbsent("derby.stream.error.file", os.devnull)
     address = f"jdbc:derby:memory:starmart_{uuid.uuid4().hex}"
     database = Database(spark, address)
     database._connect(f"{address};create=true").close()

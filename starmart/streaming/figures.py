@@ -1,7 +1,5 @@
 """Streams that keep a small table of figures current. Each batch publishes the whole table anew."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,14 +10,13 @@ from starmart.functions.pay import gross_pay
 from starmart.operators.aggregates import group_sum
 from starmart.operators.cleaning import normalize_missing
 from starmart.operators.ranking import largest_first
-from starmart.plans.intake.records import clean_payroll
 from starmart.plans.reports.spending import overtime_ranking
-from starmart.schema import AGENCY, FACT_TABLE, LOCATION, RAW_COLUMNS
+from starmart.schema import AGENCY, FACT_TABLE, LOCATION, MONEY_TOTAL, RAW_COLUMNS
 from starmart.scratch import materialize
 from starmart.sources.releases import Release
-from starmart.sources.tables import empty_table
 from starmart.star import Star
-from starmart.streaming.runtime import publishing, start
+from starmart.streaming.records import new_records
+from starmart.streaming.runtime import create_tables, publish_batches
 
 YEARLY_PAYROLL_TABLE = "yearly_payroll"
 FEED_HEALTH_TABLE = "feed_health"
@@ -28,14 +25,19 @@ OVERTIME_RANKING_TABLE = "top_overtime_agencies"
 
 def yearly_payroll(feed: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
     """Keep records and pay per fiscal year and borough current. A record counts once, however often it comes."""
-    totals = group_sum(
-        clean_payroll(feed),
-        ["fiscal_year", label("borough").alias(LOCATION.label)],
-        fact_rows=F.lit(1),
-        total_salary="regular_gross_paid",
-        gross_pay=gross_pay(),
-    )
-    return _keep_current(totals, target, YEARLY_PAYROLL_TABLE, every, large_state=True)
+    figures = {"fact_rows": F.lit(1), "total_salary": "regular_gross_paid", "gross_pay": gross_pay()}
+
+    def totals(records: DataFrame) -> DataFrame:
+        return group_sum(records, ["fiscal_year", label("borough").alias(LOCATION.label)], **figures)
+
+    def add(release: Release, records: DataFrame) -> None:
+        both = release.table(YEARLY_PAYROLL_TABLE).unionByName(totals(records))
+        sums = {figure: figure for figure in figures}
+        release.replace(YEARLY_PAYROLL_TABLE, group_sum(both, ["fiscal_year", LOCATION.label], **sums))
+
+    arrivals = new_records(feed)
+    create_tables(feed.sparkSession, target, {YEARLY_PAYROLL_TABLE: totals(arrivals).schema})
+    return publish_batches(arrivals, "update", add, target, every, large_state=True)
 
 
 def feed_health(feed: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
@@ -59,7 +61,12 @@ def feed_health(feed: DataFrame, target: str, every: str | None = None) -> Strea
         F.min("salary").alias("min_salary"),
         F.max("salary").alias("max_salary"),
     )
-    return _keep_current(days, target, FEED_HEALTH_TABLE, every)
+
+    def refresh(release: Release, figures: DataFrame) -> None:
+        release.replace(FEED_HEALTH_TABLE, figures)
+
+    create_tables(feed.sparkSession, target, {FEED_HEALTH_TABLE: days.schema})
+    return publish_batches(days, "complete", refresh, target, every)
 
 
 def top_overtime_agencies(
@@ -70,31 +77,11 @@ def top_overtime_agencies(
     The state is one sum per agency id. All are kept, as negative amounts can bring any agency to the top.
     """
 
-    def rank(sums: DataFrame) -> DataFrame:
-        best = overtime_ranking(Star.of({FACT_TABLE: sums, AGENCY.table: agencies}), k)
+    def rank(release: Release, sums: DataFrame) -> None:
+        best = overtime_ranking(Star.of({FACT_TABLE: materialize(sums), AGENCY.table: agencies}), k)
         place = F.row_number().over(Window.orderBy(*largest_first("overtime_cost", AGENCY.label)))
-        return best.select(place.alias("place"), "*")
-
-    sums = group_sum(fact, [AGENCY.id], total_ot_paid="total_ot_paid")
-    return _keep_current(sums, target, OVERTIME_RANKING_TABLE, every, finish=rank)
+        release.replace(OVERTIME_RANKING_TABLE, best.select(place.alias("place"), "*"))
 
-
-def _keep_current(
-    totals: DataFrame,
-    target: str,
-    table: str,
-    every: str | None,
-    large_state: bool = False,
-    finish: Callable[[DataFrame], DataFrame] | None = None,
-) -> StreamingQuery:
-    def replace(release: Release, figures: DataFrame) -> None:
-        release.replace(table, finish(materialize(figures)) if finish else figures)
-
-    spark = totals.sparkSession
-    release = Release.latest(spark, target)
-    if table not in release.tables:
-        nothing = empty_table(spark, totals.schema)
-        release.create(table, (finish(nothing) if finish else nothing).schema)
-        release.publish()
-    writer = totals.writeStream.outputMode("complete").foreachBatch(publishing(spark, target, replace))
-    return start(spark, writer, target, every, large_state)
+    ranking = f"place int, {AGENCY.label} string, overtime_cost {MONEY_TOTAL}"
+    create_tables(fact.sparkSession, target, {OVERTIME_RANKING_TABLE: ranking})
+    return publish_batches(group_sum(fact, [AGENCY.id], total_ot_paid="total_ot_paid"), "complete", rank, target, every)

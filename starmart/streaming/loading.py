@@ -1,14 +1,9 @@
-"""Streams that store what arrives: export files, raw records and corrections.
-
-A copy of a record may come any time later and must still be recognised. The state that finds copies
-therefore has no watermark; it holds one key per distinct record, in RocksDB.
-"""
+"""Streams that store what arrives: export files, raw records and corrections."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.operators.numbering import largest_id
-from starmart.plans.intake.records import clean_payroll
 from starmart.plans.intake.staging import REJECTED_LINES_TABLE
 from starmart.plans.warehouse import corrections
 from starmart.plans.warehouse.dimensions import extend_dimensions
@@ -19,7 +14,8 @@ from starmart.session import run_together
 from starmart.sources.export_files import ExportFiles, read_text
 from starmart.sources.releases import Release
 from starmart.star import Star
-from starmart.streaming.runtime import publishing, start
+from starmart.streaming.records import new_records
+from starmart.streaming.runtime import create_tables, publish_batches
 
 CLEANED_TABLE = "cleaned_payroll"
 
@@ -29,11 +25,11 @@ def stage_files(spark: SparkSession, landing: str, target: str, every: str | Non
 
     Unreadable lines go to the table of rejected lines in the same release. Both name their `source_file`.
     """
-    release = Release.latest(spark, target)
-    if not release.number:
-        release.create(STAGING_TABLE, f"source_file string, {RAW_SCHEMA}")
-        release.create(REJECTED_LINES_TABLE, "source_file string, line_no bigint, reason string, line_text string")
-        release.publish()
+    schemas = {
+        STAGING_TABLE: f"source_file string, {RAW_SCHEMA}",
+        REJECTED_LINES_TABLE: "source_file string, line_no bigint, reason string, line_text string",
+    }
+    create_tables(spark, target, schemas)
 
     def stage(release: Release, text: DataFrame) -> None:
         files = ExportFiles.from_text(text)
@@ -43,19 +39,17 @@ def stage_files(spark: SparkSession, landing: str, target: str, every: str | Non
             lambda: release.append(REJECTED_LINES_TABLE, files.rejected_lines()),
         )
 
-    writer = read_text(spark.readStream, landing).writeStream.foreachBatch(publishing(spark, target, stage))
-    return start(spark, writer, target, every)
+    return publish_batches(read_text(spark.readStream, landing), "append", stage, target, every)
 
 
 def store_cleaned_records(feed: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
-    """Clean a stream of raw rows and store each distinct record once; `cleaned_records` reads them."""
-    writer = clean_payroll(feed).writeStream.format("parquet").option("path", f"{target}/{CLEANED_TABLE}")
-    return start(feed.sparkSession, writer, target, every, large_state=True)
+    """Clean a stream of raw rows and store each distinct record once, in `CLEANED_TABLE`."""
+    create_tables(feed.sparkSession, target, {CLEANED_TABLE: typed(CLEANED_COLUMNS)})
 
+    def store(release: Release, records: DataFrame) -> None:
+        release.append(CLEANED_TABLE, records)
 
-def cleaned_records(spark: SparkSession, target: str) -> DataFrame:
-    """The records that `store_cleaned_records` has committed under `target`."""
-    return spark.read.schema(typed(CLEANED_COLUMNS)).parquet(f"{target}/{CLEANED_TABLE}")
+    return publish_batches(new_records(feed), "update", store, target, every, large_state=True)
 
 
 def load_warehouse(feed: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
@@ -75,18 +69,17 @@ def load_warehouse(feed: DataFrame, target: str, every: str | None = None) -> St
     elif "last_id" not in release.notes:
         raise ValueError(f"{target} was loaded by another job, so the stream would not recognise its records")
 
-    def load(release: Release, new_records: DataFrame) -> None:
+    def load(release: Release, arrivals: DataFrame) -> None:
         # The noted id saves a scan of the fact, unless another job has published in between.
         is_noted = release.notes["last_id_as_of"] == release.number
         last_id = release.notes["last_id"] if is_noted else largest_id(release.table(FACT_TABLE), "payroll_id")
-        records = assign_fact_key(new_records, after=last_id)
+        records = assign_fact_key(arrivals, after=last_id)
         extend_dimensions(release, records)
         members = {dimension: release.table(dimension.table) for dimension in DIMENSIONS}
         append_fact(release, build_fact(records, members), periods=members[TIME].count())
         release.notes.update(last_id=last_id + records.count(), last_id_as_of=release.number + 1)
 
-    writer = clean_payroll(feed).writeStream.foreachBatch(publishing(spark, target, load))
-    return start(spark, writer, target, every, large_state=True)
+    return publish_batches(new_records(feed), "update", load, target, every, large_state=True)
 
 
 def merge_changes(
@@ -107,4 +100,4 @@ def merge_changes(
     def merge(release: Release, batch: DataFrame) -> None:
         corrections.merge_changes(release, batch, pending_share)
 
-    return start(spark, changes.writeStream.foreachBatch(publishing(spark, target, merge)), target, every)
+    return publish_batches(changes, "append", merge, target, every)

@@ -25,7 +25,7 @@ def stream_clean_payroll(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the arriving feed and store each distinct record once, however late its copies come."""
     target = scratch_path(spark, "cleaned")
     replay_table(read_feed(spark, folder), "delivery_id", lambda feed: loading.store_cleaned_records(feed, target))
-    return loading.cleaned_records(spark, target)
+    return Release.latest(spark, target).table(loading.CLEANED_TABLE)
 
 
 def stream_load_warehouse(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,16 +1,19 @@
-"""What the streaming jobs share: their source, their start, and publishing each batch exactly once."""
+"""What the streaming jobs share: their source, and publishing each batch exactly once."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from starmart.scratch import scratch_scope
 from starmart.sources.folders import EVERY_FILE
 from starmart.sources.releases import Release
 
+Apply = Callable[[Release, DataFrame], None]
+
 # State that grows with the data belongs on the executors' disks, not in their heaps.
 LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -25,36 +28,47 @@ def read_landing(spark: SparkSession, folder: str, schema: StructType | str) ->
     return spark.readStream.schema(schema).options(**EVERY_FILE).parquet(str(folder))
 
 
-def start(
-    spark: SparkSession, writer: DataStreamWriter, target: str, every: str | None, large_state: bool = False
+def create_tables(spark: SparkSession, target: str, schemas: Mapping[str, StructType | str]) -> None:
+    """Publish the tables empty unless they exist, so that they can be read before the first batch."""
+    release = Release.latest(spark, target)
+    if not schemas.keys() <= release.tables.keys():
+        for name, schema in schemas.items():
+            release.create(name, schema)
+        release.publish()
+
+
+def publish_batches(
+    stream: DataFrame, mode: str, apply: Apply, target: str, every: str | None, large_state: bool = False
 ) -> StreamingQuery:
-    """Start a query that runs at the interval `every` ('5 minutes'), or else works off what has arrived and ends.
+    """Start a query that publishes, in one release per batch, whatever `apply` writes for that batch.
 
-    Unless the session says otherwise, state is split into one partition per core. A query takes a copy of
-    the settings as it starts, so the session is left as it was.
+    `mode` is the output mode. The query runs at the interval `every` ('5 minutes'), or else works off what
+    has arrived and ends. `apply` must read its batch once and to the end, because only then does a stateful
+    operator save its state.
     """
-    wanted = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    wanted |= LARGE_STATE if large_state else {}
-    unset = {name: value for name, value in wanted.items() if spark.conf.get(name, None) is None}
+    spark = stream.sparkSession
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{target}/_checkpoint")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    one_partition_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with _defaults(spark, one_partition_per_core | (LARGE_STATE if large_state else {})):
+        return writer.foreachBatch(_exactly_once(spark, target, apply)).start()
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in settings that the session lacks, for as long as a starting query needs to copy them."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
     try:
-        for name, value in unset.items():
-            spark.conf.set(name, value)
-        return writer.option("checkpointLocation", f"{target}/_checkpoint").start()
+        for name in unset:
+            spark.conf.set(name, settings[name])
+        yield
     finally:
         for name in unset:
             spark.conf.unset(name)
 
 
-def publishing(
-    spark: SparkSession, target: str, apply: Callable[[Release, DataFrame], None]
-) -> Callable[[DataFrame, int], None]:
-    """A `foreachBatch` function that publishes, in one release, whatever `apply` writes for a batch.
-
-    The release notes the batch's number. If the job dies after publishing and before Spark has recorded the
-    batch, Spark hands it over again, and it is recognised and skipped. `apply` must read its batch once and to
-    the end, because only then does a stateful operator save its state.
-    """
+def _exactly_once(spark: SparkSession, target: str, apply: Apply) -> Callable[[DataFrame, int], None]:
+    """Each release notes its batch's number. A batch that Spark hands over again after a crash is skipped."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         release = Release.latest(spark, target)

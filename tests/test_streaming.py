@@ -48,10 +48,22 @@ def test_a_copy_is_recognised_after_a_restart_and_years_later(spark, deliver, ta
     deliver(loading.store_cleaned_records, feed_row(), feed_row(last_name="ELM", issued_at=None))
     copy = feed_row(delivery_id=2, received_at=datetime(2030, 1, 1), mid_init="Z", base_salary="5e4", ot_hours="-0")
     deliver(loading.store_cleaned_records, copy, feed_row(last_name="FIR", issued_at=datetime(1999, 1, 1)))
-    assert_same_rows(loading.cleaned_records(spark, target).select("last_name"), [("ASH",), ("ELM",), ("FIR",)])
+    stored = Release.latest(spark, target).table(loading.CLEANED_TABLE)
+    assert_same_rows(stored.select("last_name"), [("ASH",), ("ELM",), ("FIR",)])
     assert all(spark.conf.get(name, None) is None for name in LARGE_STATE)
 
 
+def test_copies_collapse_before_the_shuffle_and_between_quick_batches(spark, landing, target):
+    for batch in range(4):
+        write_file(landing / f"{batch}.parquet", "payroll_feed", [feed_row()] * 500 + [feed_row(last_name=str(batch))])
+    feed = spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", 1).parquet(str(landing))
+    query = loading.store_cleaned_records(feed, target)
+    query.awaitTermination()
+    assert Release.latest(spark, target).table(loading.CLEANED_TABLE).count() == 5
+    lookups = [progress.stateOperators[0].customMetrics["rocksdbGetCount"] for progress in query.recentProgress]
+    assert len(lookups) == 4 and max(lookups) < 50
+
+
 @pytest.mark.parametrize("published", [False, True])
 def test_a_crash_around_publishing_loses_and_doubles_nothing(spark, deliver, target, monkeypatch, published):
     deliver(loading.load_warehouse, feed_row(agency_name="PARKS"))
