@@ -69,6 +69,11 @@ def conform(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return maintenance.conform_dimensions(before, Release.latest(spark, args.warehouse))
 
 
+def compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Gather the many small files that a stream has left. Stop the stream first."""
+    maintenance.compact_tables(Release.latest(spark, args.warehouse))
+
+
 def sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Answer a Spark SQL statement against a warehouse's tables."""
     return catalog.query_warehouse(Star.open(spark, args.warehouse), args.statement)
@@ -132,6 +137,7 @@ COMMANDS = {
     reload: ("source", "warehouse", "first_open_year", "--format", *_RESULT),
     correct: ("changes", "warehouse", *_RESULT),
     conform: ("warehouse", *_RESULT),
+    compact: ("warehouse",),
     sql: ("warehouse", "statement", *_RESULT),
     to_database: ("warehouse", "url", *_RESULT),
     status: ("warehouse", *_RESULT),

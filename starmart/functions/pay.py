@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from starmart.schema import UNKNOWN
+
 
 def gross_pay() -> Column:
     """What a record was paid: regular gross plus overtime plus other pay."""
@@ -19,6 +21,11 @@ def has_overtime() -> Column:
     return F.expr("ot_hours > 0")
 
 
+def is_named() -> Column:
+    """False for the one employee that stands for all people whose names are withheld."""
+    return (F.col("last_name") != UNKNOWN) | (F.col("first_name") != UNKNOWN)
+
+
 def start_year() -> Column:
     """The fiscal year of the start date. Fiscal year Y ends on June 30 of Y."""
     return F.expr("year(agency_start_date) + int(month(agency_start_date) >= 7)")

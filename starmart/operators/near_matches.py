@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.functions.digests import digest
 from starmart.scratch import materialize
 
 LONGEST_PIECE = 64
@@ -24,9 +25,10 @@ def one_edit_links(df: DataFrame, id_column: str, text: str, block: Sequence[str
     pieces = _pieces(df, id_column, text, block)
     # A piece whose surroundings no other text has cannot hold the edit. That rules out nearly all of them.
     shared = materialize(pieces.groupBy("high", "low").count().where("count > 1"))
-    places = pieces.join(shared, ["high", "low"], "semi").withColumn("place", F.expr("explode(sequence(0, places - 1))"))
+    candidates = pieces.join(shared, ["high", "low"], "semi")
+    places = candidates.withColumn("place", F.expr("explode(sequence(0, places - 1))"))
     rest = F.expr("concat(left(piece, place), substr(piece, place + covers + 1))")
-    patterns = places.select("src", *_digest("high", "low", "place", rest))
+    patterns = places.select("src", *digest("high", "low", "place", rest))
     smallest = F.min("src").over(Window.partitionBy("high", "low"))
     return patterns.select("src", smallest.alias("dst")).where("src != dst").distinct()
 
@@ -50,8 +52,4 @@ def _pieces(df: DataFrame, id_column: str, text: str, block: Sequence[str]) -> D
     )
     before, behind = F.expr("left(text, start)"), F.expr("substr(text, start + places + covers)")
     piece = F.expr("substr(text, start + 1, places - 1 + covers)")
-    return pieces.select("src", "covers", "places", piece.alias("piece"), *_digest(*block, "all_places", before, behind))
-
-
-def _digest(*parts: Column | str) -> list[Column]:
-    return [F.xxhash64(F.lit(seed), *parts).alias(half) for seed, half in enumerate(("high", "low"))]
+    return pieces.select("src", "covers", "places", piece.alias("piece"), *digest(*block, "all_places", before, behind))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.cells import number_kind, parse_money
+from starmart.functions.digests import row_digest
 from starmart.functions.exact import divide_half_even
 
 
@@ -56,9 +57,9 @@ def profile_nulls(df: DataFrame) -> DataFrame:
 
 
 def profile_duplicates(df: DataFrame) -> DataFrame:
-    """One row: `row_count` and `duplicate_rows`, the surplus copies. Three equal rows count 2."""
-    copies = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
-    rows = F.zeroifnull(F.sum("_copies"))
+    """One row: `row_count` and `duplicate_rows`, of which three equal rows make 2. Only digests are shuffled."""
+    copies = df.groupBy(*row_digest(df.columns)).count()
+    rows = F.zeroifnull(F.sum("count"))
     return copies.agg(rows.alias("row_count"), (rows - F.count("*")).alias("duplicate_rows"))
 
 

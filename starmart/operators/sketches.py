@@ -12,12 +12,6 @@ from starmart.operators.profiling import per_column
 DISTINCT_SKETCH_BITS = 14
 
 
-def row_digest(columns: Sequence[str]) -> Column:
-    """A hash of several text cells. Null counts as empty text, since `xxhash64` alone would skip it."""
-    empty = F.lit("")
-    return F.xxhash64(*(F.coalesce(column, empty) for column in columns))
-
-
 def estimate_distinct(df: DataFrame, subjects: Mapping[str, Column | str]) -> DataFrame:
     """Per `subject`, the `distinct_estimate` of its non-null, non-empty texts or its integers.
 

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.functions.digests import content_fingerprint
 from starmart.functions.pay import gross_pay
 from starmart.operators.aggregates import group_sum
 from starmart.plans.intake.records import clean_payroll, usable_records
-from starmart.schema import SINGLE_KEY_DIMENSIONS
+from starmart.schema import RAW_COLUMNS, SINGLE_KEY_DIMENSIONS
 from starmart.scratch import materialize, scratch_scope
 from starmart.sources.tables import write_table
 
@@ -48,3 +49,25 @@ def delivered_members(feed: DataFrame) -> DataFrame:
         F.min("day").alias("first_day"),
         F.max("day").alias("last_day"),
     )
+
+
+def resent_deliveries(feed: DataFrame) -> DataFrame:
+    """The deliveries whose raw rows are exactly those of an earlier one, which `original_id` names."""
+    contents = materialize(
+        feed.groupBy("delivery_id").agg(
+            content_fingerprint(RAW_COLUMNS).alias("content"),
+            F.count("*").alias("row_count"),
+            F.min("received_at").alias("received_at"),
+        )
+    )
+    originals = contents.groupBy("content").agg(F.min(F.struct("received_at", "delivery_id")).alias("original"))
+    return (
+        contents.join(materialize(originals), "content")
+        .where("delivery_id != original.delivery_id")
+        .selectExpr(
+            "delivery_id",
+            "original.delivery_id AS original_id",
+            "row_count",
+            "datediff(date(received_at), date(original.received_at)) AS days_later",
+        )
+    )

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.cells import cell_status, parse_date, parse_money
+from starmart.functions.digests import row_digest
 from starmart.functions.labels import date_key
 from starmart.functions.pay import gross_pay
 from starmart.operators.aggregates import group_sum
 from starmart.operators.cleaning import normalize_missing
 from starmart.operators.profiling import cells_of
-from starmart.operators.sketches import row_digest
 from starmart.plans.intake.records import MINIMUM_SALARY, convert_cells
 from starmart.schema import MONEY_COLUMNS, RAW_COLUMNS, RECORD_COLUMNS
 
@@ -47,7 +47,8 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
 
 def duplicate_groups(raw: DataFrame) -> DataFrame:
     """The converted records that several raw rows share: `copies` rows in `raw_forms` different spellings."""
-    forms = normalize_missing(raw, RAW_COLUMNS).withColumn("form", row_digest(RAW_COLUMNS))
+    # Half a digest is plenty to tell the spellings of one record apart.
+    forms = normalize_missing(raw, RAW_COLUMNS).withColumn("form", row_digest(RAW_COLUMNS)[0])
     groups = convert_cells(forms, keep=["form"]).groupBy(*RECORD_COLUMNS)
     return groups.agg(F.count("*").alias("copies"), F.count_distinct("form").alias("raw_forms")).where("copies > 1")
 

@@ -69,3 +69,8 @@ def append_deliveries(spark: SparkSession, folder: str, target: str | None = Non
 def union_members(spark: SparkSession, folder: str) -> DataFrame:
     """Collect the dimension values of all deliveries, and show when each first and last came."""
     return deliveries.delivered_members(read_feed(spark, folder))
+
+
+def resent_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the deliveries that came again under a new id, so that the sender can be told."""
+    return deliveries.resent_deliveries(read_feed(spark, folder))

@@ -9,7 +9,8 @@ WITH cells AS (
                regexp_extract(agency_start_date, '^ *(\d{1,2}/\d{1,2}/\d{4}|\d{4}-\d\d-\d\d) *$', 1),
                ['%m/%d/%Y', '%Y-%m-%d'])::DATE AS start_day,
            coalesce(TRY_CAST(regexp_extract(
-               translate(COLUMNS('base_salary|_paid|other_pay'), '$,', ''), {{ number_pattern }}, 1) AS DECIMAL(18, 2)), 0),
+               translate(COLUMNS('base_salary|_paid|other_pay'), '$,', ''), {{ number_pattern }}, 1)
+               AS DECIMAL(18, 2)), 0),
            coalesce(TRY_CAST(regexp_extract(COLUMNS('_hours'), {{ number_pattern }}, 1) AS DOUBLE), 0)
     FROM cells
 )

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans.matching import spellings
+from starmart.plans.intake.records import usable_records
+from starmart.plans.matching import renames, spellings
 from starmart.schema import EMPLOYEE
 from starmart.sources.tables import read_export
 from starmart.star import Star
@@ -17,3 +18,8 @@ def cluster_title_spellings(spark: SparkSession, folder: str) -> DataFrame:
     """Group the export's mistyped job titles with their usual spelling, so that reports need not split them."""
     clusters = spellings.cluster_spellings(read_export(spark, folder, spread=False), "title_description")
     return clusters.withColumnsRenamed({"label": "cleaned_title", "usual": "usual_title"})
+
+
+def renamed_members(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the export's agencies and titles that changed their name, so that trends can be read across it."""
+    return renames.renamed_members(usable_records(read_export(spark, folder)))

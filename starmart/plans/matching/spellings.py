@@ -22,10 +22,9 @@ def link_employee_identities(employees: DataFrame) -> DataFrame:
     edit away. A member without a date or with a withheld name has no links.
     """
     members = normalize_labels(employees, {"last_name": "last_name", "first_name": "first_name"})
-    is_known = F.isnotnull("agency_start_date") & ~members.last_name.isin(*_NO_NAME) & ~members.first_name.isin(*_NO_NAME)
-    spellings = materialize(
-        members.where(is_known).groupBy(*EMPLOYEE.keys).agg(F.min("employee_id").alias("node"), F.count("*").alias("ids"))
-    )
+    is_withheld = members.last_name.isin(*_NO_NAME) | members.first_name.isin(*_NO_NAME)
+    equals = members.where(F.isnotnull("agency_start_date") & ~is_withheld).groupBy(*EMPLOYEE.keys)
+    spellings = materialize(equals.agg(F.min("employee_id").alias("node"), F.count("*").alias("ids")))
 
     # Each name in turn may differ while the other one and the date must agree.
     block = ["agency_start_date", "which", "other_name"]

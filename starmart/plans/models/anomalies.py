@@ -52,9 +52,8 @@ def score_pay_anomalies(star: Star) -> DataFrame:
     records = star.fact.select("payroll_id", TIME.id, AGENCY.id, TITLE.id, "pay_basis", *MEASURES).distinct()
     records = star.with_labels(records, [TIME, AGENCY, TITLE], "left").withColumn(BASIS, label("pay_basis"))
     shown = ["payroll_id", "fiscal_year", AGENCY.label, TITLE.label, BASIS, *MEASURES]
-    records = materialize(
-        records.select(*shown, *((F.rint(value / _STEP) * _STEP).alias(f"x_{name}") for name, value in measured.items()))
-    )
+    stepped = ((F.rint(value / _STEP) * _STEP).alias(f"x_{name}") for name, value in measured.items())
+    records = materialize(records.select(*shown, *stepped))
 
     powers = {f"{name}_{power}": F.expr(f"pow(x_{name}, {power})") for name in measured for power in range(3)}
     statistics = GroupStatistics.of_sums(records, PEER_LEVELS, **powers)

@@ -6,7 +6,7 @@ that of ever wider groups, which stand in for it if it is new.
 """
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from starmart.functions.pay import years_of_service
@@ -27,30 +27,31 @@ USUAL_SERVICE = 8
 
 # Log salaries are summed as whole multiples of this unit, so that the sums do not depend on row order.
 _UNIT = 1e-4
-_COVARIATES = ("age", "service")
+_COVARIATES = ("years_ago", "service")
+_PRODUCTS = [(x, y) for x in _COVARIATES for y in (*_COVARIATES, "log_salary")]
 
 
 def predict_base_salary(star: Star) -> DataFrame:
     """The `predicted_salary` of each record of the latest year, learned from the earlier years only."""
     records = star.with_labels(job_records(star, [EMPLOYEE.id, "base_salary"]), [EMPLOYEE], "left").withColumns(
         {
-            "age": (latest_year(star) - F.col("fiscal_year")).cast("double"),
+            "years_ago": (latest_year(star) - F.col("fiscal_year")).cast("double"),
             "service": F.least(F.coalesce(years_of_service(), F.lit(USUAL_SERVICE)), F.lit(LAST_SERVICE_STEP)),
             "log_salary": F.round(F.log(F.greatest("base_salary", F.lit(0.01))) / _UNIT).cast("bigint"),
         }
     )
-    products = {f"{x}_{y}": F.col(x) * F.col(y) for x in _COVARIATES for y in (*_COVARIATES, "log_salary")}
+    products = {f"{x}_{y}": F.col(x) * F.col(y) for x, y in _PRODUCTS}
     sums = {name: name for name in (*_COVARIATES, "log_salary")}
-    jobs = materialize(group_sum(records.where("age > 0"), JOB, rows=F.lit(1), **sums, **products))
+    jobs = materialize(group_sum(records.where("years_ago > 0"), JOB, rows=F.lit(1), **sums, **products))
 
     slopes = _slopes_within_jobs(jobs)
 
-    def trend(figures):
+    def trend(figures: Row | Column | DataFrame) -> float | Column:
         return sum(slope * figures[name] for name, slope in zip(_COVARIATES, slopes))
 
     statistics = GroupStatistics.of_sums(jobs, LEVELS, rows="rows", **sums)
     overall = statistics.overall
-    cases, groups = statistics.attach(records.where((F.col("age") == 0) & (overall is not None)))
+    cases, groups = statistics.attach(records.where((F.col("years_ago") == 0) & (overall is not None)))
     level = F.lit((overall["log_salary"] - trend(overall)) / overall["rows"] if overall else 0.0)
     for group in groups:
         evidence, rows = F.zeroifnull(group["log_salary"] - trend(group)), F.zeroifnull(group["rows"])
@@ -61,7 +62,7 @@ def predict_base_salary(star: Star) -> DataFrame:
 
 def _slopes_within_jobs(jobs: DataFrame) -> list[float]:
     """Least-squares slopes of log salary on the covariates, with every job centred on its own means."""
-    centred = (f"zeroifnull(sum({x}_{y} - {x} / rows * {y}))" for x in _COVARIATES for y in (*_COVARIATES, "log_salary"))
+    centred = (f"zeroifnull(sum({x}_{y} - {x} / rows * {y}))" for x, y in _PRODUCTS)
     moments = np.reshape(jobs.selectExpr(*centred).first(), (len(_COVARIATES), -1))
     # The identity keeps the system solvable when a covariate never varies, as with one training year.
     slopes = np.linalg.solve(moments[:, :-1] + np.eye(len(_COVARIATES)), moments[:, -1])

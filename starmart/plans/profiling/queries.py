@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.functions.cells import parse_year
+from starmart.functions.digests import row_digest
 from starmart.operators import profiling, sketches
 from starmart.plans.intake.staging import staging_rows
 from starmart.plans.profiling import health_report
@@ -67,7 +68,7 @@ def profile_by_year(spark: SparkSession, folder: str) -> DataFrame:
 def approx_profile_cardinality(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate the distinct values of each column, of employees and of whole rows ('*') in one pass."""
     subjects = {column: column for column in RAW_COLUMNS}
-    subjects |= {"employee": sketches.row_digest(EMPLOYEE.keys), "*": sketches.row_digest(RAW_COLUMNS)}
+    subjects |= {"employee": row_digest(EMPLOYEE.keys)[0], "*": row_digest(RAW_COLUMNS)[0]}
     return sketches.estimate_distinct(_cells(spark, folder), subjects)
 
 

@@ -99,6 +99,11 @@ def salary_outliers(spark: SparkSession, folder: str) -> DataFrame:
     return salaries.salary_outliers(Star.open(spark, folder))
 
 
+def slipped_decimal_points(spark: SparkSession, folder: str) -> DataFrame:
+    """The outlying salaries that are a usual one with a misplaced decimal point, each with the likely amount."""
+    return salaries.slipped_decimal_points(Star.open(spark, folder))
+
+
 def approx_headcount_rollup(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Store a small headcount summary per agency and year, and estimate every rollup's staff from them."""
     table = f"{target or scratch_path(spark, 'summaries')}/headcount_summaries"

@@ -1,6 +1,7 @@
 """What job titles pay: yearly rates, exact salary bands and the records far outside them."""
 
 from collections.abc import Mapping, Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from starmart.functions.labels import label
 from starmart.operators.distribution import amount_ladder, percentile
 from starmart.operators.joins import join_null_safe
 from starmart.operators.labels import normalize_labels
-from starmart.schema import TITLE
+from starmart.schema import MONEY, TITLE
 from starmart.scratch import materialize
 from starmart.star import Star
 
@@ -60,3 +61,16 @@ def salary_outliers(star: Star, spreads: int = 3, minimum_rows: int = 20) -> Dat
         .where("direction IS NOT NULL")
         .distinct()
     )
+
+
+def slipped_decimal_points(star: Star) -> DataFrame:
+    """The `salary_outliers` that a decimal point moved by one or two places would explain.
+
+    `suggested_salary` is the amount so moved. It lies within a fifth of the middle half of the job's salaries.
+    """
+    moved = (F.col("base_salary") * Decimal(10) ** places for places in (-1, 1, -2, 2))
+    candidates = (amount.try_cast(MONEY) for amount in moved)
+    low, high = F.expr("p25 * 0.8"), F.expr("p75 * 1.2")
+    suggestion = F.coalesce(*(F.when(amount.between(low, high), amount) for amount in candidates))
+    suggested = salary_outliers(star).drop("direction").withColumn("suggested_salary", suggestion)
+    return suggested.where("suggested_salary IS NOT NULL")

@@ -15,9 +15,10 @@ from starmart.operators.aggregates import group_sum, union_all
 from starmart.operators.cleaning import dedupe_rows
 from starmart.operators.pay import add_derived_columns
 from starmart.plans.warehouse.layout import layout_fact, replace_records
-from starmart.schema import CHANGES_SCHEMA, FACT_BASE_COLUMNS, FACT_TABLE, TIME
+from starmart.schema import AGENCY, CHANGES_SCHEMA, FACT_BASE_COLUMNS, FACT_TABLE, TIME
 from starmart.scratch import materialize, scratch_scope
 from starmart.sources.releases import Release
+from starmart.star import Star
 
 LEDGER_TABLE = "applied_changes"
 TOTALS_TABLE = "yearly_totals"
@@ -65,6 +66,19 @@ def corrected_fact(release: Release) -> DataFrame:
     return fact.join(pending, "payroll_id", "anti").unionByName(_upserted(pending))
 
 
+def correction_impact(star: Star, changes: DataFrame) -> DataFrame:
+    """What merging `changes` would do, per year and agency: the rows and pay that it takes out and puts in.
+
+    An update counts on both sides, so a record that moves to another year or agency shows in both places.
+    """
+    latest = materialize(_latest(changes))
+    outgoing = dedupe_rows(star.fact.join(latest, "payroll_id", "semi")).withColumn("incoming", F.lit(0))
+    movements = star.with_fact(outgoing.unionByName(_upserted(latest).withColumn("incoming", F.lit(1))))
+    incoming = F.col("incoming")
+    figures = {"rows_out": 1 - incoming, "rows_in": incoming, "gross_change": _gross() * (2 * incoming - 1)}
+    return movements.totals([TIME, AGENCY], how="left", **figures)
+
+
 def start_totals(release: Release, years: DataFrame) -> None:
     """Store rows, changed rows and pay per fiscal year of a fact not yet corrected. Merges keep them right."""
     release.replace(TIME.table, years)
@@ -102,8 +116,12 @@ def _revise_totals(release: Release, fact_before: DataFrame, ledger_before: Data
 
 
 def _totals(records: DataFrame, years: DataFrame, sign: Column, is_changed: Column) -> DataFrame:
-    """Signed sums per year. A null amount counts as 0, and a record of no known year joins the null year."""
-    gross = F.expr("zeroifnull(regular_gross_paid) + zeroifnull(total_ot_paid) + zeroifnull(total_other_pay)")
-    figures = {"fact_rows": sign, "changed_rows": F.when(is_changed, sign).otherwise(0), "gross_pay": gross * sign}
+    """Signed sums per year; a record of no known year joins the null year."""
+    figures = {"fact_rows": sign, "changed_rows": F.when(is_changed, sign).otherwise(0), "gross_pay": _gross() * sign}
     periods = group_sum(records, ["time_id"], **figures).join(years, "time_id", "left")
     return group_sum(periods, ["fiscal_year"], **{figure: figure for figure in figures})
+
+
+def _gross() -> Column:
+    """Gross pay in which a null amount, as an upsert may bring, counts as 0."""
+    return F.expr("zeroifnull(regular_gross_paid) + zeroifnull(total_ot_paid) + zeroifnull(total_other_pay)")

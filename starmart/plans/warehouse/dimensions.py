@@ -44,7 +44,9 @@ def extend_dimensions(
     def extend(dimension: Dimension) -> int:
         stored = release.table(dimension.table)
         largest = largest_id(stored, dimension.id)
-        release.append(dimension.table, unseen_members(records, stored, dimension.keys, dimension.id, largest))
+        unseen = unseen_members(records, stored, dimension.keys, dimension.id, largest)
+        if not unseen.isEmpty():
+            release.append(dimension.table, unseen)
         return largest
 
     return map_together(release.spark, extend, dimensions)

@@ -36,6 +36,19 @@ def copy_warehouse(star: Star, target: str) -> Release:
     return release.publish()
 
 
+def compact_tables(release: Release) -> None:
+    """Rewrite every table that appends have scattered over several writes, as a long-running stream does."""
+
+    def rewrite(name: str) -> None:
+        if name == FACT_TABLE:
+            layout_fact(release, release.table(name))
+        else:
+            release.replace(name, release.table(name).hint("rebalance"))
+
+    map_together(release.spark, rewrite, [name for name, stored in release.tables.items() if len(stored.writes) > 1])
+    release.publish()
+
+
 def reload_fiscal_years(release: Release, raw: DataFrame, first_open_year: int) -> DataFrame:
     """Replace the fact's years from `first_open_year` on by the export's records for those years.
 

@@ -124,6 +124,11 @@ def merge_fact_changes(spark: SparkSession, folder: str, target: str | None = No
     return release.publish().table(FACT_TABLE).select(*FACT_BASE_COLUMNS)
 
 
+def correction_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Preview what the corrections would change per fiscal year and agency, before they are merged."""
+    return corrections.correction_impact(Star.open(spark, folder), read_changes(spark, folder))
+
+
 def conform_dimensions(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Fold members that differ only in case or outer spaces, and point the fact at the survivors."""
     return maintenance.conform_dimensions(Star.open(spark, folder), _release_at(spark, target))

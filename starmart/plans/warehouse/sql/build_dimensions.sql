@@ -4,6 +4,7 @@ WITH members AS (
            unnest([0, 0, 0, fiscal_year]) AS number
     FROM {{ clean_payroll }}
 )
-SELECT dimension, row_number() OVER (PARTITION BY dimension ORDER BY number NULLS LAST, member_value NULLS LAST) AS member_id,
+SELECT dimension,
+       row_number() OVER (PARTITION BY dimension ORDER BY number NULLS LAST, member_value NULLS LAST) AS member_id,
        member_value
 FROM members

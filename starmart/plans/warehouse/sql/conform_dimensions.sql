@@ -1,5 +1,7 @@
 WITH members (dimension, member_id, name) AS (
-    SELECT 'agency', * FROM wh_agency UNION ALL SELECT 'title', * FROM wh_title UNION ALL SELECT 'location', * FROM wh_location
+    SELECT 'agency', * FROM wh_agency
+    UNION ALL SELECT 'title', * FROM wh_title
+    UNION ALL SELECT 'location', * FROM wh_location
 ), counted AS (
     SELECT dimension, member_id, upper(trim(name, ' ')) AS cleaned_label, count(key_id) AS rows_before
     FROM members LEFT JOIN {{ key_references }} ON key_name = dimension || '_id' AND key_id = member_id

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.labels import label
-from starmart.functions.pay import gross_pay
+from starmart.functions.pay import gross_pay, is_named
 from starmart.operators.aggregates import group_sum
-from starmart.schema import AGENCY, EMPLOYEE, MONEY_TOTAL, TIME, TITLE, UNKNOWN
+from starmart.schema import AGENCY, EMPLOYEE, MONEY_TOTAL, TIME, TITLE
 from starmart.star import Star
 
 
@@ -73,12 +73,11 @@ def _postings(star: Star, *aggregates: Column) -> DataFrame:
 
     Aggregating comes first, so even an employee id with a third of all rows is a few rows in the joins.
     """
-    named = star.members(EMPLOYEE).where((F.col("last_name") != UNKNOWN) | (F.col("first_name") != UNKNOWN))
     return (
         star.fact.groupBy(EMPLOYEE.id, TIME.id, AGENCY.id)
         .agg(*aggregates)
         .join(star.members(TIME).where("fiscal_year IS NOT NULL"), TIME.id)
         .join(star.labels(AGENCY).withColumn("has_agency", F.lit(True)), AGENCY.id, "left")
         .repartition(EMPLOYEE.id)
-        .join(named, EMPLOYEE.id)
+        .join(star.members(EMPLOYEE).where(is_named()), EMPLOYEE.id)
     )

@@ -30,6 +30,10 @@ class StoredTable:
     options: dict[str, str] = field(default_factory=dict)
     folders: list[str] = field(default_factory=list)
 
+    @property
+    def writes(self) -> set[str]:
+        return {folder.split("/")[0] for folder in self.folders}
+
 
 @dataclass
 class Release:
@@ -109,16 +113,16 @@ class Release:
         return [self._read(name, self.number) for name in self._index.names(_file_name(self.number + 1, ".draft-*"))]
 
     def unused_folders(self) -> list[str]:
-        """The folders left by replaced data and stopped runs. They may be deleted while no job is running."""
-        unused = []
-        for name, stored in self.tables.items():
-            table = Folder(self.spark, self.root).child(name)
+        """The folders that neither this release nor a draft needs. They may be deleted while no job is running."""
+        unused, root, releases = [], Folder(self.spark, self.root), [self, *self.drafts()]
+        for name in root.names("[^_]*"):
+            table, versions = root.child(name), [release.tables[name] for release in releases if name in release.tables]
+            writes = set().union(*(stored.writes for stored in versions))
+            folders = set().union(*(stored.folders for stored in versions))
             for write in table.names("write=*"):
-                if not any(folder.startswith(write) for folder in stored.folders):
-                    unused.append(f"{table.path}/{write}")
-                elif stored.partition_by:
-                    partitions = (f"{write}/{partition}" for partition in table.child(write).names("*=*"))
-                    unused += [f"{table.path}/{folder}" for folder in partitions if folder not in stored.folders]
+                partitions = (f"{write}/{partition}" for partition in table.child(write).names("*=*"))
+                candidates = partitions if write in writes else [write]
+                unused += [f"{table.path}/{folder}" for folder in candidates if folder not in folders]
         return unused
 
     @property

@@ -14,7 +14,9 @@ from starmart.streaming.runtime import read_landing
 WAVES = 3
 
 
-def replay_table(table: DataFrame, arrival: str, job: Callable[[DataFrame], StreamingQuery], waves: int = WAVES) -> None:
+def replay_table(
+    table: DataFrame, arrival: str, job: Callable[[DataFrame], StreamingQuery], waves: int = WAVES
+) -> None:
     """Stream all rows of `table` to `job` in `waves` parts, in the order of the integer column `arrival`."""
     spark = table.sparkSession
     waiting = Folder(spark, scratch_path(spark, "waiting"))

@@ -2,7 +2,8 @@ WITH arrivals AS (
     SELECT issued_at::DATE AS issue_day, received_at > issued_at + INTERVAL 24 HOUR AS is_late,
            len([cell FOR cell IN cells IF coalesce(cell, '') IN {{ missing_spellings }}]) AS missing,
            base_salary NOT IN {{ missing_spellings }} AS has_salary,
-           TRY_CAST(regexp_extract(translate(base_salary, '$,', ''), {{ number_pattern }}, 1) AS DECIMAL(18, 2)) AS salary
+           TRY_CAST(regexp_extract(translate(base_salary, '$,', ''), {{ number_pattern }}, 1)
+                    AS DECIMAL(18, 2)) AS salary
     FROM (SELECT *, [*COLUMNS(* EXCLUDE (delivery_id, received_at, issued_at))] AS cells FROM payroll_feed)
 )
 SELECT issue_day, count(*) AS row_count, count(*) FILTER (is_late) AS late_rows, sum(missing)::BIGINT AS missing_cells,

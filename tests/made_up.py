@@ -86,7 +86,9 @@ def fact_row(payroll_id: int, **values) -> dict:
 def change_row(change_id: int, day: int, payroll_id: int, **values) -> dict:
     """An upsert of the given values, or a delete if there are none."""
     change = {"change_id": change_id, "changed_at": datetime(2018, 1, 1) + timedelta(day), "payroll_id": payroll_id}
-    return change | (fact_row(payroll_id, **values) | {"change_type": "upsert"} if values else {"change_type": "delete"})
+    if not values:
+        return change | {"change_type": "delete"}
+    return change | {"change_type": "upsert"} | fact_row(payroll_id, **values)
 
 
 def csv_line(cells: list, quote_all: bool = False) -> str:
@@ -119,7 +121,7 @@ def _odd_deliveries(rng: random.Random) -> dict[str, list]:
     for row in _odd_raw_rows(rng, 120):
         delivery = rng.randrange(9)
         received = datetime(2023, 7, 1) + timedelta(days=delivery * 10 + 1, microseconds=-1)
-        delay = rng.choice([timedelta(hours=24), timedelta(hours=24, microseconds=1), timedelta(-2), timedelta(40), None])
+        delay = rng.choice([timedelta(1), timedelta(1, microseconds=1), timedelta(-2), timedelta(40), None])
         feed.append(row | {"delivery_id": delivery, "received_at": received, "issued_at": delay and received - delay})
 
     lines = []

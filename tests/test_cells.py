@@ -75,7 +75,8 @@ def test_dates(spark):
     expected = dict.fromkeys(["07/04/2011", "7/4/2011", "2011-07-04", "  07/4/2011 "], date(2011, 7, 4))
     expected |= {"09/22/1677": date(1677, 9, 22), "2262-04-11": date(2262, 4, 11), "2/29/2016": date(2016, 2, 29)}
     expected |= dict.fromkeys(["09/21/1677", "2262-04-12", "02/30/2015", "13/01/2015", "0/1/2015", "12/31/9999"])
-    expected |= dict.fromkeys(["7/4/11", "2011-7-4", "007/4/2011", "2011/07/04", "7/4/2011\t", "2011-07-04 10:00", None])
+    expected |= dict.fromkeys(["7/4/11", "2011-7-4", "007/4/2011", "2011/07/04"])
+    expected |= dict.fromkeys(["7/4/2011\t", "2011-07-04 10:00", None])
     assert parsed(spark, cells.parse_date, expected) == expected
 
 

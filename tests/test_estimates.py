@@ -52,8 +52,9 @@ def test_frequent_values(spark, folder):
 
 
 def test_a_frequent_value_is_found_among_very_many_rare_ones(spark):
-    df = spark.range(400_000).selectExpr("CASE WHEN id % 100 = 0 THEN 'often' WHEN id % 250 = 1 THEN 'seldom'"
-                                         " WHEN id % 3 > 0 THEN string(id) END AS text")
+    df = spark.range(400_000).selectExpr(
+        "CASE WHEN id % 100 = 0 THEN 'often' WHEN id % 250 = 1 THEN 'seldom' WHEN id % 3 > 0 THEN hex(id) END AS text"
+    )
     ((_, text, estimate),) = rows(sketches.frequent_values(df, ["text"]))
     assert text == "often" and abs(estimate - 4000) <= 400
 
@@ -95,7 +96,8 @@ def test_pay_quantiles_of_a_group_far_larger_than_its_sketch(spark, folder_of):
         "0 AS total_ot_paid",
         "0 AS total_other_pay",
     )
-    assert all(abs(row.gross_pay / 10_000 - row.pct) < 0.5 for row in estimates.pay_quantiles(star.with_fact(fact)).collect())
+    found = estimates.pay_quantiles(star.with_fact(fact)).collect()
+    assert len(found) == 6 and all(abs(row.gross_pay / 10_000 - row.pct) < 0.5 for row in found)
 
 
 def test_audit_sample_has_exact_sizes_and_weights(spark, folder):
@@ -106,7 +108,8 @@ def test_audit_sample_has_exact_sizes_and_weights(spark, folder):
     for year, agency, payroll_id, pay in records.fetchall():
         strata[year, agency][payroll_id] = pay
     for year, agency, draw_no, size, weight, payroll_id, pay in rows(reports.stratified_audit_sample(spark, folder)):
-        assert (size, weight, pay) == (len(strata[year, agency]), size / min(size, 25), strata[year, agency][payroll_id])
+        members = strata[year, agency]
+        assert (size, weight, pay) == (len(members), size / min(size, 25), members[payroll_id])
         drawn[year, agency].append((draw_no, payroll_id))
     for stratum, members in strata.items():
         numbers, ids = zip(*sorted(drawn[stratum]))

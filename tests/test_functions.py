@@ -19,7 +19,8 @@ def mapped(spark, kind, function, values):
 
 
 def test_labels_lose_only_outer_spaces_and_case(spark):
-    expected = {"  Parks ": "PARKS", "parks\t": "PARKS\t", "a  b": "A  B", "façade": "FAÇADE", "maß": "MASS", None: None}
+    expected = {"  Parks ": "PARKS", "parks\t": "PARKS\t", "a  b": "A  B", None: None}
+    expected |= {"façade": "FAÇADE", "maß": "MASS"}
     assert mapped(spark, "string", label, expected) == expected
 
 

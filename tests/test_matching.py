@@ -64,7 +64,8 @@ def test_identities_of_odd_names(spark, folder_of):
     rng = random.Random(1)
 
     def name():
-        return rng.choice(["Unknown", "unknown ", " ", *("".join(rng.choices("abÉ ", k=size)) for size in [1, 2, 3] * 6)])
+        letters = "".join(rng.choices("abÉ ", k=rng.randint(1, 3)))
+        return letters if rng.random() < 0.85 else rng.choice(["Unknown", "unknown ", " "])
 
     days = [None, date(2011, 7, 4), date(2011, 7, 5), date(1999, 1, 1)]
     folder = folder_of(wh_employee=[(n, name(), name(), rng.choice(days)) for n in rng.sample(range(-99, 999), 300)])
@@ -79,10 +80,23 @@ def test_identities_of_the_medium_tables(spark, medium_folder):
 
 def test_title_clusters_follow_chains_and_compare_whole_texts(spark, folder_of):
     note = "pasted note " * 2000
-    titles = ["A" * size for size in range(3, 25)] + [note, note + "x", "x" + note, note + "yz", "clerk ", "CLERK", "CLERC"]
+    titles = ["A" * size for size in range(3, 25)] + ["clerk ", "CLERK", "CLERC"]
+    titles += [note, note + "x", "x" + note, note + "yz"]
     folder = folder_of(payroll_raw=[raw_row(title_description=title) for title in [*titles, "N/A", " N/A", "  ", None]])
     assert_same_rows(queries.cluster_title_spellings(spark, folder), expected_clusters(folder))
 
 
 def test_title_clusters_of_the_medium_tables(spark, medium_folder):
     assert_same_rows(queries.cluster_title_spellings(spark, medium_folder), expected_clusters(medium_folder))
+
+
+def test_a_renaming_is_told_from_a_merger_and_from_a_few_moves(spark, folder_of):
+    careers = [("PARKS", "GARDENS")] * 9 + [("PARKS", "FIRE"), *[("DOCKS", "FIRE")] * 4, *[("FIRE", "fire ")] * 4]
+    careers += [("TINY", "SMALL")] * 2
+    export = [
+        raw_row(last_name=str(person), fiscal_year=str(year), agency_name=agency)
+        for person, career in enumerate(careers)
+        for year, agency in enumerate(career, start=2018)
+    ]
+    found = queries.renamed_members(spark, folder_of(payroll_raw=export))
+    assert rows(found) == [("agency", 2019, "PARKS", "GARDENS", 9, 0.9, 1.0)]

@@ -18,7 +18,12 @@ FACT = f"({statement('labelled_fact')})"
 YEARS = f"({statement('employee_years')})"
 GROWTH = f"({statement('agency_year_growth')})"
 LATEST = 2017
-ONE_JOB = {"wh_agency": [(1, "PARKS")], "wh_title": [(1, "CLERK")], "wh_location": [(1, "NORTH")], "wh_time": [(1, 2017)]}
+ONE_JOB = {
+    "wh_agency": [(1, "PARKS")],
+    "wh_title": [(1, "CLERK")],
+    "wh_location": [(1, "NORTH")],
+    "wh_time": [(1, LATEST)],
+}
 
 # Each model with its predicted column and the statement of all its other columns.
 MODELS = {
@@ -142,7 +147,8 @@ def test_pay_premiums_equal_the_exact_ridge_solution(spark, request, tables):
 
 def test_a_single_job_has_no_premium(spark, folder_of):
     folder = folder_of(wh_fact=[fact_row(1, base_salary=10), fact_row(2, base_salary=90)], **ONE_JOB)
-    assert_same_rows(queries.agency_pay_premiums(spark, folder), [("agency", "PARKS", 2, 1.0), ("title", "CLERK", 2, 1.0)])
+    factors = queries.agency_pay_premiums(spark, folder)
+    assert_same_rows(factors, [("agency", "PARKS", 2, 1.0), ("title", "CLERK", 2, 1.0)])
 
 
 def test_pay_premiums_within_a_single_agency(spark, folder_of):

@@ -53,7 +53,8 @@ def test_ids_are_dense_when_tasks_fail_and_are_retried(spark):
 
 def test_ladder_figures_equal_those_of_sorted_lists(spark):
     rng = random.Random(1)
-    amounts = [Decimal(cents) / 100 for cents in (1, 99_999, 100_000, 100_001, 10**17, *rng.sample(range(1, 10**6), 60))]
+    band_edges = (1, 99_999, 100_000, 100_001)
+    amounts = [Decimal(cents) / 100 for cents in (*band_edges, 10**17, *rng.sample(range(1, 10**6), 60))]
     data = [(rng.choice(["hot", "hot", "cold", None]), rng.choice(amounts[: rng.choice([4, 65])])) for _ in range(500)]
     data += [("one", Decimal(5)), *[("alike", Decimal(7))] * 10]
     groups = defaultdict(list)
@@ -95,7 +96,8 @@ def test_nearest_goal_follows_directions_and_prefers_the_smallest(spark):
 
 
 def test_lookup_matches_null_and_neither_loses_nor_multiplies_rows(spark):
-    members = joins.smallest_ids(frame(spark, "id bigint, name string", [(7, "a"), (3, "a"), (5, None)]), ["name"], "id")
+    stored = frame(spark, "id bigint, name string", [(7, "a"), (3, "a"), (5, None)])
+    members = joins.smallest_ids(stored, ["name"], "id")
     records = frame(spark, "name string", [("a",), ("a",), ("A",), (None,)])
     assert_same_rows(joins.lookup_key(records, members, "name", "id"), [("a", 3), ("a", 3), ("A", None), (None, 5)])
 

@@ -43,7 +43,8 @@ def test_groups_are_cut_to_their_best_rows_before_the_shuffle(spark, small_folde
 
 
 @pytest.mark.parametrize(
-    "name", ["salary_percentiles", "overtime_concentration", "pay_inequality", "headcount_flows", "stratified_audit_sample"]
+    "name",
+    ["salary_percentiles", "overtime_concentration", "pay_inequality", "headcount_flows", "stratified_audit_sample"],
 )
 def test_the_fact_is_scanned_once_and_never_gathered(spark, small_folder, name):
     plan = final_plan(QUERIES[name](spark, small_folder))
@@ -64,7 +65,8 @@ def test_results_need_no_broadcast(spark, odd_folder, name):
 def test_an_employee_with_a_third_of_all_rows_is_split_over_tasks(spark):
     people = ["string(employee_id) AS last_name", "'KIM' AS first_name", "CAST(NULL AS date) AS agency_start_date"]
     employees = materialize(spark.range(150_000).toDF("employee_id").selectExpr("*", *people))
-    fact = spark.range(0, 150_000, numPartitions=16).selectExpr("IF(id % 3 = 0, 0, id) AS employee_id", "md5(string(id))")
+    ids = spark.range(0, 150_000, numPartitions=16)
+    fact = ids.selectExpr("IF(id % 3 = 0, 0, id) AS employee_id", "md5(string(id))")
     records = fact.selectExpr("*", *people).drop("employee_id")
     by_name = facts.lookup_keys(records, {EMPLOYEE: employees})
     by_id = Star.of({EMPLOYEE.table: employees}).with_labels(fact, [EMPLOYEE])

@@ -67,10 +67,17 @@ WITH_SQL = [name for name in QUERIES if name not in WITHOUT_SQL]
 JOBS = [name for name in WITH_SQL if QUERIES[name].__module__.endswith("queries")]
 # The jobs that decide something from their data, or that owe rows even without any.
 SENSITIVE_TO_EMPTY_INPUT = [
-    name
-    for name in JOBS
-    if name.startswith(("stream_", "audit_", "extend_", "append_", "layout_", "reload_", "merge_", "career_", "cohort_"))
-    or name in ("profile_table", "build_warehouse_from_files", "export_to_reports", "read_database_query")
+    *(name for name in JOBS if name.startswith(("stream_", "audit_", "extend_"))),
+    "append_deliveries",
+    "build_warehouse_from_files",
+    "career_path_distances",
+    "cohort_retention",
+    "export_to_reports",
+    "layout_fact",
+    "merge_fact_changes",
+    "profile_table",
+    "read_database_query",
+    "reload_fiscal_years",
 ]
 
 

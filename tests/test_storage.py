@@ -90,7 +90,8 @@ def database(spark):
 
 
 def user_tables(database):
-    return sorted(name for (name,) in rows(database.read_jdbc("SELECT tablename FROM sys.systables WHERE tabletype = 'T'")))
+    tables = database.read_jdbc("SELECT tablename FROM sys.systables WHERE tabletype = 'T'")
+    return sorted(name for (name,) in rows(tables))
 
 
 @pytest.mark.parametrize("split_by", [None, "id"])

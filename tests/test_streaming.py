@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from starmart.plans.warehouse import corrections
 from starmart.plans.warehouse.facts import flatten
 from starmart.plans.warehouse.load import build_warehouse
+from starmart.plans.warehouse.maintenance import compact_tables
 from starmart.schema import AGENCY, FACT_BASE_COLUMNS, FEED_SCHEMA, HEADERS, RAW_SCHEMA, STAGING_TABLE
 from starmart.sources.releases import Release
 from starmart.sources.tables import read_changes
@@ -87,6 +88,17 @@ def test_a_crash_around_publishing_loses_and_doubles_nothing(spark, deliver, tar
     assert first[0] in rows(flatten(star))
 
 
+def test_a_stream_goes_on_after_its_warehouse_is_compacted(spark, deliver, target):
+    deliver(loading.load_warehouse, feed_row(agency_name="PARKS"))
+    deliver(loading.load_warehouse, feed_row(agency_name="FIRE"))
+    release = Release.latest(spark, target)
+    compact_tables(release)
+    assert all(len(release.table(name).inputFiles()) == 1 for name in release.tables)
+    deliver(loading.load_warehouse, feed_row(agency_name="FIRE"), feed_row(agency_name="WATER"))
+    records = flatten(Star.open(spark, target)).select("payroll_id", "agency_name")
+    assert_same_rows(records, [(1, "PARKS"), (2, "FIRE"), (3, "WATER")])
+
+
 def test_a_stream_refuses_a_warehouse_that_it_did_not_start(spark, deliver, target):
     build_warehouse(frame(spark, RAW_SCHEMA, [raw_row()]), target)
     with pytest.raises(ValueError, match="another job"):

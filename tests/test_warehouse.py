@@ -38,10 +38,12 @@ def test_a_stopped_load_is_finished_from_its_stored_dimensions(spark, odd_folder
     crash_while_writing_fact(monkeypatch, raw, tmp_path)
     assert load.load_state(spark, tmp_path) == "unfinished"
     assert Release.latest(spark, tmp_path).tables == {}
+    stray_folders = Release.latest(spark, tmp_path).unused_folders()
+    assert [Path(folder).parent.name for folder in stray_folders] == [FACT_TABLE]
 
     release = load.build_warehouse(raw.repartition(3), tmp_path)
     assert load.load_state(spark, tmp_path) == "finished"
-    assert [Path(folder).parent.name for folder in release.unused_folders()] == [FACT_TABLE]
+    assert release.unused_folders() == stray_folders
     assert_same_rows(stored_records(spark, tmp_path), clean_payroll(raw))
 
 
@@ -67,7 +69,8 @@ def test_reloading_leaves_closed_years_and_ids_alone_and_can_be_repeated(spark,
     assert closed_folders <= set(release.tables[FACT_TABLE].folders)
     assert all(set(rows(source.members(dimension))) <= set(rows(star.members(dimension))) for dimension in DIMENSIONS)
     added = facts.flatten(star).where("fiscal_year >= 2017")
-    assert_same_rows(added.select(*CLEANED_COLUMNS).union(release.table(maintenance.SET_ASIDE_TABLE)), clean_payroll(raw))
+    set_aside = release.table(maintenance.SET_ASIDE_TABLE)
+    assert_same_rows(added.select(*CLEANED_COLUMNS).union(set_aside), clean_payroll(raw))
     assert added.select("payroll_id").subtract(source.fact.select("payroll_id")).count() == added.count()
 
 
