@@ -1,14 +1,14 @@
 """What the streaming jobs share: their source, and publishing each batch exactly once."""
 
 import uuid
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from starmart.scratch import scratch_scope
+from starmart.session import temporary_settings
 from starmart.sources.folders import EVERY_FILE
 from starmart.sources.releases import Release
 
@@ -49,22 +49,17 @@ def publish_batches(
     spark = stream.sparkSession
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{target}/_checkpoint")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    one_partition_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with _defaults(spark, one_partition_per_core | (LARGE_STATE if large_state else {})):
+    # A query copies the settings as it starts, so the session can be left as it was.
+    with temporary_settings(spark, _state_settings(spark, large_state)):
         return writer.foreachBatch(_exactly_once(spark, target, apply)).start()
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in settings that the session lacks, for as long as a starting query needs to copy them."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    try:
-        for name in unset:
-            spark.conf.set(name, settings[name])
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def _state_settings(spark: SparkSession, large_state: bool) -> dict[str, str]:
+    """State gets one partition per core. For large state, whatever the session sets itself comes first."""
+    settings = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    if not large_state:
+        return settings
+    return {name: spark.conf.get(name, default) for name, default in (settings | LARGE_STATE).items()}
 
 
 def _exactly_once(spark: SparkSession, target: str, apply: Apply) -> Callable[[DataFrame, int], None]:

@@ -5,10 +5,11 @@ import gzip
 import pytest
 
 from starmart.schema import LINE_ARCHIVE_SCHEMA
+from starmart.session import temporary_settings
 from starmart.sources.export_files import ExportFiles, archive_id, read_text, scan_csv, unpack_archive
 from starmart.sources.tables import as_export
 from tests.made_up import frame, raw_row
-from tests.support import assert_same_rows, rows, settings
+from tests.support import assert_same_rows, rows
 
 HEADERS = {"name": "Name", "pay": "Pay"}
 
@@ -29,7 +30,8 @@ def test_a_file_read_in_many_blocks_keeps_its_header_and_line_numbers(spark, tmp
     for name in ("one.csv", "two.csv"):
         lines = ["Pay,Name", *(damaged.get(line_no, f"{line_no},{name}") for line_no in range(2, 3001))]
         (tmp_path / name).write_text("\n".join(lines))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "7000", "spark.sql.files.openCostInBytes": "1"}):
+    small_blocks = {"spark.sql.files.maxPartitionBytes": "7000", "spark.sql.files.openCostInBytes": "1"}
+    with temporary_settings(spark, small_blocks):
         assert read_text(spark.read, tmp_path).select("block_start").distinct().count() > 3
         files = ExportFiles.from_folder(spark, tmp_path, HEADERS)
     rejected = [(line_no, "long" if line_no == 777 else "misquoted", text) for line_no, text in damaged.items()]

@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 from starmart.operators import aggregates, distribution, joins
 from starmart.operators.graph import connected_components, nearest_goals
 from starmart.operators.numbering import build_composite_dimension, number_rows
+from starmart.session import temporary_settings
 from tests.brute_force import components
 from tests.made_up import frame
-from tests.support import assert_same_rows, rows, settings
+from tests.support import assert_same_rows, rows
 
 
 @pytest.fixture(autouse=True)
 def several_partitions(spark):
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
 
 

@@ -10,10 +10,11 @@ from starmart.plans.warehouse import facts, layout
 from starmart.registry import named_queries
 from starmart.schema import EMPLOYEE, FACT_KEYS, FACT_TABLE
 from starmart.scratch import materialize
+from starmart.session import temporary_settings
 from starmart.sources.releases import Release
 from starmart.star import Star
 from starmart.statements import statement
-from tests.support import assert_matches_sql, duck, final_plan, settings
+from tests.support import assert_matches_sql, duck, final_plan
 
 QUERIES = named_queries()
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -56,7 +57,7 @@ def test_the_fact_is_scanned_once_and_never_gathered(spark, small_folder, name):
     ["lookup_stored_keys", "join_star", "salary_outliers", "employee_raises", "spend_cube", "validate_export_files"],
 )
 def test_results_need_no_broadcast(spark, odd_folder, name):
-    with settings(spark, NO_BROADCAST):
+    with temporary_settings(spark, NO_BROADCAST):
         result = QUERIES[name](spark, odd_folder)
         assert_matches_sql(result, odd_folder, statement(name))
         assert "Broadcast" not in final_plan(result)
@@ -70,7 +71,7 @@ def test_an_employee_with_a_third_of_all_rows_is_split_over_tasks(spark):
     records = fact.selectExpr("*", *people).drop("employee_id")
     by_name = facts.lookup_keys(records, {EMPLOYEE: employees})
     by_id = Star.of({EMPLOYEE.table: employees}).with_labels(fact, [EMPLOYEE])
-    with settings(spark, NO_BROADCAST | TINY_PARTITIONS):
+    with temporary_settings(spark, NO_BROADCAST | TINY_PARTITIONS):
         assert "skew=true" in final_plan(by_name) and "skew=true" in final_plan(by_id)
 
 
@@ -83,7 +84,7 @@ def test_the_stored_fact_splits_a_hot_agency_and_lets_lookups_skip_data(spark, e
         "id % 2 AS time_id",
     )
     release = Release.latest(spark, tmp_path)
-    with settings(spark, TINY_PARTITIONS):
+    with temporary_settings(spark, TINY_PARTITIONS):
         layout.layout_fact(release, fact)
     files = list(tmp_path.rglob("*.parquet"))
     assert max(pq.read_metadata(path).num_rows for path in files) < 400_000 / 10
