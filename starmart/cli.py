@@ -13,6 +13,7 @@ from starmart.plans.warehouse import catalog, corrections, facts, maintenance, r
 from starmart.plans.warehouse.load import LOADED_TABLES, build_warehouse, load_state, load_summary, loaded_tables
 from starmart.registry import named_queries
 from starmart.schema import CHANGES_SCHEMA, FEED_SCHEMA
+from starmart.scratch import materialize
 from starmart.session import build_session
 from starmart.sources.database import Database
 from starmart.sources.export_files import ExportFiles
@@ -32,7 +33,8 @@ FEED_JOBS = {
 
 def profile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show the health report of an export."""
-    return profile_table(_read_source(spark, args))
+    raw = _read_source(spark, args)
+    return profile_table(raw if _is_parquet(args) else materialize(raw))
 
 
 def load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -176,10 +178,14 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _read_source(spark: SparkSession, args: argparse.Namespace, quarantine: str | None = None) -> DataFrame:
-    if args.format == "parquet" or (args.format is None and args.source.rstrip("/").endswith(".parquet")):
+    if _is_parquet(args):
         return as_export(spark.read.parquet(args.source))
     files = ExportFiles.from_folder(spark, args.source)
     raw = as_export(files.records().drop(*files.absent_columns()))
     if quarantine:
         quarantine_lines(files, quarantine)
     return raw
+
+
+def _is_parquet(args: argparse.Namespace) -> bool:
+    return args.format == "parquet" if args.format else args.source.rstrip("/").endswith(".parquet")

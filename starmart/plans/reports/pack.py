@@ -10,10 +10,10 @@ from starmart.operators.ranking import sort_report
 from starmart.plans.profiling.health_report import profile_table
 from starmart.plans.reports import spending
 from starmart.plans.warehouse.load import build_warehouse
-from starmart.schema import LOCATION
+from starmart.schema import LOCATION, STAGING_TABLE
 from starmart.scratch import materialize, scratch_scope
 from starmart.session import map_together, run_together
-from starmart.sources.tables import as_export, write_table
+from starmart.sources.tables import write_table
 from starmart.star import Star
 
 HEAT_MAP = "borough_year_payroll"
@@ -52,13 +52,14 @@ def export_to_reports(raw: DataFrame, target: str) -> DataFrame:
     Under `target` it leaves `health_report`, `warehouse` and `reports`. An export that lacks a needed
     column raises `ValueError` before anything is written.
     """
-    raw = as_export(raw)
-    _, release = run_together(
-        raw.sparkSession,
-        lambda: write_table(profile_table(raw), f"{target}/health_report", "overwrite"),
-        lambda: build_warehouse(raw, f"{target}/warehouse"),
+    release = build_warehouse(raw, f"{target}/warehouse")
+    # Staging has the same cells as the source, but can be read by column and needs no parsing.
+    _, reports = run_together(
+        release.spark,
+        lambda: write_table(profile_table(release.table(STAGING_TABLE)), f"{target}/health_report", "overwrite"),
+        lambda: report_pack(Star(release.table), f"{target}/reports"),
     )
-    return report_pack(Star(release.table), f"{target}/reports")
+    return reports
 
 
 def _heat_map(star: Star) -> DataFrame:

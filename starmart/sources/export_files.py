@@ -21,7 +21,9 @@ LINE_KINDS = ("empty", "misquoted", "long", "short", "complete")
 LINES_PER_VOLUME = 2_000_000
 
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
-_WELL_QUOTED_LINE = rf'^(?:{_QUOTED}|[^",]*+)(?:,(?:{_QUOTED}|[^",]*+))*+\z'
+_FIELD = rf'(?:{_QUOTED}|[^",]*+)'
+_WELL_QUOTED = rf"^{_FIELD}(?:,{_FIELD})*+\z"
+_WELL_QUOTED_WITH_COMMAS_UP_TO = rf"^{_FIELD}(?:,{_FIELD}){{0,%d}}+\z"
 _FIELD_AND_COMMA = rf"({_QUOTED}|[^,]*+),"
 
 
@@ -37,6 +39,7 @@ class ExportFiles:
             names.select(
                 file_column,
                 F.size("names").alias("width"),
+                F.format_string(_WELL_QUOTED_WITH_COMMAS_UP_TO, F.size("names") - 1).alias("line_pattern"),
                 F.transform(known, lambda name: F.array_position("names", name).cast("int") - 1).alias("places"),
                 F.size(F.filter("names", lambda name: ~F.array_contains(known, name))).alias("unknown_headers"),
             )
@@ -54,7 +57,7 @@ class ExportFiles:
 
     def records(self) -> DataFrame:
         """One row per accepted line: the file and its cells as text, null where they are missing."""
-        accepted = self._checked_lines().where("kind IN ('short', 'complete')")
+        accepted = self._body().where((F.col("line_text") != "") & _fits_header()).withColumn("fields", _fields())
         fields = accepted.selectExpr(
             self.file_column,
             *(f"get(fields, places[{index}]) AS `{column}`" for index, column in enumerate(self.headers)),
@@ -69,12 +72,18 @@ class ExportFiles:
 
     def rejected_lines(self) -> DataFrame:
         """The lines that cannot be read safely, with the `reason`: 'misquoted' or 'long'."""
-        rejected = self._checked_lines().where("kind IN ('misquoted', 'long')")
-        return rejected.select(self.file_column, "line_no", F.col("kind").alias("reason"), "line_text")
+        rejected = self._body().where(~_fits_header())
+        return rejected.select(self.file_column, "line_no", _fault().alias("reason"), "line_text")
 
     def summary(self) -> DataFrame:
         """Per file: its absent and unknown headers, and how many lines of each of `LINE_KINDS` follow."""
-        counts = self._checked_lines().groupBy(self.file_column)
+        kind = (
+            F.when(F.col("line_text") == "", "empty")
+            .when(~_fits_header(), _fault())
+            .when(F.size(_fields()) < F.col("width"), "short")
+            .otherwise("complete")
+        )
+        counts = self._body().withColumn("kind", kind).groupBy(self.file_column)
         counts = counts.agg(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in LINE_KINDS))
         return self.layouts.join(counts, self.file_column, "left").select(
             self.file_column,
@@ -83,18 +92,8 @@ class ExportFiles:
             *(F.zeroifnull(kind).alias(f"{kind}_lines") for kind in LINE_KINDS),
         )
 
-    def _checked_lines(self) -> DataFrame:
-        body = self.lines.where("line_no > 1").join(self.layouts, self.file_column)
-        # Filters are not pushed through a generator, so the patterns run once per line and not per use.
-        fields = F.explode(F.array(F.when(F.col("line_text").rlike(_WELL_QUOTED_LINE), _fields())))
-        kind = F.expr(
-            """CASE WHEN line_text = '' THEN 'empty'
-                    WHEN fields IS NULL THEN 'misquoted'
-                    WHEN size(fields) > width THEN 'long'
-                    WHEN size(fields) < width THEN 'short'
-                    ELSE 'complete' END"""
-        )
-        return body.withColumn("fields", fields).withColumn("kind", kind)
+    def _body(self) -> DataFrame:
+        return self.lines.where("line_no > 1").join(self.layouts, self.file_column)
 
 
 def scan_csv(spark: SparkSession, path: str, headers: Mapping[str, str] = HEADERS) -> DataFrame:
@@ -149,6 +148,15 @@ def _number_lines(text: DataFrame) -> DataFrame:
     return numbered.selectExpr("source_file", "mark + shift AS line_no", "line_text")
 
 
+def _fits_header() -> Column:
+    # Unlike `rlike`, this compiles a pattern from a column only when it changes.
+    return F.regexp_instr("line_text", "line_pattern") > 0
+
+
+def _fault() -> Column:
+    return F.when(F.col("line_text").rlike(_WELL_QUOTED), "long").otherwise("misquoted")
+
+
 def _fields() -> Column:
     return F.regexp_extract_all(F.concat("line_text", F.lit(",")), F.lit(_FIELD_AND_COMMA))
 
