@@ -16,8 +16,9 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
-def group_sum(df: DataFrame, keys: Sequence[Column | str], **measures: Column | str) -> DataFrame:
-    """Sum each named measure per group. Decimal sums come out with 38 digits."""
+def group_sum(df: DataFrame, keys: Sequence[Column | str], *columns: str, **measures: Column | str) -> DataFrame:
+    """Per group, the sums of `columns` and of the named `measures`. Decimal sums come out with 38 digits."""
+    measures = {column: column for column in columns} | measures
     sums = df.groupBy(*keys).agg(*(F.sum(measure).alias(name) for name, measure in measures.items()))
     widened = {
         field.name: F.col(field.name).cast(f"decimal(38,{field.dataType.scale})")

@@ -41,6 +41,5 @@ def frequent_values(df: DataFrame, columns: Sequence[str], share: float = 0.01)
         for column in columns
     }
     items = per_column(df, sketches).select("column_name", "row_count", F.inline("top"))
-    return items.where(F.col("count") >= F.col("row_count") * (0.75 * share)).select(
-        "column_name", F.col("item").alias("cell_text"), F.col("count").alias("row_estimate")
-    ).where("cell_text IS NOT NULL")
+    is_frequent = F.isnotnull("item") & (F.col("count") >= F.col("row_count") * (0.75 * share))
+    return items.where(is_frequent).selectExpr("column_name", "item AS cell_text", "count AS row_estimate")

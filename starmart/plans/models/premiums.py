@@ -28,7 +28,7 @@ def agency_pay_premiums(star: Star, penalty: float = 10.0) -> DataFrame:
     salaried = star.with_fact(star.fact.where("base_salary > 0"))
     sums = salaried.member_sums([AGENCY, TITLE], by=["pay_basis"], rows=F.lit(1), logs=F.log("base_salary"))
     annual = sums.where((label("pay_basis") == "PER ANNUM") & F.isnotnull(AGENCY.label))
-    cells = group_sum(annual, [AGENCY.label, TITLE.label], rows="rows", logs="logs")
+    cells = group_sum(annual, [AGENCY.label, TITLE.label], "rows", "logs")
     cells = materialize(cells.toDF(*_SIDES, "rows", "logs"))
 
     sides = cells.unpivot("rows", list(_SIDES), "dimension", "cleaned_label")

@@ -28,8 +28,8 @@ def report_pack(star: Star, output: str) -> DataFrame:
     spark = star.fact.sparkSession
     with scratch_scope(spark):
         # Five reports only add amounts up, so they share one pass over the fact.
-        amounts = {name: name for name in ("regular_gross_paid", "total_ot_paid", "total_other_pay")}
-        summed = star.with_fact(materialize(group_sum(star.fact, ["time_id", "agency_id", "location_id"], **amounts)))
+        amounts = ("regular_gross_paid", "total_ot_paid", "total_other_pay")
+        summed = star.with_fact(materialize(group_sum(star.fact, ["time_id", "agency_id", "location_id"], *amounts)))
         reports = {
             "yearly_payroll": lambda: spending.yearly_payroll(summed),
             "top_agencies": lambda: spending.top_agencies(summed),

@@ -17,6 +17,7 @@ from starmart.operators.pay import add_derived_columns
 from starmart.plans.warehouse.layout import layout_fact, replace_records
 from starmart.schema import AGENCY, CHANGES_SCHEMA, FACT_BASE_COLUMNS, FACT_TABLE, TIME
 from starmart.scratch import materialize, scratch_scope
+from starmart.session import run_together
 from starmart.sources.releases import Release
 from starmart.star import Star
 
@@ -24,6 +25,7 @@ LEDGER_TABLE = "applied_changes"
 TOTALS_TABLE = "yearly_totals"
 
 _VERSION = "struct(changed_at, change_id)"
+_FIGURES = ("fact_rows", "changed_rows", "gross_pay")
 
 
 def copy_fact(fact: DataFrame, release: Release) -> None:
@@ -39,19 +41,22 @@ def merge_changes(release: Release, changes: DataFrame, pending_share: float = 0
     """
     release.create(LEDGER_TABLE, f"{CHANGES_SCHEMA}, merged_in bigint")
     with scratch_scope(release.spark):
-        fact_before, ledger = corrected_fact(release), release.table(LEDGER_TABLE)
-        known = ledger.selectExpr("payroll_id AS known_id", f"{_VERSION} AS known_version")
-        is_outdated = F.expr(f"payroll_id = known_id AND {_VERSION} <= known_version")
-        merged_in = F.lit(release.number + 1).cast("bigint")
-        newer = _latest(changes).join(known, is_outdated, "anti")
-        release.append(LEDGER_TABLE, newer.withColumn("merged_in", merged_in))
-
-        winners = release.table(LEDGER_TABLE).where(F.col("merged_in") == merged_in)
-        release.notes["pending_changes"] = release.notes.get("pending_changes", 0) + winners.count()
-        if TOTALS_TABLE in release.tables:
-            _revise_totals(release, fact_before, ledger, winners)
-        allowed = pending_share and pending_share * release.table(FACT_TABLE).count()
-        if release.notes["pending_changes"] > allowed:
+        # Both are stored, so that Spark knows how small they are and only scans the ledger and the fact.
+        arrived = materialize(_latest(changes))
+        previous = materialize(_latest(release.table(LEDGER_TABLE).join(arrived, "payroll_id", "semi")))
+        known = previous.selectExpr("payroll_id AS known_id", f"{_VERSION} AS known_version")
+        winners = arrived.join(known, F.expr(f"payroll_id = known_id AND {_VERSION} <= known_version"), "anti")
+
+        entries = winners.withColumn("merged_in", F.lit(release.number + 1).cast("bigint"))
+        merged, stored, *_ = run_together(
+            release.spark,
+            winners.count,
+            release.table(FACT_TABLE).count,
+            lambda: release.append(LEDGER_TABLE, entries),
+            lambda: _revise_totals(release, previous, winners),
+        )
+        release.notes["pending_changes"] = release.notes.get("pending_changes", 0) + merged
+        if release.notes["pending_changes"] > pending_share * stored:
             pending = materialize(_pending(release))
             replace_records(release, pending.select("payroll_id"), _upserted(pending))
             release.notes.update(pending_changes=0, rewritten_in=release.number + 1)
@@ -82,7 +87,7 @@ def correction_impact(star: Star, changes: DataFrame) -> DataFrame:
 def start_totals(release: Release, years: DataFrame) -> None:
     """Store rows, changed rows and pay per fiscal year of a fact not yet corrected. Merges keep them right."""
     release.replace(TIME.table, years)
-    release.replace(TOTALS_TABLE, _totals(release.table(FACT_TABLE), years, sign=F.lit(1), is_changed=F.lit(False)))
+    release.replace(TOTALS_TABLE, _by_year(_movement(release.table(FACT_TABLE), sign=1, is_changed=False), years))
 
 
 def _latest(changes: DataFrame) -> DataFrame:
@@ -100,26 +105,29 @@ def _upserted(changes: DataFrame) -> DataFrame:
     return add_derived_columns(changes.where("change_type != 'delete'").select(*FACT_BASE_COLUMNS))
 
 
-def _revise_totals(release: Release, fact_before: DataFrame, ledger_before: DataFrame, winners: DataFrame) -> None:
-    """Subtract the records that the winning changes replace or delete, and add the rows that they bring."""
-    changed_before = ledger_before.join(winners, "payroll_id", "semi").select("payroll_id").distinct()
-    outgoing = (
-        fact_before.join(winners, "payroll_id", "semi")
-        .join(changed_before.withColumn("is_changed", F.lit(True)), "payroll_id", "left")
-        .withColumn("sign", F.lit(-1))
-    )
-    incoming = _upserted(winners).withColumns({"is_changed": F.lit(True), "sign": F.lit(1)})
-    movement = _totals(outgoing.unionByName(incoming), release.table(TIME.table), F.col("sign"), F.col("is_changed"))
-    figures = {figure: figure for figure in movement.columns[1:]}
-    totals = group_sum(union_all([release.table(TOTALS_TABLE), movement]), ["fiscal_year"], **figures)
-    release.replace(TOTALS_TABLE, totals.where("fact_rows > 0"))
-
-
-def _totals(records: DataFrame, years: DataFrame, sign: Column, is_changed: Column) -> DataFrame:
-    """Signed sums per year; a record of no known year joins the null year."""
-    figures = {"fact_rows": sign, "changed_rows": F.when(is_changed, sign).otherwise(0), "gross_pay": _gross() * sign}
-    periods = group_sum(records, ["time_id"], **figures).join(years, "time_id", "left")
-    return group_sum(periods, ["fiscal_year"], **{figure: figure for figure in figures})
+def _revise_totals(release: Release, previous: DataFrame, winners: DataFrame) -> None:
+    """If totals are kept, subtract the records that the winners replace or delete, and add their own rows."""
+    if TOTALS_TABLE not in release.tables:
+        return
+    originals = release.table(FACT_TABLE).join(winners, "payroll_id", "semi").join(previous, "payroll_id", "anti")
+    movements = [
+        _movement(originals, sign=-1, is_changed=False),
+        _movement(_upserted(previous.join(winners, "payroll_id", "semi")), sign=-1, is_changed=True),
+        _movement(_upserted(winners), sign=1, is_changed=True),
+    ]
+    years = _by_year(union_all(movements), release.table(TIME.table)).unionByName(release.table(TOTALS_TABLE))
+    release.replace(TOTALS_TABLE, group_sum(years, ["fiscal_year"], *_FIGURES).where("fact_rows > 0"))
+
+
+def _movement(records: DataFrame, sign: int, is_changed: bool) -> DataFrame:
+    figures = (F.lit(sign), F.lit(sign if is_changed else 0), _gross() * sign)
+    return records.select("time_id", *figures).toDF("time_id", *_FIGURES)
+
+
+def _by_year(movements: DataFrame, years: DataFrame) -> DataFrame:
+    """The figures per fiscal year; a record of no known year joins the null year."""
+    periods = group_sum(movements, ["time_id"], *_FIGURES).join(years, "time_id", "left")
+    return group_sum(periods, ["fiscal_year"], *_FIGURES)
 
 
 def _gross() -> Column:

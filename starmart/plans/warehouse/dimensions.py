@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.aggregates import distinct_members, union_all
+from starmart.operators.joins import join_null_safe
 from starmart.operators.numbering import build_composite_dimension, largest_id, unseen_members
 from starmart.plans.intake.records import usable_records
-from starmart.schema import DIMENSIONS, SINGLE_KEY_DIMENSIONS, Dimension
+from starmart.schema import DIMENSIONS, EMPLOYEE, SINGLE_KEY_DIMENSIONS, Dimension
 from starmart.scratch import materialize
 from starmart.session import map_together
 from starmart.sources.releases import Release
@@ -42,16 +43,25 @@ def extend_dimensions(
     """
 
     def extend(dimension: Dimension) -> int:
-        stored = release.table(dimension.table)
-        largest = largest_id(stored, dimension.id)
-        unseen = unseen_members(records, stored, dimension.keys, dimension.id, largest)
-        if not unseen.isEmpty():
-            release.append(dimension.table, unseen)
-        return largest
+        return _extend(release, dimension, records, release.table(dimension.table))
 
     return map_together(release.spark, extend, dimensions)
 
 
+def extend_for_batch(release: Release, records: DataFrame) -> Members:
+    """`extend_dimensions` for a small stored batch. Returns members enough to look up all its keys.
+
+    The employees are first narrowed to those of the batch, so that they are only scanned and not shuffled.
+    """
+
+    def relevant(dimension: Dimension) -> DataFrame:
+        stored = release.table(dimension.table)
+        return join_null_safe(stored, records, dimension.keys, "semi") if dimension == EMPLOYEE else stored
+
+    map_together(release.spark, lambda dimension: _extend(release, dimension, records, relevant(dimension)), DIMENSIONS)
+    return {dimension: relevant(dimension) for dimension in DIMENSIONS}
+
+
 def member_combinations(raw: DataFrame) -> DataFrame:
     """The stored distinct combinations of agency, title, borough and year: one pass for four dimensions."""
     keys = [key for dimension in SINGLE_KEY_DIMENSIONS for key in dimension.keys]
@@ -69,3 +79,11 @@ def stack_members(members: Members) -> DataFrame:
         )
         for dimension, table in members.items()
     )
+
+
+def _extend(release: Release, dimension: Dimension, records: DataFrame, known: DataFrame) -> int:
+    largest = largest_id(release.table(dimension.table), dimension.id)
+    unseen = unseen_members(records, known, dimension.keys, dimension.id, largest)
+    if not unseen.isEmpty():
+        release.append(dimension.table, unseen)
+    return largest

@@ -43,7 +43,7 @@ def employee_years(star: Star) -> DataFrame:
 def employee_agency_pay(star: Star, amount: Column | str) -> DataFrame:
     """Each employee's sum of `amount` per fiscal year and agency, as `pay`, with their names."""
     postings = _postings(star, F.sum(amount).alias("pay")).where("has_agency")
-    return group_sum(postings, ["employee_id", "last_name", "first_name", "fiscal_year", AGENCY.label], pay="pay")
+    return group_sum(postings, ["employee_id", "last_name", "first_name", "fiscal_year", AGENCY.label], "pay")
 
 
 def employee_year_pay(star: Star) -> DataFrame:

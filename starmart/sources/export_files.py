@@ -83,13 +83,13 @@ class ExportFiles:
             .when(F.size(_fields()) < F.col("width"), "short")
             .otherwise("complete")
         )
-        counts = self._body().withColumn("kind", kind).groupBy(self.file_column)
-        counts = counts.agg(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in LINE_KINDS))
+        by_file = self._body().withColumn("kind", kind).groupBy(self.file_column)
+        counts = by_file.agg(*(F.count_if(F.col("kind") == name).alias(name) for name in LINE_KINDS))
         return self.layouts.join(counts, self.file_column, "left").select(
             self.file_column,
             F.expr("size(filter(places, place -> place < 0))").alias("absent_headers"),
             "unknown_headers",
-            *(F.zeroifnull(kind).alias(f"{kind}_lines") for kind in LINE_KINDS),
+            *(F.zeroifnull(name).alias(f"{name}_lines") for name in LINE_KINDS),
         )
 
     def _body(self) -> DataFrame:

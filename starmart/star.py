@@ -82,7 +82,7 @@ class Star:
     def totals(self, dimensions: Sequence[Dimension], how: str = "inner", **measures: Column | str) -> DataFrame:
         """Sum fact measures per combination of the dimensions' labels."""
         sums = self.member_sums(dimensions, how=how, **measures)
-        return group_sum(sums, [dimension.label for dimension in dimensions], **{name: name for name in measures})
+        return group_sum(sums, [dimension.label for dimension in dimensions], *measures)
 
     def with_fact(self, fact: DataFrame) -> "Star":
         """The same dimensions around another fact table, such as a filtered or pre-summed one."""

@@ -32,8 +32,7 @@ def yearly_payroll(feed: DataFrame, target: str, every: str | None = None) -> St
 
     def add(release: Release, records: DataFrame) -> None:
         both = release.table(YEARLY_PAYROLL_TABLE).unionByName(totals(records))
-        sums = {figure: figure for figure in figures}
-        release.replace(YEARLY_PAYROLL_TABLE, group_sum(both, ["fiscal_year", LOCATION.label], **sums))
+        release.replace(YEARLY_PAYROLL_TABLE, group_sum(both, ["fiscal_year", LOCATION.label], *figures))
 
     arrivals = new_records(feed)
     create_tables(feed.sparkSession, target, {YEARLY_PAYROLL_TABLE: totals(arrivals).schema})

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart.operators.numbering import largest_id
 from starmart.plans.intake.staging import REJECTED_LINES_TABLE
 from starmart.plans.warehouse import corrections
-from starmart.plans.warehouse.dimensions import extend_dimensions
+from starmart.plans.warehouse.dimensions import extend_for_batch
 from starmart.plans.warehouse.facts import assign_fact_key, build_fact
 from starmart.plans.warehouse.layout import append_fact, create_fact
 from starmart.schema import CLEANED_COLUMNS, DIMENSIONS, FACT_TABLE, RAW_SCHEMA, STAGING_TABLE, TIME, typed
@@ -74,8 +74,7 @@ def load_warehouse(feed: DataFrame, target: str, every: str | None = None) -> St
         is_noted = release.notes["last_id_as_of"] == release.number
         last_id = release.notes["last_id"] if is_noted else largest_id(release.table(FACT_TABLE), "payroll_id")
         records = assign_fact_key(arrivals, after=last_id)
-        extend_dimensions(release, records)
-        members = {dimension: release.table(dimension.table) for dimension in DIMENSIONS}
+        members = extend_for_batch(release, records)
         append_fact(release, build_fact(records, members), periods=members[TIME].count())
         release.notes.update(last_id=last_id + records.count(), last_id_as_of=release.number + 1)
 

@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable, Mapping
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -9,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from starmart.scratch import scratch_scope
 from starmart.session import temporary_settings
-from starmart.sources.folders import EVERY_FILE
+from starmart.sources.folders import EVERY_FILE, Folder
 from starmart.sources.releases import Release
 
 Apply = Callable[[Release, DataFrame], None]
@@ -22,6 +23,8 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_STARTING = Lock()
+
 
 def read_landing(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """The rows of the Parquet files that land at or below `folder`, as a stream."""
@@ -47,10 +50,12 @@ def publish_batches(
     operator save its state.
     """
     spark = stream.sparkSession
+    if "last_batch" in Release.latest(spark, target).notes and not Folder(spark, target).has("_checkpoint"):
+        raise ValueError(f"{target} has lost its checkpoint, so a stream would load everything a second time")
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{target}/_checkpoint")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     # A query copies the settings as it starts, so the session can be left as it was.
-    with temporary_settings(spark, _state_settings(spark, large_state)):
+    with _STARTING, temporary_settings(spark, _state_settings(spark, large_state)):
         return writer.foreachBatch(_exactly_once(spark, target, apply)).start()
 
 
@@ -67,10 +72,7 @@ def _exactly_once(spark: SparkSession, target: str, apply: Apply) -> Callable[[D
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         release = Release.latest(spark, target)
-        last_batch = release.notes.get("last_batch", -1)
-        if batch_id < last_batch:
-            raise RuntimeError(f"The checkpoint under {target} is older than the tables published there")
-        if batch_id == last_batch:
+        if batch_id == release.notes.get("last_batch"):
             batch.write.format("noop").mode("overwrite").save()
             return
 

@@ -1,5 +1,7 @@
 """Every query that SQL can state gives the same columns, types and rows as DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from starmart.registry import named_queries
@@ -79,6 +81,7 @@ SENSITIVE_TO_EMPTY_INPUT = [
     "read_database_query",
     "reload_fiscal_years",
 ]
+CHECKED = {"odd": WITH_SQL, "small": JOBS, "empty": SENSITIVE_TO_EMPTY_INPUT}
 
 
 def check(spark, folder, name):
@@ -93,19 +96,22 @@ def check(spark, folder, name):
     assert not any(node in plan for node in ("CartesianProduct", "NestedLoopJoin", "EvalPython"))
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_odd_rows(spark, odd_folder, name):
-    check(spark, odd_folder, name)
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_on_the_small_tables(spark, small_folder, name):
-    check(spark, small_folder, name)
+@pytest.fixture(scope="module")
+def outcomes(request, spark):
+    """Runs the selected checks several at a time, since one on tiny tables leaves most cores idle."""
+    selected = [item.callspec.params for item in request.session.items if item.originalname == "test_against_sql"]
+    futures = {}
+    for tables in CHECKED:
+        folder = request.getfixturevalue(f"{tables}_folder")
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            for name in (case["name"] for case in selected if case["tables"] == tables):
+                futures[tables, name] = pool.submit(check, spark, folder, name)
+    return futures
 
 
-@pytest.mark.parametrize("name", SENSITIVE_TO_EMPTY_INPUT)
-def test_on_empty_tables(spark, empty_folder, name):
-    check(spark, empty_folder, name)
+@pytest.mark.parametrize("tables, name", [(tables, name) for tables, names in CHECKED.items() for name in names])
+def test_against_sql(outcomes, tables, name):
+    outcomes[tables, name].result()
 
 
 @pytest.mark.parametrize("name", sorted(WITHOUT_SQL - {"approx_profile_cardinality"}))

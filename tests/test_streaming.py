@@ -105,6 +105,12 @@ def test_a_stream_refuses_a_warehouse_that_it_did_not_start(spark, deliver, targ
         deliver(loading.load_warehouse)
 
 
+def test_a_stream_refuses_to_start_over_on_tables_whose_checkpoint_is_lost(spark, deliver, target):
+    Release(spark, target, notes={"last_batch": 0}).publish()
+    with pytest.raises(ValueError, match="lost its checkpoint"):
+        deliver(loading.store_cleaned_records)
+
+
 def test_totals_are_current_after_every_batch(spark, deliver, target):
     def totals():
         return Release.latest(spark, target).table(figures.YEARLY_PAYROLL_TABLE)
