@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.exact import ratio
-from starmart.operators.aggregates import group_sum
 from starmart.plans.reports.agencies import agency_year_pay
 from starmart.schema import AGENCY
 from starmart.scratch import materialize
@@ -12,8 +11,8 @@ from starmart.star import Star
 
 # An agency's own growth and the overall growth count equally once this many of its rows stand behind it.
 ROWS_FOR_EQUAL_TRUST = 1000
-# A merger or a start-up year is no trend, so growth is held within these factors.
-GROWTH_LIMITS = (0.5, 1.5)
+# A change beyond these factors is a break, such as a merger or a doubled load, and not a trend.
+TREND_LIMITS = (0.67, 1.5)
 
 
 def forecast_agency_payroll(star: Star) -> DataFrame:
@@ -21,29 +20,31 @@ def forecast_agency_payroll(star: Star) -> DataFrame:
 
     A forecast is the year before's pay times a growth factor learned from earlier years only: a blend of
     the agency's own growth and that of all agencies, in which a larger agency trusts its own more.
+    Breaks teach nothing, and an agency that has just had one is forecast to stay where it is.
     """
     history = materialize(agency_year_pay(star).where(F.isnotnull(AGENCY.label)))
     latest = F.lit(history.agg(F.max("fiscal_year")).first()[0]).cast("int")
     views = history.withColumn("target", F.explode(F.array(latest, latest + 1)))
 
-    shows_growth = "fiscal_year < target AND prior_gross > 0 AND gross_pay > 0"
-    evidence = group_sum(
-        views,
-        ["target", AGENCY.label],
-        last_gross=F.expr("IF(fiscal_year = target - 1, gross_pay, NULL)"),
-        actual_gross=F.expr("IF(fiscal_year = target, gross_pay, 0)"),
-        grown_from=F.expr(f"IF({shows_growth}, prior_gross, 0)"),
-        grown_to=F.expr(f"IF({shows_growth}, gross_pay, 0)"),
-        rows=F.expr(f"IF({shows_growth}, fact_rows, 0)"),
+    year, target, pay, prior = map(F.col, ("fiscal_year", "target", "gross_pay", "prior_gross"))
+    is_trend = (prior > 0) & ratio(pay, prior).between(*TREND_LIMITS)
+    teaches = is_trend & (year < target)
+    evidence = views.groupBy("target", AGENCY.label).agg(
+        F.sum(F.when(year == target - 1, pay)).alias("last_gross"),
+        F.bool_or((year == target - 1) & ~is_trend).alias("after_break"),
+        F.sum(F.when(year == target, pay).otherwise(0)).alias("actual_gross"),
+        F.sum(F.when(teaches, prior)).alias("grown_from"),
+        F.sum(F.when(teaches, pay)).alias("grown_to"),
+        F.sum(F.when(teaches, F.col("fact_rows")).otherwise(0)).alias("rows"),
     )
     everyone = Window.partitionBy("target")
     overall = F.coalesce(ratio(F.sum("grown_to").over(everyone), F.sum("grown_from").over(everyone)), F.lit(1.0))
     trust = F.col("rows") / (F.col("rows") + ROWS_FOR_EQUAL_TRUST)
     blend = trust * F.zeroifnull(ratio(F.col("grown_to"), F.col("grown_from"))) + (1 - trust) * overall
-    growth = F.least(F.greatest(blend, F.lit(GROWTH_LIMITS[0])), F.lit(GROWTH_LIMITS[1]))
+    growth = F.when(F.col("after_break"), 1.0).otherwise(blend)
     return evidence.where("last_gross IS NOT NULL").select(
-        F.col("target").alias("fiscal_year"),
+        target.alias("fiscal_year"),
         AGENCY.label,
-        F.when(F.col("target") == latest, F.col("actual_gross")).alias("actual_gross"),
+        F.when(target == latest, F.col("actual_gross")).alias("actual_gross"),
         (F.greatest(F.col("last_gross").cast("double"), F.lit(0.0)) * growth).alias("forecast_gross"),
     )

@@ -127,6 +127,21 @@ def test_forecast_beats_repeating_last_year(medium_folder, predictions):
     assert (backtest.forecast_gross - actual).abs().sum() < 0.9 * (backtest.gross_pay - actual).abs().sum()
 
 
+def test_a_break_in_one_agency_distorts_no_forecast(spark, folder_of):
+    pays = {1: (100, 110, 121), 2: (100, 110, 9000), 3: (9000, 100, 110)}
+    folder = folder_of(
+        wh_time=[(year, year) for year in (2015, 2016, 2017)],
+        wh_agency=[(1, "STEADY"), (2, "MERGED"), (3, "SPLIT")],
+        wh_fact=[
+            fact_row(agency * year, agency_id=agency, time_id=year, regular_gross_paid=pay)
+            for agency, history in pays.items()
+            for year, pay in enumerate(history, start=2015)
+        ],
+    )
+    ahead = queries.forecast_agency_payroll(spark, folder).where("fiscal_year = 2018").drop("fiscal_year")
+    assert_same_rows(ahead, [("STEADY", None, 133.1), ("MERGED", None, 9000.0), ("SPLIT", None, 121.0)])
+
+
 def exact_pay_factors(folder):
     records = duck(folder).sql(
         f"""SELECT cleaned_agency AS agency, cleaned_title AS title, ln(base_salary) AS y FROM {FACT}
