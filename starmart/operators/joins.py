@@ -2,7 +2,8 @@
 
 None of them forces a broadcast, because a dimension built from dirty text has no size bound. Spark
 broadcasts a side whose measured size is under `spark.sql.autoBroadcastJoinThreshold` and shuffles a
-larger one; adaptive execution then splits the partition of a hot key among several tasks.
+larger one; adaptive execution then splits the partition of a hot key among several tasks. For a
+table with many copies of a row, see `starmart.operators.skew`.
 """
 
 from collections.abc import Mapping, Sequence

@@ -27,9 +27,9 @@ def estimate_distinct(df: DataFrame, subjects: Mapping[str, Column | str]) -> Da
 
 
 def frequent_values(df: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:
-    """The texts that fill at least `share` of a column's rows: `column_name`, `cell_text`, `row_estimate`.
+    """What fills at least `share` of a column's rows: `column_name`, `value`, `row_estimate` and its `share`.
 
-    None of them is missed, and none under half that share is reported: an estimate is off by less than a
+    No such value is missed, and none under half that share is reported: an estimate is off by less than a
     tenth of `share`, and the line is drawn at three quarters of it.
     """
     candidates = math.ceil(2 / share)
@@ -42,4 +42,6 @@ def frequent_values(df: DataFrame, columns: Sequence[str], share: float = 0.01)
     }
     items = per_column(df, sketches).select("column_name", "row_count", F.inline("top"))
     is_frequent = F.isnotnull("item") & (F.col("count") >= F.col("row_count") * (0.75 * share))
-    return items.where(is_frequent).selectExpr("column_name", "item AS cell_text", "count AS row_estimate")
+    return items.where(is_frequent).selectExpr(
+        "column_name", "item AS value", "count AS row_estimate", "count / row_count AS share"
+    )

@@ -74,7 +74,8 @@ def approx_profile_cardinality(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_frequent_values(spark: SparkSession, folder: str, share: float = 0.01) -> DataFrame:
     """Find the texts that fill at least `share` of a column, such as placeholders and oversized keys."""
-    return sketches.frequent_values(_cells(spark, folder), RAW_COLUMNS, share)
+    frequent = sketches.frequent_values(_cells(spark, folder), RAW_COLUMNS, share)
+    return frequent.selectExpr("column_name", "value AS cell_text", "row_estimate")
 
 
 def _cells(spark: SparkSession, folder: str, spread: bool = True) -> DataFrame:

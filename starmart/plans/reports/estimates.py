@@ -73,10 +73,11 @@ def stratified_audit_sample(star: Star, size: int = 25, seed: int = 0) -> DataFr
     The draw is the records with the smallest hashes of seed and id, so it does not depend on row order.
     """
     records = star.fact.select("payroll_id", TIME.id, AGENCY.id, "regular_gross_paid").distinct()
-    records = star.with_labels(records, [TIME, AGENCY])
-    lottery = [F.xxhash64(F.lit(seed), "payroll_id"), "payroll_id"]
-    draws = top_k_per_group(records, STRATUM, lottery, size, place="draw_no")
-    strata = records.groupBy(*STRATUM).agg(F.count("*").alias("stratum_rows"))
+    members, lottery = [TIME.id, AGENCY.id], [F.xxhash64(F.lit(seed), "payroll_id"), "payroll_id"]
+    # A stratum's winners are among those of its ids, so only these few are joined to their labels.
+    finalists = star.with_labels(top_k_per_group(records, members, lottery, size), [TIME, AGENCY])
+    draws = top_k_per_group(finalists, STRATUM, lottery, size, place="draw_no")
+    strata = star.with_fact(records).totals([TIME, AGENCY], stratum_rows=F.lit(1))
     weight = F.col("stratum_rows") / F.least("stratum_rows", F.lit(size))
     return join_null_safe(draws, strata, STRATUM).select(
         *STRATUM, "draw_no", "stratum_rows", weight.alias("weight"), "payroll_id", "regular_gross_paid"

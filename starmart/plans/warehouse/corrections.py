@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starmart.operators.aggregates import group_sum, union_all
 from starmart.operators.cleaning import dedupe_rows
 from starmart.operators.pay import add_derived_columns
-from starmart.plans.warehouse.layout import layout_fact, replace_records
+from starmart.plans.warehouse.layout import layout_distinct_fact, replace_records
 from starmart.schema import AGENCY, CHANGES_SCHEMA, FACT_BASE_COLUMNS, FACT_TABLE, TIME
 from starmart.scratch import materialize, scratch_scope
 from starmart.session import run_together
@@ -31,7 +31,7 @@ _FIGURES = ("fact_rows", "changed_rows", "gross_pay")
 def copy_fact(fact: DataFrame, release: Release) -> None:
     """Store a fact table with one row per `payroll_id`, without the copies that retried writes left in it."""
     records = add_derived_columns(dedupe_rows(fact.select(*FACT_BASE_COLUMNS)))
-    layout_fact(release, records, periods=fact.select("time_id").distinct().count())
+    layout_distinct_fact(release, records, periods=fact.select("time_id").distinct().count())
 
 
 def merge_changes(release: Release, changes: DataFrame, pending_share: float = 0.0) -> None:

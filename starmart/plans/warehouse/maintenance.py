@@ -91,10 +91,7 @@ def conform_dimensions(star: Star, release: Release) -> DataFrame:
         kept[dimension] = star.members(dimension).join(moves, dimension.id, "anti")
         fact = fact.join(moves, dimension.id, "left")
         fact = fact.withColumn(dimension.id, F.coalesce("survivor_id", dimension.id)).select(*star.fact.columns)
-    periods = star.fact.select("time_id").distinct()
-    run_together(
-        release.spark, lambda: write_dimensions(release, kept), lambda: layout_fact(release, fact, periods.count())
-    )
+    run_together(release.spark, lambda: write_dimensions(release, kept), lambda: layout_fact(release, fact))
     release.publish()
 
     report, keys = union_all(survivors.values()), [dimension.id for dimension in survivors]

@@ -83,9 +83,10 @@ class ExportFiles:
             .when(F.size(_fields()) < F.col("width"), "short")
             .otherwise("complete")
         )
-        by_file = self._body().withColumn("kind", kind).groupBy(self.file_column)
+        # Grouping by the join key itself would keep Spark from splitting a huge file in that join.
+        by_file = self._body().withColumn("kind", kind).groupBy(F.struct(self.file_column).alias("file"))
         counts = by_file.agg(*(F.count_if(F.col("kind") == name).alias(name) for name in LINE_KINDS))
-        return self.layouts.join(counts, self.file_column, "left").select(
+        return self.layouts.join(counts.select("file.*", *LINE_KINDS), self.file_column, "left").select(
             self.file_column,
             F.expr("size(filter(places, place -> place < 0))").alias("absent_headers"),
             "unknown_headers",

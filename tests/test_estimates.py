@@ -55,7 +55,7 @@ def test_a_frequent_value_is_found_among_very_many_rare_ones(spark):
     df = spark.range(400_000).selectExpr(
         "CASE WHEN id % 100 = 0 THEN 'often' WHEN id % 250 = 1 THEN 'seldom' WHEN id % 3 > 0 THEN hex(id) END AS text"
     )
-    ((_, text, estimate),) = rows(sketches.frequent_values(df, ["text"]))
+    ((_, text, estimate, _),) = rows(sketches.frequent_values(df, ["text"]))
     assert text == "often" and abs(estimate - 4000) <= 400
 
 

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.operators.skew import salted_join
 from starmart.plans.warehouse import facts, layout
 from starmart.registry import named_queries
 from starmart.schema import EMPLOYEE, FACT_KEYS, FACT_TABLE
@@ -75,6 +76,19 @@ def test_an_employee_with_a_third_of_all_rows_is_split_over_tasks(spark):
         assert "skew=true" in final_plan(by_name) and "skew=true" in final_plan(by_id)
 
 
+def test_a_third_of_all_rows_being_copies_of_one_is_spread_over_tasks(spark, tmp_path):
+    ids = spark.range(0, 90_000, numPartitions=16).selectExpr("IF(id % 3 = 0, 0, id) AS id")
+    fact = ids.selectExpr("id AS employee_id", "0L AS time_id", *(f"id % 500 AS {key}" for key in FACT_KEYS[1:-1]))
+    unsplit = {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with temporary_settings(spark, NO_BROADCAST | unsplit):
+        joined = salted_join(fact, spark.range(90_000).toDF("employee_id"), "employee_id")
+        joined_per_task = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+        layout.layout_fact(Release.latest(spark, tmp_path), fact)
+    stored_per_file = [pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet")]
+    for counts in (joined_per_task, stored_per_file):
+        assert sum(counts) == 90_000 and max(counts) < 90_000 / 8
+
+
 def test_the_stored_fact_splits_a_hot_agency_and_lets_lookups_skip_data(spark, empty_folder, tmp_path):
     fact = spark.range(0, 400_000, numPartitions=16).selectExpr(
         "xxhash64(id) AS employee_id",
@@ -85,7 +99,7 @@ def test_the_stored_fact_splits_a_hot_agency_and_lets_lookups_skip_data(spark, e
     )
     release = Release.latest(spark, tmp_path)
     with temporary_settings(spark, TINY_PARTITIONS):
-        layout.layout_fact(release, fact)
+        layout.layout_distinct_fact(release, fact, periods=2)
     files = list(tmp_path.rglob("*.parquet"))
     assert max(pq.read_metadata(path).num_rows for path in files) < 400_000 / 10
 

@@ -24,11 +24,11 @@ def stored_records(spark, target):
 
 def crash_while_writing_fact(monkeypatch, raw, target):
     def write_some_and_crash(release, fact, periods):
-        layout.layout_fact(release, fact.where("has_overtime"), periods)
+        layout.layout_distinct_fact(release, fact.where("has_overtime"), periods)
         raise OSError("made-up crash")
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up crash"):
-        patch.setattr(load, "layout_fact", write_some_and_crash)
+        patch.setattr(load, "layout_distinct_fact", write_some_and_crash)
         load.build_warehouse(raw, target)
 
 
