@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from starmart.functions.digests import digest
 from starmart.scratch import materialize
 
-LONGEST_PIECE = 64
-
 
 def one_edit_links(df: DataFrame, id_column: str, text: str, block: Sequence[str] = ()) -> DataFrame:
     """Edges (`src`, `dst`) that connect exactly the rows of a block whose texts are one edit apart.
@@ -34,7 +32,7 @@ def one_edit_links(df: DataFrame, id_column: str, text: str, block: Sequence[str
 
 
 def _pieces(df: DataFrame, id_column: str, text: str, block: Sequence[str]) -> DataFrame:
-    """Cut each text in halves, or in more pieces if it is long, once for each kind of wildcard.
+    """Cut each text into pieces, two or about the square root of its length, once per kind of wildcard.
 
     The wildcard `covers` one character or, in a gap, none, and has `places` positions in the `piece`. The
     block and all the text around the piece go into a 128-bit digest (`high`, `low`). So even a pasted note
@@ -46,7 +44,7 @@ def _pieces(df: DataFrame, id_column: str, text: str, block: Sequence[str]) -> D
     pieces = (
         texts.withColumn("all_places", F.expr("length(text) + 1 - covers"))
         .where("all_places > 0")
-        .withColumn("step", F.expr(f"int(least(ceil(all_places / 2), {LONGEST_PIECE}))"))
+        .withColumn("step", F.expr("int(ceil(least(all_places / 2, 2 * sqrt(all_places))))"))
         .withColumn("start", F.expr("explode(sequence(0, all_places - 1, step))"))
         .withColumn("places", F.expr("least(step, all_places - start)"))
     )

@@ -24,10 +24,6 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files().exists(self._locate(name))
 
-    def size(self, name: str) -> int:
-        """The bytes in a file, or in all files below a folder."""
-        return self._files().getContentSummary(self._locate(name)).getLength()
-
     def names(self, pattern: str) -> list[str]:
         """The sorted names of the entries that match a glob pattern."""
         return sorted(entry.getPath().getName() for entry in self._files().globStatus(self._locate(pattern)) or ())

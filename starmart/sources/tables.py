@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.schema import CHANGES_SCHEMA, FEED_SCHEMA, HEADERS, LINE_ARCHIVE_SCHEMA, OPTIONAL_COLUMNS
-from starmart.sources.folders import Folder
 
 
 def read_table(spark: SparkSession, folder: str, name: str, schema: str | None = None) -> DataFrame:
@@ -53,10 +52,8 @@ def read_export(spark: SparkSession, folder: str, spread: bool = True) -> DataFr
     dealt out to the cores unless `spread` is off; a larger export has splits enough and is never shuffled.
     """
     raw, cores = as_export(read_table(spark, folder, "payroll_raw")), spark.sparkContext.defaultParallelism
-    if not spread or 2 * len(raw.inputFiles()) >= cores:
-        return raw
-    megabytes = Folder(spark, folder).size("payroll_raw.parquet") >> 20
-    return raw.repartition(min(cores, 2 * megabytes)) if 0 < megabytes < 2 * cores else raw
+    megabytes = int(raw._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) >> 20
+    return raw.repartition(min(cores, 2 * megabytes)) if spread and 0 < megabytes < 2 * cores else raw
 
 
 def read_feed(spark: SparkSession, folder: str) -> DataFrame:
