@@ -35,15 +35,19 @@ def write_dimensions(release: Release, members: Members) -> None:
 
 
 def extend_dimensions(
-    release: Release, records: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS
+    release: Release,
+    records: DataFrame,
+    dimensions: Sequence[Dimension] = DIMENSIONS,
+    used_ids: Mapping[str, int | None] | None = None,
 ) -> dict[Dimension, int]:
     """Append the records' unseen values to the stored dimensions, whose ids and files stay as they are.
 
-    Returns each dimension's largest id beforehand; the new members follow it.
+    New members follow a dimension's largest id, or the one in `used_ids` under its id column if that is
+    larger. Returns the id that they follow.
     """
 
     def extend(dimension: Dimension) -> int:
-        return _extend(release, dimension, records, release.table(dimension.table))
+        return _extend(release, dimension, records, release.table(dimension.table), (used_ids or {}).get(dimension.id))
 
     return map_together(release.spark, extend, dimensions)
 
@@ -81,8 +85,11 @@ def stack_members(members: Members) -> DataFrame:
     )
 
 
-def _extend(release: Release, dimension: Dimension, records: DataFrame, known: DataFrame) -> int:
+def _extend(
+    release: Release, dimension: Dimension, records: DataFrame, known: DataFrame, used_id: int | None = None
+) -> int:
     largest = largest_id(release.table(dimension.table), dimension.id)
+    largest = largest if used_id is None else max(largest, used_id)
     unseen = unseen_members(records, known, dimension.keys, dimension.id, largest)
     if not unseen.isEmpty():
         release.append(dimension.table, unseen)

@@ -9,12 +9,11 @@ from starmart.functions.pay import gross_pay
 from starmart.operators.aggregates import group_sum, union_all
 from starmart.operators.audits import key_usage
 from starmart.operators.joins import join_null_safe
-from starmart.operators.numbering import largest_id
 from starmart.plans.intake.records import clean_payroll
 from starmart.plans.warehouse.dimensions import extend_dimensions, write_dimensions
 from starmart.plans.warehouse.facts import assign_fact_key, lookup_stored_keys, project_fact
 from starmart.plans.warehouse.layout import append_fact, layout_fact, remove_periods
-from starmart.schema import AGENCY, DIMENSIONS, EMPLOYEE, FACT_TABLE, LOCATION, TIME, TITLE, Dimension
+from starmart.schema import AGENCY, DIMENSIONS, EMPLOYEE, FACT_KEYS, FACT_TABLE, LOCATION, TIME, TITLE, Dimension
 from starmart.scratch import materialize, scratch_scope
 from starmart.session import map_together, run_together
 from starmart.sources.releases import Release
@@ -56,14 +55,17 @@ def reload_fiscal_years(release: Release, raw: DataFrame, first_open_year: int)
     Returns the kept rows, the added rows and the pay of the new warehouse per year and agency.
     """
     is_open = F.coalesce(F.col("fiscal_year") >= first_open_year, F.lit(False))
-    last_old_id = largest_id(release.table(FACT_TABLE), "payroll_id")
+    # New ids also stay clear of the fact's unmatched keys, whose rows would otherwise gain a false member.
+    largest_keys = (F.max(key).alias(key) for key in ("payroll_id", *FACT_KEYS))
+    used_ids = release.table(FACT_TABLE).agg(*largest_keys).first().asDict()
+    last_old_id = used_ids["payroll_id"] or 0
     with scratch_scope(release.spark):
         records = assign_fact_key(clean_payroll(raw), after=last_old_id)
         added = records.where(is_open)
         open_periods = release.table(TIME.table).where(is_open).select("time_id")
         run_together(
             release.spark,
-            lambda: extend_dimensions(release, added),
+            lambda: extend_dimensions(release, added, used_ids=used_ids),
             lambda: remove_periods(release, open_periods),
             lambda: release.replace(SET_ASIDE_TABLE, records.where(~is_open).drop("payroll_id")),
         )

@@ -74,6 +74,16 @@ def test_reloading_leaves_closed_years_and_ids_alone_and_can_be_repeated(spark,
     assert added.select("payroll_id").subtract(source.fact.select("payroll_id")).count() == added.count()
 
 
+def test_a_new_member_never_takes_the_id_of_an_unmatched_key(spark, folder_of):
+    folder = folder_of(
+        wh_time=[(1, 2016)],
+        wh_agency=[(1, "FIRE")],
+        wh_fact=[fact_row(1, time_id=2, agency_id=2, regular_gross_paid=5)],
+        payroll_raw=[raw_row()],
+    )
+    assert_same_rows(queries.reload_fiscal_years(spark, folder), [(None, None, 1, 0, 5), (2017, "PARKS", 0, 1, 48000)])
+
+
 def test_too_many_years_are_stored_without_folders(spark, odd_folder, tmp_path, monkeypatch):
     monkeypatch.setattr(layout, "MAX_PERIOD_FOLDERS", 2)
     for name in ("reload_fiscal_years", "merge_fact_changes"):
