@@ -113,6 +113,8 @@ def test_the_stored_fact_splits_a_hot_agency_and_lets_lookups_skip_data(spark, e
         layout.layout_distinct_fact(release, fact, periods=2)
     files = list(tmp_path.rglob("*.parquet"))
     assert max(pq.read_metadata(path).num_rows for path in files) < 400_000 / 10
+    order = [(key, "ascending") for key in layout.SORT_ORDER[1:]]
+    assert all(table == table.sort_by(order) for table in map(pq.read_table, files))
 
     stored = release.table(FACT_TABLE)
     for key in FACT_KEYS:
