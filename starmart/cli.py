@@ -17,8 +17,8 @@ from starmart.scratch import materialize
 from starmart.session import build_session
 from starmart.sources.database import Database
 from starmart.sources.export_files import ExportFiles
-from starmart.sources.releases import Release
-from starmart.sources.tables import as_export, write_table
+from starmart.sources.releases import Release, published_table
+from starmart.sources.tables import as_export
 from starmart.star import Star
 from starmart.streaming import figures, loading
 from starmart.streaming.runtime import read_landing
@@ -98,6 +98,11 @@ def status(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     return load_summary({name: release.table(name) for name in release.tables}) if release.tables else None
 
 
+def show(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Show a table that a job has published, such as a saved report."""
+    return published_table(spark, args.target, args.table)
+
+
 def watch_files(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stage comma-separated export files as they land."""
     loading.stage_files(spark, args.landing, args.target, args.every).awaitTermination()
@@ -116,7 +121,8 @@ def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 ARGUMENTS = {
     "source": {"help": "an export: a comma-separated file, a folder of them, or a Parquet table"},
     "warehouse": {"help": "the warehouse's folder"},
-    "target": {"help": "the folder to store results in"},
+    "target": {"help": "the folder for a job's results"},
+    "table": {"help": "see the status command"},
     "changes": {"help": "a Parquet table of upserts and deletes"},
     "landing": {"help": "the folder in which files land whole"},
     "folder": {"help": "a data folder, or a warehouse for queries that read nothing else"},
@@ -143,6 +149,7 @@ COMMANDS = {
     sql: ("warehouse", "statement", *_RESULT),
     to_database: ("warehouse", "url", *_RESULT),
     status: ("warehouse", *_RESULT),
+    show: ("target", "table", *_RESULT),
     watch_files: ("landing", "target", "--every"),
     watch_feed: ("job", "landing", "target", "--every"),
     query: ("name", "folder", *_RESULT),
@@ -160,7 +167,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("starmart").setLevel(logging.INFO)
     result = args.action(build_session(), args)
     if result is not None and args.save:
-        write_table(result, args.save, "errorifexists")
+        result.write.parquet(args.save)
     elif result is not None:
         result.show(args.rows, truncate=60)
 

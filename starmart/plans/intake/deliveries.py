@@ -9,11 +9,13 @@ from starmart.operators.aggregates import group_sum
 from starmart.plans.intake.records import clean_payroll, usable_records
 from starmart.schema import RAW_COLUMNS, SINGLE_KEY_DIMENSIONS
 from starmart.scratch import materialize, scratch_scope
-from starmart.sources.tables import write_table
+from starmart.sources.releases import write_table
 
+DELIVERED_TABLE = "delivered_payroll"
 
-def append_deliveries(feed: DataFrame, table: str) -> DataFrame:
-    """Store the feed by month of arrival: the first month replaces the table, the later ones append.
+
+def append_deliveries(feed: DataFrame, target: str) -> DataFrame:
+    """Store the feed by month of arrival: the first month replaces `DELIVERED_TABLE`, the later ones append.
 
     Copies collapse within a `batch_month` but not across months. All months are cleaned in one pass, so
     the feed is read once however many there are. Returns the stored table.
@@ -23,9 +25,9 @@ def append_deliveries(feed: DataFrame, table: str) -> DataFrame:
         cleaned = materialize(clean_payroll(dated, keep=["batch_month"]), "batch_month")
         months = sorted(row.batch_month for row in cleaned.select("batch_month").distinct().collect())
         first, *later = [cleaned.where(F.col("batch_month") == month) for month in months] or [cleaned]
-        stored = write_table(first, table, "overwrite")
+        stored = write_table(first, target, DELIVERED_TABLE)
         for batch in later:
-            stored = write_table(batch, table, "append")
+            stored = write_table(batch, target, DELIVERED_TABLE, append=True)
     return stored
 
 

@@ -6,7 +6,8 @@ from starmart.plans.intake import deliveries, diagnostics, records, staging
 from starmart.schema import RAW_COLUMNS
 from starmart.scratch import scratch_path
 from starmart.sources import export_files
-from starmart.sources.tables import read_export, read_feed, read_line_archive, write_table
+from starmart.sources.releases import write_table
+from starmart.sources.tables import read_export, read_feed, read_line_archive
 
 
 def scan_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -17,14 +18,14 @@ def scan_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_export_files(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Check each export file's header and lines, and keep the unreadable lines in `<target>/rejected_lines`."""
+    """Check each export file's header and lines, and quarantine the lines that cannot be read."""
     files = export_files.ExportFiles(read_line_archive(spark, folder), "file_id")
-    staging.quarantine_lines(files, target or scratch_path(spark, "quarantine"))
+    staging.quarantine_lines(files, target or scratch_path(spark, "intake"))
     return files.summary()
 
 
 def load_staging(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Replace `<target>/staging_payroll` with the export's rows, missing cells as null, and return them."""
+    """Replace the staging table with the export's rows, missing cells as null, and return them."""
     staged, _ = staging.load_staging(read_export(spark, folder), target or scratch_path(spark, "staging"))
     return staged
 
@@ -45,9 +46,9 @@ def clean_payroll(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rejected_rows(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Keep the rows whose salary is missing, unreadable or under 1 in `<target>/rejected_rows`."""
+    """Quarantine the rows whose salary is missing, unreadable or under 1, each with its reason."""
     rejected = diagnostics.rejected_rows(read_export(spark, folder, spread=False))
-    return write_table(rejected, f"{target or scratch_path(spark, 'quarantine')}/rejected_rows", "overwrite")
+    return write_table(rejected, f"{target or scratch_path(spark, 'intake')}/quarantine", "rejected_rows")
 
 
 def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,9 +62,9 @@ def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def append_deliveries(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Load the cleaned feed month by month into `<target>/delivered_payroll` and sum up each month."""
-    table = f"{target or scratch_path(spark, 'deliveries')}/delivered_payroll"
-    return deliveries.batch_summary(deliveries.append_deliveries(read_feed(spark, folder), table))
+    """Load the cleaned feed month by month into one table, and sum up each month."""
+    stored = deliveries.append_deliveries(read_feed(spark, folder), target or scratch_path(spark, "deliveries"))
+    return deliveries.batch_summary(stored)
 
 
 def union_members(spark: SparkSession, folder: str) -> DataFrame:

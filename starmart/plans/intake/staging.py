@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from starmart.operators.cleaning import normalize_missing
 from starmart.schema import RAW_COLUMNS, STAGING_TABLE
 from starmart.sources.export_files import ExportFiles
-from starmart.sources.tables import as_export, write_table
+from starmart.sources.releases import write_table
+from starmart.sources.tables import as_export
 
 REJECTED_LINES_TABLE = "rejected_lines"
 
@@ -21,12 +22,12 @@ def staging_rows(raw: DataFrame) -> DataFrame:
 
 def load_staging(raw: DataFrame, target: str) -> tuple[DataFrame, int]:
     """Replace the staging table under `target`. Returns the stored table and its number of rows."""
-    staged = write_table(staging_rows(raw), f"{target}/{STAGING_TABLE}", "overwrite")
+    staged = write_table(staging_rows(raw), target, STAGING_TABLE)
     rows = staged.count()
     log.info("Staged %d rows under %s", rows, target)
     return staged, rows
 
 
 def quarantine_lines(files: ExportFiles, target: str) -> DataFrame:
-    """Replace the table of unreadable lines under `target`: file, line number, reason and text."""
-    return write_table(files.rejected_lines(), f"{target}/{REJECTED_LINES_TABLE}", "overwrite")
+    """Replace the table of unreadable lines under `<target>/quarantine`: file, line number, reason and text."""
+    return write_table(files.rejected_lines(), f"{target}/quarantine", REJECTED_LINES_TABLE)

@@ -14,7 +14,7 @@ from starmart.schema import (
     UNKNOWN,
 )
 from starmart.scratch import scratch_path
-from starmart.sources import tables
+from starmart.sources import releases, tables
 from starmart.star import Star
 
 
@@ -68,7 +68,7 @@ def union_employees(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_table(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Keep all raw rows in `<target>/all_raw_rows`: the export replaces the table, then the feed is appended."""
-    table = f"{target or scratch_path(spark, 'raw')}/all_raw_rows"
-    tables.write_table(tables.read_export(spark, folder), table, "overwrite")
-    return tables.write_table(tables.as_export(tables.read_feed(spark, folder)), table, "append")
+    """Keep all raw rows in one table: the export replaces it, then the feed is appended."""
+    target, name = target or scratch_path(spark, "raw"), "all_raw_rows"
+    releases.write_table(tables.read_export(spark, folder), target, name)
+    return releases.write_table(tables.as_export(tables.read_feed(spark, folder)), target, name, append=True)

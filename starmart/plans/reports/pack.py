@@ -13,19 +13,20 @@ from starmart.plans.warehouse.load import build_warehouse
 from starmart.schema import LOCATION, STAGING_TABLE
 from starmart.scratch import materialize, scratch_scope
 from starmart.session import map_together, run_together
-from starmart.sources.tables import write_table
+from starmart.sources.releases import Release, write_table
 from starmart.star import Star
 
 HEAT_MAP = "borough_year_payroll"
 
 
 def report_pack(star: Star, output: str) -> DataFrame:
-    """Save each report as `<output>/<report>`, replacing the last run's, and return them all.
+    """Publish each report as a table under `output`, replacing the last run's, and return them all.
 
     The columns are `report`, `place` in the report's order, `fiscal_year` and `label` (null where a report
     has none), `amount`, and its short form `amount_text`.
     """
     spark = star.fact.sparkSession
+    release = Release.latest(spark, output)
     with scratch_scope(spark):
         # Five reports only add amounts up, so they share one pass over the fact.
         amounts = ("regular_gross_paid", "total_ot_paid", "total_other_pay")
@@ -39,24 +40,21 @@ def report_pack(star: Star, output: str) -> DataFrame:
             "salary_by_pay_basis": lambda: spending.salary_by_pay_basis(star),
             HEAT_MAP: lambda: _heat_map(summed),
         }
-
-        def save(name: str) -> DataFrame:
-            return write_table(_chart_rows(name, reports[name]()), f"{output}/{name}", "overwrite")
-
-        return union_all(map_together(spark, save, reports).values())
+        map_together(spark, lambda name: release.replace(name, _chart_rows(name, reports[name]())), reports)
+    return union_all(map(release.publish().table, reports))
 
 
 def export_to_reports(raw: DataFrame, target: str) -> DataFrame:
     """Go from a raw export to finished reports, and return these as `report_pack` does.
 
-    Under `target` it leaves `health_report`, `warehouse` and `reports`. An export that lacks a needed
-    column raises `ValueError` before anything is written.
+    Under `target` it leaves the folders `profile`, `warehouse` and `reports`. An export that lacks a
+    needed column raises `ValueError` before anything is written.
     """
     release = build_warehouse(raw, f"{target}/warehouse")
     # Staging has the same cells as the source, but can be read by column and needs no parsing.
     _, reports = run_together(
         release.spark,
-        lambda: write_table(profile_table(release.table(STAGING_TABLE)), f"{target}/health_report", "overwrite"),
+        lambda: write_table(profile_table(release.table(STAGING_TABLE)), f"{target}/profile", "health_report"),
         lambda: report_pack(Star(release.table), f"{target}/reports"),
     )
     return reports

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans.reports import agencies, estimates, pack, salaries, spending
 from starmart.scratch import scratch_path
-from starmart.sources.tables import read_export, write_table
+from starmart.sources.releases import write_table
+from starmart.sources.tables import read_export
 from starmart.star import Star
 
 MATRIX_YEARS = (2014, 2015, 2016, 2017)
@@ -106,9 +107,9 @@ def slipped_decimal_points(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_headcount_rollup(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Store a small headcount summary per agency and year, and estimate every rollup's staff from them."""
-    table = f"{target or scratch_path(spark, 'summaries')}/headcount_summaries"
-    summaries = write_table(estimates.headcount_summaries(Star.open(spark, folder)), table, "overwrite")
-    return estimates.headcount_rollup(summaries)
+    summaries = estimates.headcount_summaries(Star.open(spark, folder))
+    stored = write_table(summaries, target or scratch_path(spark, "summaries"), "headcount_summaries")
+    return estimates.headcount_rollup(stored)
 
 
 def approx_pay_quantiles(spark: SparkSession, folder: str) -> DataFrame:

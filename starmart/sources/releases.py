@@ -145,5 +145,20 @@ class Release:
         return Release(self.spark, self.root, number, tables, content["notes"])
 
 
+def write_table(df: DataFrame, target: str, name: str, append: bool = False) -> DataFrame:
+    """Replace one table under `target`, or add to it, and publish that. Returns all that it then holds."""
+    release = Release.latest(df.sparkSession, target)
+    if append:
+        release.append(name, df)
+    else:
+        release.replace(name, df)
+    return release.publish().table(name)
+
+
+def published_table(spark: SparkSession, target: str, name: str) -> DataFrame:
+    """The current content of a table under `target`."""
+    return Release.latest(spark, target).table(name)
+
+
 def _file_name(number: int, kind: str = "") -> str:
     return f"{number:010d}{kind}.json"

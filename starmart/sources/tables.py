@@ -1,4 +1,4 @@
-"""Plain Parquet tables, and the input tables of a data folder.
+"""The input tables of a data folder.
 
 A data folder holds each table as `<name>.parquet`, which may be one file or a folder of them.
 """
@@ -16,12 +16,6 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: str | None =
     return reader.parquet(f"{folder}/{name}.parquet")
 
 
-def write_table(df: DataFrame, target: str, mode: str) -> DataFrame:
-    """Replace a Parquet table ('overwrite') or add to it ('append'), and return all that it then holds."""
-    df.write.parquet(target, mode=mode)
-    return df.sparkSession.read.schema(df.schema).parquet(target)
-
-
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows, which the optimizer knows to be empty."""
     nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)

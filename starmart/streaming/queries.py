@@ -7,7 +7,7 @@ from starmart.plans.warehouse.facts import flatten
 from starmart.schema import AGENCY, RAW_COLUMNS, STAGING_TABLE
 from starmart.scratch import scratch_path
 from starmart.sources.export_files import archive_id
-from starmart.sources.releases import Release
+from starmart.sources.releases import published_table
 from starmart.sources.tables import read_changes, read_feed, read_line_archive
 from starmart.star import Star
 from starmart.streaming import figures, loading
@@ -18,14 +18,14 @@ def stream_stage_files(spark: SparkSession, folder: str) -> DataFrame:
     """Stage export files as they land, each exactly once across restarts."""
     target = scratch_path(spark, "staging")
     replay_files(read_line_archive(spark, folder), lambda landing: loading.stage_files(spark, landing, target))
-    return Release.latest(spark, target).table(STAGING_TABLE).select(archive_id(), *RAW_COLUMNS)
+    return published_table(spark, target, STAGING_TABLE).select(archive_id(), *RAW_COLUMNS)
 
 
 def stream_clean_payroll(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the arriving feed and store each distinct record once, however late its copies come."""
     target = scratch_path(spark, "cleaned")
     replay_table(read_feed(spark, folder), "delivery_id", lambda feed: loading.store_cleaned_records(feed, target))
-    return Release.latest(spark, target).table(loading.CLEANED_TABLE)
+    return published_table(spark, target, loading.CLEANED_TABLE)
 
 
 def stream_load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,21 +39,21 @@ def stream_merge_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Apply corrections to a copy of the fact as they arrive, and return its yearly totals."""
     target, star = scratch_path(spark, "corrected"), Star.open(spark, folder)
     replay_table(read_changes(spark, folder), "change_id", lambda changes: loading.merge_changes(changes, star, target))
-    return Release.latest(spark, target).table(TOTALS_TABLE)
+    return published_table(spark, target, TOTALS_TABLE)
 
 
 def stream_yearly_payroll(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the pay totals per fiscal year and borough current while the feed arrives."""
     target = scratch_path(spark, "totals")
     replay_table(read_feed(spark, folder), "delivery_id", lambda feed: figures.yearly_payroll(feed, target))
-    return Release.latest(spark, target).table(figures.YEARLY_PAYROLL_TABLE)
+    return published_table(spark, target, figures.YEARLY_PAYROLL_TABLE)
 
 
 def stream_feed_health(spark: SparkSession, folder: str) -> DataFrame:
     """Profile the arriving feed by day of issue: volume, lateness, missing cells and salary quality."""
     target = scratch_path(spark, "health")
     replay_table(read_feed(spark, folder), "delivery_id", lambda feed: figures.feed_health(feed, target))
-    return Release.latest(spark, target).table(figures.FEED_HEALTH_TABLE)
+    return published_table(spark, target, figures.FEED_HEALTH_TABLE)
 
 
 def stream_top_overtime_agencies(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,4 +64,4 @@ def stream_top_overtime_agencies(spark: SparkSession, folder: str) -> DataFrame:
         "payroll_id",
         lambda fact: figures.top_overtime_agencies(fact, star.members(AGENCY), target),
     )
-    return Release.latest(spark, target).table(figures.OVERTIME_RANKING_TABLE)
+    return published_table(spark, target, figures.OVERTIME_RANKING_TABLE)

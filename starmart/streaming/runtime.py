@@ -73,6 +73,7 @@ def _exactly_once(spark: SparkSession, target: str, apply: Apply) -> Callable[[D
     def publish(batch: DataFrame, batch_id: int) -> None:
         release = Release.latest(spark, target)
         if batch_id == release.notes.get("last_batch"):
+            # Its tables are published already, but its state is saved only if it is read.
             batch.write.format("noop").mode("overwrite").save()
             return
 

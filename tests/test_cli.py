@@ -57,8 +57,8 @@ def finished_run(command, export, tmp_path_factory):
     return target
 
 
-def test_health_report(spark, command, export, finished_run):
-    saved = spark.read.parquet(str(finished_run / "health_report"))
+def test_health_report(command, export, finished_run):
+    saved = command("show", finished_run / "profile", "health_report")
     assert_same_rows(command("profile", export), saved)
     figures = {row[:3]: row[3] for row in rows(saved)}
     assert len(figures) == 62
@@ -118,8 +118,8 @@ def test_dimensions_and_fact(spark, finished_run):
         ),
     ],
 )
-def test_saved_report(spark, finished_run, name, expected):
-    saved = spark.read.parquet(str(finished_run / "reports" / name)).orderBy("place").drop("report", "place")
+def test_saved_report(command, finished_run, name, expected):
+    saved = command("show", finished_run / "reports", name).orderBy("place").drop("report", "place")
     assert [tuple(value for value in row if value is not None) for row in rows(saved)] == expected
 
 

@@ -10,7 +10,7 @@ from starmart.plans.intake.records import clean_payroll
 from starmart.plans.warehouse import corrections, facts, layout, load, maintenance, queries
 from starmart.plans.warehouse.dimensions import extend_dimensions
 from starmart.schema import AGENCY, CHANGES_SCHEMA, CLEANED_COLUMNS, DIMENSIONS, FACT_TABLE, RAW_SCHEMA, TIME
-from starmart.sources.releases import Release
+from starmart.sources.releases import Release, published_table
 from starmart.sources.tables import read_export
 from starmart.star import Star
 from starmart.statements import statement
@@ -139,5 +139,5 @@ def test_staging_and_deliveries_replace_what_the_target_held(spark, odd_folder,
 
 def test_quarantined_lines_match_the_summary(spark, odd_folder, tmp_path):
     summary = intake.validate_export_files(spark, odd_folder, str(tmp_path))
-    reasons = dict(rows(spark.read.parquet(str(tmp_path / "rejected_lines")).groupBy("reason").count()))
+    reasons = dict(rows(published_table(spark, tmp_path / "quarantine", "rejected_lines").groupBy("reason").count()))
     assert rows(summary.agg(F.sum("misquoted_lines"), F.sum("long_lines"))) == [(reasons["misquoted"], reasons["long"])]
