@@ -19,7 +19,7 @@ def query_warehouse(star: Star, sql: str) -> DataFrame:
 
 def create_star_tables(spark: SparkSession, database: str, location: str) -> None:
     """Create the database at `location` and its six empty typed tables, each unless it exists."""
-    quoted_location = location.replace("\\", "\\\\").replace("'", "\\'")
+    quoted_location = str(location).replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{quoted_location}'")
     for name, columns in STAR_TABLES.items():
         spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.{name} ({typed(columns)}) USING parquet")
