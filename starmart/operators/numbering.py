@@ -24,9 +24,6 @@ def number_rows(df: DataFrame, id_column: str, order: Sequence[Column | str] = (
     arranged = df.orderBy(*order) if order else df
     marked = materialize(arranged.select(F.monotonically_increasing_id().alias(id_column), "*"))
     position = F.col(id_column).bitwiseAND(2**_POSITION_BITS - 1)
-    if len(marked.inputFiles()) == 1:
-        return marked.withColumn(id_column, position + (after + 1))
-
     task = F.shiftright(id_column, _POSITION_BITS).cast("int")
     sizes = dict(marked.groupBy(task).count().collect())
     first_ids = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=after + 1)

@@ -2,7 +2,8 @@
 
 Spark's CSV reader applies one column order to all files, cuts off surplus fields and guesses at broken
 quoting. Here the files are read as splittable text instead, and each line is checked against the header of
-its file. A record never spans lines.
+its file. A record never spans lines: of a quoted field that does, the first and the last line are rejected as
+misquoted, and any line between them is read as a record of its own.
 """
 
 from collections.abc import Mapping
@@ -18,7 +19,6 @@ from starmart.scratch import materialize
 from starmart.sources.folders import EVERY_FILE
 
 LINE_KINDS = ("empty", "misquoted", "long", "short", "complete")
-LINES_PER_VOLUME = 2_000_000
 
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 _FIELD = rf'(?:{_QUOTED}|[^",]*+)'
@@ -112,26 +112,14 @@ def read_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFram
     )
 
 
-def unpack_archive(
-    lines: DataFrame, folder: str, *outer_folders: str, lines_per_volume: int = LINES_PER_VOLUME
-) -> None:
+def unpack_archive(lines: DataFrame, folder: str, *outer_folders: str) -> None:
     """Restore archived lines as one file per `file_id`, under `<folder>/file_id=<id>/`.
 
-    One task writes one file. A file of more than `lines_per_volume` lines therefore continues in further
-    volumes, each with the header again. `outer_folders` are columns of `lines` that group the files.
+    One task writes one file, sorting on disk if need be. `outer_folders` are columns of `lines` that group the files.
     """
-    volumes = lines.withColumn("volume", F.expr(f"(line_no - 1) div {lines_per_volume}"))
-    continued = volumes.where(F.col("line_no") > lines_per_volume).select("file_id", "volume").distinct()
-    repeated_headers = lines.where("line_no = 1").join(continued, "file_id")
-    file_columns = [*outer_folders, "file_id", "volume"]
-    (
-        volumes.unionByName(repeated_headers)
-        .repartition("file_id", "volume")
-        .sortWithinPartitions(*file_columns, "line_no")
-        .select(*file_columns, "line_text")
-        .write.partitionBy(*file_columns)
-        .text(folder)
-    )
+    file_columns = [*outer_folders, "file_id"]
+    ordered = lines.repartition("file_id").sortWithinPartitions(*file_columns, "line_no")
+    ordered.select(*file_columns, "line_text").write.partitionBy(*file_columns).text(folder)
 
 
 def archive_id() -> Column:

@@ -48,13 +48,15 @@ def test_very_long_lines(spark, tmp_path):
     assert rows(files.rejected_lines().select("line_no", "reason")) == [(3, "long")]
 
 
-def test_an_archive_unpacks_to_one_file_per_id_and_a_huge_file_to_volumes(spark, tmp_path):
-    lines = [(1, 1, "Name,Pay"), *((1, n, f"a,{n}") for n in range(25, 1, -1)), (2, 2, "b"), (2, 1, "Name")]
-    unpack_archive(frame(spark, LINE_ARCHIVE_SCHEMA, lines), str(tmp_path / "files"), lines_per_volume=10)
-    assert [path.read_text() for path in tmp_path.glob("files/file_id=2/*/part-*")] == ["Name\nb\n"]
-    assert len(list(tmp_path.glob("files/file_id=1/*/part-*"))) == 3
-    records = scan_csv(spark, tmp_path / "files", HEADERS).select(archive_id(), *HEADERS)
+def test_an_archive_unpacks_to_one_file_per_id_with_true_line_numbers(spark, tmp_path):
+    lines = [(1, 26, "a,b,c"), *((1, n, f"a,{n}") for n in range(25, 1, -1)), (1, 1, "Name,Pay")]
+    unpack_archive(frame(spark, LINE_ARCHIVE_SCHEMA, [*lines, (2, 2, "b"), (2, 1, "Name")]), str(tmp_path / "files"))
+    assert [path.read_text() for path in tmp_path.glob("files/file_id=2/part-*")] == ["Name\nb\n"]
+    assert len(list(tmp_path.glob("files/file_id=1/part-*"))) == 1
+    files = ExportFiles.from_folder(spark, tmp_path / "files", HEADERS)
+    records = files.records().select(archive_id(), *HEADERS)
     assert_same_rows(records, [*((1, "a", str(n)) for n in range(2, 26)), (2, "b", None)])
+    assert rows(files.rejected_lines().select(archive_id(), "line_no")) == [(1, 26)]
 
 
 def test_an_export_may_lack_only_the_middle_initial(spark):

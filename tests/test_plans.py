@@ -14,7 +14,6 @@ from starmart.schema import EMPLOYEE, FACT_KEYS, FACT_TABLE
 from starmart.scratch import materialize
 from starmart.session import temporary_settings
 from starmart.sources.releases import Release
-from starmart.sources.tables import read_export
 from starmart.star import Star
 from starmart.statements import statement
 from tests.made_up import raw_row
@@ -32,16 +31,11 @@ TINY_PARTITIONS = {
 }
 
 
-def test_cleaning_shuffles_once(spark, small_folder):
-    assert final_plan(QUERIES["clean_payroll"](spark, small_folder)).count("Exchange ") == 1
-
-
-def test_an_export_of_a_few_megabytes_is_dealt_out_to_the_cores(spark, folder_of):
+@pytest.mark.parametrize("n_rows", [3, 3000])
+def test_cleaning_shuffles_once_at_any_size(spark, folder_of, n_rows):
     rng = random.Random(0)
-    folder = folder_of(payroll_raw=[raw_row(last_name=rng.randbytes(500).hex()) for _ in range(3000)])
-    for spread in (True, False):
-        tasks = read_export(spark, folder, spread).groupBy(F.spark_partition_id()).count().collect()
-        assert (len(tasks) > 1) == spread and sum(count for _, count in tasks) == 3000
+    folder = folder_of(payroll_raw=[raw_row(last_name=rng.randbytes(500).hex()) for _ in range(n_rows)])
+    assert final_plan(QUERIES["clean_payroll"](spark, folder)).count("Exchange ") == 1
 
 
 def test_a_report_reads_only_its_columns(spark, small_folder):
