@@ -16,7 +16,7 @@ from starmart.llm.lookups import spread_lookup
 from starmart.llm.prefix_sums import with_prefix_sums
 from starmart.scratch import materialize
 
-# Copies stay in one shard while they fill no more than this share of it, or no more than the largest document does.
+# A cut may pass through a group of copies only if it exceeds both this share of a shard and the largest document.
 GROUP_SHARE = 0.01
 
 
@@ -42,7 +42,8 @@ def assign_shards(
 
     Numbers and times keep their order; other values are placed by their hash. Nulls come first, and ties are cut
     in the order of a hash, so any share of the rows may have the same metadata. Rows with equal `group` stay
-    together within `GROUP_SHARE`, and repeated rows always do. `size` defaults to `stored_size`; null counts as 0.
+    together, unless a cut falls on a group beyond `GROUP_SHARE`; repeated rows always do. `size` defaults to
+    `stored_size`, and null counts as 0.
     """
     if not dimensions or target_bytes < 1 or (shards is not None and shards < 1):
         raise ValueError("Sharding needs a dimension, and a positive number or size of shards.")
@@ -55,12 +56,12 @@ def assign_shards(
         F.zeroifnull(stored_size() if size is None else size).alias("bytes"),
         *(_coordinate(docs, dimension).alias(axis) for dimension, axis in zip(dimensions, axes)),
     )
-    merged = [F.sum("bytes").alias("bytes"), *(F.min(axis).alias(axis) for axis in axes)]
-    points = materialize(placed.groupBy("key").agg(F.min("group").alias("group"), F.count("*").alias("rows"), *merged))
+    merged = [F.sum("bytes").alias("bytes"), *(F.min(name).alias(name) for name in ("group", *axes))]
+    points = materialize(placed.groupBy("key").agg(F.count("*").alias("rows"), *merged))
     total, largest, *spans = points.agg(F.sum("bytes"), F.max("bytes"), *map(_width, axes)).fillna(0).first()
     shards = shards or max(1, math.ceil(total / target_bytes))
 
-    points = _with_units(points, max(largest, GROUP_SHARE * total / shards))
+    points = _with_units(points, axes, max(largest, GROUP_SHARE * total / shards))
     units = points.groupBy("unit").agg(*merged).withColumns({"shard": F.lit(0), "leaves": F.lit(shards)})
     units = materialize(units)
     for _ in range((shards - 1).bit_length()):
@@ -93,11 +94,19 @@ def _width(axis: str) -> Column:
     return F.max(axis) - F.min(axis)
 
 
-def _with_units(points: DataFrame, heaviest_group: float) -> DataFrame:
-    """Add `unit`, which the tree never divides: the point's group, or the point itself if the group is too heavy."""
-    heavy = points.groupBy("group").agg((F.sum("bytes") > heaviest_group).alias("heavy")).where("heavy")
+def _with_units(points: DataFrame, axes: Sequence[str], heaviest_group: float) -> DataFrame:
+    """Add `unit`, which the tree never divides: the point's group, or the point itself if the group is too heavy.
+
+    The points of such a group move to one spot, so that only a cut through that spot parts them.
+    """
+    spot = F.struct(*(F.min(axis).alias(axis) for axis in axes))
+    groups = points.groupBy("group").agg(F.sum("bytes").alias("bytes"), spot.alias("spot"))
+    heavy = groups.where(F.col("bytes") > heaviest_group).drop("bytes")
+    is_light = F.col("spot").isNull()
+    moved = {axis: F.when(is_light, F.col(axis)).otherwise(F.col("spot")[axis]) for axis in axes}
+    unit = F.when(is_light, F.col("group")).otherwise(F.col("key"))
     marked = spread_lookup(points, heavy, "group", spread_by="key")
-    return materialize(marked.withColumn("unit", F.when(F.col("heavy"), F.col("key")).otherwise(F.col("group"))))
+    return materialize(marked.withColumns({**moved, "unit": unit}).drop("spot"))
 
 
 def _split_nodes(units: DataFrame, spans: dict[str, float]) -> DataFrame:
@@ -110,7 +119,7 @@ def _split_nodes(units: DataFrame, spans: dict[str, float]) -> DataFrame:
     nodes = units.groupBy("shard").agg(F.sum("bytes").alias("node_bytes"), widest.alias("widest"))
     along = F.element_at(F.array(*spans), F.col("widest"))
     placed = units.join(F.broadcast(nodes), "shard").withColumn("coordinate", along)
-    summed = with_prefix_sums(placed, "shard", ["coordinate", "unit"], "bytes")
+    summed = with_prefix_sums(placed, "shard", ["coordinate", "group", "unit"], "bytes")
 
     leaves, lower_leaves = F.col("leaves"), F.shiftright("leaves", 1)
     is_upper = F.col("before") + F.col("bytes") / 2 >= F.col("node_bytes") * (lower_leaves / leaves)
