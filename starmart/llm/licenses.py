@@ -37,8 +37,12 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
     def scan(text: bytes) -> tuple[int, list[tuple]]:
         words = license_words(text)
         present = wording.intersection(words)
-        possible = [entry for entry in compiled if entry[-1].mandatory <= present]
-        return len(words), [(label, kind, *at) for label, kind, automaton in possible for at in automaton.matches(words)]
+        return len(words), [
+            (label, kind, *place)
+            for label, kind, automaton in compiled
+            if automaton.mandatory <= present
+            for place in automaton.matches(words)
+        ]
 
     def scan_all(texts: pa.Array) -> pa.Array:
         return pa.array([scan(text) for text in texts.cast(pa.large_binary()).to_pylist()], _SCAN)

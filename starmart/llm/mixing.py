@@ -40,7 +40,9 @@ def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     return build_dimension(docs, "source", "place").select("source", weight.alias("weight"))
 
 
-def plan_mixture(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe(), size: Column | None = None) -> DataFrame:
+def plan_mixture(
+    docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe(), size: Column | None = None
+) -> DataFrame:
     """Add to each row its `size`, its source's `source_size` and `target`, and how much of it is `taken`.
 
     Sizes are in words, unless `size` gives others such as token counts; null is 0. Sources share the total by

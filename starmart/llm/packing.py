@@ -95,8 +95,9 @@ def pack_sequences(docs: DataFrame, vocabulary: str, length: int = 2048, pool_to
         encoder, rows = shared.value, max(1, _TOKENS_PER_BATCH // length)
         for pool in _pools(_segments(batches, encoder, length), pool_tokens):
             bins = best_fit_decreasing([len(segment.ids) for segment in pool], length)
-            for first in range(0, len(bins), rows):
-                yield _as_rows([[pool[item] for item in items] for items in bins[first : first + rows]], encoder, length)
+            sequences = [[pool[item] for item in items] for items in bins]
+            for first in range(0, len(sequences), rows):
+                yield _as_rows(sequences[first : first + rows], encoder, length)
 
     texts = docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
     return texts.mapInArrow(pack, SEQUENCE_SCHEMA)
