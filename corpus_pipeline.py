@@ -38,7 +38,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out or repeat each source to its budget of words. A repeated document keeps its id."""
     mixed = mix_documents(packed(docs, "doc_id", "text", "source"), cyclic_weights(docs, SOURCE_WEIGHTS), RECIPE)
     n_chars = F.when(F.col("truncated"), F.length("text")).otherwise(F.col("row.n_chars"))
-    return unpacked(mixed.withColumn("row", F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)))
+    row = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
+    return unpacked(mixed.withColumn("row", row))
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
