@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -57,6 +57,15 @@ def materialize(df: DataFrame, *partition_by: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def materialize_only(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` the result of `compute`, and remove the scratch tables that it made on the way."""
+    path = scratch_path(spark, "table")
+    with scratch_scope(spark):
+        result = compute()
+        result.write.parquet(path)
+    return spark.read.schema(result.schema).parquet(path)
+
+
 def _run_folder(spark: SparkSession) -> Folder:
     folder = Folder(spark, shared_folder(spark)).child(_RUN_FOLDER)
     folder.create_temporary()
