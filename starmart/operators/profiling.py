@@ -20,12 +20,15 @@ def profile_shape(df: DataFrame) -> DataFrame:
     return df.agg(F.count("*").alias("row_count"), F.lit(len(df.columns)).alias("column_count"))
 
 
-def profile_columns(df: DataFrame) -> DataFrame:
-    """One row per column with the figures of both `profile_types` and `profile_nulls`, from one scan."""
+def profile_columns(df: DataFrame, amount_column: str | None = None) -> DataFrame:
+    """One row per column with the figures of both `profile_types` and `profile_nulls`, from one scan.
+
+    With an `amount_column`, every row also has that column's `profile_amounts`, from the same scan.
+    """
     columns = df.columns
-    kinds = df.select(*(number_kind(column).alias(f"kind_{index}") for index, column in enumerate(columns)))
+    kinds = [number_kind(column).alias(f"kind_{index}") for index, column in enumerate(columns)]
     counts = per_column(
-        kinds,
+        df.select(*kinds, *(_cell_and_amount(amount_column) if amount_column else ())),
         {
             column: F.expr(
                 f"struct(count(*) AS row_count, count(kind_{index}) AS present_cells,"
@@ -33,6 +36,7 @@ def profile_columns(df: DataFrame) -> DataFrame:
             )
             for index, column in enumerate(columns)
         },
+        *(_amount_figures() if amount_column else ()),
     )
     inferred = F.expr(
         """CASE WHEN present_cells > 0 AND integer_cells = present_cells THEN 'bigint'
@@ -65,14 +69,7 @@ def profile_duplicates(df: DataFrame) -> DataFrame:
 
 def profile_amounts(df: DataFrame, column: str) -> DataFrame:
     """One row with the figures of both `profile_numeric` and `profile_bad_values`, from one scan."""
-    valid = F.count("amount")
-    return df.select(F.col(column).alias("cell"), parse_money(column).alias("amount")).agg(
-        valid.alias("valid_values"),
-        (F.count("cell") - valid).alias("bad_values"),
-        F.zeroifnull(divide_half_even(F.sum("amount"), valid, 2)).alias("mean_amount"),
-        F.min("amount").alias("min_amount"),
-        F.max("amount").alias("max_amount"),
-    )
+    return df.select(*_cell_and_amount(column)).agg(*_amount_figures())
 
 
 def profile_numeric(df: DataFrame, column: str) -> DataFrame:
@@ -94,6 +91,21 @@ def profile_cardinality(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return per_column(values, counts)
 
 
+def profile_repeats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """`profile_duplicates` and, from the same scan, `distinct_values`: the cardinality of each of `columns`."""
+    entries = [F.struct(F.lit(None).cast("string").alias("cell"), *row_digest(df.columns))]
+    no_digest = [F.lit(0).cast("bigint").alias(half) for half in ("high", "low")]
+    entries += [F.struct(F.col(column).alias("cell"), *no_digest) for column in columns]
+    distinct = df.select(F.posexplode(F.array(*entries))).select("pos", "col.*")
+    distinct = distinct.groupBy(*distinct.columns).count()
+    rows = F.expr("zeroifnull(sum(count) FILTER (WHERE pos = 0))")
+    values = (F.expr(f"count_if(pos = {place + 1} AND cell IS NOT NULL)") for place in range(len(columns)))
+    duplicates = rows - F.expr("count_if(pos = 0)")
+    return distinct.agg(
+        rows.alias("row_count"), duplicates.alias("duplicate_rows"), F.array(*values).alias("distinct_values")
+    )
+
+
 def profile_by_period(df: DataFrame, columns: Sequence[str], period: Column) -> DataFrame:
     """Per integer `period` and column: completeness, variety, and how both differ from the period before.
 
@@ -126,14 +138,31 @@ def profile_by_period(df: DataFrame, columns: Sequence[str], period: Column) ->
     )
 
 
-def per_column(df: DataFrame, figures: dict[str, Column]) -> DataFrame:
+def per_column(df: DataFrame, figures: dict[str, Column], *shared: Column) -> DataFrame:
     """Compute one struct of aggregates per `column_name` in a single pass, and give each its own row.
 
     Unlike grouping the cells by column, this multiplies no input rows and keeps its rows on empty input.
+    Any `shared` aggregates are repeated in every row.
     """
     entries = (part for name, struct in figures.items() for part in (F.lit(name), struct))
-    totals = df.agg(F.create_map(*entries).alias("figures"))
-    return totals.select(F.explode("figures").alias("column_name", "figure")).select("column_name", "figure.*")
+    totals = df.agg(F.create_map(*entries).alias("figures"), *shared)
+    rows = totals.select(F.explode("figures").alias("column_name", "figure"), *totals.columns[1:])
+    return rows.select("column_name", "figure.*", *totals.columns[1:])
+
+
+def _cell_and_amount(column: str) -> list[Column]:
+    return [F.col(column).alias("cell"), parse_money(column).alias("amount")]
+
+
+def _amount_figures() -> list[Column]:
+    valid = F.count("amount")
+    return [
+        valid.alias("valid_values"),
+        (F.count("cell") - valid).alias("bad_values"),
+        F.zeroifnull(divide_half_even(F.sum("amount"), valid, 2)).alias("mean_amount"),
+        F.min("amount").alias("min_amount"),
+        F.max("amount").alias("max_amount"),
+    ]
 
 
 def _with_missing(counts: DataFrame) -> DataFrame:

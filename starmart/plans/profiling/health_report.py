@@ -5,9 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.aggregates import union_all
 from starmart.operators.cleaning import normalize_missing
-from starmart.operators.profiling import profile_amounts, profile_cardinality, profile_columns, profile_duplicates
+from starmart.operators.profiling import profile_columns, profile_repeats
 
 SALARY_COLUMN = "base_salary"
 CATEGORY_COLUMNS = ("agency_name", "borough", "title_description", "leave_status", "pay_basis", "fiscal_year")
@@ -20,34 +19,33 @@ def profile_table(
 
     The sections are 'basic' (rows, columns, duplicates), 'types', 'missing', 'salary' and 'unique'. A
     type stands in `metric_text` and every number in `metric_value`. Copies count like any other row.
+
+    The table is scanned twice: once for all that sums up, and once for all that has to be told apart.
     """
     cells = normalize_missing(raw)
-    whole, each, salary = F.lit("*"), F.col("column_name"), F.lit(salary_column)
-    basic = _report_rows(
-        profile_duplicates(cells),
+    whole, each = F.lit("*"), F.col("column_name")
+    repeats = _report_rows(
+        profile_repeats(cells, category_columns),
         _metric("basic", whole, "rows", F.col("row_count")),
         _metric("basic", whole, "columns", F.lit(len(cells.columns))),
         _metric("basic", whole, "duplicates", F.col("duplicate_rows")),
+        *(
+            _metric("unique", F.lit(column), "distinct", F.col("distinct_values")[place])
+            for place, column in enumerate(category_columns)
+        ),
     )
     columns = _report_rows(
-        profile_columns(cells),
+        profile_columns(cells, salary_column),
         _metric("types", each, "type", text=F.col("inferred_type")),
         _metric("missing", each, "count", F.col("missing_cells")),
         _metric("missing", each, "percent", F.col("missing_percent")),
+        _metric("salary", each, "valid", F.col("valid_values")),
+        _metric("salary", each, "bad", F.col("bad_values")),
+        _metric("salary", each, "mean", F.col("mean_amount")),
+        _metric("salary", each, "min", F.col("min_amount")),
+        _metric("salary", each, "max", F.col("max_amount")),
     )
-    salaries = _report_rows(
-        profile_amounts(cells, salary_column),
-        _metric("salary", salary, "valid", F.col("valid_values")),
-        _metric("salary", salary, "bad", F.col("bad_values")),
-        _metric("salary", salary, "mean", F.col("mean_amount")),
-        _metric("salary", salary, "min", F.col("min_amount")),
-        _metric("salary", salary, "max", F.col("max_amount")),
-    )
-    parts = [basic, columns, salaries]
-    if category_columns:
-        distinct = _metric("unique", each, "distinct", F.col("distinct_values"))
-        parts.append(_report_rows(profile_cardinality(cells, category_columns), distinct))
-    return union_all(parts)
+    return repeats.union(columns.where((F.col("section") != "salary") | (each == salary_column)))
 
 
 def _metric(
