@@ -49,28 +49,31 @@ def salary_outliers(star: Star, spreads: int = 3, minimum_rows: int = 20) -> Dat
 
     Groups with fewer than `minimum_rows` rows are not tested. Copies of a record appear once.
     """
-    bands = salary_percentiles(star, (25, 75)).where(F.col("fact_rows") >= minimum_rows)
-    # Stored under the fact's own key, the bands have a known size and meet the fact in a single join.
-    bands = materialize(bands.join(star.labels(TITLE), TITLE.label))
-    records = star.fact.withColumn("cleaned_basis", label("pay_basis"))
     salary, margin = F.col("base_salary"), F.expr("p75 - p25") * spreads
     direction = F.when(salary < F.col("p25") - margin, "low").when(salary > F.col("p75") + margin, "high")
-    return (
-        join_null_safe(records, bands, [TITLE.id, "cleaned_basis"])
-        .select("payroll_id", *JOB, salary, "p25", "p75", direction.alias("direction"))
-        .where("direction IS NOT NULL")
-        .distinct()
-    )
+    judged = _with_bands(star, minimum_rows).withColumn("direction", direction)
+    return judged.where("direction IS NOT NULL").distinct()
 
 
-def slipped_decimal_points(star: Star) -> DataFrame:
-    """The `salary_outliers` that a decimal point moved by one or two places would explain.
+def slipped_decimal_points(star: Star, times: int = 3, minimum_rows: int = 20) -> DataFrame:
+    """The salaries that a decimal point moved by one or two places would explain.
 
-    `suggested_salary` is the amount so moved. It lies within a fifth of the middle half of the job's salaries.
+    Such a salary is over `times` the top of the middle half of its job's salaries, or as far under the bottom.
+    `suggested_salary` is the amount so moved. It lies within a fifth of that middle half.
     """
-    moved = (F.col("base_salary") * Decimal(10) ** places for places in (-1, 1, -2, 2))
-    candidates = (amount.try_cast(MONEY) for amount in moved)
+    salary = F.col("base_salary")
+    candidates = ((salary * Decimal(10) ** places).try_cast(MONEY) for places in (-1, 1, -2, 2))
     low, high = F.expr("p25 * 0.8"), F.expr("p75 * 1.2")
     suggestion = F.coalesce(*(F.when(amount.between(low, high), amount) for amount in candidates))
-    suggested = salary_outliers(star).drop("direction").withColumn("suggested_salary", suggestion)
-    return suggested.where("suggested_salary IS NOT NULL")
+    far_out = _with_bands(star, minimum_rows).where((salary * times < F.col("p25")) | (salary > F.col("p75") * times))
+    return far_out.withColumn("suggested_salary", suggestion).where("suggested_salary IS NOT NULL").distinct()
+
+
+def _with_bands(star: Star, minimum_rows: int) -> DataFrame:
+    """The salary of each fact row beside the quartiles of its job, if that has `minimum_rows` rows."""
+    bands = salary_percentiles(star, (25, 75)).where(F.col("fact_rows") >= minimum_rows)
+    # Stored under the fact's own key, the bands have a known size and meet the fact in a single join.
+    bands = materialize(bands.join(star.labels(TITLE), TITLE.label))
+    records = star.fact.withColumn("cleaned_basis", label("pay_basis"))
+    banded = join_null_safe(records, bands, [TITLE.id, "cleaned_basis"])
+    return banded.select("payroll_id", *JOB, "base_salary", "p25", "p75")

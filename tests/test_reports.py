@@ -81,6 +81,14 @@ def test_only_a_power_of_ten_is_taken_for_a_slipped_decimal_point(spark, folder_
     assert_same_rows(slips, [(0, Decimal(51234)), (1, Decimal(50123))])
 
 
+def test_low_slips_are_found_in_a_wide_band(spark, folder_of):
+    salaries = [5000, 500, 20_000, *range(35_000, 65_001, 1000)]
+    folder = folder_of(wh_fact=[fact_row(n, base_salary=salary) for n, salary in enumerate(salaries)], **MEMBERS)
+    assert rows(reports.salary_outliers(spark, folder)) == []
+    slips = reports.slipped_decimal_points(spark, folder).select("payroll_id", "suggested_salary")
+    assert_same_rows(slips, [(0, 50_000), (1, 50_000)])
+
+
 def test_a_delivery_is_resent_only_if_all_its_rows_come_again(spark, folder_of):
     contents = {9: "AB", 2: "BA", 3: "ABB", 4: "A"}
     feed = [
