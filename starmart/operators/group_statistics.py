@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.aggregates import group_sum
+from starmart.operators.aggregates import distinct_members, group_sum
+from starmart.operators.joins import join_null_safe
 from starmart.scratch import materialize
 
 Level = tuple[str, ...]
@@ -39,14 +40,17 @@ class GroupStatistics:
         return cls(winners, levels, ["winner", "votes", "rows"])
 
     def attach(self, df: DataFrame) -> tuple[DataFrame, list[Column]]:
-        """Look up each row's group at every level.
+        """Look up each row's group at every level. `df` is read twice, so it should be a stored table.
 
+        The levels are joined to the distinct combinations of the features, and the rows meet those in one join.
         Returns the widened table and, per level, its struct of figures: null for a null or unseen value.
         """
-        names = [f"level_{index}" for index in range(len(self.levels))]
+        features, names = _features(self.levels), [f"level_{index}" for index in range(len(self.levels))]
+        combinations = distinct_members(df, features)
         for name, level in zip(names, self.levels):
-            df = df.join(self._groups(level).select(*level, F.struct(*self.figures).alias(name)), list(level), "left")
-        return df, [F.col(name) for name in names]
+            groups = self._groups(level).select(*level, F.struct(*self.figures).alias(name))
+            combinations = combinations.join(groups, list(level), "left")
+        return join_null_safe(df, materialize(combinations), features), [F.col(name) for name in names]
 
     def _groups(self, level: Level) -> DataFrame:
         left_out = "".join("0" if feature in level else "1" for feature in _features(self.levels))

@@ -19,9 +19,9 @@ def impute_borough(star: Star) -> DataFrame:
     The known boroughs of earlier years vote per job and per agency, and the clearer of the two majorities
     wins. For a new agency the title's majority is taken, and failing that the overall one.
     """
-    records = star.with_labels(job_records(star, [LOCATION.id]), [LOCATION], "left")
+    records = job_records(star, described_by=[LOCATION])
     records = records.withColumn("known_borough", F.nullif(F.col(LOCATION.label), F.lit(UNKNOWN.upper())))
-    trains = F.isnotnull("known_borough") & (F.col("fiscal_year") < latest_year(star))
+    trains = F.isnotnull("known_borough") & (F.col("fiscal_year") < latest_year(records))
     votes = GroupStatistics.of_votes(records.where(trains), LEVELS, "known_borough")
 
     cases, (job, agency, title) = votes.attach(records.where(~trains & (votes.overall is not None)))

@@ -1,22 +1,17 @@
 """What agencies pay above or below others for the same job titles."""
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starmart.functions.labels import label
-from starmart.functions.literals import array_literal
 from starmart.operators.aggregates import group_sum
-from starmart.operators.numbering import number_rows
 from starmart.schema import AGENCY, TITLE
-from starmart.scratch import materialize
+from starmart.scratch import materialize, materialize_only
 from starmart.star import Star
 
 LARGEST_ERROR = 5e-4
 MAX_PASSES = 1000
 
-_SIDES = ("agency", "title")
-
 
 def agency_pay_premiums(star: Star, penalty: float = 10.0) -> DataFrame:
     """The `pay_factor` of every agency and title among annual salaries; 1.1 means a tenth above the rest.
@@ -29,43 +24,78 @@ def agency_pay_premiums(star: Star, penalty: float = 10.0) -> DataFrame:
     sums = salaried.member_sums([AGENCY, TITLE], by=["pay_basis"], rows=F.lit(1), logs=F.log("base_salary"))
     annual = sums.where((label("pay_basis") == "PER ANNUM") & F.isnotnull(AGENCY.label))
     cells = group_sum(annual, [AGENCY.label, TITLE.label], "rows", "logs")
-    cells = materialize(cells.toDF(*_SIDES, "rows", "logs"))
+    return materialize_only(cells.sparkSession, lambda: _fit(cells.toDF("agency", "title", "rows", "logs"), penalty))
 
-    sides = cells.unpivot("rows", list(_SIDES), "dimension", "cleaned_label")
-    labels = number_rows(group_sum(sides, ["dimension", "cleaned_label"], fact_rows="rows"), "slot", after=-1)
-    labels = labels.withColumn("slot", F.col("slot").cast("int"))
-    for side in _SIDES:
-        slots = labels.where(F.col("dimension") == side).select(F.col("cleaned_label").alias(side), "slot")
-        cells = cells.join(slots, side).drop(side).withColumnRenamed("slot", side)
 
-    effects = array_literal(_ridge_effects(materialize(cells), labels.count(), penalty), "double")
-    return labels.select("dimension", "cleaned_label", "fact_rows", F.exp(F.get(effects, "slot")).alias("pay_factor"))
+def _fit(cells: DataFrame, penalty: float) -> DataFrame:
+    """Given the agencies' effects, a title's is a shrunken mean. So only the agencies have to be solved for."""
+    cells = materialize(cells)
+    mean = cells.agg(F.try_divide(F.sum("logs"), F.sum("rows"))).first()[0] or 0.0
+    cells = cells.withColumn("logs", F.col("logs") - F.col("rows") * mean)
+    titles = group_sum(cells, ["title"], title_rows="rows", title_logs="logs")
+    share = F.col("rows") / (F.col("title_rows") + penalty)
+    cells = materialize(cells.join(titles, "title").withColumn("share", share))
 
+    agencies = _agency_effects(cells, penalty)
+    explained = cells.join(agencies.select("agency", "effect"), "agency")
+    effect = F.expr("(logs - rows * effect) * share / rows")
+    titles = group_sum(explained, ["title"], fact_rows="rows", effect=effect)
 
-def _ridge_effects(cells: DataFrame, slots: int, penalty: float) -> np.ndarray:
-    """The effect in each slot, by conjugate gradients with one aggregation over the cells per pass.
+    def factors(effects: DataFrame, dimension: str) -> DataFrame:
+        names = (F.lit(dimension).alias("dimension"), F.col(dimension).alias("cleaned_label"))
+        return effects.select(*names, "fact_rows", F.exp("effect").alias("pay_factor"))
 
-    Only vectors with one number per label leave the cluster. An effect's error is at most the residual
-    divided by the penalty, which gives a stopping rule that holds at any size. MLlib's solver stops on the
-    relative change of the loss instead, which among billions of rows no longer shows the rare titles.
-    """
+    return factors(agencies, "agency").union(factors(titles, "title"))
 
-    def per_slot(for_agency: Column | str, for_title: Column | str) -> np.ndarray:
-        shares = cells.select(F.explode(F.create_map("agency", for_agency, "title", for_title)))
-        totals = dict(shares.groupBy("key").agg(F.sum("value")).collect())
-        return np.array([totals[slot] for slot in range(slots)], dtype=float)
 
-    rows, logs = per_slot("rows", "rows"), per_slot("logs", "logs")
-    diagonal = rows + penalty
-    effects, residual = np.zeros(slots), logs - rows * logs.sum() / max(rows.sum(), 1)
-    direction = residual / diagonal
+def _agency_effects(cells: DataFrame, penalty: float) -> DataFrame:
+    """The `effect` of each `agency`, by conjugate gradients with one written table per pass.
+
+    The solver's vectors are columns of that table, and only their dot products leave the cluster. An effect's
+    error is at most the residual divided by the penalty, which gives a stopping rule that holds at any size.
+    MLlib's solver stops on the relative change of the loss, which among billions of rows hides the rare titles.
+    """
+    vectors = cells.groupBy("agency").agg(
+        F.sum("rows").alias("fact_rows"),
+        (F.expr("sum(rows * (1 - share))") + penalty).alias("diagonal"),
+        F.lit(0.0).alias("effect"),
+        F.expr("sum(logs - share * title_logs)").alias("residual"),
+    )
+    vectors = materialize(vectors.withColumn("direction", F.expr("residual / diagonal")))
+    if vectors.isEmpty():
+        return vectors
+
     for _ in range(MAX_PASSES):
-        if np.linalg.norm(residual) <= penalty * LARGEST_ERROR:
-            return effects
-        moves, weight = array_literal(direction, "double"), F.col("rows")
-        response = diagonal * direction + per_slot(weight * F.get(moves, "title"), weight * F.get(moves, "agency"))
-        remaining = residual @ (residual / diagonal)
-        step = remaining / (direction @ response)
-        effects, residual = effects + step * direction, residual - step * response
-        direction = residual / diagonal + residual @ (residual / diagonal) / remaining * direction
+        products = Observation()
+        vectors = materialize(
+            _with_response(vectors, cells, penalty).observe(
+                products,
+                F.expr("sqrt(sum(residual * residual)) AS error"),
+                F.expr("sum(residual * residual / diagonal) AS remaining"),
+                F.expr("sum(direction * response) AS curvature"),
+                F.expr("sum(residual * response / diagonal) AS mixed"),
+                F.expr("sum(response * response / diagonal) AS squared"),
+            )
+        )
+        dot = products.get
+        if dot["error"] <= penalty * LARGEST_ERROR:
+            return vectors
+        step = dot["remaining"] / dot["curvature"]
+        momentum = max(1 - step * (2 * dot["mixed"] - step * dot["squared"]) / dot["remaining"], 0.0)
+        residual, direction = F.col("residual") - step * F.col("response"), F.col("direction")
+        advanced = {
+            "effect": F.col("effect") + step * direction,
+            "residual": residual,
+            "direction": residual / F.col("diagonal") + momentum * direction,
+        }
+        vectors = vectors.withColumns(advanced).drop("response")
     raise RuntimeError(f"The pay premiums did not converge in {MAX_PASSES} passes")
+
+
+def _with_response(vectors: DataFrame, cells: DataFrame, penalty: float) -> DataFrame:
+    """Add how much each agency's residual falls per step along `direction`, once the titles have adjusted."""
+    moved = cells.join(vectors.select("agency", "direction"), "agency")
+    by_title = group_sum(moved, ["title"], moved=F.expr("rows * direction"))
+    absorbed = group_sum(cells.join(by_title, "title"), ["agency"], absorbed=F.expr("share * moved"))
+    response = (F.col("fact_rows") + penalty) * F.col("direction") - F.col("absorbed")
+    return vectors.join(absorbed, "agency").withColumn("response", response).drop("absorbed")

@@ -6,23 +6,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.labels import label
-from starmart.schema import AGENCY, TIME, TITLE
+from starmart.schema import AGENCY, TIME, TITLE, Dimension
+from starmart.scratch import materialize
 from starmart.star import Star
 
 BASIS = "cleaned_basis"
 
 
-def job_records(star: Star, columns: Sequence[str]) -> DataFrame:
+def job_records(star: Star, columns: Sequence[str] = (), described_by: Sequence[Dimension] = ()) -> DataFrame:
     """One row per record of a known year: `payroll_id`, `fiscal_year`, the job's labels and fact `columns`.
 
-    Copies count once. The label of an unknown agency or title is null.
+    `described_by` adds the labels of further dimensions. Copies count once, and the label of an unknown member is
+    null. The rows are stored, so that training and scoring together read the fact once.
     """
+    dimensions = [AGENCY, TITLE, *described_by]
     dated = star.fact.join(star.members(TIME).where("fiscal_year IS NOT NULL"), TIME.id)
-    records = dated.select("payroll_id", "fiscal_year", AGENCY.id, TITLE.id, "pay_basis", *columns).distinct()
-    return star.with_labels(records, [AGENCY, TITLE], "left").withColumn(BASIS, label("pay_basis"))
+    records = dated.select("payroll_id", "fiscal_year", *(d.id for d in dimensions), "pay_basis", *columns).distinct()
+    return materialize(star.with_labels(records, dimensions, "left").withColumn(BASIS, label("pay_basis")))
 
 
-def latest_year(star: Star) -> Column:
-    """The latest fiscal year that has a fact row, as a literal; null if there is none."""
-    years = star.with_labels(star.fact.select(TIME.id).distinct(), [TIME])
-    return F.lit(years.agg(F.max("fiscal_year")).first()[0]).cast("int")
+def latest_year(records: DataFrame) -> Column:
+    """The latest `fiscal_year` among the records, as a literal; null if there is none."""
+    return F.lit(records.agg(F.max("fiscal_year")).first()[0]).cast("int")

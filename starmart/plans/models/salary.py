@@ -33,9 +33,10 @@ _PRODUCTS = [(x, y) for x in _COVARIATES for y in (*_COVARIATES, "log_salary")]
 
 def predict_base_salary(star: Star) -> DataFrame:
     """The `predicted_salary` of each record of the latest year, learned from the earlier years only."""
-    records = star.with_labels(job_records(star, [EMPLOYEE.id, "base_salary"]), [EMPLOYEE], "left").withColumns(
+    records = job_records(star, ["base_salary"], described_by=[EMPLOYEE])
+    records = records.withColumns(
         {
-            "years_ago": (latest_year(star) - F.col("fiscal_year")).cast("double"),
+            "years_ago": (latest_year(records) - F.col("fiscal_year")).cast("double"),
             "service": F.least(F.coalesce(years_of_service(), F.lit(USUAL_SERVICE)), F.lit(LAST_SERVICE_STEP)),
             "log_salary": F.round(F.log(F.greatest("base_salary", F.lit(0.01))) / _UNIT).cast("bigint"),
         }

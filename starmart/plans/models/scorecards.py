@@ -46,7 +46,8 @@ def predict_probability(train: DataFrame, cases: DataFrame, target: str, smoothi
 
 def predict_overtime(star: Star) -> DataFrame:
     """The probability of overtime hours for each record of the latest year, learned from the earlier years."""
-    records, year, latest = job_records(star, ["has_overtime"]), F.col("fiscal_year"), latest_year(star)
+    records = job_records(star, ["has_overtime"])
+    year, latest = F.col("fiscal_year"), latest_year(records)
     scored = predict_probability(
         records.where(year < latest), records.where(year == latest), "has_overtime", OVERTIME_FEATURES
     )
@@ -71,7 +72,7 @@ def predict_attrition(years: DataFrame) -> DataFrame:
             TITLE.label,
         )
     )
-    scored_year = F.lit(outcomes.agg(F.max("fiscal_year") - 1).first()[0])
+    scored_year = latest_year(outcomes) - 1
     cases, year = outcomes.where("cleaned_status = 'ACTIVE'"), F.col("fiscal_year")
     scored = predict_probability(
         cases.where(year < scored_year), cases.where(year == scored_year), "ceased", ATTRITION_FEATURES
