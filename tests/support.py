@@ -2,10 +2,13 @@
 
 import math
 import os
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 TABLES = (
     "payroll_raw",
@@ -63,6 +66,20 @@ def final_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def watching_writes(inspect: Callable[[str], None]) -> Iterator[None]:
+    """Show `inspect` the physical plan of every table that is written in the block."""
+    write = DataFrameWriter.parquet
+
+    def inspect_and_write(writer: DataFrameWriter, *args, **kwargs) -> None:
+        inspect(writer._df._jdf.queryExecution().sparkPlan().toString())
+        write(writer, *args, **kwargs)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", inspect_and_write)
+        yield
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]

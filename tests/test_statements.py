@@ -6,7 +6,7 @@ import pytest
 
 from starmart.registry import named_queries
 from starmart.statements import statement
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, watching_writes
 
 QUERIES = named_queries()
 
@@ -91,8 +91,10 @@ def check(spark, folder, name):
         assert ids == list(range(1, len(ids) + 1))
         result = result.drop(*FREE_IDS[name])
     assert_matches_sql(result, folder, statement(STATEMENT_NAMES.get(name, name)), ordered=name in ORDERED)
+    check_plan(result._jdf.queryExecution().executedPlan().toString())
 
-    plan = result._jdf.queryExecution().executedPlan().toString()
+
+def check_plan(plan):
     assert not any(node in plan for node in ("CartesianProduct", "NestedLoopJoin", "EvalPython"))
 
 
@@ -103,7 +105,7 @@ def outcomes(request, spark):
     futures = {}
     for tables in CHECKED:
         folder = request.getfixturevalue(f"{tables}_folder")
-        with ThreadPoolExecutor(max_workers=4) as pool:
+        with watching_writes(check_plan), ThreadPoolExecutor(max_workers=4) as pool:
             for name in (case["name"] for case in selected if case["tables"] == tables):
                 futures[tables, name] = pool.submit(check, spark, folder, name)
     return futures
