@@ -17,7 +17,10 @@ from starmart.scratch import runs_locally
 from starmart.session import map_together
 
 BATCH_SIZE = 5000
-URL_SETTING = "spark.starmart.database.url"
+CONNECTIONS = 8
+# The session's settings `url`, `user`, `password` and `connections` begin with this.
+SETTINGS_PREFIX = "spark.starmart.database."
+URL_SETTING = f"{SETTINGS_PREFIX}url"
 
 _DERBY_DATABASE_DROPPED = "08006"
 
@@ -29,7 +32,7 @@ class Database:
     spark: SparkSession
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    connections: int = 8
+    connections: int = CONNECTIONS
 
     def write_jdbc(self, df: DataFrame, table: str, mode: str, batch_size: int = BATCH_SIZE) -> None:
         """Insert the rows in batches, with one transaction per task. Column names are created quoted."""
@@ -135,15 +138,23 @@ class Database:
 
 
 @contextmanager
-def open_database(spark: SparkSession, url: str | None = None) -> Iterator[Database]:
-    """The database at `url`, or else at the session's `URL_SETTING`.
-
-    With neither, a local session gets a new in-memory Derby database for the length of the block. It needs
+def open_database(
+    spark: SparkSession,
+    url: str | None = None,
+    properties: Mapping[str, str] | None = None,
+    connections: int | None = None,
+) -> Iterator[Database]:
+    """The database at `url`. Whatever is not given comes from the session's settings under `SETTINGS_PREFIX`.
+
+    Without any address, a local session gets a new in-memory Derby database for the length of the block. It needs
     no server and only this process sees it, so it cannot serve a cluster.
     """
     url = url or spark.conf.get(URL_SETTING, None)
+    credentials = {name: spark.conf.get(SETTINGS_PREFIX + name, None) for name in ("user", "password")}
+    properties = {name: value for name, value in credentials.items() if value is not None} | dict(properties or {})
+    connections = connections or int(spark.conf.get(f"{SETTINGS_PREFIX}connections", str(CONNECTIONS)))
     if url:
-        yield Database(spark, url)
+        yield Database(spark, url, properties, connections)
         return
     if not runs_locally(spark):
         raise ValueError(f"Pass a database address or set {URL_SETTING}; executors cannot reach an embedded one.")
@@ -151,7 +162,7 @@ def open_database(spark: SparkSession, url: str | None = None) -> Iterator[Datab
     # Derby would otherwise write its log into the working directory.
     spark._jvm.java.lang.System.getProperties().putIfAbsent("derby.stream.error.file", os.devnull)
     address = f"jdbc:derby:memory:starmart_{uuid.uuid4().hex}"
-    database = Database(spark, address)
+    database = Database(spark, address, properties, connections)
     database._connect(f"{address};create=true").close()
     try:
         yield database
