@@ -2,7 +2,10 @@
 
 import argparse
 import logging
+import tomllib
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,13 +18,13 @@ from starmart.registry import named_queries
 from starmart.schema import CHANGES_SCHEMA, FEED_SCHEMA
 from starmart.scratch import materialize
 from starmart.session import build_session
-from starmart.sources.database import Database
+from starmart.sources.database import CONNECTIONS, Database, open_database
 from starmart.sources.export_files import ExportFiles
 from starmart.sources.releases import Release, published_table
 from starmart.sources.tables import as_export
 from starmart.star import Star
 from starmart.streaming import figures, loading
-from starmart.streaming.runtime import read_landing
+from starmart.streaming.runtime import BATCH_BYTES, read_landing
 
 FEED_JOBS = {
     "clean": loading.store_cleaned_records,
@@ -47,6 +50,12 @@ def report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return pack.report_pack(Star.open(spark, args.warehouse), args.target)
 
 
+def report_database(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Save the seven spending reports of a warehouse in a relational database, which is only read."""
+    with _database(spark, args) as database:
+        return pack.report_pack(relational.database_star(database), args.target)
+
+
 def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Profile an export, load it and save the reports, all in one."""
     return pack.export_to_reports(_read_source(spark, args, args.target), args.target)
@@ -62,12 +71,12 @@ def correct(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Merge a Parquet table of corrections into a warehouse."""
     release = Release.latest(spark, args.warehouse)
     corrections.merge_changes(release, spark.read.schema(CHANGES_SCHEMA).parquet(args.changes))
-    return facts.control_totals(Star(release.publish().table))
+    return facts.control_totals(Star.stored_in(release.publish()))
 
 
 def conform(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Fold a warehouse's members that differ only in case or outer spaces."""
-    before = Star(Release.latest(spark, args.warehouse).table)
+    before = Star.stored_in(Release.latest(spark, args.warehouse))
     return maintenance.conform_dimensions(before, Release.latest(spark, args.warehouse))
 
 
@@ -83,21 +92,26 @@ def sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def to_database(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Copy a warehouse into a relational database."""
-    release, database = Release.latest(spark, args.warehouse), Database(spark, args.url)
+    release = Release.latest(spark, args.warehouse)
     names = [name for name in LOADED_TABLES if name in release.tables]
-    relational.load_database(database, {name: release.table(name) for name in names})
-    return relational.database_summary(database, names)
+    with _database(spark, args) as database:
+        relational.load_database(database, {name: release.table(name) for name in names})
+        return relational.database_summary(database, names)
 
 
 def status(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
-    """Show whether a warehouse's last load finished, which folders it no longer needs, and its tables."""
+    """Show whether a warehouse's last load finished, and its tables."""
     release = Release.latest(spark, args.warehouse)
     print(f"Release {release.number}, {load_state(spark, args.warehouse)}")
-    for folder in release.unused_folders():
-        print(f"Unused: {folder}")
     return load_summary({name: release.table(name) for name in release.tables}) if release.tables else None
 
 
+def unused(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the folders and files that a target no longer needs, one per line, for your own clean-up job."""
+    for path in Release.latest(spark, args.target).unused_paths():
+        print(path)
+
+
 def show(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show a table that a job has published, such as a saved report."""
     return published_table(spark, args.target, args.table)
@@ -105,12 +119,13 @@ def show(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def watch_files(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stage comma-separated export files as they land."""
-    loading.stage_files(spark, args.landing, args.target, args.every).awaitTermination()
+    loading.stage_files(spark, args.landing, args.target, args.every, args.batch_bytes).awaitTermination()
 
 
 def watch_feed(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job on Parquet deliveries as they land."""
-    FEED_JOBS[args.job](read_landing(spark, args.landing, FEED_SCHEMA), args.target, args.every).awaitTermination()
+    feed = read_landing(spark, args.landing, FEED_SCHEMA, args.batch_bytes)
+    FEED_JOBS[args.job](feed, args.target, args.every).awaitTermination()
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -133,25 +148,31 @@ ARGUMENTS = {
     "name": {"choices": named_queries(), "metavar": "name", "help": "see the list command"},
     "--format": {"choices": ("csv", "parquet"), "help": "default: parquet if the path ends in .parquet, else csv"},
     "--every": {"help": "keep running at this interval, such as '5 minutes'; default: stop when caught up"},
+    "--batch-bytes": {"type": int, "default": BATCH_BYTES, "help": "the bytes of files per batch of a backlog"},
+    "--properties": {"metavar": "FILE", "help": "a TOML file of JDBC properties, such as user and password"},
+    "--connections": {"type": int, "help": f"parallel connections per table (default: {CONNECTIONS})"},
     "--save": {"metavar": "PATH", "help": "write the whole result to a new Parquet table instead of printing it"},
     "--rows": {"type": int, "default": 100, "help": "how many rows to print (default: %(default)s)"},
 }
 _RESULT = ("--save", "--rows")
+_DATABASE = ("--properties", "--connections")
 COMMANDS = {
     profile: ("source", "--format", *_RESULT),
     load: ("source", "warehouse", "--format", *_RESULT),
     report: ("warehouse", "target", *_RESULT),
+    report_database: ("url", "target", *_DATABASE, *_RESULT),
     run: ("source", "target", "--format", *_RESULT),
     reload: ("source", "warehouse", "first_open_year", "--format", *_RESULT),
     correct: ("changes", "warehouse", *_RESULT),
     conform: ("warehouse", *_RESULT),
     compact: ("warehouse",),
     sql: ("warehouse", "statement", *_RESULT),
-    to_database: ("warehouse", "url", *_RESULT),
+    to_database: ("warehouse", "url", *_DATABASE, *_RESULT),
     status: ("warehouse", *_RESULT),
+    unused: ("target",),
     show: ("target", "table", *_RESULT),
-    watch_files: ("landing", "target", "--every"),
-    watch_feed: ("job", "landing", "target", "--every"),
+    watch_files: ("landing", "target", "--every", "--batch-bytes"),
+    watch_feed: ("job", "landing", "target", "--every", "--batch-bytes"),
     query: ("name", "folder", *_RESULT),
 }
 
@@ -184,6 +205,11 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _database(spark: SparkSession, args: argparse.Namespace) -> AbstractContextManager[Database]:
+    properties = tomllib.loads(Path(args.properties).read_text()) if args.properties else {}
+    return open_database(spark, args.url, {name: str(value) for name, value in properties.items()}, args.connections)
+
+
 def _read_source(spark: SparkSession, args: argparse.Namespace, quarantine: str | None = None) -> DataFrame:
     if _is_parquet(args):
         return as_export(spark.read.parquet(args.source))

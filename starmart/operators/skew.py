@@ -7,6 +7,7 @@ compress to almost nothing, so a task could be handed billions of them. Here row
 import math
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,13 +32,21 @@ def tasks_per_key(df: DataFrame, keys: Sequence[str]) -> Column:
     return F.coalesce(F.try_element_at(spreads, key), F.lit(1))
 
 
-def salt(tasks: Column) -> Column:
-    """A number below `tasks`. It follows the task that reads the row, so a retry gives the same again."""
-    return F.pmod(F.spark_partition_id(), tasks)
+def salt(df: DataFrame, tasks: Column) -> Column:
+    """A number below `tasks` that differs between copies of a row and is the same again on a retry.
+
+    In a Parquet table it follows the row's place in its file, which lets filters pass on to the scan. Rows from
+    anywhere else have no such place, and follow the task that holds them.
+    """
+    try:
+        place = df.metadataColumn("_metadata")
+    except AnalysisException:
+        return F.pmod(F.spark_partition_id(), tasks)
+    return F.pmod(F.xxhash64(place["file_name"], place["row_index"]), tasks).cast("int")
 
 
 def salted_join(fact: DataFrame, dimension: DataFrame, id_column: str) -> DataFrame:
     """An inner join by id in which a hot id's rows are spread over tasks, each with a copy of its member."""
     tasks = tasks_per_key(fact, [id_column])
     copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), tasks - 1)))
-    return fact.withColumn("_salt", salt(tasks)).join(copies, [id_column, "_salt"]).drop("_salt")
+    return fact.withColumn("_salt", salt(fact, tasks)).join(copies, [id_column, "_salt"]).drop("_salt")

@@ -9,7 +9,7 @@ from starmart.operators.aggregates import group_sum
 from starmart.plans.intake.records import clean_payroll, usable_records
 from starmart.schema import RAW_COLUMNS, SINGLE_KEY_DIMENSIONS
 from starmart.scratch import materialize, scratch_scope
-from starmart.sources.releases import write_table
+from starmart.sources.releases import Release
 
 DELIVERED_TABLE = "delivered_payroll"
 
@@ -18,17 +18,18 @@ def append_deliveries(feed: DataFrame, target: str) -> DataFrame:
     """Store the feed by month of arrival: the first month replaces `DELIVERED_TABLE`, the later ones append.
 
     Copies collapse within a `batch_month` but not across months. All months are cleaned in one pass, so
-    the feed is read once however many there are. Returns the stored table.
+    the feed is read once however many there are, and they are published together. Returns the stored table.
     """
+    release = Release.latest(feed.sparkSession, target)
     dated = feed.withColumn("batch_month", F.trunc(F.to_date("received_at"), "month"))
     with scratch_scope(feed.sparkSession):
         cleaned = materialize(clean_payroll(dated, keep=["batch_month"]), "batch_month")
         months = sorted(row.batch_month for row in cleaned.select("batch_month").distinct().collect())
         first, *later = [cleaned.where(F.col("batch_month") == month) for month in months] or [cleaned]
-        stored = write_table(first, target, DELIVERED_TABLE)
+        release.replace(DELIVERED_TABLE, first)
         for batch in later:
-            stored = write_table(batch, target, DELIVERED_TABLE, append=True)
-    return stored
+            release.append(DELIVERED_TABLE, batch)
+    return release.publish().table(DELIVERED_TABLE)
 
 
 def batch_summary(stored: DataFrame) -> DataFrame:

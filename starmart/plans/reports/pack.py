@@ -55,7 +55,7 @@ def export_to_reports(raw: DataFrame, target: str) -> DataFrame:
     _, reports = run_together(
         release.spark,
         lambda: write_table(profile_table(release.table(STAGING_TABLE)), f"{target}/profile", "health_report"),
-        lambda: report_pack(Star(release.table), f"{target}/reports"),
+        lambda: report_pack(Star.stored_in(release), f"{target}/reports"),
     )
     return reports
 

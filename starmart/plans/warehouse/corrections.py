@@ -3,9 +3,6 @@
 For each record the change with the latest `changed_at` decides, ties to the larger `change_id`. Changes that
 won are kept in a ledger beside the fact, deletes included, so an older change that comes in a later merge
 neither overwrites a newer one nor revives a deleted record.
-
-Rewriting the fact for every small batch would cost far more than the batch itself. A merge may therefore
-leave its changes pending in the ledger, where `corrected_fact` applies them, until enough have gathered.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.aggregates import group_sum, union_all
 from starmart.operators.cleaning import dedupe_rows
+from starmart.operators.numbering import largest_id
 from starmart.operators.pay import add_derived_columns
 from starmart.plans.warehouse.layout import layout_distinct_fact, replace_records
 from starmart.schema import AGENCY, CHANGES_SCHEMA, FACT_BASE_COLUMNS, FACT_TABLE, TIME
@@ -23,52 +21,49 @@ from starmart.star import Star
 
 LEDGER_TABLE = "applied_changes"
 TOTALS_TABLE = "yearly_totals"
+# The note in which a job that removes records without a trace in the ledger leaves the largest id until then.
+RETIRED_IDS_NOTE = "ids_used_up_to"
 
 _VERSION = "struct(changed_at, change_id)"
 _FIGURES = ("fact_rows", "changed_rows", "gross_pay")
 
 
-def copy_fact(fact: DataFrame, release: Release) -> None:
-    """Store a fact table with one row per `payroll_id`, without the copies that retried writes left in it."""
-    records = add_derived_columns(dedupe_rows(fact.select(*FACT_BASE_COLUMNS)))
-    layout_distinct_fact(release, records, periods=fact.select("time_id").distinct().count())
+def copy_fact(fact: DataFrame, release: Release, changes: DataFrame | None = None) -> None:
+    """Store a fact table with one row per `payroll_id`, without the copies that retried writes left in it.
 
+    Any `changes` are merged on the way, so that the fact is written only once.
+    """
+    records = add_derived_columns(dedupe_rows(fact.select(*FACT_BASE_COLUMNS)))
+    if changes is not None:
+        release.replace(LEDGER_TABLE, _latest(changes))
+        winners = release.table(LEDGER_TABLE)
+        records = records.join(winners, "payroll_id", "anti").unionByName(_upserted(winners))
+    layout_distinct_fact(release, records)
 
-def merge_changes(release: Release, changes: DataFrame, pending_share: float = 0.0) -> None:
-    """Merge upserts and deletes into the stored fact, once per release. Merging them again alters nothing.
 
-    The fact's files are rewritten once the pending changes exceed `pending_share` of its rows.
-    """
-    release.create(LEDGER_TABLE, f"{CHANGES_SCHEMA}, merged_in bigint")
+def merge_changes(release: Release, changes: DataFrame) -> None:
+    """Merge upserts and deletes into the stored fact. Merging them again alters nothing."""
+    release.create(LEDGER_TABLE, CHANGES_SCHEMA)
     with scratch_scope(release.spark):
-        # Both are stored, so that Spark knows how small they are and only scans the ledger and the fact.
+        # These are stored, so that Spark knows how small they are and only scans the ledger and the fact.
         arrived = materialize(_latest(changes))
-        previous = materialize(_latest(release.table(LEDGER_TABLE).join(arrived, "payroll_id", "semi")))
-        known = previous.selectExpr("payroll_id AS known_id", f"{_VERSION} AS known_version")
-        winners = arrived.join(known, F.expr(f"payroll_id = known_id AND {_VERSION} <= known_version"), "anti")
-
-        entries = winners.withColumn("merged_in", F.lit(release.number + 1).cast("bigint"))
-        merged, stored, *_ = run_together(
+        previous = release.table(LEDGER_TABLE).join(arrived, "payroll_id", "semi")
+        known = previous.groupBy("payroll_id").agg(F.max(F.expr(_VERSION)).alias("known_version"))
+        compared = arrived.join(known, "payroll_id", "left")
+        winners = materialize(compared.where(f"known_version IS NULL OR {_VERSION} > known_version"))
+        replaced, _ = run_together(
             release.spark,
-            winners.count,
-            release.table(FACT_TABLE).count,
-            lambda: release.append(LEDGER_TABLE, entries),
-            lambda: _revise_totals(release, previous, winners),
+            lambda: replace_records(release, winners.select("payroll_id"), _upserted(winners)),
+            lambda: release.append(LEDGER_TABLE, winners.drop("known_version")),
         )
-        release.notes["pending_changes"] = release.notes.get("pending_changes", 0) + merged
-        if release.notes["pending_changes"] > pending_share * stored:
-            pending = materialize(_pending(release))
-            replace_records(release, pending.select("payroll_id"), _upserted(pending))
-            release.notes.update(pending_changes=0, rewritten_in=release.number + 1)
+        if TOTALS_TABLE in release.tables:
+            _revise_totals(release, replaced, winners)
 
 
-def corrected_fact(release: Release) -> DataFrame:
-    """The stored fact with all merged changes in effect, including those still pending."""
-    fact = release.table(FACT_TABLE)
-    if not release.notes.get("pending_changes"):
-        return fact
-    pending = materialize(_pending(release))
-    return fact.join(pending, "payroll_id", "anti").unionByName(_upserted(pending))
+def last_used_id(release: Release) -> int:
+    """The largest `payroll_id` that the warehouse has ever used. A deleted record may still get a correction."""
+    tables = release.tables.keys() & {FACT_TABLE, LEDGER_TABLE}
+    return max(release.notes.get(RETIRED_IDS_NOTE, 0), *(largest_id(release.table(t), "payroll_id") for t in tables))
 
 
 def correction_impact(star: Star, changes: DataFrame) -> DataFrame:
@@ -84,10 +79,10 @@ def correction_impact(star: Star, changes: DataFrame) -> DataFrame:
     return movements.totals([TIME, AGENCY], how="left", **figures)
 
 
-def start_totals(release: Release, years: DataFrame) -> None:
+def start_totals(release: Release) -> None:
     """Store rows, changed rows and pay per fiscal year of a fact not yet corrected. Merges keep them right."""
-    release.replace(TIME.table, years)
-    release.replace(TOTALS_TABLE, _by_year(_movement(release.table(FACT_TABLE), sign=1, is_changed=False), years))
+    records = _movement(release.table(FACT_TABLE), sign=1, is_changed=False)
+    release.replace(TOTALS_TABLE, _by_year(records, release.table(TIME.table)))
 
 
 def _latest(changes: DataFrame) -> DataFrame:
@@ -97,30 +92,23 @@ def _latest(changes: DataFrame) -> DataFrame:
     return latest.select("payroll_id", "change.*")
 
 
-def _pending(release: Release) -> DataFrame:
-    return _latest(release.table(LEDGER_TABLE).where(F.col("merged_in") > release.notes.get("rewritten_in", 0)))
-
-
 def _upserted(changes: DataFrame) -> DataFrame:
     return add_derived_columns(changes.where("change_type != 'delete'").select(*FACT_BASE_COLUMNS))
 
 
-def _revise_totals(release: Release, previous: DataFrame, winners: DataFrame) -> None:
-    """If totals are kept, subtract the records that the winners replace or delete, and add their own rows."""
-    if TOTALS_TABLE not in release.tables:
-        return
-    originals = release.table(FACT_TABLE).join(winners, "payroll_id", "semi").join(previous, "payroll_id", "anti")
+def _revise_totals(release: Release, replaced: DataFrame, winners: DataFrame) -> None:
+    """Subtract the records that the winners have replaced or deleted, and add the winners' own rows."""
+    outgoing = replaced.join(winners.select("payroll_id", "known_version"), "payroll_id")
     movements = [
-        _movement(originals, sign=-1, is_changed=False),
-        _movement(_upserted(previous.join(winners, "payroll_id", "semi")), sign=-1, is_changed=True),
+        _movement(outgoing, sign=-1, is_changed=F.isnotnull("known_version")),
         _movement(_upserted(winners), sign=1, is_changed=True),
     ]
     years = _by_year(union_all(movements), release.table(TIME.table)).unionByName(release.table(TOTALS_TABLE))
     release.replace(TOTALS_TABLE, group_sum(years, ["fiscal_year"], *_FIGURES).where("fact_rows > 0"))
 
 
-def _movement(records: DataFrame, sign: int, is_changed: bool) -> DataFrame:
-    figures = (F.lit(sign), F.lit(sign if is_changed else 0), _gross() * sign)
+def _movement(records: DataFrame, sign: int, is_changed: Column | bool) -> DataFrame:
+    figures = (F.lit(sign), F.lit(is_changed).cast("int") * sign, _gross() * sign)
     return records.select("time_id", *figures).toDF("time_id", *_FIGURES)
 
 

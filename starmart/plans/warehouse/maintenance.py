@@ -10,6 +10,7 @@ from starmart.operators.aggregates import group_sum, union_all
 from starmart.operators.audits import key_usage
 from starmart.operators.joins import join_null_safe
 from starmart.plans.intake.records import clean_payroll
+from starmart.plans.warehouse.corrections import RETIRED_IDS_NOTE, last_used_id
 from starmart.plans.warehouse.dimensions import extend_dimensions, write_dimensions
 from starmart.plans.warehouse.facts import assign_fact_key, lookup_stored_keys, project_fact
 from starmart.plans.warehouse.layout import append_fact, layout_fact, remove_periods
@@ -56,9 +57,8 @@ def reload_fiscal_years(release: Release, raw: DataFrame, first_open_year: int)
     """
     is_open = F.coalesce(F.col("fiscal_year") >= first_open_year, F.lit(False))
     # New ids also stay clear of the fact's unmatched keys, whose rows would otherwise gain a false member.
-    largest_keys = (F.max(key).alias(key) for key in ("payroll_id", *FACT_KEYS))
-    used_ids = release.table(FACT_TABLE).agg(*largest_keys).first().asDict()
-    last_old_id = used_ids["payroll_id"] or 0
+    used_ids = release.table(FACT_TABLE).agg(*(F.max(key).alias(key) for key in FACT_KEYS)).first().asDict()
+    last_old_id = release.notes[RETIRED_IDS_NOTE] = last_used_id(release)
     with scratch_scope(release.spark):
         records = assign_fact_key(clean_payroll(raw), after=last_old_id)
         added = records.where(is_open)
@@ -69,10 +69,9 @@ def reload_fiscal_years(release: Release, raw: DataFrame, first_open_year: int)
             lambda: remove_periods(release, open_periods),
             lambda: release.replace(SET_ASIDE_TABLE, records.where(~is_open).drop("payroll_id")),
         )
-        keyed = project_fact(lookup_stored_keys(added, Star(release.table)))
-        append_fact(release, keyed, periods=release.table(TIME.table).count())
+        append_fact(release, project_fact(lookup_stored_keys(added, Star.stored_in(release))))
 
-    star = Star(release.publish().table)
+    star = Star.stored_in(release.publish())
     is_added = (F.col("payroll_id") > last_old_id).cast("int")
     figures = {"kept_rows": 1 - is_added, "added_rows": is_added, "gross_pay": gross_pay()}
     return star.totals([TIME, AGENCY], how="left", **figures)

@@ -93,7 +93,7 @@ def build_warehouse_from_files(spark: SparkSession, folder: str, target: str | N
     files = scratch_path(spark, "export-files")
     unpack_archive(read_line_archive(spark, folder), files)
     release = load.build_warehouse_from_files(spark, files, target or scratch_path(spark, "warehouse"))
-    return facts.flatten(Star(release.table))
+    return facts.flatten(Star.stored_in(release))
 
 
 def extend_dimensions(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -117,10 +117,11 @@ def reload_fiscal_years(
 
 def merge_fact_changes(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Apply the corrections to the fact, updating, inserting and deleting by id, and return the new fact."""
-    release = _release_at(spark, target)
-    if FACT_TABLE not in release.tables:
-        corrections.copy_fact(Star.open(spark, folder).fact, release)
-    corrections.merge_changes(release, read_changes(spark, folder))
+    release, changes = _release_at(spark, target), read_changes(spark, folder)
+    if FACT_TABLE in release.tables:
+        corrections.merge_changes(release, changes)
+    else:
+        corrections.copy_fact(Star.open(spark, folder).fact, release, changes)
     return release.publish().table(FACT_TABLE).select(*FACT_BASE_COLUMNS)
 
 
@@ -206,7 +207,8 @@ def _extended_copy(
     spark: SparkSession, folder: str, target: str | None, records: DataFrame, wanted: Sequence[Dimension]
 ) -> dimensions.Members:
     release = _release_at(spark, target)
-    maintenance.copy_dimensions(Star.open(spark, folder), release, wanted)
+    absent = [dimension for dimension in wanted if dimension.table not in release.tables]
+    maintenance.copy_dimensions(Star.open(spark, folder), release, absent)
     largest_ids = dimensions.extend_dimensions(release, records, wanted)
     release.publish()
     return {

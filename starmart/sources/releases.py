@@ -1,38 +1,58 @@
 """Publishing several Parquet tables together, so that readers see all of a change or none of it.
 
-Every write goes to a new folder, `<root>/<table>/write=<id>/`. A release is a small JSON file in
-`<root>/_releases/` that lists the folders of each table, and readers follow the newest one. A job that
-stops before it publishes leaves the tables as they were. Nothing is overwritten or deleted. There is one
-writer at a time: a job that another has overtaken fails when it publishes.
+Every write goes to a new folder, `<root>/<table>/_writes/write=<id>/`. A release is a small JSON file in
+`<root>/_releases/` that lists the paths of each table, and readers follow the newest one. Parquet readers skip
+names that begin with an underscore, so a plain read of `<root>/<table>` finds nothing and cannot mix versions.
+
+A job that stops before it publishes leaves the tables as they were. Nothing is overwritten or deleted. There is
+one writer at a time: a job that another has overtaken fails when it publishes.
 """
 
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import asdict, dataclass, field
+from pathlib import PurePosixPath
+from posixpath import dirname
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.sources.folders import Folder
 from starmart.sources.tables import empty_table
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# A table that is divided by an integer column has this many folders per write at most, whatever its values.
+BUCKETS = 64
+BUCKET = "bucket"
+
+_WRITES = "_writes"
+_VISIBLE = "[^_.]*"
+
+
+def bucket_of(column: str) -> Column:
+    """The folder in which a table that is divided by `column` keeps a row."""
+    return F.pmod(column, F.lit(BUCKETS)).cast("int")
 
 
 @dataclass
 class StoredTable:
-    """Where a table's rows lie. `folders` are relative to the table's own folder."""
+    """Where and how a table's rows lie. `paths` are folders or single files, relative to the table's writes."""
 
     schema: str
-    partition_by: str | None = None
+    bucket_by: str | None = None
+    sort_by: list[str] = field(default_factory=list)
     options: dict[str, str] = field(default_factory=dict)
-    folders: list[str] = field(default_factory=list)
+    paths: list[str] = field(default_factory=list)
+
+    @property
+    def columns(self) -> StructType:
+        return StructType.fromJson(json.loads(self.schema))
 
     @property
     def writes(self) -> set[str]:
-        return {folder.split("/")[0] for folder in self.folders}
+        return {path.split("/")[0] for path in self.paths}
 
 
 @dataclass
@@ -61,42 +81,47 @@ class Release:
         return empty._read(_file_name(number), number) if number else empty
 
     def table(self, name: str) -> DataFrame:
+        return self.table_with_buckets(name).select(*self.tables[name].columns.names)
+
+    def table_with_buckets(self, name: str) -> DataFrame:
+        """The table with its `BUCKET` column, if it has one. A join on that column can skip folders too."""
         if name not in self.tables:
             raise LookupError(f"No table {name} has been published under {self.root}")
-        stored, base = self.tables[name], f"{self.root}/{name}"
-        schema = StructType.fromJson(json.loads(stored.schema))
-        if not stored.folders:
-            return empty_table(self.spark, schema)
-        reader = self.spark.read.schema(StructType([*schema]).add("write", "string")).option("basePath", base)
-        return reader.parquet(*(f"{base}/{folder}" for folder in stored.folders)).select(*schema.names)
+        return self._scan(name, self.tables[name].paths)
 
-    def create(
-        self, name: str, schema: StructType | str, partition_by: str | None = None, options: dict | None = None
-    ) -> None:
-        """Add an empty table, unless there is one of that name."""
+    def create(self, name: str, schema: StructType | str, **layout) -> None:
+        """Add an empty table, unless there is one of that name. For `layout`, see `replace`."""
         if name not in self.tables:
             columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            self.tables[name] = StoredTable(columns.json(), partition_by, options or {})
+            self.tables[name] = StoredTable(columns.json(), **layout)
 
-    def replace(self, name: str, df: DataFrame, partition_by: str | None = None, options: dict | None = None) -> None:
-        """Make `df` the whole content of a table. Later appends keep its partitioning and writer options."""
-        stored = StoredTable(df.schema.json(), partition_by, options or {})
-        stored.folders = self._write(name, stored, df)
+    def replace(self, name: str, df: DataFrame, **layout) -> None:
+        """Make `df` the whole content of a table. Appends keep its `bucket_by`, `sort_by` and writer `options`."""
+        stored = StoredTable(df.schema.json(), **layout)
+        stored.paths = self._write(name, stored, df)
         self.tables[name] = stored
 
     def append(self, name: str, df: DataFrame) -> None:
         """Add rows to a table. They must have its columns and types."""
         stored = self.tables[name]
-        expected = StructType.fromJson(json.loads(stored.schema))
-        if dict(df.dtypes) != {column.name: column.dataType.simpleString() for column in expected}:
-            raise ValueError(f"{name} holds {expected.simpleString()}, not {df.schema.simpleString()}")
-        stored.folders += self._write(name, stored, df)
-
-    def drop_partitions(self, name: str, values: Collection[int | None]) -> None:
-        """Take the given partitions out of a table. The files of the others are not touched."""
-        stored = self.tables[name]
-        endings = tuple(f"/{stored.partition_by}={_NULL_PARTITION if value is None else value}" for value in values)
-        stored.folders = [folder for folder in stored.folders if not folder.endswith(endings)]
+        if dict(df.dtypes) != {column.name: column.dataType.simpleString() for column in stored.columns}:
+            raise ValueError(f"{name} holds {stored.columns.simpleString()}, not {df.schema.simpleString()}")
+        stored.paths += self._write(name, stored, df)
+
+    def take_out_files(self, name: str, holding: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Take the files in which `holding` finds a row out of a table, and return all the rows of those files.
+
+        The caller appends what is to stay of them. The table's other files are not touched.
+        """
+        stored, files = self.tables[name], set()
+        if stored.paths:
+            path = F.substring_index("_metadata.file_path", f"/{_WRITES}/", -1)
+            found = holding(self.table(name).withColumn("_file", path))
+            files = {file for (file,) in found.select("_file").distinct().collect()}
+        opened = {dirname(file) for file in files}.intersection(stored.paths)
+        inside = {f"{folder}/{file}" for folder in opened for file in self._writes(name).child(folder).names(_VISIBLE)}
+        stored.paths = sorted(inside.union(stored.paths) - opened - files)
+        return self._scan(name, files).select(*stored.columns.names)
 
     def publish(self) -> "Release":
         """Show all changes to readers at once."""
@@ -112,28 +137,40 @@ class Release:
         """What runs that started from this release saved before they stopped."""
         return [self._read(name, self.number) for name in self._index.names(_file_name(self.number + 1, ".draft-*"))]
 
-    def unused_folders(self) -> list[str]:
-        """The folders that neither this release nor a draft needs. They may be deleted while no job is running."""
-        unused, root, releases = [], Folder(self.spark, self.root), [self, *self.drafts()]
-        for name in root.names("[^_]*"):
-            table, versions = root.child(name), [release.tables[name] for release in releases if name in release.tables]
-            writes = set().union(*(stored.writes for stored in versions))
-            folders = set().union(*(stored.folders for stored in versions))
-            for write in table.names("write=*"):
-                partitions = (f"{write}/{partition}" for partition in table.child(write).names("*=*"))
-                candidates = partitions if write in writes else [write]
-                unused += [f"{table.path}/{folder}" for folder in candidates if folder not in folders]
+    def unused_paths(self) -> list[str]:
+        """The folders and files that neither this release nor a draft needs. They may be deleted between jobs."""
+        unused, releases = [], [self, *self.drafts()]
+        for name in Folder(self.spark, self.root).names(_VISIBLE):
+            used = {path for release in releases if name in release.tables for path in release.tables[name].paths}
+            unused += _all_but(self._writes(name), used)
         return unused
 
     @property
     def _index(self) -> Folder:
         return Folder(self.spark, self.root).child("_releases")
 
+    def _writes(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.root}/{name}/{_WRITES}")
+
+    def _scan(self, name: str, paths: Collection[str]) -> DataFrame:
+        stored, base = self.tables[name], self._writes(name).path
+        schema = stored.columns.add(BUCKET, "integer") if stored.bucket_by else stored.columns
+        if not paths:
+            return empty_table(self.spark, schema)
+        reader = self.spark.read.schema(schema.add("write", "string")).option("basePath", base)
+        rows = reader.parquet(*(f"{base}/{path}" for path in sorted(paths))).drop("write")
+        # This is true of every row. Given a filter for one value of the column, Spark folds it into that of a folder.
+        return rows.where(F.col(BUCKET).eqNullSafe(bucket_of(stored.bucket_by))) if stored.bucket_by else rows
+
     def _write(self, name: str, stored: StoredTable, df: DataFrame) -> list[str]:
-        write = f"write={uuid.uuid4().hex}"
-        target = Folder(self.spark, f"{self.root}/{name}/{write}")
-        df.write.options(**stored.options).parquet(target.path, partitionBy=stored.partition_by)
-        return [f"{write}/{partition}" for partition in target.names("*=*")] if stored.partition_by else [write]
+        write, folders = f"write={uuid.uuid4().hex}", [BUCKET] if stored.bucket_by else []
+        target = self._writes(name).child(write)
+        if folders:
+            df = df.withColumn(BUCKET, bucket_of(stored.bucket_by))
+        if stored.sort_by:
+            df = df.sortWithinPartitions(*folders, *stored.sort_by)
+        df.write.options(**stored.options).parquet(target.path, partitionBy=folders or None)
+        return [f"{write}/{folder}" for folder in target.names("*=*")] if folders else [write]
 
     def _as_json(self) -> str:
         tables = {name: asdict(stored) for name, stored in self.tables.items()}
@@ -160,5 +197,16 @@ def published_table(spark: SparkSession, target: str, name: str) -> DataFrame:
     return Release.latest(spark, target).table(name)
 
 
+def _all_but(top: Folder, used: set[str]) -> Iterator[str]:
+    """The largest folders and the files below `top` that hold none of the `used` paths."""
+    partly_used = {str(parent) for path in used for parent in PurePosixPath(path).parents}
+    waiting = top.names(_VISIBLE)
+    for path in waiting:
+        if path in partly_used:
+            waiting += [f"{path}/{name}" for name in top.child(path).names(_VISIBLE) if path not in used]
+        elif path not in used:
+            yield top.child(path).path
+
+
 def _file_name(number: int, kind: str = "") -> str:
     return f"{number:010d}{kind}.json"

@@ -10,7 +10,7 @@ from starmart.operators.joins import join_star
 from starmart.operators.labels import normalize_labels
 from starmart.operators.pay import add_derived_columns
 from starmart.schema import DIMENSIONS, FACT_BASE_COLUMNS, FACT_TABLE, STAR_TABLES, Dimension, typed
-from starmart.sources.releases import Release
+from starmart.sources.releases import BUCKET, Release, bucket_of
 from starmart.sources.tables import read_table
 
 # The names that the star tables have in a data folder.
@@ -24,20 +24,26 @@ class Star:
     a fact row may repeat, and one value may stand under several ids.
     """
 
-    def __init__(self, table: Callable[[str], DataFrame]):
+    def __init__(self, table: Callable[[str], DataFrame], release: Release | None = None):
         self.table = cache(table)
+        self._release = release
 
     @classmethod
     def of(cls, tables: Mapping[str, DataFrame]) -> "Star":
         """A star of DataFrames, given under the names `fact_payroll`, `dim_agency` and so on."""
         return cls(tables.__getitem__)
 
+    @classmethod
+    def stored_in(cls, release: Release) -> "Star":
+        """The tables of a release."""
+        return cls(release.table, release)
+
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "Star":
         """The warehouse that a load published in `folder`, or else the `wh_` tables of a data folder."""
         release = Release.latest(spark, folder)
         if release.number:
-            return cls(release.table)
+            return cls.stored_in(release)
 
         def read(name: str) -> DataFrame:
             if name == FACT_TABLE:
@@ -50,6 +56,13 @@ class Star:
     def fact(self) -> DataFrame:
         return self.table(FACT_TABLE)
 
+    @property
+    def fact_with_buckets(self) -> DataFrame:
+        """The fact with the `BUCKET` of each row's `time_id`. In a stored warehouse that is the row's folder."""
+        if self._release:
+            return self._release.table_with_buckets(FACT_TABLE)
+        return self.fact.withColumn(BUCKET, bucket_of("time_id"))
+
     def members(self, dimension: Dimension) -> DataFrame:
         """A dimension's ids and values, in their stored spelling."""
         return self.table(dimension.table)

@@ -10,12 +10,13 @@ from starmart.functions.pay import gross_pay
 from starmart.operators.aggregates import group_sum
 from starmart.operators.cleaning import normalize_missing
 from starmart.operators.ranking import largest_first
+from starmart.plans.intake.records import usable_records
 from starmart.plans.reports.spending import overtime_ranking
 from starmart.schema import AGENCY, FACT_TABLE, LOCATION, MONEY_TOTAL, RAW_COLUMNS
 from starmart.scratch import materialize
 from starmart.sources.releases import Release
 from starmart.star import Star
-from starmart.streaming.records import new_records
+from starmart.streaming.records import on_new_records
 from starmart.streaming.runtime import create_tables, publish_batches
 
 YEARLY_PAYROLL_TABLE = "yearly_payroll"
@@ -34,9 +35,8 @@ def yearly_payroll(feed: DataFrame, target: str, every: str | None = None) -> St
         both = release.table(YEARLY_PAYROLL_TABLE).unionByName(totals(records))
         release.replace(YEARLY_PAYROLL_TABLE, group_sum(both, ["fiscal_year", LOCATION.label], *figures))
 
-    arrivals = new_records(feed)
-    create_tables(feed.sparkSession, target, {YEARLY_PAYROLL_TABLE: totals(arrivals).schema})
-    return publish_batches(arrivals, "update", add, target, every, large_state=True)
+    create_tables(feed.sparkSession, target, {YEARLY_PAYROLL_TABLE: totals(usable_records(feed)).schema})
+    return publish_batches(feed, "append", on_new_records(add), target, every)
 
 
 def feed_health(feed: DataFrame, target: str, every: str | None = None) -> StreamingQuery:

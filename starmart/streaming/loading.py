@@ -3,24 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.operators.numbering import largest_id
 from starmart.plans.intake.staging import REJECTED_LINES_TABLE
 from starmart.plans.warehouse import corrections
 from starmart.plans.warehouse.dimensions import extend_for_batch
 from starmart.plans.warehouse.facts import assign_fact_key, build_fact
 from starmart.plans.warehouse.layout import append_fact, create_fact
-from starmart.schema import CLEANED_COLUMNS, DIMENSIONS, FACT_TABLE, RAW_SCHEMA, STAGING_TABLE, TIME, typed
+from starmart.plans.warehouse.maintenance import copy_dimensions
+from starmart.schema import CLEANED_COLUMNS, DIMENSIONS, FACT_TABLE, RAW_SCHEMA, STAGING_TABLE, typed
 from starmart.session import run_together
 from starmart.sources.export_files import ExportFiles, read_text
 from starmart.sources.releases import Release
 from starmart.star import Star
-from starmart.streaming.records import new_records
-from starmart.streaming.runtime import create_tables, publish_batches
+from starmart.streaming.records import on_new_records
+from starmart.streaming.runtime import BATCH_BYTES, batched_reader, create_tables, publish_batches
 
 CLEANED_TABLE = "cleaned_payroll"
 
 
-def stage_files(spark: SparkSession, landing: str, target: str, every: str | None = None) -> StreamingQuery:
+def stage_files(
+    spark: SparkSession, landing: str, target: str, every: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> StreamingQuery:
     """Append each export file that lands whole under `landing` to the staging table, once.
 
     Unreadable lines go to the table of rejected lines in the same release. Both name their `source_file`.
@@ -39,7 +41,7 @@ def stage_files(spark: SparkSession, landing: str, target: str, every: str | Non
             lambda: release.append(REJECTED_LINES_TABLE, files.rejected_lines()),
         )
 
-    return publish_batches(read_text(spark.readStream, landing), "append", stage, target, every)
+    return publish_batches(read_text(batched_reader(spark, batch_bytes), landing), "append", stage, target, every)
 
 
 def store_cleaned_records(feed: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
@@ -49,7 +51,7 @@ def store_cleaned_records(feed: DataFrame, target: str, every: str | None = None
     def store(release: Release, records: DataFrame) -> None:
         release.append(CLEANED_TABLE, records)
 
-    return publish_batches(new_records(feed), "update", store, target, every, large_state=True)
+    return publish_batches(feed, "append", on_new_records(store), target, every)
 
 
 def load_warehouse(feed: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
@@ -72,31 +74,24 @@ def load_warehouse(feed: DataFrame, target: str, every: str | None = None) -> St
     def load(release: Release, arrivals: DataFrame) -> None:
         # The noted id saves a scan of the fact, unless another job has published in between.
         is_noted = release.notes["last_id_as_of"] == release.number
-        last_id = release.notes["last_id"] if is_noted else largest_id(release.table(FACT_TABLE), "payroll_id")
+        last_id = release.notes["last_id"] if is_noted else corrections.last_used_id(release)
         records = assign_fact_key(arrivals, after=last_id)
         members = extend_for_batch(release, records)
-        append_fact(release, build_fact(records, members), periods=members[TIME].count())
+        append_fact(release, build_fact(records, members))
         release.notes.update(last_id=last_id + records.count(), last_id_as_of=release.number + 1)
 
-    return publish_batches(new_records(feed), "update", load, target, every, large_state=True)
+    return publish_batches(feed, "append", on_new_records(load), target, every)
 
 
-def merge_changes(
-    changes: DataFrame, star: Star, target: str, every: str | None = None, pending_share: float = 0.05
-) -> StreamingQuery:
-    """Merge a stream of corrections, in any order, into a copy of the star's fact at `target`.
+def merge_changes(changes: DataFrame, star: Star, target: str, every: str | None = None) -> StreamingQuery:
+    """Merge a stream of corrections, in any order, into a copy of the star at `target`.
 
-    After every batch, `corrected_fact` and the table of yearly totals show all changes so far. The fact's
-    files are rewritten whenever the changes since the last time exceed `pending_share` of its rows.
+    After every batch, the stored fact and the table of yearly totals show all changes so far.
     """
     spark = changes.sparkSession
     release = Release.latest(spark, target)
     if FACT_TABLE not in release.tables:
-        corrections.copy_fact(star.fact, release)
-        corrections.start_totals(release, star.members(TIME))
+        run_together(spark, lambda: copy_dimensions(star, release), lambda: corrections.copy_fact(star.fact, release))
+        corrections.start_totals(release)
         release.publish()
-
-    def merge(release: Release, batch: DataFrame) -> None:
-        corrections.merge_changes(release, batch, pending_share)
-
-    return publish_batches(changes, "append", merge, target, every)
+    return publish_batches(changes, "append", corrections.merge_changes, target, every)

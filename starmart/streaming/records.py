@@ -1,21 +1,39 @@
-"""Recognising copies in a stream of raw rows."""
+"""Recognising copies in a stream of raw rows.
+
+A copy may come any time later, so nothing can be forgotten. The memory is a table with a 16-byte digest of each
+record, published together with what the batch stores. The streams therefore keep no state of their own, and may
+be restarted on a cluster of any size.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.pay import add_derived_columns
-from starmart.plans.intake.records import usable_records
-from starmart.schema import RECORD_COLUMNS
+from starmart.functions.digests import digest
+from starmart.plans.intake.records import clean_payroll
+from starmart.schema import CLEANED_COLUMNS, RECORD_COLUMNS
+from starmart.scratch import materialize
+from starmart.session import run_together
+from starmart.sources.releases import Release
+from starmart.streaming.runtime import Apply
+
+SEEN_TABLE = "seen_records"
+
+_DIGEST = ["high", "low"]
 
 
-def new_records(feed: DataFrame) -> DataFrame:
-    """Each distinct cleaned record of the stream, in the batch that first brings it. Write it in update mode.
+def on_new_records(apply: Apply) -> Apply:
+    """Turn a step on cleaned records into one on raw rows. It gets each distinct record once, when it first comes."""
 
-    A copy may come any time later, so there is no watermark and the state holds one key per record.
+    def sift(release: Release, raw: DataFrame) -> None:
+        release.create(SEEN_TABLE, "high bigint, low bigint")
+        arrived = materialize(clean_payroll(raw).select("*", *digest(F.to_json(F.struct(*RECORD_COLUMNS)))))
+        # Narrowing them to the batch first means that the digests are only scanned, unless the batch is large too.
+        copies = release.table(SEEN_TABLE).join(arrived, _DIGEST, "semi")
+        new = arrived.join(copies, _DIGEST, "anti")
+        run_together(
+            release.spark,
+            lambda: release.append(SEEN_TABLE, new.select(*_DIGEST)),
+            lambda: apply(release, new.select(*CLEANED_COLUMNS)),
+        )
 
-    `dropDuplicates` would send all copies of a record to one task. An aggregation collapses them before the
-    shuffle, and a record is new exactly if all its rows so far carry the same batch's timestamp.
-    """
-    stamped = usable_records(feed).withColumn("batch_time", F.current_timestamp())
-    seen = stamped.groupBy(*RECORD_COLUMNS).agg(F.min("batch_time").alias("first"), F.max("batch_time").alias("last"))
-    return add_derived_columns(seen.where("first = last").select(*RECORD_COLUMNS))
+    return sift

@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from starmart.scratch import scratch_scope
@@ -15,20 +15,23 @@ from starmart.sources.releases import Release
 
 Apply = Callable[[Release, DataFrame], None]
 
-# State that grows with the data belongs on the executors' disks, not in their heaps.
-LARGE_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+# A backlog is worked off in batches of about this many bytes of files.
+BATCH_BYTES = 16 << 30
 
+_STATE_PARTITIONS = "spark.sql.shuffle.partitions"
 _STARTING = Lock()
 
 
-def read_landing(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+def batched_reader(spark: SparkSession, batch_bytes: int = BATCH_BYTES) -> DataStreamReader:
+    """A stream reader that takes files up to `batch_bytes` per batch, and always at least one."""
+    return spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+
+
+def read_landing(
+    spark: SparkSession, folder: str, schema: StructType | str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """The rows of the Parquet files that land at or below `folder`, as a stream."""
-    return spark.readStream.schema(schema).options(**EVERY_FILE).parquet(str(folder))
+    return batched_reader(spark, batch_bytes).schema(schema).options(**EVERY_FILE).parquet(str(folder))
 
 
 def create_tables(spark: SparkSession, target: str, schemas: Mapping[str, StructType | str]) -> None:
@@ -40,14 +43,12 @@ def create_tables(spark: SparkSession, target: str, schemas: Mapping[str, Struct
         release.publish()
 
 
-def publish_batches(
-    stream: DataFrame, mode: str, apply: Apply, target: str, every: str | None, large_state: bool = False
-) -> StreamingQuery:
+def publish_batches(stream: DataFrame, mode: str, apply: Apply, target: str, every: str | None) -> StreamingQuery:
     """Start a query that publishes, in one release per batch, whatever `apply` writes for that batch.
 
     `mode` is the output mode. The query runs at the interval `every` ('5 minutes'), or else works off what
     has arrived and ends. `apply` must read its batch once and to the end, because only then does a stateful
-    operator save its state.
+    operator save its state. Such state has as many partitions as the session sets for shuffles, or else one per core.
     """
     spark = stream.sparkSession
     if "last_batch" in Release.latest(spark, target).notes and not Folder(spark, target).has("_checkpoint"):
@@ -55,16 +56,10 @@ def publish_batches(
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{target}/_checkpoint")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     # A query copies the settings as it starts, so the session can be left as it was.
-    with _STARTING, temporary_settings(spark, _state_settings(spark, large_state)):
-        return writer.foreachBatch(_exactly_once(spark, target, apply)).start()
-
-
-def _state_settings(spark: SparkSession, large_state: bool) -> dict[str, str]:
-    """State gets one partition per core. For large state, whatever the session sets itself comes first."""
-    settings = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    if not large_state:
-        return settings
-    return {name: spark.conf.get(name, default) for name, default in (settings | LARGE_STATE).items()}
+    with _STARTING:
+        partitions = spark.conf.get(_STATE_PARTITIONS, str(spark.sparkContext.defaultParallelism))
+        with temporary_settings(spark, {_STATE_PARTITIONS: partitions}):
+            return writer.foreachBatch(_exactly_once(spark, target, apply)).start()
 
 
 def _exactly_once(spark: SparkSession, target: str, apply: Apply) -> Callable[[DataFrame, int], None]:

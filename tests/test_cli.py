@@ -8,7 +8,7 @@ import pytest
 from starmart import cli
 from starmart.registry import named_queries
 from starmart.schema import AGENCY, EMPLOYEE, FACT_KEYS, HEADERS, LOCATION, TIME, TITLE
-from starmart.sources.database import open_database
+from starmart.sources.database import Database, open_database
 from starmart.star import Star
 from tests.made_up import change_row, csv_line, feed_row, raw_row, write_file
 from tests.support import assert_same_rows, rows
@@ -127,9 +127,16 @@ def test_a_stored_warehouse_answers_sql_named_queries_and_a_database(spark, comm
     warehouse = finished_run / "warehouse"
     assert rows(command("sql", warehouse, "SELECT count(*) FROM fact_payroll JOIN dim_time USING (time_id)")) == [(5,)]
     assert command("query", "employee_raises", warehouse).first().raise_share == 0.04
-    assert command("report", warehouse, finished_run / "reports").count() == 22
+    reports = command("report", warehouse, finished_run / "reports")
+    assert reports.count() == 22
+    (finished_run / "jdbc.toml").write_text("fetchsize = 2")
+    options = ("--properties", finished_run / "jdbc.toml", "--connections", 2)
     with open_database(spark) as database:
         assert ("fact_payroll", 5, Decimal(2603290)) in rows(command("to-database", warehouse, database.url))
+        with pytest.MonkeyPatch.context() as read_only:
+            read_only.delattr(Database, "write_jdbc")
+            read_only.delattr(Database, "_transaction")
+            assert_same_rows(command("report-database", database.url, finished_run / "served", *options), reports)
 
 
 def test_a_warehouse_is_loaded_reloaded_corrected_and_conformed(spark, command, export, tmp_path, capsys):
@@ -143,6 +150,9 @@ def test_a_warehouse_is_loaded_reloaded_corrected_and_conformed(spark, command,
     assert_same_rows(command("query", "top_agencies", warehouse), [("PARKS", 96000.0), ("FIRE", 2507.0)])
     assert dict(rows(command("status", warehouse)))["dim_agency"] == 2
     assert "Release 4, finished" in capsys.readouterr().out
+    command("unused", warehouse, save=False)
+    unused, live = capsys.readouterr().out.splitlines(), Star.open(spark, warehouse).fact.inputFiles()
+    assert unused and not any(path in file for path in unused for file in live)
 
 
 def test_an_export_without_a_needed_column_fails_before_anything_is_stored(command, tmp_path):

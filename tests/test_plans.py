@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators.skew import salted_join
-from starmart.plans.warehouse import facts, layout
+from starmart.plans.warehouse import facts, layout, maintenance
 from starmart.registry import named_queries
 from starmart.schema import EMPLOYEE, FACT_KEYS, FACT_TABLE
 from starmart.scratch import materialize
@@ -17,7 +17,7 @@ from starmart.sources.releases import Release
 from starmart.star import Star
 from starmart.statements import statement
 from tests.made_up import raw_row
-from tests.support import assert_matches_sql, duck, final_plan
+from tests.support import assert_matches_sql, duck, final_plan, rows, watching_writes
 
 QUERIES = named_queries()
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -69,6 +69,33 @@ def test_results_need_no_broadcast(spark, odd_folder, name):
         assert "Broadcast" not in final_plan(result)
 
 
+def test_the_health_report_scans_the_export_twice(spark, small_folder):
+    assert final_plan(QUERIES["profile_table"](spark, small_folder)).count("FileScan parquet") == 2
+
+
+@pytest.mark.parametrize(
+    "name", ["predict_base_salary", "predict_overtime", "predict_attrition", "impute_borough", "score_pay_anomalies"]
+)
+def test_records_meet_all_levels_of_a_model_in_one_join(spark, odd_folder, name):
+    plans = []
+    with temporary_settings(spark, NO_BROADCAST), watching_writes(plans.append):
+        materialize(QUERIES[name](spark, odd_folder))
+    (scoring,) = (plan for plan in plans if "level_0" in plan and re.search("(payroll|employee)_id", plan))
+    (keys,) = re.findall(r"Join (\[.*)", scoring)
+    assert "cleaned_title" in keys
+
+
+def test_filters_on_the_wide_view_reach_the_stored_fact(spark, small_folder, tmp_path):
+    source = Star.open(spark, small_folder)
+    wide = facts.flatten(Star.stored_in(maintenance.copy_warehouse(source, tmp_path)))
+    ((time_id, agency_id, year),) = rows(wide.select("time_id", "agency_id", "fiscal_year").limit(1))
+    with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        by_ids = final_plan(wide.where(f"time_id = {time_id} AND agency_id = {agency_id}"))
+        by_year = final_plan(wide.where(f"fiscal_year = {year}"))
+    assert re.search(rf"PartitionFilters: \[[^]]*=> \d.*PushedFilters: .*EqualTo\(agency_id,{agency_id}\)", by_ids)
+    assert re.search(r"PartitionFilters: \[[^]]*dynamicpruningexpression\(bucket", by_year)
+
+
 def test_an_employee_with_a_third_of_all_rows_is_split_over_tasks(spark):
     people = ["string(employee_id) AS last_name", "'KIM' AS first_name", "CAST(NULL AS date) AS agency_start_date"]
     employees = materialize(spark.range(150_000).toDF("employee_id").selectExpr("*", *people))
@@ -81,9 +108,11 @@ def test_an_employee_with_a_third_of_all_rows_is_split_over_tasks(spark):
         assert "skew=true" in final_plan(by_name) and "skew=true" in final_plan(by_id)
 
 
-def test_a_third_of_all_rows_being_copies_of_one_is_spread_over_tasks(spark, tmp_path):
+@pytest.mark.parametrize("is_stored", [False, True])
+def test_a_third_of_all_rows_being_copies_of_one_is_spread_over_tasks(spark, tmp_path, is_stored):
     ids = spark.range(0, 90_000, numPartitions=16).selectExpr("IF(id % 3 = 0, 0, id) AS id")
     fact = ids.selectExpr("id AS employee_id", "0L AS time_id", *(f"id % 500 AS {key}" for key in FACT_KEYS[1:-1]))
+    fact = materialize(fact.coalesce(1)) if is_stored else fact
     unsplit = {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with temporary_settings(spark, NO_BROADCAST | unsplit):
         joined = salted_join(fact, spark.range(90_000).toDF("employee_id"), "employee_id")
@@ -104,7 +133,7 @@ def test_the_stored_fact_splits_a_hot_agency_and_lets_lookups_skip_data(spark, e
     )
     release = Release.latest(spark, tmp_path)
     with temporary_settings(spark, TINY_PARTITIONS):
-        layout.layout_distinct_fact(release, fact, periods=2)
+        layout.layout_distinct_fact(release, fact)
     files = list(tmp_path.rglob("*.parquet"))
     assert max(pq.read_metadata(path).num_rows for path in files) < 400_000 / 10
     order = [(key, "ascending") for key in layout.SORT_ORDER[1:]]
@@ -112,7 +141,7 @@ def test_the_stored_fact_splits_a_hot_agency_and_lets_lookups_skip_data(spark, e
 
     stored = release.table(FACT_TABLE)
     for key in FACT_KEYS:
-        pushed = r"PartitionFilters: \[[^]]*= 1" if key == "time_id" else rf"PushedFilters: \[.*EqualTo\({key},1\)"
+        pushed = r"PartitionFilters: \[[^]]*=> 1" if key == "time_id" else rf"PushedFilters: \[.*EqualTo\({key},1\)"
         assert re.search(pushed, final_plan(stored.where(F.col(key) == 1).agg(F.count("*"))))
     probe = f"FROM parquet_bloom_probe('{tmp_path}/**/*.parquet', 'employee_id', {stored.first().employee_id})"
     assert duck(empty_folder).sql(probe).df().bloom_filter_excludes.mean() > 0.8

@@ -7,12 +7,13 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from starmart import scratch
-from starmart.session import run_together
-from starmart.sources.database import Database, open_database
-from starmart.sources.releases import Release
+from starmart.session import run_together, temporary_settings
+from starmart.sources.database import SETTINGS_PREFIX, Database, open_database
+from starmart.sources.releases import Release, write_table
 from tests.made_up import frame
 from tests.support import assert_same_rows, rows
 
@@ -48,13 +49,25 @@ def test_an_overtaken_writer_cannot_publish(spark, tmp_path):
         slow.publish()
 
 
-def test_dropped_partitions_are_listed_as_unused_and_not_deleted(spark, tmp_path):
-    release = Release.latest(spark, tmp_path)
-    release.replace("t", frame(spark, "k bigint, v int", [(1, 1), (11, 2), (None, 3), (-1, 4)]), "k")
-    release.drop_partitions("t", [1, None])
-    assert_same_rows(release.publish().table("t"), [(11, 2), (-1, 4)])
-    unused = [Path(folder) for folder in release.unused_folders()]
-    assert sorted(folder.name for folder in unused if folder.exists()) == ["k=1", "k=__HIVE_DEFAULT_PARTITION__"]
+def test_files_taken_out_are_listed_as_unused_and_not_deleted(spark, tmp_path):
+    release = Release.latest(spark, tmp_path / "with space")
+    table = spark.range(0, 8, numPartitions=2).selectExpr("nullif(id % 2, 0) AS k", "id")
+    release.replace("t", table, bucket_by="k")
+    files = set(tmp_path.rglob("*.parquet"))
+    taken = [release.take_out_files("t", lambda df: df.where(found)) for found in ("id = 1", "k IS NULL", "id = 99")]
+    assert [sorted(row.id for row in part.collect()) for part in taken] == [[1, 3], [0, 2, 4, 6], []]
+    assert_same_rows(release.publish().table("t"), [(1, 5), (1, 7)])
+    folder, file = map(Path, release.unused_paths())
+    assert (folder.name, file.parent.name) == ("bucket=__HIVE_DEFAULT_PARTITION__", "bucket=1")
+    assert set(tmp_path.rglob("*.parquet")) == files
+
+
+def test_a_plain_read_cannot_mix_the_versions_of_a_table(spark, tmp_path):
+    for _ in range(2):
+        assert write_table(spark.range(3), str(tmp_path), "t").count() == 3
+    for options in ({}, {"recursiveFileLookup": True}):
+        with pytest.raises(AnalysisException, match="UNABLE_TO_INFER_SCHEMA"):
+            spark.read.options(**options).parquet(str(tmp_path / "t"))
 
 
 def test_appending_other_columns_is_refused(spark, tmp_path):
@@ -73,6 +86,25 @@ def test_a_scope_removes_only_its_own_scratch_tables(spark):
     assert not inner_file.exists() and outer.count() == 3
 
 
+def test_only_the_result_of_a_computation_is_kept(spark):
+    steps = []
+
+    def compute():
+        steps.append(scratch.materialize(spark.range(3)))
+        return steps[0].where("id > 0")
+
+    assert scratch.materialize_only(spark, compute).count() == 2
+    assert not local_path(steps[0].inputFiles()[0]).exists()
+
+
+def test_connection_settings_come_from_arguments_and_then_from_the_session(spark):
+    # The credentials are made up.
+    settings = {"url": "jdbc:none", "user": "ada", "password": "made up", "connections": "3"}
+    with temporary_settings(spark, {SETTINGS_PREFIX + name: value for name, value in settings.items()}):
+        with open_database(spark, properties={"user": "jo"}) as opened:
+            assert opened == Database(spark, "jdbc:none", {"user": "jo", "password": "made up"}, 3)
+
+
 def test_a_cluster_must_name_a_shared_folder_and_a_database():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

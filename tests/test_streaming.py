@@ -6,6 +6,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from starmart.plans.reports.spending import yearly_payroll
 from starmart.plans.warehouse import corrections
 from starmart.plans.warehouse.facts import flatten
 from starmart.plans.warehouse.load import build_warehouse
@@ -16,9 +17,10 @@ from starmart.sources.tables import read_changes
 from starmart.star import Star
 from starmart.statements import statement
 from starmart.streaming import figures, loading
+from starmart.streaming.records import SEEN_TABLE
 from starmart.streaming.replay import replay_table
-from starmart.streaming.runtime import LARGE_STATE, read_landing
-from tests.made_up import SCHEMAS, csv_line, fact_row, feed_row, frame, raw_row, write_file
+from starmart.streaming.runtime import read_landing
+from tests.made_up import SCHEMAS, change_row, csv_line, fact_row, feed_row, frame, raw_row, write_file
 from tests.support import assert_matches_sql, assert_same_rows, rows
 
 
@@ -49,20 +51,19 @@ def test_a_copy_is_recognised_after_a_restart_and_years_later(spark, deliver, ta
     deliver(loading.store_cleaned_records, feed_row(), feed_row(last_name="ELM", issued_at=None))
     copy = feed_row(delivery_id=2, received_at=datetime(2030, 1, 1), mid_init="Z", base_salary="5e4", ot_hours="-0")
     deliver(loading.store_cleaned_records, copy, feed_row(last_name="FIR", issued_at=datetime(1999, 1, 1)))
-    stored = Release.latest(spark, target).table(loading.CLEANED_TABLE)
-    assert_same_rows(stored.select("last_name"), [("ASH",), ("ELM",), ("FIR",)])
-    assert all(spark.conf.get(name, None) is None for name in LARGE_STATE)
+    release = Release.latest(spark, target)
+    assert_same_rows(release.table(loading.CLEANED_TABLE).select("last_name"), [("ASH",), ("ELM",), ("FIR",)])
+    assert [len(digest) for digest in rows(release.table(SEEN_TABLE))] == [2, 2, 2]
 
 
-def test_copies_collapse_before_the_shuffle_and_between_quick_batches(spark, landing, target):
+def test_a_backlog_runs_in_several_batches_without_state(spark, landing, target):
     for batch in range(4):
         write_file(landing / f"{batch}.parquet", "payroll_feed", [feed_row()] * 500 + [feed_row(last_name=str(batch))])
-    feed = spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", 1).parquet(str(landing))
-    query = loading.store_cleaned_records(feed, target)
+    query = loading.store_cleaned_records(read_landing(spark, landing, FEED_SCHEMA, batch_bytes=1), target)
     query.awaitTermination()
-    assert Release.latest(spark, target).table(loading.CLEANED_TABLE).count() == 5
-    lookups = [progress.stateOperators[0].customMetrics["rocksdbGetCount"] for progress in query.recentProgress]
-    assert len(lookups) == 4 and max(lookups) < 50
+    stored = Release.latest(spark, target).table(loading.CLEANED_TABLE)
+    assert sorted(name for (name,) in rows(stored.select("last_name"))) == [*"0123", "ASH"]
+    assert [progress.stateOperators for progress in query.recentProgress] == [[]] * 4
 
 
 @pytest.mark.parametrize("published", [False, True])
@@ -155,15 +156,23 @@ def test_each_file_is_staged_once_even_if_it_was_written_long_ago(spark, landing
     assert_same_rows(release.table("rejected_lines").drop("source_file"), [(3, "misquoted", '"broken')] * 2)
 
 
-@pytest.mark.parametrize("pending_share", [0.0, 0.07, 100.0])
-def test_changes_in_reverse_order_give_the_same_fact_and_totals(spark, odd_folder, target, pending_share):
+def test_a_single_delete_shows_in_the_stored_fact_and_its_reports(spark, folder_of, landing, target):
+    fact = [fact_row(n, regular_gross_paid=10) for n in range(100)]
+    source = Star.open(spark, folder_of(wh_time=[(1, 2017)], wh_fact=fact))
+    write_file(landing / "0.parquet", "wh_changes", [change_row(1, 1, 7)])
+    loading.merge_changes(read_landing(spark, landing, SCHEMAS["wh_changes"]), source, target).awaitTermination()
+    corrected = Star.open(spark, target)
+    assert corrected.fact.count() == 99 and rows(yearly_payroll(corrected)) == [(2017, 990)]
+
+
+def test_changes_in_reverse_order_give_the_same_fact_and_totals(spark, odd_folder, target):
     star, changes = Star.open(spark, odd_folder), read_changes(spark, odd_folder)
     replay_table(
         changes.withColumn("arrival", -changes.change_id),
         "arrival",
-        lambda stream: loading.merge_changes(stream.drop("arrival"), star, target, pending_share=pending_share),
+        lambda stream: loading.merge_changes(stream.drop("arrival"), star, target),
     )
     release = Release.latest(spark, target)
-    fact = corrections.corrected_fact(release).select(*FACT_BASE_COLUMNS)
+    fact = Star.open(spark, target).fact.select(*FACT_BASE_COLUMNS)
     assert_matches_sql(fact, odd_folder, statement("merge_fact_changes"))
     assert_matches_sql(release.table(corrections.TOTALS_TABLE), odd_folder, statement("stream_merge_changes"))

@@ -1,21 +1,24 @@
 """Loads, restarts and maintenance of a stored warehouse, on made-up records."""
 
+import re
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from starmart.plans.intake import queries as intake
+from starmart.plans.intake.deliveries import DELIVERED_TABLE
 from starmart.plans.intake.records import clean_payroll
 from starmart.plans.warehouse import corrections, facts, layout, load, maintenance, queries
 from starmart.plans.warehouse.dimensions import extend_dimensions
 from starmart.schema import AGENCY, CHANGES_SCHEMA, CLEANED_COLUMNS, DIMENSIONS, FACT_TABLE, RAW_SCHEMA, TIME
-from starmart.sources.releases import Release, published_table
+from starmart.sources.releases import BUCKETS, Release, published_table
 from starmart.sources.tables import read_export
 from starmart.star import Star
 from starmart.statements import statement
 from tests.made_up import change_row, fact_row, feed_row, frame, raw_row
-from tests.support import assert_matches_sql, assert_same_rows, rows
+from tests.support import assert_matches_sql, assert_same_rows, final_plan, rows
 
 
 def stored_records(spark, target):
@@ -23,8 +26,8 @@ def stored_records(spark, target):
 
 
 def crash_while_writing_fact(monkeypatch, raw, target):
-    def write_some_and_crash(release, fact, periods):
-        layout.layout_distinct_fact(release, fact.where("has_overtime"), periods)
+    def write_some_and_crash(release, fact):
+        layout.layout_distinct_fact(release, fact.where("has_overtime"))
         raise OSError("made-up crash")
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up crash"):
@@ -38,12 +41,12 @@ def test_a_stopped_load_is_finished_from_its_stored_dimensions(spark, odd_folder
     crash_while_writing_fact(monkeypatch, raw, tmp_path)
     assert load.load_state(spark, tmp_path) == "unfinished"
     assert Release.latest(spark, tmp_path).tables == {}
-    stray_folders = Release.latest(spark, tmp_path).unused_folders()
-    assert [Path(folder).parent.name for folder in stray_folders] == [FACT_TABLE]
+    stray_folders = Release.latest(spark, tmp_path).unused_paths()
+    assert [Path(folder).parents[1].name for folder in stray_folders] == [FACT_TABLE]
 
     release = load.build_warehouse(raw.repartition(3), tmp_path)
     assert load.load_state(spark, tmp_path) == "finished"
-    assert release.unused_folders() == stray_folders
+    assert release.unused_paths() == stray_folders
     assert_same_rows(stored_records(spark, tmp_path), clean_payroll(raw))
 
 
@@ -59,14 +62,14 @@ def test_a_stopped_load_harms_neither_the_old_warehouse_nor_the_next_export(spar
 def test_reloading_leaves_closed_years_and_ids_alone_and_can_be_repeated(spark, odd_folder, tmp_path):
     source, raw = Star.open(spark, odd_folder), read_export(spark, odd_folder)
     release = maintenance.copy_warehouse(source, tmp_path)
-    open_ids = tuple(f"={row.time_id}" for row in source.members(TIME).where("fiscal_year >= 2017").collect())
-    closed_folders = {folder for folder in release.tables[FACT_TABLE].folders if not folder.endswith(open_ids)}
+    open_ids = tuple(f"={time_id % BUCKETS}" for time_id, _ in rows(source.members(TIME).where("fiscal_year >= 2017")))
+    closed_folders = {folder for folder in release.tables[FACT_TABLE].paths if not folder.endswith(open_ids)}
     for _ in range(2):
         result = maintenance.reload_fiscal_years(release, raw, 2017)
         assert_matches_sql(result, odd_folder, statement("reload_fiscal_years"))
 
     star = Star.open(spark, tmp_path)
-    assert closed_folders <= set(release.tables[FACT_TABLE].folders)
+    assert closed_folders <= set(release.tables[FACT_TABLE].paths)
     assert all(set(rows(source.members(dimension))) <= set(rows(star.members(dimension))) for dimension in DIMENSIONS)
     added = facts.flatten(star).where("fiscal_year >= 2017")
     set_aside = release.table(maintenance.SET_ASIDE_TABLE)
@@ -84,12 +87,42 @@ def test_a_new_member_never_takes_the_id_of_an_unmatched_key(spark, folder_of):
     assert_same_rows(queries.reload_fiscal_years(spark, folder), [(None, None, 1, 0, 5), (2017, "PARKS", 0, 1, 48000)])
 
 
-def test_too_many_years_are_stored_without_folders(spark, odd_folder, tmp_path, monkeypatch):
-    monkeypatch.setattr(layout, "MAX_PERIOD_FOLDERS", 2)
-    for name in ("reload_fiscal_years", "merge_fact_changes"):
-        result = getattr(queries, name)(spark, odd_folder, str(tmp_path / name))
-        assert_matches_sql(result, odd_folder, statement(name))
-    assert not list(tmp_path.rglob("time_id=*"))
+def test_hundreds_of_years_share_few_folders_and_are_still_pruned_and_reloaded(spark, folder_of, tmp_path):
+    years = [(n, 1418 + n) for n in range(600)]
+    folder = folder_of(wh_time=years, wh_fact=[fact_row(n, time_id=n) for n, _ in years], payroll_raw=[raw_row()])
+    queries.reload_fiscal_years(spark, folder, str(tmp_path))
+    assert len({path.name for path in tmp_path.rglob("bucket=*")}) == BUCKETS
+    fact = Star.open(spark, tmp_path).fact
+    assert_same_rows(fact["payroll_id", "time_id"], [*((n, n) for n in range(599)), (600, 599)])
+    assert re.search(r"PartitionFilters: \[\(bucket#\d+ <=> 6\)", final_plan(fact.where("time_id = 70")))
+
+
+def test_a_reload_never_reuses_the_id_of_a_deleted_or_removed_record(spark, folder_of, tmp_path):
+    def reload(*export):
+        maintenance.reload_fiscal_years(release, frame(spark, RAW_SCHEMA, list(export)), 2017)
+
+    def correct(*changes):
+        corrections.merge_changes(release, frame(spark, CHANGES_SCHEMA, list(changes)))
+
+    source = Star.open(spark, folder_of(wh_time=[(1, 2016)], wh_fact=[fact_row(1), fact_row(2)]))
+    release = maintenance.copy_warehouse(source, tmp_path)
+    correct(change_row(1, 1, 2))
+    reload(raw_row())
+    correct(change_row(2, 2, 2, base_salary=22))
+    assert_same_rows(release.table(FACT_TABLE)["payroll_id", "base_salary"], [(1, 100), (2, 22), (3, 50_000)])
+    reload()
+    reload(raw_row())
+    assert_same_rows(release.table(FACT_TABLE).select("payroll_id"), [(1,), (2,), (4,)])
+
+
+def test_two_exports_extend_one_target(spark, folder_of, tmp_path):
+    for name in ("BIRCH", "CEDAR"):
+        stored = {"wh_agency": [(1, "ASH")], "wh_employee": [(1, "ASH", "KIM", None)]}
+        folder = folder_of(**stored, payroll_raw=[raw_row(last_name=name, agency_name=name)])
+        agencies = queries.extend_dimensions(spark, folder, str(tmp_path)).where("dimension = 'agency'")
+        employees = queries.extend_employee_dimension(spark, folder, str(tmp_path))
+    for members in (agencies.drop("dimension"), employees["employee_id", "last_name", "is_new"]):
+        assert_same_rows(members, [(1, "ASH", False), (2, "BIRCH", False), (3, "CEDAR", True)])
 
 
 def test_extending_twice_adds_nothing(spark, odd_folder, tmp_path):
@@ -113,20 +146,38 @@ def test_conforming_stores_survivors_and_keeps_unmatched_keys(spark, folder_of,
     assert_same_rows(star.fact.select("payroll_id", "agency_id"), enumerate([2, 2, 3, 7, None, 99]))
 
 
-@pytest.mark.parametrize("pending_share", [0.0, 100.0])
-def test_a_late_older_change_neither_overwrites_nor_revives(spark, folder_of, tmp_path, pending_share):
+def test_a_late_older_change_neither_overwrites_nor_revives(spark, folder_of, tmp_path):
     fact = [fact_row(1), fact_row(1), fact_row(2, time_id=None), fact_row(3, time_id=None), fact_row(4, time_id=2)]
-    release = Release.latest(spark, tmp_path)
-    corrections.copy_fact(Star.open(spark, folder_of(wh_fact=fact)).fact, release)
-    (untouched,) = (folder for folder in release.tables[FACT_TABLE].folders if folder.endswith("time_id=2"))
     newer = [change_row(1, 9, 1, base_salary=11), change_row(2, 9, 2), change_row(3, 1, 5)]
     later = [change_row(4, 1, 1), change_row(5, 1, 2, base_salary=22), change_row(6, 1, 5, base_salary=55)]
-    for batch in (newer, later, newer):
-        corrections.merge_changes(release, frame(spark, CHANGES_SCHEMA, batch), pending_share)
-        release.publish()
-    corrected = corrections.corrected_fact(Release.latest(spark, tmp_path))
+    queries.merge_fact_changes(spark, folder_of(wh_fact=fact, wh_changes=newer), str(tmp_path))
+    assert len(list((tmp_path / FACT_TABLE).rglob("write=*"))) == 1
+    for batch in (later, newer):
+        corrected = queries.merge_fact_changes(spark, folder_of(wh_changes=batch), str(tmp_path))
     assert_same_rows(corrected.select("payroll_id", "base_salary"), [(1, 11), (3, 100), (4, 100), (5, 55)])
-    assert untouched in release.tables[FACT_TABLE].folders
+
+
+def test_a_correction_rewrites_only_the_file_that_holds_its_record(spark, folder_of, tmp_path):
+    release = Release.latest(spark, tmp_path)
+    layout.create_fact(release)
+    for ids in ((1, 2), (3, 4)):
+        untouched = set(release.table(FACT_TABLE).inputFiles())
+        layout.append_fact(release, Star.open(spark, folder_of(wh_fact=list(map(fact_row, ids)))).fact)
+    corrections.merge_changes(release, frame(spark, CHANGES_SCHEMA, [change_row(1, 1, 3)]))
+    assert untouched and untouched < set(release.table(FACT_TABLE).inputFiles())
+    assert_same_rows(release.table(FACT_TABLE).select("payroll_id"), [(1,), (2,), (4,)])
+
+
+def test_a_crash_between_months_leaves_the_earlier_deliveries(spark, folder_of, tmp_path, monkeypatch):
+    def crash(release, name, df):
+        raise OSError("made-up crash")
+
+    folder = folder_of(payroll_feed=[feed_row(), feed_row(received_at=datetime(2023, 8, 1))])
+    intake.append_deliveries(spark, folder, str(tmp_path))
+    monkeypatch.setattr(Release, "append", crash)
+    with pytest.raises(OSError, match="made-up crash"):
+        intake.append_deliveries(spark, folder, str(tmp_path))
+    assert published_table(spark, tmp_path, DELIVERED_TABLE).count() == 2
 
 
 def test_staging_and_deliveries_replace_what_the_target_held(spark, odd_folder, folder_of, tmp_path):
