@@ -94,7 +94,7 @@ def parse_hours(column: str) -> Column:
     size = F.abs(hours)
     # Sixteen nines become the limit itself as a double, so there the digits decide.
     fits = (size < _NUMBER_LIMIT) | ((size == _NUMBER_LIMIT) & text.try_cast("decimal(38,22)").isNotNull())
-    # Adding zero turns -0.0 into 0.0, so that the two are one value in stream state too.
+    # Adding zero turns -0.0 into 0.0, so that the two have the same digest too.
     return F.when(fits, hours + 0.0)
 
 
