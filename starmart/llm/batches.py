@@ -1,6 +1,6 @@
 """Handing texts to numpy in Arrow batches of bounded size."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -16,6 +16,7 @@ from starmart.llm.corpus import whole_text
 SPACE = ord(" ")
 # A byte table for `split_words` under which only ASCII white space separates words.
 WHITE_SPACE = bytes.maketrans(b"\t\n\v\f\r", b"     ")
+_ROW_OVERHEAD = 64
 
 
 def valid_text(text: Column | str = "text") -> Column:
@@ -32,14 +33,20 @@ def map_texts(
     """
 
     def in_slices(*columns: pa.Array) -> pa.Array:
-        sizes = sum(pc.binary_length(column).to_numpy().astype(np.int64) + 64 for column in columns)
-        cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // slice_bytes)) + 1
-        bounds = pairwise([0, *cuts, len(sizes)])
-        return pa.concat_arrays([compute(*(column[start:end] for column in columns)) for start, end in bounds])
+        parts = row_slices(columns, slice_bytes)
+        return pa.concat_arrays([compute(*(column[rows] for column in columns)) for rows in parts])
 
     return F.arrow_udf(in_slices, from_arrow_type(result_type))(*map(valid_text, texts))
 
 
+def row_slices(columns: Sequence[pa.Array], slice_bytes: int) -> list[slice]:
+    """Cut a batch into even slices, each with at most `slice_bytes` of text besides its first row."""
+    sizes = sum(pc.binary_length(column).to_numpy().astype(np.int64) + _ROW_OVERHEAD for column in columns)
+    even_bytes = sizes.sum() // (sizes.sum() // slice_bytes + 1) + 1
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // even_bytes)) + 1
+    return [slice(start, end) for start, end in pairwise([0, *cuts, len(sizes)])]
+
+
 def as_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in a row, and the bounds of each text among them."""
     texts = texts.cast(pa.large_binary())
@@ -48,6 +55,11 @@ def as_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def cut_bytes(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The reverse of `as_bytes`: the parts of `data` between consecutive bounds. Nothing is copied."""
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+
+
 def owners_of(bounds: np.ndarray) -> np.ndarray:
     """For consecutive runs with the given bounds, the run that each element belongs to."""
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
@@ -82,7 +94,5 @@ def split_words(texts: pa.Array, table: bytes = WHITE_SPACE) -> Words:
     starts = inside & ~follows_word[:-1]
 
     letters = data[inside]
-    offsets = np.append(np.flatnonzero(starts[inside]), len(letters))
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(letters)]
-    words = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).dictionary_encode()
+    words = cut_bytes(letters, np.append(np.flatnonzero(starts[inside]), len(letters))).dictionary_encode()
     return Words(words.dictionary, words.indices.to_numpy(), np.searchsorted(np.flatnonzero(starts), bounds))
