@@ -28,6 +28,16 @@ def group_sum(df: DataFrame, keys: Sequence[Column | str], *columns: str, **meas
     return sums.withColumns(widened) if widened else sums
 
 
+def per_key(df: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """Aggregates per `key`, for joining back to rows among which a key may be hot.
+
+    Adaptive execution splits a hot key's partition only if both sides of the join come straight from a shuffle.
+    Grouping by a struct hides that this side is partitioned already, and so keeps its shuffle in place.
+    """
+    grouped = df.groupBy(F.struct(key).alias(key)).agg(*aggregates)
+    return grouped.withColumn(key, F.col(key)[key])
+
+
 def group_mean(df: DataFrame, keys: Sequence[str], amount: str, name: str, rows: str | None = None) -> DataFrame:
     """Per group: `row_count`, the mean amount as `name`, and `EXACT_MEAN` to sort by.
 

@@ -9,31 +9,20 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.scratch import materialize, scratch_path
+from starmart.operators.aggregates import per_key
+from starmart.scratch import materialize, materialize_only, scratch_path
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """One row per `node` that has an edge to another, with `component`, the smallest node it is connected to.
 
-    Each pass merges every node into the member of its neighbourhood that has the smallest hash, and finished
+    Each pass merges every node into the one with the smallest hash within two steps of it, and finished
     components drop out. Hashing makes the number of passes logarithmic even on a long chain of rising ids
-    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). The second step lets a star
+    of any size collapse at once.
     """
-    merges = []
-    edges = materialize(_undirected(edges))
-    while not edges.isEmpty():
-        leaders = materialize(_neighbourhood_leaders(edges, seed=len(merges)))
-        merges.append(leaders)
-        for end in ("src", "dst"):
-            edges = edges.join(leaders.toDF(end, "leader"), end).drop(end).withColumnRenamed("leader", end)
-        edges = materialize(_undirected(edges))
-
-    members = merges.pop() if merges else edges.toDF("node", "leader")
-    for earlier in reversed(merges):
-        followed = earlier.join(members.toDF("leader", "final"), "leader", "left")
-        members = followed.select("node", F.coalesce("final", "leader").alias("leader"))
-    members = materialize(members)
-    smallest = materialize(members.groupBy("leader").agg(F.min("node").alias("component")))
+    members = materialize_only(edges.sparkSession, lambda: _final_leaders(edges))
+    smallest = per_key(members, "leader", F.min("node").alias("component"))
     return members.join(smallest, "leader").select("node", "component")
 
 
@@ -59,16 +48,36 @@ def nearest_goals(edges: DataFrame, goals: DataFrame) -> DataFrame:
         frontier = nearest.join(reached, "node", "anti")
 
 
+def _final_leaders(edges: DataFrame) -> DataFrame:
+    merges = []
+    edges = materialize(_undirected(edges))
+    while not edges.isEmpty():
+        leaders = materialize(_neighbourhood_leaders(edges, seed=len(merges)))
+        merges.append(leaders)
+        for end in ("src", "dst"):
+            edges = edges.join(leaders.toDF(end, "leader"), end).drop(end).withColumnRenamed("leader", end)
+        edges = materialize(_undirected(edges))
+
+    members = merges.pop() if merges else edges.toDF("node", "leader")
+    for earlier in reversed(merges):
+        followed = earlier.join(members.toDF("leader", "final"), "leader", "left")
+        members = followed.select("node", F.coalesce("final", "leader").alias("leader"))
+    return members
+
+
 def _undirected(edges: DataFrame) -> DataFrame:
     ordered = edges.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
     return ordered.where("src != dst").distinct()
 
 
 def _neighbourhood_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    src_hash, dst_hash = F.xxhash64(F.lit(seed), "src"), F.xxhash64(F.lit(seed), "dst")
-    offers = edges.select(
-        F.explode(F.array("src", "dst")).alias("node"),
-        F.when(src_hash <= dst_hash, F.col("src")).otherwise(F.col("dst")).alias("leader"),
-        F.least(src_hash, dst_hash).alias("rank"),
+    arcs = edges.select(F.inline(F.expr("array(struct(src AS node, dst AS other), struct(dst AS node, src AS other))")))
+    own_hash, other_hash = F.xxhash64(F.lit(seed), "node"), F.xxhash64(F.lit(seed), "other")
+    offers = arcs.select(
+        "node",
+        F.when(own_hash <= other_hash, F.col("node")).otherwise(F.col("other")).alias("leader"),
+        F.least(own_hash, other_hash).alias("rank"),
     )
-    return offers.groupBy("node").agg(F.min_by("leader", "rank").alias("leader"))
+    best = F.min_by("leader", "rank").alias("leader")
+    nearby = per_key(offers, "node", best, F.min("rank").alias("rank")).withColumnRenamed("node", "other")
+    return arcs.join(nearby, "other").groupBy("node").agg(best)
