@@ -6,8 +6,8 @@
    position filters (Xiao et al., "Efficient similarity joins for near duplicate detection", 2008) rule out
    nearly all pairs exactly. The remaining pairs are verified only if they would join two classes.
 
-So the classes are those that verifying all pairs of every bucket would give. Joins on a bucket or a token have
-distinct rows and a written table on the other side, which lets adaptive execution split a hot one.
+So the classes are those that verifying all pairs of every bucket would give. A hot bucket or token is only ever
+summed up, or joined in a way that lets adaptive execution split it; the text of a hot pivot is salted.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.lookups import possible_matches, spread_lookup
 from starmart.llm.similarity import Similarity
+from starmart.operators.aggregates import per_key
 from starmart.operators.graph import connected_components
 from starmart.scratch import materialize
 
@@ -25,11 +26,11 @@ _ROUNDING_SLACK = 1e-6
 
 
 def shared_buckets(sketches: DataFrame) -> DataFrame:
-    """From `node` and `buckets`: a row per `node` and `bucket` that it shares, with the bucket's `population`.
+    """A row for each `node`, with its `fingerprint`, and each `bucket` that it shares, with its `population`.
 
     `centrality` sums a node's populations. It is highest for the original that others were edited from.
     """
-    hashed = sketches.select("node", F.explode("buckets").alias("bucket"))
+    hashed = sketches.select("node", "fingerprint", F.explode("buckets").alias("bucket"))
     shared = materialize(hashed.groupBy("bucket").agg(F.count("*").alias("population")).where("population > 1"))
     members = possible_matches(hashed, shared, "bucket").join(shared, "bucket")
     return materialize(members.withColumn("centrality", F.sum("population").over(Window.partitionBy("node"))))
@@ -39,29 +40,27 @@ def link_classes(members: DataFrame, texts: DataFrame, similarity: Similarity) -
     """`node` and `component` of every text that has a near copy. `texts` holds the `text` of all `members`."""
     tried = _verify(_central_pivots(members), texts, similarity)
     links = _links(tried)
-    open_nodes = materialize(_open_nodes(members, tried))
-    entries = _prefix_entries(texts.join(open_nodes, "node", "semi"), similarity)
+    texts = materialize(texts.join(_open_nodes(members, tried), "node", "semi"))
+    entries = _prefix_entries(texts, similarity)
 
     classes, pivots = links.toDF("node", "component"), FIRST_PIVOTS
     while True:
         entries = _contested(entries, classes, pivots)
-        if not entries.isEmpty():
+        goes_on = ~F.col("is_pivot") & (F.col("outsiders") > pivots)
+        has_pivots, is_unfinished = entries.agg(F.bool_or("is_pivot"), F.bool_or(goes_on)).first()
+        if has_pivots:
             links = links.union(_links(_verify(_pivot_pairs(entries), texts, similarity)))
         classes = connected_components(links)
-        entries = entries.where(~F.col("is_pivot") & (F.col("outsiders") > pivots))
-        if entries.isEmpty():
+        if not is_unfinished:
             return classes
-        pivots *= _PIVOT_GROWTH
+        links, entries, pivots = classes.toDF("src", "dst"), entries.where(goes_on), pivots * _PIVOT_GROWTH
 
 
 def _verify(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Add `linked` to pairs of `node` and `pivot`: whether their exact multiset overlap reaches the threshold."""
-    pairs = materialize(pairs)
-    pivots = possible_matches(texts.toDF("pivot", "pivot_text"), pairs, "pivot")
-    with_pivots = spread_lookup(pairs, pivots, "pivot", spread_by="node", how="inner")
-    both = with_pivots.join(possible_matches(texts, pairs, "node"), "node")
+    with_pivots = spread_lookup(pairs, texts.toDF("pivot", "pivot_text"), "pivot", spread_by="node", how="inner")
     linked = similarity.between("text", "pivot_text") >= similarity.threshold
-    return materialize(both.select("node", "pivot", linked.alias("linked")))
+    return materialize(with_pivots.join(texts, "node").select("node", "pivot", linked.alias("linked")))
 
 
 def _links(tried: DataFrame) -> DataFrame:
@@ -69,7 +68,7 @@ def _links(tried: DataFrame) -> DataFrame:
 
 
 def _central_pivots(members: DataFrame) -> DataFrame:
-    leaders = materialize(members.groupBy("bucket").agg(F.max(F.struct("centrality", "node")).alias("leader")))
+    leaders = per_key(members, "bucket", F.max(F.struct("centrality", "node")).alias("leader"))
     chosen = members.join(leaders, "bucket").groupBy("node").agg(F.max("leader")["node"].alias("pivot"))
     return chosen.where(F.col("node") != F.col("pivot"))
 
@@ -80,8 +79,8 @@ def _open_nodes(members: DataFrame, tried: DataFrame) -> DataFrame:
     component = F.when(F.col("linked"), F.col("pivot")).otherwise(F.col("node"))
     one_class = F.min(component) == F.max(component)
     one_tried_pair = (F.count("*") == 2) & F.min_by("pivot", rank).eqNullSafe(F.max_by("node", rank))
-    buckets = members.join(tried, "node", "left").groupBy("bucket").agg((one_class | one_tried_pair).alias("settled"))
-    return members.join(materialize(buckets.where("NOT settled")), "bucket", "semi").select("node").distinct()
+    buckets = per_key(members.join(tried, "node", "left"), "bucket", (one_class | one_tried_pair).alias("settled"))
+    return members.join(buckets.where("NOT settled"), "bucket", "semi").select("node").distinct()
 
 
 def _prefix_entries(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -92,7 +91,7 @@ def _prefix_entries(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """
     bags = texts.select("node", similarity.tokens("text").alias("tokens"))
     tokens = bags.select("node", F.size("tokens").alias("size"), F.explode_outer("tokens").alias("token"))
-    common = materialize(tokens.groupBy("token").agg(F.count("*").alias("frequency")).where("frequency > 1"))
+    common = per_key(tokens, "token", F.count("*").alias("frequency")).where("frequency > 1")
 
     commonest_first = Window.partitionBy("node").orderBy(F.desc("frequency"), "token")
     overlap, threshold = F.row_number().over(commonest_first), similarity.threshold
@@ -108,18 +107,20 @@ def _contested(entries: DataFrame, classes: DataFrame, pivots: int) -> DataFrame
     them become pivots, and all of them if there are no more than that.
     """
     entries = entries.select("token", "node", "size", "reach")
-    extremes = entries.groupBy("token").agg(F.min("size").alias("smallest"), F.max("reach").alias("farthest"))
-    in_reach = entries.join(materialize(extremes), "token").where("reach >= smallest AND size <= farthest")
+    extremes = per_key(entries, "token", F.min("size").alias("smallest"), F.max("reach").alias("farthest"))
+    in_reach = entries.join(extremes, "token").where("reach >= smallest AND size <= farthest")
     labelled = in_reach.join(classes, "node", "left")
     labelled = materialize(labelled.select(*entries.columns, F.coalesce("component", "node").alias("component")))
 
-    tokens = labelled.groupBy("token", "component").count().groupBy("token").agg(
+    tokens = per_key(
+        labelled.groupBy("token", "component").count(),
+        "token",
         F.max(F.struct("count", "component"))["component"].alias("largest_class"),
         (F.sum("count") - F.max("count")).alias("outsiders"),
     )
     draw = F.pmod(F.xxhash64("node", F.lit(pivots)), F.lit(1 << 40)) / (1 << 40)
     is_pivot = (F.col("component") != F.col("largest_class")) & (draw * F.col("outsiders") < pivots)
-    contested = labelled.join(materialize(tokens.where("outsiders > 0")), "token")
+    contested = labelled.join(tokens.where("outsiders > 0"), "token")
     return materialize(contested.withColumn("is_pivot", is_pivot).drop("largest_class"))
 
 

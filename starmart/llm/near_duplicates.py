@@ -12,7 +12,7 @@ from starmart.llm.corpus import fingerprint, packed, unpacked
 from starmart.llm.linking import link_classes, shared_buckets
 from starmart.llm.lookups import certain_misses, possible_matches, spread_lookup
 from starmart.llm.similarity import Similarity
-from starmart.scratch import materialize
+from starmart.scratch import materialize, materialize_only
 
 
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -22,7 +22,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     are copies like any others. A document without copies is a class of its own.
     """
     rows = _sketch(docs, similarity)
-    copied = _copied_texts(docs, rows, similarity)
+    copied = materialize_only(docs.sparkSession, lambda: _copied_texts(docs, rows, similarity))
     return spread_lookup(rows.drop("buckets"), copied, "fingerprint", spread_by="node").select(
         "doc_id",
         F.coalesce("kept.doc_id", "doc_id").alias("class_id"),
@@ -33,7 +33,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows that `find_near_duplicates` keeps, with all their columns. Those without copies are not shuffled."""
-    copied = _copied_texts(docs, _sketch(docs, similarity), similarity)
+    copied = materialize_only(docs.sparkSession, lambda: _copied_texts(docs, _sketch(docs, similarity), similarity))
     rows = packed(docs, "doc_id", fingerprint())
     first_row = F.min_by("row", F.struct(F.isnull("doc_id"), "doc_id")).alias("row")
     one_per_text = possible_matches(rows, copied, "fingerprint").groupBy("fingerprint").agg(first_row)
@@ -56,14 +56,12 @@ def _copied_texts(docs: DataFrame, rows: DataFrame, similarity: Similarity) -> D
     distinct = materialize(distinct.withColumn("node", F.col("first.node")))
     members = shared_buckets(distinct)
 
-    wanted = distinct.select("fingerprint", "node").join(members.select("node").distinct(), "node", "semi")
-    wanted = materialize(wanted)
-    likely = possible_matches(docs.select(fingerprint(), "text"), wanted, "fingerprint")
+    wanted = members.groupBy("fingerprint").agg(F.min("node").alias("node"))
+    likely = possible_matches(docs.select(fingerprint(), "text"), members, "fingerprint")
     texts = materialize(likely.dropDuplicates(["fingerprint"]).join(wanted, "fingerprint").select("node", "text"))
 
     classed = distinct.drop("buckets").join(link_classes(members, texts, similarity), "node", "left")
     classed = classed.where("copies > 1 OR component IS NOT NULL")
     classed = materialize(classed.withColumn("component", F.coalesce("component", "node")))
     classes = classed.groupBy("component").agg(F.min("first").alias("kept"), F.sum("copies").alias("class_size"))
-    copied = spread_lookup(classed, classes, "component", spread_by="node")
-    return materialize(copied.select("fingerprint", "kept", "class_size"))
+    return spread_lookup(classed, classes, "component", spread_by="node").select("fingerprint", "kept", "class_size")
