@@ -24,12 +24,14 @@ class LeakRules:
 
     An item with fewer words than a window is matched whole. One with fewer than `min_literal_words`, null and
     empty ones included, is too short to identify a leak, and so is a template window with so few real words.
+    `filter_megabytes` changes no result; allow about ten per million words of the benchmark.
     """
 
     window_words: int = 8
     min_literal_words: int = 4
     conclusive_words: int = 13
     conclusive_share: float = 0.8
+    filter_megabytes: int = 16
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
@@ -58,7 +60,8 @@ def _leaking_texts(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> D
     """`fingerprint` and `leaks` of each distinct text that has any."""
     known = _item_windows(benchmark, rules)
     lengths = sorted(known.agg(F.collect_set("length")).first()[0]) or [rules.window_words]
-    likely = possible_matches(_windows(canonicalise(docs, fingerprint()), lengths), known, "hash")
+    windows = _windows(canonicalise(docs, fingerprint()), lengths)
+    likely = possible_matches(windows, known, "hash", rules.filter_megabytes)
     found = likely.select("fingerprint", "hash", "start", _window_of("words", rules.window_words).alias("words"))
     hits = found.distinct().join(known, "hash")
 

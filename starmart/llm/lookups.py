@@ -1,12 +1,11 @@
 """Joins that keep texts out of shuffles and hot keys out of single tasks."""
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A Bloom filter is a table of at most this many 64-bit words, whatever the number of keys, so it may be broadcast.
-FILTER_WORDS = 1 << 20
+# The most that a Bloom filter takes, whatever the number of keys, so it may be broadcast.
+FILTER_MEGABYTES = 4
+_WORDS_PER_BLOCK = 32
 
 
 def spread_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "left") -> DataFrame:
@@ -21,25 +20,27 @@ def spread_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str, h
     return salted.join(answers, [key, "salt"], how).drop("salt")
 
 
-def possible_matches(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+def possible_matches(rows: DataFrame, keys: DataFrame, key: str, megabytes: int = FILTER_MEGABYTES) -> DataFrame:
     """Every row whose `key` is in `keys`, and a few others, found without a shuffle. Follow it with an exact join.
 
-    Beyond some ten million keys the filter fills up and passes ever more rows, which costs time but loses none.
+    Beyond a million keys per megabyte the filter fills up and passes ever more rows, which costs time but loses none.
     """
-    return _probe_filter(rows, keys, key, "semi")
+    return _probe_filter(rows, keys, key, megabytes, "semi")
 
 
-def certain_misses(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+def certain_misses(rows: DataFrame, keys: DataFrame, key: str, megabytes: int = FILTER_MEGABYTES) -> DataFrame:
     """The rows that `possible_matches` leaves out."""
-    return _probe_filter(rows, keys, key, "anti")
+    return _probe_filter(rows, keys, key, megabytes, "anti")
+
 
+def _probe_filter(rows: DataFrame, keys: DataFrame, key: str, megabytes: int, how: str) -> DataFrame:
+    """The filter is a table of blocks of 64-bit words. A key sets three bits in one word."""
+    hashed, n_blocks = f"xxhash64(`{key}`)", (megabytes << 20) // (8 * _WORDS_PER_BLOCK)
+    block, word = f"pmod({hashed}, {n_blocks})", f"int(({hashed} >>> 32) % {_WORDS_PER_BLOCK})"
+    mask = " | ".join(f"shiftleft(1L, int({hashed} >>> {low}))" for low in (40, 48, 56))
 
-def _probe_filter(rows: DataFrame, keys: DataFrame, key: str, how: str) -> DataFrame:
-    hashed = F.xxhash64(key)
-    word = F.pmod(hashed, F.lit(FILTER_WORDS))
-    one = F.lit(1).cast("long")
-    bits = (F.call_function("shiftleft", one, F.shiftrightunsigned(hashed, low).cast("int")) for low in (40, 48, 56))
-    mask = reduce(Column.bitwiseOR, bits)
-    bloom = keys.groupBy(word.alias("filter_word")).agg(F.bit_or(mask).alias("filter_bits"))
-    passes = (word == F.col("filter_word")) & (F.col("filter_bits").bitwiseAND(mask) == mask)
+    words = ", ".join(f"bit_or(IF(word = {number}, mask, 0L))" for number in range(_WORDS_PER_BLOCK))
+    bits = keys.selectExpr(f"{block} AS filter_block", f"{word} AS word", f"{mask} AS mask")
+    bloom = bits.groupBy("filter_block").agg(F.expr(f"array({words}) AS filter_words"))
+    passes = F.expr(f"{block} = filter_block AND (~filter_words[{word}] & ({mask})) = 0")
     return rows.join(F.broadcast(bloom), passes, how)
