@@ -13,9 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.batches import as_bytes, bounds_of, places_in_runs, valid_text
+from starmart.llm.batches import as_bytes, bounds_of, places_in_runs, row_slices, valid_text
 from starmart.llm.shared import Shared
-from starmart.llm.vocabularies import TextEncoder
+from starmart.llm.vocabularies import SLICE_BYTES, TextEncoder
 
 SEQUENCE_SCHEMA = (
     "n_tokens int, input_ids binary, position_ids binary, cu_seqlens array<int>,"
@@ -120,10 +120,10 @@ def as_matrix(column: pa.Array, length: int) -> np.ndarray:
 def _segments(batches: Iterable[pa.RecordBatch], encoder: TextEncoder, length: int) -> Iterator[Segment]:
     end = np.array([encoder.end_id], encoder.id_type)
     for batch in batches:
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-            ids = np.concatenate([encoder.encode(text.as_py()), end])
-            for offset in range(0, len(ids), length):
-                yield Segment(doc_id, offset, ids[offset : offset + length])
+        for rows in row_slices([batch["text"]], SLICE_BYTES):
+            for doc_id, encoded in zip(batch["doc_id"][rows].to_pylist(), encoder.encode(batch["text"][rows])):
+                ids = np.concatenate([encoded.values.to_numpy(), end])
+                yield from (Segment(doc_id, at, ids[at : at + length]) for at in range(0, len(ids), length))
 
 
 def _pools(segments: Iterable[Segment], tokens: int) -> Iterator[list[Segment]]:

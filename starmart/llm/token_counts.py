@@ -10,7 +10,7 @@ from starmart.llm.batches import map_texts, valid_text
 from starmart.llm.corpus import whole_text
 from starmart.llm.lookups import possible_matches, spread_lookup
 from starmart.llm.shared import Shared
-from starmart.llm.vocabularies import TextEncoder
+from starmart.llm.vocabularies import SLICE_BYTES, TextEncoder
 from starmart.scratch import materialize
 from starmart.sources.folders import Folder
 
@@ -61,6 +61,6 @@ def count_tokens(
 
 def _token_count(encoder: Shared, text: str) -> Column:
     def count(texts: pa.Array) -> pa.Array:
-        return pa.array([len(ids) for ids in map(encoder.value.encode, texts.to_pylist())], pa.int64())
+        return encoder.value.encode(texts).value_lengths()
 
-    return map_texts(count, pa.int64(), text)
+    return map_texts(count, pa.int64(), text, slice_bytes=SLICE_BYTES)

@@ -3,24 +3,25 @@
 import base64
 import hashlib
 import os
-import re
-from array import array
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import cached_property
 from importlib.metadata import version
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+
+from starmart.llm.batches import SPACE, as_bytes, bounds_of, cut_bytes
 
 # How byte-level vocabularies cut a text into pieces before merging. Rank files do not carry the pattern.
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Unicode's white space. No piece of the pattern above runs from another character into one of these.
-_SPACES = "\t-\r \x85\xa0  -     　"
-_SPACED_WORD = re.compile(f"[{_SPACES}]*+[^{_SPACES}]++|[{_SPACES}]++")
-# What a worker process may spend on remembering the ids of words, and the overhead of one entry.
-_MEMO_BYTES = 160 << 20
-_ENTRY_BYTES = 140
+# The more text is encoded at once, the fewer of its words are distinct.
+SLICE_BYTES = 16 << 20
+
+# The last byte but one of every white space character beyond ASCII is among these.
+_WIDE_SPACE_BYTES = list(b"\x80\x81\x9a\xc2")
+_WORDS_PER_CALL = 256
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -34,43 +35,49 @@ def parse_ranks(content: bytes) -> dict[bytes, int]:
 
 
 class _Backend(NamedTuple):
-    """A loaded tokenizer. If `by_word`, a word with the white space before it has the same ids in every text."""
+    """A loaded tokenizer. It has `token_bytes`, the size of each token, if it merges within `BYTE_LEVEL_PATTERN`."""
 
     encode: Callable[[str], Sequence[int]]
     n_ids: int
     end_id: int
-    by_word: bool
+    token_bytes: np.ndarray | None = None
 
 
 def _load_tokenizers(content: bytes) -> _Backend:
-    from tokenizers import Tokenizer, pre_tokenizers
+    from tokenizers import Tokenizer
+    from tokenizers.pre_tokenizers import ByteLevel
 
+    # Spark gives a task one core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     model = Tokenizer.from_buffer(content)
     model.no_truncation()
     model.no_padding()
-    splitter, added = model.pre_tokenizer, model.get_added_tokens_decoder().values()
-    by_word = (
+    ids, splitter, added = model.get_vocab(), model.pre_tokenizer, model.get_added_tokens_decoder().values()
+    is_byte_level = (
         model.normalizer is None
-        and isinstance(splitter, pre_tokenizers.ByteLevel)
+        and isinstance(splitter, ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(token.lstrip or token.rstrip or re.search(r"\s", token.content) for token in added)
+        and ids.keys() >= set(ByteLevel.alphabet())
+        and not any(getattr(model.model, affix, None) for affix in ("continuing_subword_prefix", "end_of_word_suffix"))
+        and not any(own.lstrip or own.rstrip or " " in own.content or not own.content.isascii() for own in added)
     )
-    n_ids, end_id = model.get_vocab_size(), model.token_to_id("<|endoftext|>")
-    end_id = n_ids if end_id is None else end_id
-    return _Backend(lambda text: model.encode(text, add_special_tokens=False).ids, n_ids, end_id, by_word)
+
+    def encode(text: str) -> list[int]:
+        return model.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    sizes = _sizes_by_id(ids)
+    return _Backend(encode, len(sizes), ids.get("<|endoftext|>", len(sizes)), sizes if is_byte_level else None)
 
 
 def _load_tiktoken(content: bytes) -> _Backend:
-    import regex
     import tiktoken
 
+    # Taking spaces in blocks matches the same, but keeps a very long run from overflowing the matcher's stack.
+    pattern = BYTE_LEVEL_PATTERN.replace(r"\s+(?!\S)", r"(?:\s{128})*\s+(?!\S)")
     ranks = parse_ranks(content)
-    # The library's own matcher overflows its stack on a very long run of spaces, so it only gets single pieces.
-    merge = tiktoken.Encoding("ranks", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-    pieces = regex.compile(BYTE_LEVEL_PATTERN).findall
-    n_ids = max(ranks.values()) + 1
-    return _Backend(lambda text: [token for piece in pieces(text) for token in merge(piece)], n_ids, n_ids, True)
+    model, sizes = tiktoken.Encoding("", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}), _sizes_by_id(ranks)
+    return _Backend(model.encode_to_numpy, len(sizes), len(sizes), sizes)
 
 
 def _load_sentencepiece(content: bytes) -> _Backend:
@@ -78,7 +85,7 @@ def _load_sentencepiece(content: bytes) -> _Backend:
 
     model = SentencePieceProcessor(model_proto=content)
     n_ids = model.vocab_size()
-    return _Backend(model.encode, n_ids, model.eos_id() if model.eos_id() >= 0 else n_ids, False)
+    return _Backend(model.encode, n_ids, model.eos_id() if model.eos_id() >= 0 else n_ids)
 
 
 _LIBRARIES = {
@@ -88,22 +95,6 @@ _LIBRARIES = {
 }
 
 
-class _WordMemo(dict):
-    """The packed ids of the words met lately. It starts afresh when it is full."""
-
-    def __init__(self, encode: Callable[[str], bytes]):
-        self._encode = encode
-        self._bytes = 0
-
-    def __missing__(self, word: str) -> bytes:
-        if self._bytes > _MEMO_BYTES:
-            self.clear()
-            self._bytes = 0
-        ids = self[word] = self._encode(word)
-        self._bytes += _ENTRY_BYTES + len(word) + len(ids)
-        return ids
-
-
 class TextEncoder:
     """The tokenizer in a `.json`, `.tiktoken` or `.model` file, run by the library that the file is made for.
 
@@ -136,18 +127,49 @@ class TextEncoder:
         """The narrowest unsigned type that holds every id."""
         return np.dtype(np.uint16 if self._backend.n_ids < 1 << 16 else np.uint32)
 
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of a whole text."""
-        if self._backend.by_word:
-            return np.frombuffer(b"".join(map(self._memo.__getitem__, _SPACED_WORD.findall(text))), self.id_type)
-        return np.array(self._backend.encode(text), self.id_type)
+    def encode(self, texts: pa.Array) -> pa.LargeListArray:
+        """The ids of each whole text.
+
+        A byte-level tokenizer never merges across the end of a word, so each distinct word is encoded only once.
+        """
+        if self._backend.token_bytes is None:
+            return self._encode_each(texts.to_pylist())
+        data, text_bounds = as_bytes(texts)
+        is_bound = _word_ends(data)
+        is_bound[text_bounds] = True
+        word_bounds = np.flatnonzero(is_bound)
+        words = cut_bytes(data, word_bounds).dictionary_encode()
+        ids = self._encode_words(words.dictionary).take(words.indices)
+        return pa.LargeListArray.from_arrays(ids.offsets.take(np.searchsorted(word_bounds, text_bounds)), ids.values)
+
+    def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
+        """Words go to the library in runs, which are broken wherever two of them could merge."""
+        data, bounds = as_bytes(words)
+        breaks = ~_word_ends(data)[bounds]
+        breaks[::_WORDS_PER_CALL] = True
+        ids = self._encode_each(map(bytes.decode, cut_bytes(data, bounds[breaks]).to_pylist())).values
+        token_bounds = bounds_of(self._backend.token_bytes[ids.to_numpy()])
+        return pa.LargeListArray.from_arrays(np.searchsorted(token_bounds, bounds), ids)
+
+    def _encode_each(self, texts: Iterable[str]) -> pa.LargeListArray:
+        rows = [np.array(self._backend.encode(text), self.id_type) for text in texts]
+        ids = np.concatenate([np.empty(0, self.id_type), *rows])
+        return pa.LargeListArray.from_arrays(bounds_of([len(row) for row in rows]), ids)
 
     @cached_property
     def _backend(self) -> _Backend:
         _, load = _LIBRARIES[self._suffix]
         return load(self._content)
 
-    @cached_property
-    def _memo(self) -> _WordMemo:
-        encode, code = self._backend.encode, self.id_type.char
-        return _WordMemo(lambda word: array(code, encode(word)).tobytes())
+
+def _sizes_by_id(ids: dict[bytes | str, int]) -> np.ndarray:
+    return np.bincount(list(ids.values()), [len(token) for token in ids]).astype(np.int32)
+
+
+def _word_ends(data: np.ndarray) -> np.ndarray:
+    """For each position up to the end: whether a space stands there, after something that is surely no white space."""
+    ends = np.zeros(len(data) + 1, bool)
+    ends[1:-1] = (data[1:] == SPACE) & (data[:-1] > SPACE)
+    after_wide = np.flatnonzero(ends[1:] & (data > 127)) + 1
+    ends[after_wide] = ~np.isin(data[after_wide - 2], _WIDE_SPACE_BYTES)
+    return ends

@@ -1,6 +1,6 @@
 from collections import Counter
 
-import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -59,8 +59,10 @@ def test_written_sequences_decode_to_the_documents(spark, medium_folder, documen
 
 
 def test_odd_rows_in_small_pools(odd_docs):
-    encoder = TextEncoder(vocabulary_path(RANKS))
-    whole = [(doc_id, (*encoder.encode(text or "").tolist(), END)) for doc_id, text, *_ in ODD_ROWS]
+    tokenizer = Tokenizer.from_file(vocabulary_path("byte_bpe_50k.json"))
+    # A rank file has no special strings, so a text cannot forge the end of a document.
+    tokenizer.encode_special_tokens = True
+    whole = [(doc_id, (*tokenizer.encode(text or "").ids, END)) for doc_id, text, *_ in ODD_ROWS]
     expected = [(doc_id, at, ids[at : at + 100]) for doc_id, ids in whole for at in range(0, len(ids), 100)]
     sequences = pack_sequences(odd_docs, vocabulary_path(RANKS), length=100, pool_tokens=1000)
     assert Counter(segments_of(sequences, 100)) == Counter(expected)
@@ -68,7 +70,7 @@ def test_odd_rows_in_small_pools(odd_docs):
 
 
 def test_a_million_spaces():
-    assert np.count_nonzero(TextEncoder(vocabulary_path(RANKS)).encode(" " * 1_100_000 + "x")) == 1_100_000
+    assert len(TextEncoder(vocabulary_path(RANKS)).encode(pa.array([" " * 1_100_000 + "x"]))[0]) == 1_100_000
 
 
 def test_no_rows_and_no_room(no_docs, tmp_path):

@@ -1,5 +1,6 @@
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -8,14 +9,14 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from starmart.llm import queries, vocabularies
+from starmart.llm import queries
 from starmart.llm.token_counts import count_tokens
 from starmart.llm.vocabularies import BYTE_LEVEL_PATTERN, TextEncoder, parse_ranks, vocabulary_path
 from tests.llm.made_up import ODD_ROWS, corpus, prose
 from tests.support import assert_same_rows, rows
 
 BYTE_BPE = "byte_bpe_50k.json"
-AWKWARD_PARTS = [*" \n\r\t\x1c\x85\xa0 \u3000\u180e", "  ", "a", "'s", "'", "é", "漢", "😀", "12", "!", "<|endoftext|>"]
+AWKWARD_PARTS = [*" \n\r\t\x1c\x85\xa0 \u3000\u180e", *"a'é漢😀!", "  ", " a", "'s", "12", "<|endoftext|>"]
 
 
 def library_encoder(name: str):
@@ -35,18 +36,20 @@ def test_ids_are_those_of_the_library(name):
     encoder, expected = TextEncoder(vocabulary_path(name)), library_encoder(name)
 
     @settings(deadline=None, max_examples=300, database=None)
-    @given(st.lists(st.sampled_from(AWKWARD_PARTS), max_size=12).map("".join))
-    def check(text):
-        assert encoder.encode(text).tolist() == expected(text)
+    @given(st.lists(st.lists(st.sampled_from(AWKWARD_PARTS), max_size=12).map("".join)))
+    def check(texts):
+        assert encoder.encode(pa.array(texts, pa.string())).to_pylist() == [expected(text) for text in texts]
 
     check()
 
 
-def test_a_full_memo_starts_afresh(monkeypatch):
-    monkeypatch.setattr(vocabularies, "_MEMO_BYTES", 2000)
-    encoder, text = TextEncoder(vocabulary_path(BYTE_BPE)), prose(0, 500)
-    assert encoder.encode(text).tolist() == library_encoder(BYTE_BPE)(text)
-    assert len(encoder._memo) < 20
+@pytest.mark.parametrize("name", [BYTE_BPE, "byte_bpe_multi_50k.tiktoken"])
+def test_every_kind_and_length_of_white_space(name):
+    spaces = [character for character in map(chr, range(0x3001)) if character.isspace()]
+    texts = [f"a{space * n}{ending}" for space in spaces for n in (1, 2, 128, 129, 257) for ending in ("", "b", "  b")]
+    texts.append(prose(0, 2000))
+    encoded = TextEncoder(vocabulary_path(name)).encode(pa.array(texts))
+    assert encoded.to_pylist() == list(map(library_encoder(name), texts))
 
 
 def test_unknown_kind_of_vocabulary():
