@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # The most that a Bloom filter takes, whatever the number of keys, so it may be broadcast.
-FILTER_MEGABYTES = 4
+FILTER_SIZE_SETTING = "spark.starmart.filter.megabytes"
+DEFAULT_MEGABYTES = 4
 _WORDS_PER_BLOCK = 32
 
 
@@ -20,7 +21,7 @@ def spread_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str, h
     return salted.join(answers, [key, "salt"], how).drop("salt")
 
 
-def possible_matches(rows: DataFrame, keys: DataFrame, key: str, megabytes: int = FILTER_MEGABYTES) -> DataFrame:
+def possible_matches(rows: DataFrame, keys: DataFrame, key: str, megabytes: int | None = None) -> DataFrame:
     """Every row whose `key` is in `keys`, and a few others, found without a shuffle. Follow it with an exact join.
 
     Beyond a million keys per megabyte the filter fills up and passes ever more rows, which costs time but loses none.
@@ -28,13 +29,14 @@ def possible_matches(rows: DataFrame, keys: DataFrame, key: str, megabytes: int
     return _probe_filter(rows, keys, key, megabytes, "semi")
 
 
-def certain_misses(rows: DataFrame, keys: DataFrame, key: str, megabytes: int = FILTER_MEGABYTES) -> DataFrame:
+def certain_misses(rows: DataFrame, keys: DataFrame, key: str, megabytes: int | None = None) -> DataFrame:
     """The rows that `possible_matches` leaves out."""
     return _probe_filter(rows, keys, key, megabytes, "anti")
 
 
-def _probe_filter(rows: DataFrame, keys: DataFrame, key: str, megabytes: int, how: str) -> DataFrame:
+def _probe_filter(rows: DataFrame, keys: DataFrame, key: str, megabytes: int | None, how: str) -> DataFrame:
     """The filter is a table of blocks of 64-bit words. A key sets three bits in one word."""
+    megabytes = megabytes or int(rows.sparkSession.conf.get(FILTER_SIZE_SETTING, str(DEFAULT_MEGABYTES)))
     hashed, n_blocks = f"xxhash64(`{key}`)", (megabytes << 20) // (8 * _WORDS_PER_BLOCK)
     block, word = f"pmod({hashed}, {n_blocks})", f"int(({hashed} >>> 32) % {_WORDS_PER_BLOCK})"
     mask = " | ".join(f"shiftleft(1L, int({hashed} >>> {low}))" for low in (40, 48, 56))

@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from starmart.llm.batches import map_texts, split_words
-from starmart.llm.lookups import certain_misses, possible_matches, spread_lookup
+from starmart.llm.lookups import FILTER_SIZE_SETTING, certain_misses, possible_matches, spread_lookup
 from starmart.llm.prefix_sums import with_prefix_sums
 from starmart.session import temporary_settings
 from tests.support import assert_same_rows, rows
@@ -56,6 +56,13 @@ def test_the_filter_loses_no_match_and_passes_few_others(spark):
     assert passed.count() + certain_misses(numbers, keys, "id").count() == 200_000
 
 
+def test_an_overfull_filter_still_loses_no_match(spark):
+    with temporary_settings(spark, {FILTER_SIZE_SETTING: "1"}):
+        passed = possible_matches(spark.range(-1000, 1000), spark.range(5_000_000), "id")
+    numbers = {number for (number,) in rows(passed)}
+    assert numbers >= set(range(1000)) and len(numbers) > 1300
+
+
 def test_prefix_sums_across_many_ranges(spark):
     df = spark.range(3000).selectExpr("nullif(greatest(id % 9, 5), 8) AS group", "xxhash64(id) AS draw", "id % 7 AS n")
     expected = df.withColumn("before", F.sum("n").over(Window.partitionBy("group").orderBy("draw")) - F.col("n"))
