@@ -19,7 +19,7 @@ from starmart.schema import CHANGES_SCHEMA, FEED_SCHEMA
 from starmart.scratch import materialize
 from starmart.session import build_session
 from starmart.sources.database import CONNECTIONS, Database, open_database
-from starmart.sources.export_files import ExportFiles
+from starmart.sources.export_files import ExportFiles, scan_multiline_csv
 from starmart.sources.releases import Release, published_table
 from starmart.sources.tables import as_export
 from starmart.star import Star
@@ -146,7 +146,10 @@ ARGUMENTS = {
     "first_open_year": {"type": int, "help": "the first fiscal year to replace"},
     "job": {"choices": FEED_JOBS},
     "name": {"choices": named_queries(), "metavar": "name", "help": "see the list command"},
-    "--format": {"choices": ("csv", "parquet"), "help": "default: parquet if the path ends in .parquet, else csv"},
+    "--format": {
+        "choices": ("csv", "multiline-csv", "parquet"),
+        "help": "default: parquet if the path ends in .parquet, else csv with one record per line",
+    },
     "--every": {"help": "keep running at this interval, such as '5 minutes'; default: stop when caught up"},
     "--batch-bytes": {"type": int, "default": BATCH_BYTES, "help": "the bytes of files per batch of a backlog"},
     "--properties": {"metavar": "FILE", "help": "a TOML file of JDBC properties, such as user and password"},
@@ -213,6 +216,8 @@ def _database(spark: SparkSession, args: argparse.Namespace) -> AbstractContextM
 def _read_source(spark: SparkSession, args: argparse.Namespace, quarantine: str | None = None) -> DataFrame:
     if _is_parquet(args):
         return as_export(spark.read.parquet(args.source))
+    if args.format == "multiline-csv":
+        return as_export(scan_multiline_csv(spark, args.source))
     files = ExportFiles.from_folder(spark, args.source)
     raw = as_export(files.records().drop(*files.absent_columns()))
     if quarantine:

@@ -3,7 +3,7 @@
 Spark's CSV reader applies one column order to all files, cuts off surplus fields and guesses at broken
 quoting. Here the files are read as splittable text instead, and each line is checked against the header of
 its file. A record never spans lines: of a quoted field that does, the first and the last line are rejected as
-misquoted, and any line between them is read as a record of its own.
+misquoted, and any line between them is read as a record of its own. For such files, see `scan_multiline_csv`.
 """
 
 from collections.abc import Mapping
@@ -102,6 +102,16 @@ def scan_csv(spark: SparkSession, path: str, headers: Mapping[str, str] = HEADER
     return ExportFiles.from_folder(spark, path, headers).records()
 
 
+def scan_multiline_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The cells, under their headers, of files whose quoted fields may span lines.
+
+    Such a file cannot be split, so one task reads it whole. All files must have the same header, and a record
+    with too few or too many fields stops the job, since nothing after it could be trusted.
+    """
+    options = {"header": True, "multiLine": True, "escape": '"', "enforceSchema": False, "mode": "FAILFAST"}
+    return spark.read.options(**EVERY_FILE, **options).csv(str(path))
+
+
 def read_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """The lines of all files at or below `path`, as a table or a stream, with the block that each is from."""
     text = reader.options(**EVERY_FILE).text(str(path), lineSep="\n")

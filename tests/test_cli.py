@@ -162,6 +162,14 @@ def test_an_export_without_a_needed_column_fails_before_anything_is_stored(comma
     assert not (tmp_path / "target").exists()
 
 
+def test_a_quoted_field_may_span_lines_on_request(command, tmp_path):
+    title = 'top\nmiddle,"7"\nend'
+    record = csv_line(raw_row(title_description=title).values(), quote_all=True)
+    (tmp_path / "payroll.csv").write_text(f"{csv_line(HEADERS.values())}\n{record}\n")
+    command("load", tmp_path / "payroll.csv", tmp_path / "warehouse", "--format", "multiline-csv")
+    assert rows(command("show", tmp_path / "warehouse", TITLE.table)) == [(1, title)]
+
+
 def test_watching(command, export, tmp_path):
     command("watch-files", export.parent, tmp_path / "staged", save=False)
     assert dict(rows(command("status", tmp_path / "staged"))) == {"staging_payroll": 10, "rejected_lines": 0}
