@@ -16,20 +16,25 @@ from starmart.operators.sketches import frequent_values
 
 HOT_SHARE = 0.01
 
+# The hash of each hot key with its share of the rows. There cannot be more than 2 / `HOT_SHARE` of them.
+HotKeys = Sequence[tuple[int, float]]
 
-def tasks_per_key(df: DataFrame, keys: Sequence[str]) -> Column:
-    """Over how many tasks a row's key should be spread: 1, or for a hot key its share of a shuffle's tasks.
 
-    It takes one pass over the key columns. There cannot be more than 2 / `HOT_SHARE` hot keys.
-    """
-    key = F.xxhash64(*keys)
+def hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """Find the hot keys in one pass over the key columns."""
+    frequent = frequent_values(df.select(F.xxhash64(*keys).alias("key")), ["key"], HOT_SHARE)
+    return [(row.value, row.share) for row in frequent.collect()]
+
+
+def tasks_per_key(df: DataFrame, keys: Sequence[str], hot: HotKeys | None = None) -> Column:
+    """Over how many tasks a row's key should be spread: 1, or for a hot key its share of a shuffle's tasks."""
+    hot = hot_keys(df, keys) if hot is None else hot
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = frequent_values(df.select(key.alias("key")), ["key"], HOT_SHARE).collect()
     spreads = F.map_from_arrays(
-        array_literal((row.value for row in hot), "bigint"),
-        array_literal((math.ceil(row.share * tasks) for row in hot), "int"),
+        array_literal((key for key, _ in hot), "bigint"),
+        array_literal((math.ceil(share * tasks) for _, share in hot), "int"),
     )
-    return F.coalesce(F.try_element_at(spreads, key), F.lit(1))
+    return F.coalesce(F.try_element_at(spreads, F.xxhash64(*keys)), F.lit(1))
 
 
 def salt(df: DataFrame, tasks: Column) -> Column:
@@ -45,8 +50,8 @@ def salt(df: DataFrame, tasks: Column) -> Column:
     return F.pmod(F.xxhash64(place["file_name"], place["row_index"]), tasks).cast("int")
 
 
-def salted_join(fact: DataFrame, dimension: DataFrame, id_column: str) -> DataFrame:
+def salted_join(fact: DataFrame, dimension: DataFrame, id_column: str, hot: HotKeys | None = None) -> DataFrame:
     """An inner join by id in which a hot id's rows are spread over tasks, each with a copy of its member."""
-    tasks = tasks_per_key(fact, [id_column])
+    tasks = tasks_per_key(fact, [id_column], hot)
     copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), tasks - 1)))
     return fact.withColumn("_salt", salt(fact, tasks)).join(copies, [id_column, "_salt"]).drop("_salt")

@@ -9,12 +9,15 @@ from starmart.operators.aggregates import group_sum
 from starmart.operators.joins import join_star
 from starmart.operators.labels import normalize_labels
 from starmart.operators.pay import add_derived_columns
+from starmart.operators.skew import HotKeys
 from starmart.schema import DIMENSIONS, FACT_BASE_COLUMNS, FACT_TABLE, STAR_TABLES, Dimension, typed
 from starmart.sources.releases import BUCKET, Release, bucket_of
 from starmart.sources.tables import read_table
 
 # The names that the star tables have in a data folder.
 FOLDER_NAMES = {FACT_TABLE: "wh_fact", **{dimension.table: f"wh_{dimension.name}" for dimension in DIMENSIONS}}
+# The note in which a fact that may hold copies is stored with its hot employees.
+HOT_EMPLOYEES_NOTE = "hot_employees"
 
 
 class Star:
@@ -63,6 +66,11 @@ class Star:
             return self._release.table_with_buckets(FACT_TABLE)
         return self.fact.withColumn(BUCKET, bucket_of("time_id"))
 
+    @property
+    def hot_employees(self) -> HotKeys | None:
+        """The employees whose rows a join must salt, as noted when the fact was stored; None if that is unknown."""
+        return self._release.notes.get(HOT_EMPLOYEES_NOTE, []) if self._release else None
+
     def members(self, dimension: Dimension) -> DataFrame:
         """A dimension's ids and values, in their stored spelling."""
         return self.table(dimension.table)

@@ -85,9 +85,10 @@ def test_records_meet_all_levels_of_a_model_in_one_join(spark, odd_folder, name)
     assert "cleaned_title" in keys
 
 
-def test_filters_on_the_wide_view_reach_the_stored_fact(spark, small_folder, tmp_path):
-    source = Star.open(spark, small_folder)
-    wide = facts.flatten(Star.stored_in(maintenance.copy_warehouse(source, tmp_path)))
+def test_filters_on_the_wide_view_reach_the_stored_fact(spark, small_folder, tmp_path, monkeypatch):
+    maintenance.copy_warehouse(Star.open(spark, small_folder), tmp_path)
+    monkeypatch.delattr("starmart.operators.skew.hot_keys")
+    wide = facts.flatten(Star.open(spark, tmp_path))
     ((time_id, agency_id, year),) = rows(wide.select("time_id", "agency_id", "fiscal_year").limit(1))
     with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         by_ids = final_plan(wide.where(f"time_id = {time_id} AND agency_id = {agency_id}"))
@@ -117,7 +118,8 @@ def test_a_third_of_all_rows_being_copies_of_one_is_spread_over_tasks(spark, tmp
     with temporary_settings(spark, NO_BROADCAST | unsplit):
         joined = salted_join(fact, spark.range(90_000).toDF("employee_id"), "employee_id")
         joined_per_task = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
-        layout.layout_fact(Release.latest(spark, tmp_path), fact)
+        layout.layout_fact(release := Release.latest(spark, tmp_path), fact)
+    assert [share for _, share in Star.stored_in(release).hot_employees] == pytest.approx([1 / 3], abs=0.01)
     stored_per_file = [pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet")]
     for counts in (joined_per_task, stored_per_file):
         assert sum(counts) == 90_000 and max(counts) < 90_000 / 8
