@@ -2,12 +2,14 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators.cleaning import normalize_missing
 from starmart.schema import RAW_COLUMNS, STAGING_TABLE
+from starmart.scratch import scratch_scope
+from starmart.session import map_together
 from starmart.sources.export_files import ExportFiles
-from starmart.sources.releases import write_table
+from starmart.sources.releases import Release, write_table
 from starmart.sources.tables import as_export
 
 REJECTED_LINES_TABLE = "rejected_lines"
@@ -28,6 +30,20 @@ def load_staging(raw: DataFrame, target: str) -> tuple[DataFrame, int]:
     return staged, rows
 
 
+def stage_export_files(spark: SparkSession, path: str, target: str, multiline: bool = False) -> DataFrame:
+    """Replace the staging table under `target` by the records of the files at `path`, and return it.
+
+    Each row names its `source_file`. Rejected records go whole to `REJECTED_LINES_TABLE`, which is replaced in the
+    same step. With `multiline`, quoted cells may hold line breaks.
+    """
+    release = Release.latest(spark, target)
+    with scratch_scope(spark):
+        files = ExportFiles.from_folder(spark, path, multiline=multiline)
+        tables = {STAGING_TABLE: files.records(), REJECTED_LINES_TABLE: files.rejected_lines()}
+        map_together(spark, lambda name: release.replace(name, tables[name]), tables)
+    return release.publish().table(STAGING_TABLE)
+
+
 def quarantine_lines(files: ExportFiles, target: str) -> DataFrame:
     """Replace the table of unreadable lines under `<target>/quarantine`: file, line number, reason and text."""
     return write_table(files.rejected_lines(), f"{target}/quarantine", REJECTED_LINES_TABLE)

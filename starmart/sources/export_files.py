@@ -2,8 +2,8 @@
 
 Spark's CSV reader applies one column order to all files, cuts off surplus fields and guesses at broken
 quoting. Here the files are read as splittable text instead, and each line is checked against the header of
-its file. A record never spans lines: of a quoted field that does, the first and the last line are rejected as
-misquoted, and any line between them is read as a record of its own. For such files, see `scan_multiline_csv`.
+its file. By default a record is one line, so a missing quote costs only that line. Files whose quoted fields hold
+line breaks must be read with `multiline`, or else the inner lines of such a field pass for records.
 """
 
 from collections.abc import Mapping
@@ -13,19 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
+from starmart.functions.quoting import is_well_quoted, record_pattern, split_fields, unquote
 from starmart.operators.cleaning import normalize_missing
 from starmart.schema import HEADERS
 from starmart.scratch import materialize
 from starmart.sources.folders import EVERY_FILE
+from starmart.sources.spanning_lines import join_spanning_lines
 
 LINE_KINDS = ("empty", "misquoted", "long", "short", "complete")
 
-_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
-_FIELD = rf'(?:{_QUOTED}|[^",]*+)'
-_WELL_QUOTED = rf"^{_FIELD}(?:,{_FIELD})*+\z"
-_WELL_QUOTED_WITH_COMMAS_UP_TO = rf"^{_FIELD}(?:,{_FIELD}){{0,%d}}+\z"
-_FIELD_AND_COMMA = rf"({_QUOTED}|[^,]*+),"
-
 
 class ExportFiles:
     """A set of export files, given as a table of lines: a file column, `line_no` from 1 and `line_text`."""
@@ -33,36 +29,44 @@ class ExportFiles:
     def __init__(self, lines: DataFrame, file_column: str, headers: Mapping[str, str] = HEADERS):
         self.lines, self.file_column, self.headers = lines, file_column, headers
         known = F.lit(list(headers.values()))
-        names = lines.where("line_no = 1").select(file_column, F.transform(_fields(), _unquote).alias("names"))
+        first_lines = lines.where("line_no = 1")
+        names = first_lines.select(file_column, F.transform(split_fields("line_text"), unquote).alias("names"))
         # One row per file. It is written so that Spark knows its size and can spare the lines a shuffle.
         self.layouts = materialize(
             names.select(
                 file_column,
                 F.size("names").alias("width"),
-                F.format_string(_WELL_QUOTED_WITH_COMMAS_UP_TO, F.size("names") - 1).alias("line_pattern"),
+                record_pattern(F.size("names")).alias("line_pattern"),
                 F.transform(known, lambda name: F.array_position("names", name).cast("int") - 1).alias("places"),
                 F.size(F.filter("names", lambda name: ~F.array_contains(known, name))).alias("unknown_headers"),
             )
         )
 
     @classmethod
-    def from_text(cls, text: DataFrame, headers: Mapping[str, str] = HEADERS) -> "ExportFiles":
-        """The files behind the rows of `read_text`, named by `source_file`."""
-        return cls(_number_lines(text), "source_file", headers)
+    def from_text(cls, text: DataFrame, headers: Mapping[str, str] = HEADERS, multiline: bool = False) -> "ExportFiles":
+        """The files behind the rows of `read_text`, named by `source_file`.
+
+        With `multiline`, a line break inside quotes belongs to its cell, and a whole record counts as its first line.
+        """
+        lines = join_spanning_lines(_number_lines(text)) if multiline else _number_lines(text)
+        without_return = F.expr(r"IF(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)")
+        return cls(lines.withColumn("line_text", without_return), "source_file", headers)
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, path: str, headers: Mapping[str, str] = HEADERS) -> "ExportFiles":
-        """The files at or below `path`, named by `source_file`."""
-        return cls.from_text(read_text(spark.read, path), headers)
+    def from_folder(
+        cls, spark: SparkSession, path: str, headers: Mapping[str, str] = HEADERS, multiline: bool = False
+    ) -> "ExportFiles":
+        """The files at or below `path`; see `from_text`."""
+        return cls.from_text(read_text(spark.read, path), headers, multiline)
 
     def records(self) -> DataFrame:
         """One row per accepted line: the file and its cells as text, null where they are missing."""
-        accepted = self._body().where((F.col("line_text") != "") & _fits_header()).withColumn("fields", _fields())
+        accepted = self._body().where((F.col("line_text") != "") & _fits_header()).withColumn("fields", split_fields("line_text"))
         fields = accepted.selectExpr(
             self.file_column,
             *(f"get(fields, places[{index}]) AS `{column}`" for index, column in enumerate(self.headers)),
         )
-        cells = fields.withColumns({column: _unquote(F.col(column)) for column in self.headers})
+        cells = fields.withColumns({column: unquote(F.col(column)) for column in self.headers})
         return normalize_missing(cells, list(self.headers))
 
     def absent_columns(self) -> list[str]:
@@ -80,7 +84,7 @@ class ExportFiles:
         kind = (
             F.when(F.col("line_text") == "", "empty")
             .when(~_fits_header(), _fault())
-            .when(F.size(_fields()) < F.col("width"), "short")
+            .when(F.size(split_fields("line_text")) < F.col("width"), "short")
             .otherwise("complete")
         )
         # Grouping by the join key itself would keep Spark from splitting a huge file in that join.
@@ -102,23 +106,11 @@ def scan_csv(spark: SparkSession, path: str, headers: Mapping[str, str] = HEADER
     return ExportFiles.from_folder(spark, path, headers).records()
 
 
-def scan_multiline_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The cells, under their headers, of files whose quoted fields may span lines.
-
-    Such a file cannot be split, so one task reads it whole. All files must have the same header, and a record
-    with too few or too many fields stops the job, since nothing after it could be trusted.
-    """
-    options = {"header": True, "multiLine": True, "escape": '"', "enforceSchema": False, "mode": "FAILFAST"}
-    return spark.read.options(**EVERY_FILE, **options).csv(str(path))
-
-
 def read_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """The lines of all files at or below `path`, as a table or a stream, with the block that each is from."""
     text = reader.options(**EVERY_FILE).text(str(path), lineSep="\n")
     return text.selectExpr(
-        "_metadata.file_path AS source_file",
-        "_metadata.file_block_start AS block_start",
-        r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
+        "_metadata.file_path AS source_file", "_metadata.file_block_start AS block_start", "value AS line_text"
     )
 
 
@@ -153,13 +145,4 @@ def _fits_header() -> Column:
 
 
 def _fault() -> Column:
-    return F.when(F.col("line_text").rlike(_WELL_QUOTED), "long").otherwise("misquoted")
-
-
-def _fields() -> Column:
-    return F.regexp_extract_all(F.concat("line_text", F.lit(",")), F.lit(_FIELD_AND_COMMA))
-
-
-def _unquote(field: Column) -> Column:
-    inner = F.substr(field, F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    return F.when(is_well_quoted(F.col("line_text")), "long").otherwise("misquoted")
