@@ -1,6 +1,8 @@
 """The seven reports in one common shape, saved and ready for charts."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.aggregates import complete_grid, group_sum, union_all
@@ -10,9 +12,11 @@ from starmart.operators.ranking import sort_report
 from starmart.plans.profiling.health_report import profile_table
 from starmart.plans.reports import spending
 from starmart.plans.warehouse.load import build_warehouse
-from starmart.schema import LOCATION, STAGING_TABLE
+from starmart.plans.warehouse.relational import database_star
+from starmart.schema import FACT_TABLE, LOCATION, MONEY_COLUMNS, SINGLE_KEY_DIMENSIONS, STAGING_TABLE
 from starmart.scratch import materialize, scratch_scope
 from starmart.session import map_together, run_together
+from starmart.sources.database import open_database
 from starmart.sources.releases import Release, write_table
 from starmart.star import Star
 
@@ -44,6 +48,30 @@ def report_pack(star: Star, output: str) -> DataFrame:
     return union_all(map(release.publish().table, reports))
 
 
+def report_from_database(
+    spark: SparkSession,
+    url: str,
+    output: str,
+    user: str | None = None,
+    password: str | None = None,
+    connections: int | None = None,
+    properties: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """`report_pack` for the warehouse in the database at `url`, in which nothing is created or changed.
+
+    The needed columns are fetched once, so all reports rest on the same rows. Grouping and ordering are Spark's, so
+    the database's rules for case and padding play no part. For what is not given, see `open_database`.
+    """
+    credentials = {name: value for name, value in (("user", user), ("password", password)) if value is not None}
+    with scratch_scope(spark), open_database(spark, url, {**(properties or {}), **credentials}, connections) as source:
+        star = database_star(source)
+        keys = (dimension.id for dimension in SINGLE_KEY_DIMENSIONS)
+        tables = {dimension.table: star.members(dimension) for dimension in SINGLE_KEY_DIMENSIONS}
+        tables[FACT_TABLE] = star.fact.select(*keys, *MONEY_COLUMNS, "pay_basis")
+        # One table after another, so that no more than `connections` are ever open.
+        return report_pack(Star.of({name: materialize(table) for name, table in tables.items()}), output)
+
+
 def export_to_reports(raw: DataFrame, target: str) -> DataFrame:
     """Go from a raw export to finished reports, and return these as `report_pack` does.
 
