@@ -15,6 +15,7 @@ from starmart.functions.literals import array_literal
 from starmart.operators.sketches import frequent_values
 
 HOT_SHARE = 0.01
+COPIES_PER_PIECE = 100_000
 
 # The hash of each hot key with its share of the rows. There cannot be more than 2 / `HOT_SHARE` of them.
 HotKeys = Sequence[tuple[int, float]]
@@ -50,8 +51,19 @@ def salt(df: DataFrame, tasks: Column) -> Column:
     return F.pmod(F.xxhash64(place["file_name"], place["row_index"]), tasks).cast("int")
 
 
-def salted_join(fact: DataFrame, dimension: DataFrame, id_column: str, hot: HotKeys | None = None) -> DataFrame:
-    """An inner join by id in which a hot id's rows are spread over tasks, each with a copy of its member."""
+def salted_join(
+    fact: DataFrame, dimension: DataFrame, id_column: str, hot: HotKeys | None = None, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join by id in which a hot id's rows are spread over tasks, each with a copy of its member."""
     tasks = tasks_per_key(fact, [id_column], hot)
     copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), tasks - 1)))
-    return fact.withColumn("_salt", salt(fact, tasks)).join(copies, [id_column, "_salt"]).drop("_salt")
+    return fact.withColumn("_salt", salt(fact, tasks)).join(copies, [id_column, "_salt"], how).drop("_salt")
+
+
+def repeat_rows(df: DataFrame, times: str, per_piece: int = COPIES_PER_PIECE) -> DataFrame:
+    """Each row as often as its column `times` says, without that column. Many copies are made by many tasks."""
+    tasks, wanted = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), F.col(times)
+    pieces = df.where(wanted > 0).withColumn("_made", F.explode(F.sequence(F.lit(0), wanted - 1, F.lit(per_piece))))
+    copies = F.sequence(F.lit(1), F.least(wanted - F.col("_made"), F.lit(per_piece)))
+    spread = pieces.repartition(tasks, *pieces.columns)
+    return spread.withColumn("_made", F.explode(copies)).drop(times, "_made")

@@ -14,7 +14,18 @@ from starmart.operators.aggregates import union_all
 from starmart.operators.labels import add_date_key
 from starmart.operators.pay import add_gross_pay
 from starmart.plans.intake.records import clean_payroll, usable_records
-from starmart.plans.warehouse import catalog, corrections, dimensions, facts, layout, load, maintenance, relational
+from starmart.plans.warehouse import (
+    catalog,
+    constraints,
+    corrections,
+    dimensions,
+    facts,
+    layout,
+    load,
+    maintenance,
+    recovery,
+    relational,
+)
 from starmart.schema import (
     AGENCY,
     CLEANED_COLUMNS,
@@ -135,6 +146,17 @@ def conform_dimensions(spark: SparkSession, folder: str, target: str | None = No
     return maintenance.conform_dimensions(Star.open(spark, folder), _release_at(spark, target))
 
 
+def enforce_star_constraints(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Store a warehouse that keeps the declared keys, references and lengths, and quarantine all other rows."""
+    return constraints.enforce_constraints(Star.open(spark, folder), target or scratch_path(spark, "warehouse"))
+
+
+def recover_employee_keys(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Find the fact records that lost their employee id in the export again, and store the repaired fact."""
+    star, raw = Star.open(spark, folder), read_export(spark, folder)
+    return recovery.recover_employee_keys(star, raw, _release_at(spark, target))
+
+
 def export_warehouse_diff(spark: SparkSession, folder: str, year: int = 2017) -> DataFrame:
     """Find the employees whose pay for a restated year differs between the warehouse and the export."""
     return maintenance.export_warehouse_diff(Star.open(spark, folder), read_export(spark, folder), year)
