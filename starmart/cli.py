@@ -4,22 +4,22 @@ import argparse
 import logging
 import tomllib
 from collections.abc import Sequence
-from contextlib import AbstractContextManager
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans.intake.staging import quarantine_lines
+from starmart.operators.aggregates import group_sum
+from starmart.plans.intake.staging import quarantine_lines, stage_export_files
 from starmart.plans.profiling.health_report import profile_table
 from starmart.plans.reports import pack
-from starmart.plans.warehouse import catalog, corrections, facts, maintenance, relational
+from starmart.plans.warehouse import catalog, constraints, corrections, facts, maintenance, recovery, relational
 from starmart.plans.warehouse.load import LOADED_TABLES, build_warehouse, load_state, load_summary, loaded_tables
 from starmart.registry import named_queries
 from starmart.schema import CHANGES_SCHEMA, FEED_SCHEMA
 from starmart.scratch import materialize
 from starmart.session import build_session
-from starmart.sources.database import CONNECTIONS, Database, open_database
-from starmart.sources.export_files import ExportFiles, scan_multiline_csv
+from starmart.sources.database import CONNECTIONS, open_database
+from starmart.sources.export_files import ExportFiles
 from starmart.sources.releases import Release, published_table
 from starmart.sources.tables import as_export
 from starmart.star import Star
@@ -40,6 +40,11 @@ def profile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return profile_table(raw if _is_parquet(args) else materialize(raw))
 
 
+def stage(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Replace a staging table by the uncleaned records of export files, and set unreadable ones aside."""
+    return stage_export_files(spark, args.files, args.target, args.multiline)
+
+
 def load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load an export as a new warehouse, or finish a load that stopped."""
     return load_summary(loaded_tables(build_warehouse(_read_source(spark, args, args.warehouse), args.warehouse)))
@@ -52,8 +57,8 @@ def report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def report_database(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Save the seven spending reports of a warehouse in a relational database, which is only read."""
-    with _database(spark, args) as database:
-        return pack.report_pack(relational.database_star(database), args.target)
+    settings = {"connections": args.connections, "properties": _properties(args)}
+    return pack.report_from_database(spark, args.url, args.target, **settings)
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -80,6 +85,18 @@ def conform(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return maintenance.conform_dimensions(before, Release.latest(spark, args.warehouse))
 
 
+def recover(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Give a warehouse's records their lost employee ids back, by finding them in an export."""
+    before, raw = Star.stored_in(Release.latest(spark, args.warehouse)), _read_source(spark, args)
+    return recovery.recover_employee_keys(before, raw, Release.latest(spark, args.warehouse))
+
+
+def enforce(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Copy the rows that keep a warehouse's keys and length limits, quarantine the others, and count both."""
+    outcomes = constraints.enforce_constraints(Star.open(spark, args.warehouse), args.target)
+    return group_sum(outcomes, ["table_name", "outcome"], "row_count").orderBy("table_name", "outcome")
+
+
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Gather the many small files that a stream has left. Stop the stream first."""
     maintenance.compact_tables(Release.latest(spark, args.warehouse))
@@ -94,7 +111,7 @@ def to_database(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Copy a warehouse into a relational database."""
     release = Release.latest(spark, args.warehouse)
     names = [name for name in LOADED_TABLES if name in release.tables]
-    with _database(spark, args) as database:
+    with open_database(spark, args.url, _properties(args), args.connections) as database:
         relational.load_database(database, {name: release.table(name) for name in names})
         return relational.database_summary(database, names)
 
@@ -135,6 +152,7 @@ def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 ARGUMENTS = {
     "source": {"help": "an export: a comma-separated file, a folder of them, or a Parquet table"},
+    "files": {"help": "a comma-separated file, or a folder of them"},
     "warehouse": {"help": "the warehouse's folder"},
     "target": {"help": "the folder for a job's results"},
     "table": {"help": "see the status command"},
@@ -150,6 +168,7 @@ ARGUMENTS = {
         "choices": ("csv", "multiline-csv", "parquet"),
         "help": "default: parquet if the path ends in .parquet, else csv with one record per line",
     },
+    "--multiline": {"action": "store_true", "help": "quoted cells may hold line breaks"},
     "--every": {"help": "keep running at this interval, such as '5 minutes'; default: stop when caught up"},
     "--batch-bytes": {"type": int, "default": BATCH_BYTES, "help": "the bytes of files per batch of a backlog"},
     "--properties": {"metavar": "FILE", "help": "a TOML file of JDBC properties, such as user and password"},
@@ -161,6 +180,7 @@ _RESULT = ("--save", "--rows")
 _DATABASE = ("--properties", "--connections")
 COMMANDS = {
     profile: ("source", "--format", *_RESULT),
+    stage: ("files", "target", "--multiline", *_RESULT),
     load: ("source", "warehouse", "--format", *_RESULT),
     report: ("warehouse", "target", *_RESULT),
     report_database: ("url", "target", *_DATABASE, *_RESULT),
@@ -168,6 +188,8 @@ COMMANDS = {
     reload: ("source", "warehouse", "first_open_year", "--format", *_RESULT),
     correct: ("changes", "warehouse", *_RESULT),
     conform: ("warehouse", *_RESULT),
+    recover: ("source", "warehouse", "--format", *_RESULT),
+    enforce: ("warehouse", "target", *_RESULT),
     compact: ("warehouse",),
     sql: ("warehouse", "statement", *_RESULT),
     to_database: ("warehouse", "url", *_DATABASE, *_RESULT),
@@ -208,17 +230,15 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _database(spark: SparkSession, args: argparse.Namespace) -> AbstractContextManager[Database]:
+def _properties(args: argparse.Namespace) -> dict[str, str]:
     properties = tomllib.loads(Path(args.properties).read_text()) if args.properties else {}
-    return open_database(spark, args.url, {name: str(value) for name, value in properties.items()}, args.connections)
+    return {name: str(value) for name, value in properties.items()}
 
 
 def _read_source(spark: SparkSession, args: argparse.Namespace, quarantine: str | None = None) -> DataFrame:
     if _is_parquet(args):
         return as_export(spark.read.parquet(args.source))
-    if args.format == "multiline-csv":
-        return as_export(scan_multiline_csv(spark, args.source))
-    files = ExportFiles.from_folder(spark, args.source)
+    files = ExportFiles.from_folder(spark, args.source, multiline=args.format == "multiline-csv")
     raw = as_export(files.records().drop(*files.absent_columns()))
     if quarantine:
         quarantine_lines(files, quarantine)

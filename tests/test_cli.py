@@ -168,6 +168,20 @@ def test_a_quoted_field_may_span_lines_on_request(command, tmp_path):
     (tmp_path / "payroll.csv").write_text(f"{csv_line(HEADERS.values())}\n{record}\n")
     command("load", tmp_path / "payroll.csv", tmp_path / "warehouse", "--format", "multiline-csv")
     assert rows(command("show", tmp_path / "warehouse", TITLE.table)) == [(1, title)]
+    staged = command("stage", tmp_path / "payroll.csv", tmp_path / "staged", "--multiline")
+    assert staged.first().title_description == title
+
+
+def test_a_lost_employee_is_recovered_and_an_orphan_quarantined(command, tmp_path):
+    export, changes, warehouse = (tmp_path / name for name in ("export.parquet", "changes.parquet", "warehouse"))
+    write_file(export, "payroll_raw", [raw_row()])
+    lost = change_row(1, 0, 1, employee_id=8, base_salary=50000, regular_gross_paid=48000)
+    write_file(changes, "wh_changes", [lost, change_row(2, 0, 2, title_id=9)])
+    command("load", export, warehouse)
+    command("correct", changes, warehouse)
+    assert rows(command("recover", export, warehouse)) == [(1, 1, "recovered", 1)]
+    outcomes = command("enforce", warehouse, tmp_path / "strict").where("table_name = 'wh_fact'")
+    assert_same_rows(outcomes, [("wh_fact", "kept", 1), ("wh_fact", "orphan", 1)])
 
 
 def test_watching(command, export, tmp_path):
