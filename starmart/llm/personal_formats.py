@@ -8,6 +8,7 @@ import re
 import string
 from collections.abc import Callable
 from datetime import date
+from ipaddress import AddressValueError, IPv6Address
 from typing import NamedTuple
 
 from starmart.llm.feistel import Feistel
@@ -15,17 +16,20 @@ from starmart.llm.feistel import Feistel
 # Dates are permuted among the days of these years; other years are not taken for personal.
 YEARS = range(1900, 2100)
 _MONTHS = "january february march april may june july august september october november december".split()
-_MONTH_NAME = f"(?P<month>(?ai:{'|'.join(_MONTHS)}))"
+_SHORT_MONTHS = [month[:3] for month in _MONTHS]
+_MONTH_NAME = rf"(?P<month>(?ai:{'|'.join(_MONTHS + _SHORT_MONTHS)}))"
+_DAY = r"(?P<day>[0-9]{1,2})(?P<suffix>st|nd|rd|th)?"
 # The spellings of a date. An ambiguous one is read by the first that makes it valid.
 _DATE_SPELLINGS = (
-    r"(?P<year>[0-9]{4})-(?P<month>[0-9]{2})-(?P<day>[0-9]{2})",
-    r"(?P<month>[0-9]{1,2})/(?P<day>[0-9]{1,2})/(?P<year>[0-9]{4})",
-    r"(?P<day>[0-9]{1,2})[./](?P<month>[0-9]{1,2})[./](?P<year>[0-9]{4})",
-    _MONTH_NAME + r" (?P<day>[0-9]{1,2}),? (?P<year>[0-9]{4})",
-    r"(?P<day>[0-9]{1,2}) " + _MONTH_NAME + r" (?P<year>[0-9]{4})",
+    r"(?P<year>[0-9]{4})[/-](?P<month>[0-9]{2})[/-](?P<day>[0-9]{2})",
+    r"(?P<month>[0-9]{1,2})[/-](?P<day>[0-9]{1,2})[/-](?P<year>[0-9]{4})",
+    r"(?P<day>[0-9]{1,2})[./-](?P<month>[0-9]{1,2})[./-](?P<year>[0-9]{4})",
+    rf"{_MONTH_NAME}\.? {_DAY},? (?P<year>[0-9]{{4}})",
+    rf"{_DAY}(?: of |[ -]){_MONTH_NAME}[ -](?P<year>[0-9]{{4}})",
 )
 _ISSUED_SSN = re.compile(r"(?!000|666|9)\d{3}(?!00)\d{2}(?!0000)\d{4}")
 _OCTETS_BY_WIDTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
+_SIGNIFICANT_HEX = re.compile(r"[1-9A-Fa-f][0-9A-Fa-f]*")
 _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
@@ -93,6 +97,29 @@ def _ip_address(value: str, cipher: Feistel) -> str | None:
     return ".".join(map(str, cipher.permute_places(octets, choices, "ip")))
 
 
+def _ipv6_address(value: str, cipher: Feistel) -> str | None:
+    """With fewer than three groups that are not zero, it is a network or a slice such as `1000::2`, not a host."""
+    try:
+        IPv6Address(value)
+    except AddressValueError:
+        return None
+    return _hex_groups(value, cipher) if len(_SIGNIFICANT_HEX.findall(value)) >= 3 else None
+
+
+def _hex_groups(value: str, cipher: Feistel) -> str:
+    """Digits stay digits and letters keep their case. Leading zeros, which a spelling may omit, take no part."""
+    choices = {
+        place: "abcdef" if value[place].isalpha() else string.digits[place == group.start() :]
+        for group in _SIGNIFICANT_HEX.finditer(value)
+        for place in range(*group.span())
+    }
+    permuted = cipher.permute_places([value[place].lower() for place in choices], list(choices.values()), "hex")
+    characters = list(value)
+    for place, new in zip(choices, permuted):
+        characters[place] = new.upper() if value[place].isupper() else new
+    return "".join(characters)
+
+
 def _date(value: str, cipher: Feistel) -> str | None:
     for spelling in _DATE_SPELLINGS:
         if (fields := re.fullmatch(spelling, value)) and (day := _read_date(fields)):
@@ -103,19 +130,23 @@ def _date(value: str, cipher: Feistel) -> str | None:
 def _read_date(fields: re.Match) -> date | None:
     year, month = int(fields["year"]), fields["month"].lower()
     try:
-        day = date(year, int(month) if month.isdigit() else _MONTHS.index(month) + 1, int(fields["day"]))
+        day = date(year, int(month) if month.isdigit() else _SHORT_MONTHS.index(month[:3]) + 1, int(fields["day"]))
     except ValueError:
         return None
-    return day if year in YEARS else None
+    return day if year in YEARS and fields.groupdict().get("suffix") in (None, _ordinal_suffix(day)) else None
 
 
 def _permute_day(day: date, cipher: Feistel) -> date:
-    """Another day with as many digits in every spelling, whose day of the month is as easily taken for a month."""
+    """Another day that reads back the same way in every spelling.
+
+    It has as many digits, and its day of the month is as easily taken for a month. May stays May, because that name
+    does not tell whether it is abbreviated.
+    """
     first, end = date(YEARS.start, 1, 1).toordinal(), date(YEARS.stop, 1, 1).toordinal()
 
     def shape(number: int) -> tuple[bool, ...]:
         other = date.fromordinal(first + number)
-        return other.month < 10, other.day < 10, other.day <= 12
+        return other.month < 10, other.month == 5, other.day < 10, other.day <= 12
 
     own = day.toordinal() - first
     return date.fromordinal(first + cipher.permute(own, end - first, "date", lambda other: shape(other) == shape(own)))
@@ -123,17 +154,23 @@ def _permute_day(day: date, cipher: Feistel) -> date:
 
 def _write_date(fields: re.Match, day: date) -> str:
     text = fields.string
-    for name in sorted(fields.groupdict(), key=fields.start, reverse=True):
-        old, number = fields[name], getattr(day, name)
-        if old.isdigit():
-            new = str(number).zfill(len(old))
+    for name in sorted(filter(fields.group, fields.groupdict()), key=fields.start, reverse=True):
+        old = fields[name]
+        if name == "suffix":
+            new = _ordinal_suffix(day)
+        elif old.isdigit():
+            new = str(getattr(day, name)).zfill(len(old))
         else:
-            month = _MONTHS[number - 1]
+            month = (_SHORT_MONTHS if len(old) == 3 else _MONTHS)[day.month - 1]
             new = month if old.islower() else month.upper() if old.isupper() else month.title()
         text = text[: fields.start(name)] + new + text[fields.end(name) :]
     return text
 
 
+def _ordinal_suffix(day: date) -> str:
+    return "th" if 11 <= day.day <= 13 else {1: "st", 2: "nd", 3: "rd"}.get(day.day % 10, "th")
+
+
 def _email(value: str, cipher: Feistel) -> str:
     """The top-level domain stays, and so does the case of each letter."""
     address, dot, ending = value.rpartition(".")
@@ -169,6 +206,8 @@ _ASSIGNED_SECRET = re.compile(
 _EMAIL = re.compile(r"(?<![\w.%+-])(?P<value>[\w.%+-]++@(?:[\w-]++\.)+[^\W\d_]{2,})")
 _NORTH_AMERICAN_PHONE = r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
 _INTERNATIONAL_PHONE = r"\+[1-9]\d{0,2}(?: ?\(\d{1,4}\))?(?:[ .-]?\d){6,12}"
+_IPV6 = r"[1-9A-Fa-f][0-9A-Fa-f]{3}(?:::?[0-9A-Fa-f]{1,4}){2,7}+(?!::?[0-9A-Fa-f])"
+_MAC = r"(?<!\b[0-9A-Fa-f]{2}[:-])[0-9A-Fa-f]{2}(?:[:-][0-9A-Fa-f]{2}){5}(?![:-][0-9A-Fa-f])"
 _ANY_DATE = re.sub(r"\?P<\w+>", "?:", "|".join(_DATE_SPELLINGS))
 
 # Where candidates overlap, the earlier format wins.
@@ -176,6 +215,8 @@ FORMATS = (
     Format("secret", _ASSIGNED_SECRET, _secret),
     Format("access_key", re.compile(r"\b(?:AKIA|ASIA|ghp_|gho_)(?P<value>[A-Za-z0-9]{16,})"), _secret),
     Format("email", _EMAIL, _email),
+    Format("ipv6", _standing_alone(_IPV6), _ipv6_address),
+    Format("mac", _standing_alone(_MAC), _hex_groups),
     Format("iban", _standing_alone(r"[A-Z]{2}\d{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d{1,3})?)"), _iban),
     Format("card", _standing_alone(r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}"), _card),
     Format("ssn", _standing_alone(r"\d{3}-\d{2}-\d{4}"), _social_security_number),
