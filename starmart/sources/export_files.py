@@ -61,8 +61,8 @@ class ExportFiles:
 
     def records(self) -> DataFrame:
         """One row per accepted line: the file and its cells as text, null where they are missing."""
-        accepted = self._body().where((F.col("line_text") != "") & _fits_header()).withColumn("fields", split_fields("line_text"))
-        fields = accepted.selectExpr(
+        accepted = self._body().where((F.col("line_text") != "") & _fits_header())
+        fields = accepted.withColumn("fields", split_fields("line_text")).selectExpr(
             self.file_column,
             *(f"get(fields, places[{index}]) AS `{column}`" for index, column in enumerate(self.headers)),
         )

@@ -74,11 +74,13 @@ SENSITIVE_TO_EMPTY_INPUT = [
     "build_warehouse_from_files",
     "career_path_distances",
     "cohort_retention",
+    "enforce_star_constraints",
     "export_to_reports",
     "layout_fact",
     "merge_fact_changes",
     "profile_table",
     "read_database_query",
+    "recover_employee_keys",
     "reload_fiscal_years",
 ]
 CHECKED = {"odd": WITH_SQL, "small": JOBS, "empty": SENSITIVE_TO_EMPTY_INPUT}
