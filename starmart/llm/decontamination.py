@@ -4,6 +4,9 @@ Windows of words are hashed twice: as they stand, in any case, and as templates
 hashes are joined to those of the benchmark. Windows that match at the same offset form an alignment, and its
 template matches count only if its slots are filled consistently: where the item repeats a value, the document
 must repeat its substitute. It is all DataFrame operations, and only windows that pass a Bloom filter are shuffled.
+
+A window that many items share belongs to one of them, so that boilerplate cannot multiply hits. A passage could then
+be divided among items and suffice for none. So each item also has long windows, of which a single one is conclusive.
 """
 
 from collections.abc import Sequence
@@ -17,6 +20,8 @@ from starmart.llm.corpus import fingerprint, packed, unpacked
 from starmart.llm.lookups import certain_misses, possible_matches, spread_lookup
 from starmart.scratch import materialize
 
+_VIEWS = ("words", "template")
+
 
 @dataclass(frozen=True)
 class LeakRules:
@@ -39,7 +44,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
 
     A leak has the `item_id`, the document's `first_word` and `end_word` around it, counted from 0, the number of
     `matched_words`, and `reparameterised` if a slot was filled differently. Wording that several items share is
-    put down to the shortest of them, then to the smallest id. Null and empty texts leak nothing.
+    put down to the shortest of them, then to the smallest id. An unbroken passage of conclusive length is found
+    however it is shared; separate pieces add up for the item that they are put down to. Null and empty texts leak
+    nothing.
     """
     rows = materialize(docs.select("doc_id", fingerprint(), F.monotonically_increasing_id().alias("row")))
     found = spread_lookup(rows, _leaking_texts(docs, benchmark, rules), "fingerprint", spread_by="row")
@@ -59,11 +66,15 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules =
 def _leaking_texts(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     """`fingerprint` and `leaks` of each distinct text that has any."""
     known = _item_windows(benchmark, rules)
-    lengths = sorted(known.agg(F.collect_set("length")).first()[0]) or [rules.window_words]
-    windows = _windows(canonicalise(docs, fingerprint()), lengths)
-    likely = possible_matches(windows, known, "hash", rules.filter_megabytes)
-    found = likely.select("fingerprint", "hash", "start", _window_of("words", rules.window_words).alias("words"))
-    hits = found.distinct().join(known, "hash")
+    lengths = sorted(known.agg(F.collect_set("length")).first()[0])
+    short = [length for length in lengths if length <= rules.window_words] or [rules.window_words]
+    long = [length for length in lengths if length > rules.window_words]
+    windows = _windows(canonicalise(docs, fingerprint()), short)
+    likely = possible_matches(windows, known.where(F.col("length").isin(short)), "hash", rules.filter_megabytes)
+    # A long window begins with a short one, so it is hashed only where that one has passed the filter.
+    hashes = F.array("hash", *(F.xxhash64(_window_of(view, length)) for view in _VIEWS for length in long))
+    found = likely.select("fingerprint", "start", hashes.alias("hash"), _window_of("words", max(short + long)))
+    hits = found.withColumn("hash", F.explode(F.array_distinct("hash"))).distinct().join(known, "hash")
 
     covered = F.size(F.array_distinct(F.flatten(F.collect_list("covered"))))
     items = _alignments(hits).groupBy("fingerprint", "item", "needed_words").agg(
@@ -79,7 +90,7 @@ def _leaking_texts(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> D
 
 def _windows(texts: DataFrame, lengths: Sequence[int]) -> DataFrame:
     """A row for each `start` and each `hash` of the words or the template from there, over each of `lengths`."""
-    hashes = [_window_hash(view, length) for view in ("words", "template") for length in lengths]
+    hashes = [_window_hash(view, length) for view in _VIEWS for length in lengths]
     starts = texts.select("*", F.posexplode_outer("words").alias("start", "first"))
     return starts.withColumn("hash", F.explode(F.array(*hashes)))
 
@@ -89,39 +100,58 @@ def _window_hash(view: str, length: int) -> Column:
     return F.xxhash64(*(F.get(view, F.col("start") + step) for step in range(length)))
 
 
-def _window_of(view: str, length: int) -> Column:
-    return F.slice(view, F.col("start") + 1, length)
+def _window_of(view: str, length: Column | int) -> Column:
+    """The window as an array, which hashes like `_window_hash`."""
+    return F.slice(view, F.col("start") + 1, length).alias(view)
 
 
-def _item_windows(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
-    """One row per `hash` that occurs in the benchmark, so that boilerplate of many items cannot multiply hits."""
-    size = rules.window_words
-    items = canonicalise(benchmark, "item_id", fingerprint())
-    starts = items.select(
+def _items(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
+    """Each `item` in canonical form. `form` is a hash of its template, `repeats` one of which slots share a value."""
+    values = F.filter("words", lambda _, place: is_slot(F.get("template", place)))
+    items = canonicalise(benchmark, "item_id", fingerprint()).withColumn("values", values)
+    share = F.ceil(F.size("words") * rules.conclusive_share).cast("int")
+    return items.select(
         F.struct(F.size("words").alias("n_words"), "item_id", "fingerprint").alias("item"),
-        "words",
-        "template",
-        F.explode(F.sequence(F.lit(0), F.greatest(F.size("words") - size, F.lit(0)))).alias("start"),
+        *_VIEWS,
+        F.least(F.lit(rules.conclusive_words), share).alias("needed_words"),
+        F.xxhash64("template").alias("form"),
+        F.xxhash64(F.transform("values", lambda value: F.array_position("values", value))).alias("repeats"),
     )
-    views = starts.withColumn("verbatim", F.explode(F.lit([True, False])))
-    windows = views.select(
-        F.when(F.col("verbatim"), _window_hash("words", size)).otherwise(_window_hash("template", size)).alias("hash"),
+
+
+def _item_windows(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
+    """One row per `hash` in the benchmark, and one more for each other way in which its owner's form repeats values."""
+    n_words, length, verbatim = F.size("words"), F.col("length"), F.col("verbatim")
+    short = F.least(n_words, F.lit(rules.window_words))
+    windows = (
+        materialize(_items(benchmark, rules))
+        .withColumn("length", F.explode(F.array_distinct(F.array(short, F.greatest(short, "needed_words")))))
+        .withColumn("start", F.explode(F.sequence(F.lit(0), n_words - length)))
+        .withColumns({view: _window_of(view, length) for view in _VIEWS})
+        .withColumn("slots", F.transform("template", is_slot))
+        .withColumn("verbatim", F.explode(F.lit([True, False])))
+    )
+    owner = F.struct(
         "item",
         F.col("start").alias("item_start"),
-        "verbatim",
-        F.least("item.n_words", F.lit(size)).alias("length"),
-        _window_of("words", size).alias("item_words"),
-        F.transform(_window_of("template", size), is_slot).alias("slots"),
+        F.col("words").alias("item_words"),
+        *("verbatim", "length", "slots", "needed_words", "form"),
+    )
+    variants = windows.where(_is_telling(rules)).groupBy(
+        F.xxhash64(F.when(verbatim, F.col("words")).otherwise(F.col("template"))).alias("hash"),
+        F.when(~verbatim, F.xxhash64("form", "repeats")).alias("variant"),
     )
-    n_slots = F.size(F.filter("slots", lambda slot: slot))
-    literal_words = F.when(F.col("verbatim"), F.col("length")).when(n_slots > 0, F.col("length") - n_slots)
-    telling = windows.where(literal_words >= rules.min_literal_words)
-    owned = telling.groupBy("hash").agg(F.min(F.struct(*windows.columns[1:])).alias("owner")).select("hash", "owner.*")
-
-    places = F.sequence("item_start", F.col("item_start") + F.col("length") - 1)
-    own_words = F.size(F.array_distinct(F.flatten(F.collect_list(places))))
-    needed = F.least(F.lit(rules.conclusive_words), own_words * rules.conclusive_share)
-    return materialize(owned.join(owned.groupBy("item").agg(needed.alias("needed_words")), "item"))
+    variants = variants.agg(F.min(owner).alias("owner")).select("hash", "owner.*")
+    forms = variants.groupBy("hash").agg(F.min_by("form", "item").alias("form"))
+    return materialize(variants.join(forms, ["hash", "form"]).drop("form"))
+
+
+def _is_telling(rules: LeakRules) -> Column:
+    """Whether an item's window has enough real words, at both ends if it is long. A template needs a slot too."""
+    slots, size = F.col("slots"), rules.window_words
+    at_ends = (F.size(F.array_remove(F.slice(end, 1, size), True)) for end in (slots, F.reverse(slots)))
+    literal_words = F.when(F.col("verbatim"), F.col("length")).when(F.array_contains(slots, True), F.least(*at_ends))
+    return literal_words >= rules.min_literal_words
 
 
 def _alignments(hits: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """The questions here are made up for the tests."""
 
+import math
+import random
 import re
 
 from starmart.llm import queries
@@ -51,6 +53,32 @@ def test_which_variants_are_leaks(spark):
     assert [row.contaminated for row in found] == [bool(leaks) for leaks in cases.values()]
 
 
+def test_wording_that_items_share_neither_hides_nor_feigns_a_leak(spark):
+    rng, stock = random.Random(0), re.findall(r"\w+", prose(4, 120))
+
+    def excerpt(shortest, longest):
+        start = rng.randrange(len(stock) - longest)
+        return stock[start : start + rng.randint(shortest, longest)]
+
+    def conclusive_passages(item):
+        length = min(len(item), max(8, min(13, math.ceil(0.8 * len(item)))))
+        return [" ".join(item[start : start + length]) for start in range(len(item) - length + 1)]
+
+    items = [*(excerpt(14, 30) for _ in range(25)), *(excerpt(5, 13) for _ in range(4))]
+    texts = [" ".join(excerpt(6, 15)) for _ in range(400)]
+    passages = [passage for item in items for passage in conclusive_passages(item)]
+    expected = {number for number, text in enumerate(texts) if any(f" {one} " in f" {text} " for one in passages)}
+    found = find_leaks(corpus(spark, texts), benchmark(spark, list(enumerate(map(" ".join, items)))))
+    flagged = {row.doc_id for row in found.where("contaminated").collect()}
+    assert (len(expected - flagged), len(flagged - expected)) == (0, 0) and 100 < len(expected) < 300
+
+
+def test_items_of_one_template_keep_their_own_repeats(spark):
+    items = benchmark(spark, [(1, ITEM), (2, QUESTION.format("Tom", "3", "miles", "Ida", "Ida", "12"))])
+    texts = [QUESTION.format("Amara", "7.5", "km", "Li", asked, "nine") for asked in ("Amara", "Li", "Bela")]
+    assert_same_rows(find_leaks(corpus(spark, texts), items)["doc_id", "leaks.item_id"], [(0, [1]), (1, [2]), (2, [])])
+
+
 def test_leaks_of_all_documents(spark, medium_folder, documents):
     def bare(text):
         return " ".join(["", *re.findall(r"[^\W_]+", text.upper()), ""])
