@@ -14,6 +14,7 @@ from pyspark.sql.types import DateType, NumericType, TimestampNTZType, Timestamp
 from starmart.llm.corpus import packed, unpacked, whole_text
 from starmart.llm.lookups import spread_lookup
 from starmart.llm.prefix_sums import with_prefix_sums
+from starmart.llm.repeats import split_repeats
 from starmart.scratch import materialize
 
 # A cut may pass through a group of copies only if it exceeds both this share of a shard and the largest document.
@@ -42,20 +43,22 @@ def assign_shards(
 
     Numbers and times keep their order; other values are placed by their hash. Nulls come first, and ties are cut
     in the order of a hash, so any share of the rows may have the same metadata. Rows with equal `group` stay
-    together, unless a cut falls on a group beyond `GROUP_SHARE`; repeated rows always do. `size` defaults to
-    `stored_size`, and null counts as 0.
+    together, unless a cut falls on a group beyond `GROUP_SHARE`. Repeated rows are then parted too, in the
+    small sets of `split_repeats`. `size` defaults to `stored_size`, and null counts as 0.
     """
     if not dimensions or target_bytes < 1 or (shards is not None and shards < 1):
         raise ValueError("Sharding needs a dimension, and a positive number or size of shards.")
     axes = [f"axis_{number}" for number in range(len(dimensions))]
     group_key = F.xxhash64(group)
-    key = F.xxhash64(group_key, "doc_id").alias("key")
-    placed = docs.select(
-        key,
+    placed = packed(
+        docs,
+        "doc_id",
+        F.xxhash64(group_key, "doc_id").alias("key"),
         group_key.alias("group"),
         F.zeroifnull(stored_size() if size is None else size).alias("bytes"),
         *(_coordinate(docs, dimension).alias(axis) for dimension, axis in zip(dimensions, axes)),
     )
+    placed = split_repeats(placed, "key")
     merged = [F.sum("bytes").alias("bytes"), *(F.min(name).alias(name) for name in ("group", *axes))]
     points = materialize(placed.groupBy("key").agg(F.count("*").alias("rows"), *merged))
     total, largest, *spans = points.agg(F.sum("bytes"), F.max("bytes"), *map(_width, axes)).fillna(0).first()
@@ -70,7 +73,7 @@ def assign_shards(
     homes = spread_lookup(points.select("key", "unit", "rows"), units.select("unit", "shard"), "unit", spread_by="key")
     places = with_prefix_sums(homes.drop("unit"), "shard", ["key"], "rows")
     repeat = F.row_number().over(Window.partitionBy("key").orderBy("key")) - 1
-    rows = packed(docs, key).join(places, "key")
+    rows = placed.select("row", "key").join(places, "key")
     return unpacked(rows.withColumn("slot", F.col("before") + repeat), "shard", "slot")
 
 

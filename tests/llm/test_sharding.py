@@ -51,6 +51,15 @@ def test_a_hot_group_is_divided_whatever_the_partitioning(spark):
     assert sorted(first) == sorted(second)
 
 
+@pytest.mark.parametrize("doc_id", [-1, None])
+def test_a_row_that_is_repeated_very_often_is_divided(spark, doc_id):
+    docs = corpus(spark, [(doc_id, "same text") if n % 2 else (n, f"text {n:04}") for n in range(1600)])
+    result = assign_shards(docs.repartition(5), ["lang"], 4).collect()
+    assert_same_rows([tuple(row)[:-2] for row in result], docs)
+    assert_gapless(result)
+    assert max(Counter(row.shard for row in result).values()) <= 420
+
+
 def test_odd_rows(odd_docs):
     docs = odd_docs.withColumn("score", F.when(F.col("doc_id") > 5, float("nan")).otherwise(float("inf")))
     result = assign_shards(docs.withColumn("shard", F.lit("old")), ["lang", "source", "n_chars", "score"], 2).collect()
