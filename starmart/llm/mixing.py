@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.corpus import packed, unpacked, whole_text
 from starmart.llm.prefix_sums import with_prefix_sums
+from starmart.llm.repeats import split_repeats
 from starmart.operators.joins import join_null_safe
 from starmart.operators.numbering import build_dimension
 from starmart.scratch import materialize
@@ -48,12 +49,13 @@ def plan_mixture(
     Sizes are in words, unless `size` gives others such as token counts; null is 0. Sources share the total by
     their `weights` (`source`, `weight`), and what one cannot supply within `max_epochs` is shared among the
     others. Each source's `taken` adds up to its target, rounded. A null source is a source like any other; one
-    without a positive weight gets nothing. Repeated rows are taken alike: where the cut falls on them, they share
-    the rest equally, rounded down. The result does not depend on how the table is partitioned.
+    without a positive weight gets nothing. Repeated rows are taken alike in the small sets of `split_repeats`:
+    where the cut falls on such a set, its rows share the rest equally, rounded down. The result does not depend on
+    how the table is partitioned.
     """
     size = F.zeroifnull(word_count() if size is None else size).cast("long")
     draw = F.xxhash64(F.lit(recipe.seed), "doc_id", "text")
-    rows = packed(docs, "source", size.alias("size"), draw.alias("draw"))
+    rows = split_repeats(packed(docs, "doc_id", "source", size.alias("size"), draw.alias("draw")), "draw")
     draws = materialize(rows.groupBy("source", "draw").agg(F.sum("size").alias("size"), F.count("*").alias("rows")))
     targets = _targets(draws.groupBy("source").agg(F.sum("size").alias("source_size")), weights, recipe)
 

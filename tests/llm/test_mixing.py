@@ -71,5 +71,11 @@ def test_repeated_rows_share_a_cut(spark):
     assert rows(plan_mixture(docs, cyclic_weights(docs, [1]), Recipe(0.5)).select("taken")) == [(5,)] * 3
 
 
+def test_a_row_that_is_repeated_very_often_meets_the_budget(spark):
+    docs = corpus(spark, [(None, "three short words", None, "a")] * 2000).repartition(3)
+    taken = Counter(row.taken for row in plan_mixture(docs, weights(spark, a=1.0), Recipe(0.5)).collect())
+    assert 2984 < sum(taken.elements()) <= 3000 and taken[0] + taken[3] >= 1984 and taken.total() == 2000
+
+
 def test_no_rows(spark, no_docs):
     assert rows(mix_documents(no_docs, weights(spark, a=1.0))) == []
