@@ -59,14 +59,23 @@ def _text_if(needed: Column) -> Column:
 
 
 def _replacements(text: str, cipher: Feistel) -> list[tuple[int, int, str, str]]:
-    """Start, end, kind and pseudonym of each valid value, in the order of the text."""
+    """Start, end, kind and pseudonym of each valid value, in the order of the text.
+
+    A candidate may fail only because it took in a neighbour, such as the year before a card number or the amount
+    after an IBAN. So it is tried without its last groups, and then the search goes on inside it.
+    """
     found, taken = [], bytearray(len(text))
     for kind, pattern, permute in FORMATS if text else ():
-        for match in pattern.finditer(text):
+        match = pattern.search(text)
+        while match:
             start, end = match.span("value")
             if not any(taken[start:end]) and (pseudonym := permute(match["value"], cipher)):
                 taken[start:end] = b"\1" * (end - start)
                 found.append((start, end, kind, pseudonym))
+                match = pattern.search(text, end)
+            else:
+                shorter = pattern.match(text, match.start(), max(text.rfind(" ", start, end), start))
+                match = shorter or pattern.search(text, match.start() + 1)
     return sorted(found)
 
 
