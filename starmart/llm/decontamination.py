@@ -5,8 +5,8 @@ hashes are joined to those of the benchmark. Windows that match at the same offs
 template matches count only if its slots are filled consistently: where the item repeats a value, the document
 must repeat its substitute. It is all DataFrame operations, and only windows that pass a Bloom filter are shuffled.
 
-A window that many items share belongs to one of them, so that boilerplate cannot multiply hits. A passage could then
-be divided among items and suffice for none. So each item also has long windows, of which a single one is conclusive.
+A window counts for every item that has it. An item's commonest windows, as many as cannot make a leak by themselves,
+are compared only with the texts that match one of its others, its anchors. So a short stem cannot multiply hits.
 """
 
 from collections.abc import Sequence
@@ -43,10 +43,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     """Per row of `docs`: `doc_id`, `contaminated`, and the `leaks` of items of `benchmark` (`item_id`, `text`).
 
     A leak has the `item_id`, the document's `first_word` and `end_word` around it, counted from 0, the number of
-    `matched_words`, and `reparameterised` if a slot was filled differently. Wording that several items share is
-    put down to the shortest of them, then to the smallest id. An unbroken passage of conclusive length is found
-    however it is shared; separate pieces add up for the item that they are put down to. Null and empty texts leak
-    nothing.
+    `matched_words`, and `reparameterised` if a slot was filled differently. Wording that several items share counts
+    for each of them. Items with the same words and template are one item, under the smallest id. Null and empty
+    texts leak nothing.
     """
     rows = materialize(docs.select("doc_id", fingerprint(), F.monotonically_increasing_id().alias("row")))
     found = spread_lookup(rows, _leaking_texts(docs, benchmark, rules), "fingerprint", spread_by="row")
@@ -65,17 +64,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules =
 
 def _leaking_texts(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     """`fingerprint` and `leaks` of each distinct text that has any."""
-    known = _item_windows(benchmark, rules)
-    lengths = sorted(known.agg(F.collect_set("length")).first()[0])
-    short = [length for length in lengths if length <= rules.window_words] or [rules.window_words]
-    long = [length for length in lengths if length > rules.window_words]
-    windows = _windows(canonicalise(docs, fingerprint()), short)
-    likely = possible_matches(windows, known.where(F.col("length").isin(short)), "hash", rules.filter_megabytes)
-    # A long window begins with a short one, so it is hashed only where that one has passed the filter.
-    hashes = F.array("hash", *(F.xxhash64(_window_of(view, length)) for view in _VIEWS for length in long))
-    found = likely.select("fingerprint", "start", hashes.alias("hash"), _window_of("words", max(short + long)))
-    hits = found.withColumn("hash", F.explode(F.array_distinct("hash"))).distinct().join(known, "hash")
-
+    hits = _hits(docs, _with_anchors(_item_windows(benchmark, rules)), rules)
     covered = F.size(F.array_distinct(F.flatten(F.collect_list("covered"))))
     items = _alignments(hits).groupBy("fingerprint", "item", "needed_words").agg(
         F.min(F.col("offset") + F.array_min("covered")).alias("first_word"),
@@ -88,6 +77,18 @@ def _leaking_texts(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> D
     return materialize(conclusive.groupBy("fingerprint").agg(F.sort_array(F.collect_list(leak)).alias("leaks")))
 
 
+def _hits(docs: DataFrame, known: DataFrame, rules: LeakRules) -> DataFrame:
+    """All matching windows of each pair of a text and an item that has a matching anchor."""
+    lengths = sorted(known.agg(F.collect_set("length")).first()[0]) or [rules.window_words]
+    windows = _windows(canonicalise(docs, fingerprint()), lengths)
+    likely = possible_matches(windows, known, "hash", rules.filter_megabytes)
+    found = materialize(likely.select("fingerprint", "start", "hash", _window_of("words", max(lengths))).distinct())
+    anchored = found.join(known.where("anchor"), "hash")
+    candidates = anchored.select("fingerprint", "item").distinct()
+    others = candidates.join(known.where("NOT anchor"), "item").join(found, ["fingerprint", "hash"])
+    return anchored.unionByName(others)
+
+
 def _windows(texts: DataFrame, lengths: Sequence[int]) -> DataFrame:
     """A row for each `start` and each `hash` of the words or the template from there, over each of `lengths`."""
     hashes = [_window_hash(view, length) for view in _VIEWS for length in lengths]
@@ -106,54 +107,63 @@ def _window_of(view: str, length: Column | int) -> Column:
 
 
 def _items(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
-    """Each `item` in canonical form. `form` is a hash of its template, `repeats` one of which slots share a value."""
-    values = F.filter("words", lambda _, place: is_slot(F.get("template", place)))
-    items = canonicalise(benchmark, "item_id", fingerprint()).withColumn("values", values)
+    """Each distinct `item` in canonical form, with the `needed_words` that a leak of it has to cover."""
+    copies = canonicalise(benchmark, "item_id", fingerprint()).groupBy(*_VIEWS)
+    items = copies.agg(F.min(F.struct("item_id", "fingerprint")).alias("item"))
     share = F.ceil(F.size("words") * rules.conclusive_share).cast("int")
-    return items.select(
-        F.struct(F.size("words").alias("n_words"), "item_id", "fingerprint").alias("item"),
-        *_VIEWS,
-        F.least(F.lit(rules.conclusive_words), share).alias("needed_words"),
-        F.xxhash64("template").alias("form"),
-        F.xxhash64(F.transform("values", lambda value: F.array_position("values", value))).alias("repeats"),
-    )
+    return items.withColumn("needed_words", F.least(F.lit(rules.conclusive_words), share))
 
 
 def _item_windows(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
-    """One row per `hash` in the benchmark, and one more for each other way in which its owner's form repeats values."""
+    """Every window of every item, with the `hash` of its words if `verbatim` and else with that of its template."""
     n_words, length, verbatim = F.size("words"), F.col("length"), F.col("verbatim")
-    short = F.least(n_words, F.lit(rules.window_words))
     windows = (
         materialize(_items(benchmark, rules))
-        .withColumn("length", F.explode(F.array_distinct(F.array(short, F.greatest(short, "needed_words")))))
+        .withColumn("length", F.least(n_words, F.lit(rules.window_words)))
         .withColumn("start", F.explode(F.sequence(F.lit(0), n_words - length)))
         .withColumns({view: _window_of(view, length) for view in _VIEWS})
         .withColumn("slots", F.transform("template", is_slot))
         .withColumn("verbatim", F.explode(F.lit([True, False])))
     )
-    owner = F.struct(
-        "item",
+    return windows.where(_is_telling(rules)).select(
+        F.xxhash64(F.when(verbatim, F.col("words")).otherwise(F.col("template"))).alias("hash"),
         F.col("start").alias("item_start"),
         F.col("words").alias("item_words"),
-        *("verbatim", "length", "slots", "needed_words", "form"),
-    )
-    variants = windows.where(_is_telling(rules)).groupBy(
-        F.xxhash64(F.when(verbatim, F.col("words")).otherwise(F.col("template"))).alias("hash"),
-        F.when(~verbatim, F.xxhash64("form", "repeats")).alias("variant"),
+        *("item", "verbatim", "length", "slots", "needed_words"),
     )
-    variants = variants.agg(F.min(owner).alias("owner")).select("hash", "owner.*")
-    forms = variants.groupBy("hash").agg(F.min_by("form", "item").alias("form"))
-    return materialize(variants.join(forms, ["hash", "form"]).drop("form"))
 
 
 def _is_telling(rules: LeakRules) -> Column:
-    """Whether an item's window has enough real words, at both ends if it is long. A template needs a slot too."""
-    slots, size = F.col("slots"), rules.window_words
-    at_ends = (F.size(F.array_remove(F.slice(end, 1, size), True)) for end in (slots, F.reverse(slots)))
-    literal_words = F.when(F.col("verbatim"), F.col("length")).when(F.array_contains(slots, True), F.least(*at_ends))
+    """Whether an item's window has enough real words. A template needs a slot too."""
+    real_words = F.size(F.array_remove("slots", True))
+    literal_words = F.when(F.col("verbatim"), F.col("length")).when(F.array_contains("slots", True), real_words)
     return literal_words >= rules.min_literal_words
 
 
+def _with_anchors(windows: DataFrame) -> DataFrame:
+    """Add `anchor`, such that every leak of an item matches at least one of its anchors.
+
+    An item's windows are ranked from the commonest to the rarest. The anchors begin with the first one that,
+    together with all before it, could make a leak.
+    """
+    uses = windows.groupBy("hash").agg(F.count("*").alias("uses"))
+    rank = F.struct((-F.col("uses")).alias("rarity"), "item_start")
+    ranked = windows.join(uses, "hash").withColumn("rank", rank)
+    words = ranked.select("*", F.posexplode("slots").alias("step", "slot"))
+    places = words.groupBy("item", "needed_words", F.col("item_start") + F.col("step")).agg(
+        F.min("rank").alias("covered_at"),
+    )
+    enough = _nth_smallest("covered_at", F.col("needed_words"))
+    bounds = places.groupBy("item", "needed_words").agg(enough.alias("first_anchor")).drop("needed_words")
+    marked = ranked.join(bounds, "item").withColumn("anchor", F.col("rank") >= F.col("first_anchor"))
+    return materialize(marked.drop("rank", "first_anchor"))
+
+
+def _nth_smallest(column: str, n: Column) -> Column:
+    """An aggregate that counts from 1 and skips nulls."""
+    return F.get(F.sort_array(F.collect_list(column)), F.greatest(n - 1, F.lit(0)))
+
+
 def _alignments(hits: DataFrame) -> DataFrame:
     """Per text, item and `offset` between them: the item's `covered` places, after the check of the slots."""
     aligned = hits.select(

@@ -7,7 +7,7 @@ import re
 from starmart.llm import queries
 from starmart.llm.canonical import canonicalise
 from starmart.llm.decontamination import drop_contaminated, find_leaks
-from tests.llm.made_up import corpus, prose
+from tests.llm.made_up import corpus, edited, prose
 from tests.support import assert_same_rows, rows
 
 QUESTION = "{} walks {} {} to the old mill with {} and then rests by the river. How far has {} gone after {} days?"
@@ -73,6 +73,32 @@ def test_wording_that_items_share_neither_hides_nor_feigns_a_leak(spark):
     assert (len(expected - flagged), len(flagged - expected)) == (0, 0) and 100 < len(expected) < 300
 
 
+def test_edited_copies_of_items_with_one_stem_equal_brute_force(spark):
+    # The copies are deliberately corrupted, and made up for the test.
+    rng, stem = random.Random(0), re.findall(r"\w+", prose(20, 16))
+    shapes = [(10, 8), (10, 12), *((rng.randint(8, 16), rng.randint(2, 14)) for _ in range(18))]
+    items = [stem[:shared] + re.findall(r"\w+", prose(30 + seed, own)) for seed, (shared, own) in enumerate(shapes)]
+    texts = [" ".join([*items[1][:10], "changed", *items[1][11:]])]
+    texts += [re.sub(r"\d", "", edited(" ".join(rng.choice(items)), seed, 1 + seed % 2)) for seed in range(150)]
+
+    def matched_words(item, text):
+        starts = (start for start in range(len(item) - 7) if f" {' '.join(item[start : start + 8])} " in f" {text} ")
+        return len({start + step for start in starts for step in range(8)})
+
+    expected = {
+        (doc_id, item_id, matched)
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if (matched := matched_words(item, text)) >= min(13, math.ceil(0.8 * len(item)))
+    }
+    docs, questions = corpus(spark, texts), benchmark(spark, list(enumerate(map(" ".join, items))))
+    result = find_leaks(docs, questions).collect()
+    found = {(row.doc_id, leak.item_id, leak.matched_words) for row in result for leak in row.leaks}
+    assert (len(found & expected), len(found - expected)) == (len(expected), 0) and (0, 1, 21) in found
+    clean = set(range(len(texts))) - {doc_id for doc_id, *_ in expected}
+    assert clean and {row.doc_id for row in drop_contaminated(docs, questions).collect()} == clean
+
+
 def test_items_of_one_template_keep_their_own_repeats(spark):
     items = benchmark(spark, [(1, ITEM), (2, QUESTION.format("Tom", "3", "miles", "Ida", "Ida", "12"))])
     texts = [QUESTION.format("Amara", "7.5", "km", "Li", asked, "nine") for asked in ("Amara", "Li", "Bela")]
