@@ -28,7 +28,8 @@ class LeakRules:
     """A text leaks an item if its matching windows cover `conclusive_words` of it, or `conclusive_share` of it.
 
     An item with fewer words than a window is matched whole. One with fewer than `min_literal_words`, null and
-    empty ones included, is too short to identify a leak, and so is a template window with so few real words.
+    empty ones included, is too short to identify a leak. Template matches need as many real words in their whole
+    alignment, however few a single window has, so that a mere list of numbers or names leaks nothing.
     `filter_megabytes` changes no result; allow about ten per million words of the benchmark.
     """
 
@@ -64,13 +65,16 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules =
 
 def _leaking_texts(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     """`fingerprint` and `leaks` of each distinct text that has any."""
-    hits = _hits(docs, _with_anchors(_item_windows(benchmark, rules)), rules)
+    hits = _hits(docs, _with_anchors(_item_windows(benchmark, rules), rules), rules)
     covered = F.size(F.array_distinct(F.flatten(F.collect_list("covered"))))
-    items = _alignments(hits).groupBy("fingerprint", "item", "needed_words").agg(
+    # An item with a refrain also aligns with its exact copy at other offsets, where the slots seem changed.
+    widest = F.max(F.struct(F.size("covered").alias("size"), "reparameterised"))
+    reparameterised = F.when(widest["size"] == covered, widest["reparameterised"])
+    items = _alignments(hits, rules).groupBy("fingerprint", "item", "needed_words").agg(
         F.min(F.col("offset") + F.array_min("covered")).alias("first_word"),
         F.max(F.col("offset") + F.array_max("covered") + 1).alias("end_word"),
         covered.alias("matched_words"),
-        F.bool_or("reparameterised").alias("reparameterised"),
+        reparameterised.otherwise(F.bool_or("reparameterised")).alias("reparameterised"),
     )
     leak = F.struct("item.item_id", "first_word", "end_word", "matched_words", "reparameterised")
     conclusive = items.where("matched_words >= needed_words")
@@ -117,15 +121,17 @@ def _items(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
 def _item_windows(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     """Every window of every item, with the `hash` of its words if `verbatim` and else with that of its template."""
     n_words, length, verbatim = F.size("words"), F.col("length"), F.col("verbatim")
+    real_words = n_words - F.size(F.filter("template", is_slot))
     windows = (
         materialize(_items(benchmark, rules))
+        .withColumn("verbatim", F.explode(F.lit([True, False])))
+        .where(F.when(verbatim, n_words).otherwise(real_words) >= rules.min_literal_words)
         .withColumn("length", F.least(n_words, F.lit(rules.window_words)))
         .withColumn("start", F.explode(F.sequence(F.lit(0), n_words - length)))
         .withColumns({view: _window_of(view, length) for view in _VIEWS})
         .withColumn("slots", F.transform("template", is_slot))
-        .withColumn("verbatim", F.explode(F.lit([True, False])))
     )
-    return windows.where(_is_telling(rules)).select(
+    return windows.where(verbatim | F.array_contains("slots", True)).select(
         F.xxhash64(F.when(verbatim, F.col("words")).otherwise(F.col("template"))).alias("hash"),
         F.col("start").alias("item_start"),
         F.col("words").alias("item_words"),
@@ -133,27 +139,25 @@ def _item_windows(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     )
 
 
-def _is_telling(rules: LeakRules) -> Column:
-    """Whether an item's window has enough real words. A template needs a slot too."""
-    real_words = F.size(F.array_remove("slots", True))
-    literal_words = F.when(F.col("verbatim"), F.col("length")).when(F.array_contains("slots", True), real_words)
-    return literal_words >= rules.min_literal_words
-
-
-def _with_anchors(windows: DataFrame) -> DataFrame:
+def _with_anchors(windows: DataFrame, rules: LeakRules) -> DataFrame:
     """Add `anchor`, such that every leak of an item matches at least one of its anchors.
 
-    An item's windows are ranked from the commonest to the rarest. The anchors begin with the first one that,
-    together with all before it, could make a leak.
+    An item's windows are ranked from the commonest to the rarest, templates with few real words first. The anchors
+    begin with the first one that, with all before it, covers enough words and enough literal ones for a leak.
     """
     uses = windows.groupBy("hash").agg(F.count("*").alias("uses"))
-    rank = F.struct((-F.col("uses")).alias("rarity"), "item_start")
+    literal_words = F.when(F.col("verbatim"), F.col("length")).otherwise(F.size(F.array_remove("slots", True)))
+    telling = F.least(literal_words, F.lit(rules.min_literal_words))
+    rank = F.struct(telling.alias("telling"), (-F.col("uses")).alias("rarity"), "item_start")
     ranked = windows.join(uses, "hash").withColumn("rank", rank)
     words = ranked.select("*", F.posexplode("slots").alias("step", "slot"))
     places = words.groupBy("item", "needed_words", F.col("item_start") + F.col("step")).agg(
         F.min("rank").alias("covered_at"),
+        F.min(F.when(F.col("verbatim") | ~F.col("slot"), F.col("rank"))).alias("literal_at"),
+    )
+    enough = F.greatest(
+        _nth_smallest("covered_at", F.col("needed_words")), _nth_smallest("literal_at", F.lit(rules.min_literal_words))
     )
-    enough = _nth_smallest("covered_at", F.col("needed_words"))
     bounds = places.groupBy("item", "needed_words").agg(enough.alias("first_anchor")).drop("needed_words")
     marked = ranked.join(bounds, "item").withColumn("anchor", F.col("rank") >= F.col("first_anchor"))
     return materialize(marked.drop("rank", "first_anchor"))
@@ -164,8 +168,8 @@ def _nth_smallest(column: str, n: Column) -> Column:
     return F.get(F.sort_array(F.collect_list(column)), F.greatest(n - 1, F.lit(0)))
 
 
-def _alignments(hits: DataFrame) -> DataFrame:
-    """Per text, item and `offset` between them: the item's `covered` places, after the check of the slots."""
+def _alignments(hits: DataFrame, rules: LeakRules) -> DataFrame:
+    """Per text, item and `offset` between them: the item's `covered` places, with slots and real words checked."""
     aligned = hits.select(
         "fingerprint",
         "item",
@@ -179,10 +183,12 @@ def _alignments(hits: DataFrame) -> DataFrame:
     alignments = aligned.groupBy("fingerprint", "item", "needed_words", "offset").agg(
         F.collect_set(place).alias("as_template"),
         F.collect_set(F.when(F.col("verbatim"), place)).alias("word_for_word"),
+        F.collect_set(F.when(~F.col("pair.slots"), place)).alias("real_words"),
         F.collect_set(F.when(F.col("pair.slots"), F.col("pair"))).alias("fillings"),
     )
     consistent = F.size("fillings") == F.size(F.array_distinct("fillings.item_words"))
     changed = F.exists("fillings", lambda filling: filling["item_words"] != filling["words"])
-    covered = F.when(consistent, F.col("as_template")).otherwise(F.col("word_for_word"))
-    checked = alignments.withColumns({"covered": covered, "reparameterised": consistent & changed})
+    holds = consistent & (F.size("real_words") >= rules.min_literal_words)
+    covered = F.when(holds, F.col("as_template")).otherwise(F.col("word_for_word"))
+    checked = alignments.withColumns({"covered": covered, "reparameterised": holds & changed})
     return checked.where(F.size("covered") > 0)

@@ -105,6 +105,30 @@ def test_items_of_one_template_keep_their_own_repeats(spark):
     assert_same_rows(find_leaks(corpus(spark, texts), items)["doc_id", "leaks.item_id"], [(0, [1]), (1, [2]), (2, [])])
 
 
+def test_questions_dense_in_slots_are_found_with_other_values(spark):
+    money = "{} has {} {unit}, {} has {} {unit} and {} has {} {unit}. How many {unit} do they have?"
+    series = "what is the sum of {}"
+    refrain = "Al has 1 cent, Bo has 2 cent, Cy has 3 cent, Di has 4 cent, Ed has 5 cent"
+    items = [
+        (1, money.format("Tom", 3, "Ann", 5, "Bob", 7, unit="dollars")),
+        (2, series.format(list(range(20)))),
+        (3, refrain),
+    ]
+    in_euros = money.format("Amara", 12, "Li", "nine", "Bela", 4.5, unit="euros")
+    cases = {
+        money.format("Tom", 4, "Ann", 6, "Bob", 8, unit="dollars"): [(1, 0, 19, 19, True)],
+        f"{prose(2, 10)} {in_euros} {prose(3, 10)}": [(1, 10, 29, 19, True)],
+        in_euros.replace("euros", "pesos", 1): [],
+        series.format(list(range(50, 70))): [(2, 0, 25, 25, True)],
+        f"a table of {list(range(50, 90))}": [],
+        refrain: [(3, 0, 20, 20, False)],
+    }
+    docs, questions = corpus(spark, list(cases)), benchmark(spark, items)
+    found = sorted(find_leaks(docs, questions).collect())
+    assert [[tuple(leak) for leak in row.leaks] for row in found] == list(cases.values())
+    assert sorted(row.doc_id for row in drop_contaminated(docs, questions).collect()) == [2, 4]
+
+
 def test_leaks_of_all_documents(spark, medium_folder, documents):
     def bare(text):
         return " ".join(["", *re.findall(r"[^\W_]+", text.upper()), ""])
