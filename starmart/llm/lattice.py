@@ -1,6 +1,7 @@
 """All ways to cut words into the pieces of a vocabulary, and sums over them."""
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -8,10 +9,6 @@ import pyarrow as pa
 
 from starmart.llm.batches import SPACE, as_bytes, places_in_runs
 
-# A longer word is scored as several runs of this many bytes. With `_BYTE_SCALE` per byte on every piece, the sums
-# over a run then stay within the range of a double.
-RUN_BYTES = 47
-_BYTE_SCALE = 256.0
 _WORDS_PER_LATTICE = 1 << 14
 
 
@@ -36,77 +33,79 @@ class PieceTrie:
         return self._edges.get_indexer(nodes * 256 + labels) + 1
 
     def scaled(self, probabilities: np.ndarray) -> np.ndarray:
-        """Piece probabilities, one column per model, as the weights that a `Lattice` takes."""
-        return probabilities * _BYTE_SCALE ** np.minimum(self.lengths, RUN_BYTES + 1)[:, None]
+        """Piece probabilities, one column per model, on the log scale, where no length of word can underflow."""
+        return np.log(probabilities)
 
 
 class Lattice:
     """Every occurrence of a piece in some words, each of which is read with a space in front.
 
-    Runs are sorted by length, longest first, so that those that reach a position are always the first few.
-    `_arcs[end]` lists the pieces that end before byte `end`, as (start, runs, pieces).
+    A node is a prefix of a word, and an arc is a piece that leads from one prefix to a longer one. Nodes are numbered
+    by length and arcs by their target, so that one step handles the same position of all words. The nodes of length
+    `n` begin at `_levels[n]`, and the arcs into a node at `_first_arcs[node]`.
     """
 
     def __init__(self, trie: PieceTrie, words: pa.Array):
         data, bounds = as_bytes(words)
-        n_runs = -(-np.diff(bounds) // RUN_BYTES)
-        owners = np.repeat(np.arange(len(words)), n_runs)
-        begins = bounds[owners] + RUN_BYTES * places_in_runs(n_runs)
-        sizes = np.minimum(bounds[owners + 1] - begins, RUN_BYTES) + 1
-        order = np.argsort(-sizes, kind="stable")
-        self._n_words, self._owners, self._sizes = len(words), owners[order], sizes[order]
-        self._reaching = [np.count_nonzero(sizes >= end) for end in range(sizes.max(initial=0) + 2)]
-
-        self._arcs, begins, partial = [[]], begins[order], []
-        for position, n in enumerate(self._reaching[1:-1]):
-            labels = data[begins[:n] + position - 1] if position else np.full(n, SPACE)
-            partial.append((position, np.arange(n), np.zeros(n, np.int64)))
-            partial = list(self._extend(trie, partial, labels))
-            ended = ((start, runs, trie.piece_at[nodes]) for start, runs, nodes in partial)
-            self._arcs.append([(start, runs[pieces >= 0], pieces[pieces >= 0]) for start, runs, pieces in ended])
+        lengths = np.diff(bounds)
+        sizes = lengths + (lengths > 0)
+        reaching = np.bincount(sizes, minlength=1)[::-1].cumsum()[::-1]
+        self._levels = np.append(0, reaching.cumsum())
+        # Longer words rank first, so that those that reach a position are always the first few.
+        ranks = np.argsort(np.argsort(-sizes, kind="stable"))
+        self._whole_words = self._levels[sizes] + ranks
+
+        text = np.insert(data[bounds[0] : bounds[-1]], bounds[:-1][lengths > 0] - bounds[0], SPACE)
+        places, owners = places_in_runs(sizes), np.repeat(ranks, sizes)
+        before, after = self._levels[places] + owners, self._levels[places + 1] + owners
+        found = list(self._occurrences(trie, text, np.append(places > 0, False)))
+        n_arcs = np.zeros(self._levels[-1], np.int64)
+        for _, lasts, _ in found:
+            n_arcs[after[lasts]] += 1
+        self._first_arcs = np.append(0, n_arcs.cumsum())
+        self._sources, self._pieces = np.empty((2, self._first_arcs[-1]), np.int64)
+        free = self._first_arcs[after]
+        for length, lasts, pieces in found:
+            arcs = free[lasts]
+            self._sources[arcs], self._pieces[arcs], free[lasts] = before[lasts - length + 1], pieces, arcs + 1
 
     def log_likelihoods(self, weights: np.ndarray) -> np.ndarray:
         """For each word and model: the log of the summed probabilities of all the word's segmentations."""
-        _, totals = self._forward(weights)
-        logs = np.log(totals) - np.log(_BYTE_SCALE) * self._sizes[:, None]
-        return np.column_stack([np.bincount(self._owners, column, self._n_words) for column in logs.T])
+        return self._forward(weights)[self._whole_words]
 
     def expected_counts(self, weights: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
         """How often each piece is used under one model, averaged over the segmentations (forward-backward)."""
-        forward, totals = self._forward(weights[:, None])
-        backward = [np.zeros(n) for n in self._reaching]
-        shares = word_counts[self._owners] / totals[:, 0]
-        counts = np.zeros(len(weights))
-        for end in reversed(range(len(self._arcs))):
-            finished = slice(self._reaching[end + 1], self._reaching[end])
-            backward[end][finished] = shares[finished]
-            for start, runs, pieces in self._arcs[end]:
-                onward = weights[pieces] * backward[end][runs]
-                backward[start][runs] += onward
-                np.add.at(counts, pieces, forward[start][runs, 0] * onward)
-        return counts
-
-    def _forward(self, weights: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-        """The summed weight of all segmentations of every prefix, and of every whole run."""
-        forward = [np.ones((len(self._sizes), weights.shape[1]))]
-        totals = forward[0].copy()
-        for arcs, n in zip(self._arcs[1:], self._reaching[1:]):
-            sums = np.zeros((n, weights.shape[1]))
-            for start, runs, pieces in arcs:
-                paths = forward[start].take(runs, axis=0) * weights.take(pieces, axis=0)
-                sums[runs] = sums.take(runs, axis=0) + paths
-            forward.append(sums)
-            totals[:n] = sums
-        return forward, totals
+        forward = self._forward(weights)
+        targets = np.repeat(np.arange(len(forward)), np.diff(self._first_arcs))
+        uses = np.exp(forward[self._sources] + weights[self._pieces] - forward[targets])
+        visits = np.zeros(len(forward))
+        visits[self._whole_words] = word_counts
+        for end, first in pairwise(self._first_arcs[self._levels[:0:-1]]):
+            uses[first:end] *= visits[targets[first:end]]
+            np.add.at(visits, self._sources[first:end], uses[first:end])
+        return np.bincount(self._pieces, uses, len(weights))
+
+    def _forward(self, weights: np.ndarray) -> np.ndarray:
+        """For every node, the log of the summed probabilities of all its segmentations."""
+        weights = np.ascontiguousarray(weights)
+        forward = np.zeros((self._levels[-1], *weights.shape[1:]))
+        for first, end in pairwise(self._levels[1:]):
+            arcs = slice(self._first_arcs[first], self._first_arcs[end])
+            paths = forward.take(self._sources[arcs], axis=0) + weights.take(self._pieces[arcs], axis=0)
+            forward[first:end] = np.logaddexp.reduceat(paths, self._first_arcs[first:end] - arcs.start)
+        return forward
 
     @staticmethod
-    def _extend(trie: PieceTrie, partial: list[tuple], labels: np.ndarray) -> Iterator[tuple]:
-        """Advance partial matches (start, runs, trie nodes) by the next byte of each run, and drop the dead ends."""
-        for start, runs, nodes in partial:
-            runs = runs[: np.searchsorted(runs, len(labels))]
-            nodes = trie.descend(nodes[: len(runs)], labels[runs])
-            if len(alive := np.flatnonzero(nodes)):
-                yield start, runs[alive], nodes[alive]
+    def _occurrences(trie: PieceTrie, text: np.ndarray, continues: np.ndarray) -> Iterator[tuple]:
+        """The pieces in `text` as (length, places of their last bytes, pieces). They grow while a word `continues`."""
+        length, lasts, nodes = 1, np.arange(len(text)), np.zeros(len(text), np.int64)
+        while len(lasts):
+            nodes = trie.descend(nodes, text[lasts])
+            pieces = trie.piece_at[nodes]
+            ended = np.flatnonzero(pieces >= 0)
+            yield length, lasts[ended], pieces[ended]
+            alive = np.flatnonzero((nodes > 0) & continues[lasts + 1])
+            length, lasts, nodes = length + 1, lasts[alive] + 1, nodes[alive]
 
 
 def score_words(trie: PieceTrie, weights: np.ndarray, words: pa.Array) -> np.ndarray:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm import language_id, queries
 from starmart.llm.language_id import fit_language_model, identify_languages
-from starmart.llm.lattice import RUN_BYTES, Lattice, PieceTrie, score_words
+from starmart.llm.lattice import Lattice, PieceTrie, score_words
 from starmart.llm.vocabularies import vocabulary_path
 from tests.llm.made_up import corpus
 from tests.support import assert_same_rows, final_plan, rows
@@ -46,10 +46,24 @@ def test_expected_counts_average_over_all_segmentations(probabilities):
     assert Lattice(TRIE, pa.array(WORDS)).expected_counts(weights, frequencies) == pytest.approx(expected)
 
 
+def test_long_words_are_segmented_whole(probabilities):
+    words = [b"c" * before + b"ababa" + "漢字".encode() * 9 for before in range(40, 50)]
+    scores, uses = [], np.zeros(len(TRIE.pieces))
+    for word in words:
+        cuts = segmentations(b" " + word)
+        logs = np.array([np.log(probabilities[cut]).sum(axis=0) for cut in cuts])
+        scores.append(np.logaddexp.reduce(logs))
+        for cut, share in zip(cuts, np.exp(logs - scores[-1])[:, 0]):
+            np.add.at(uses, cut, share)
+    weights = TRIE.scaled(probabilities)
+    assert score_words(TRIE, weights, pa.array(words)) == pytest.approx(np.array(scores))
+    assert Lattice(TRIE, pa.array(words)).expected_counts(weights[:, 0], np.ones(len(words))) == pytest.approx(uses)
+
+
 def test_every_byte_of_a_very_long_unlikely_word_counts():
     weights = TRIE.scaled(np.full((len(TRIE.pieces), 1), 1e-8))
-    score = score_words(TRIE, weights, pa.array([b"z" * RUN_BYTES * 1000]))
-    assert score.item() == pytest.approx((RUN_BYTES + 1) * 1000 * math.log(1e-8))
+    score = score_words(TRIE, weights, pa.array([b"z" * 47_000]))
+    assert score.item() == pytest.approx((1 + 47_000) * math.log(1e-8))
 
 
 def test_held_out_accuracy_without_their_labels(spark, documents, tmp_path):
