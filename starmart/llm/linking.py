@@ -4,7 +4,11 @@
    settles a family of any size around one original, at one comparison per member.
 2. A bucket whose texts are not all in one class by then stays open. Among the texts of open buckets, prefix and
    position filters (Xiao et al., "Efficient similarity joins for near duplicate detection", 2008) rule out
-   nearly all pairs exactly. The remaining pairs are verified only if they would join two classes.
+   nearly all pairs exactly.
+3. One link is enough to join a class, so under each token a text is first verified against a single member of the
+   largest class, the one with the most in common with others.
+4. The remaining pairs are verified only if they would still join two classes, and if bitmaps of their tokens allow
+   it (Sandes et al., "Bitmap filter: speeding up exact set similarity joins with bitwise operations", 2020).
 
 So the classes are those that verifying all pairs of every bucket would give. A hot bucket or token is only ever
 summed up, or joined in a way that lets adaptive execution split it; the text of a hot pivot is salted.
@@ -14,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.lookups import possible_matches, spread_lookup
-from starmart.llm.similarity import Similarity
+from starmart.llm.similarity import PARITY_WORDS, Similarity
 from starmart.operators.aggregates import per_key
 from starmart.operators.graph import connected_components
 from starmart.scratch import materialize
@@ -43,17 +47,20 @@ def link_classes(members: DataFrame, texts: DataFrame, similarity: Similarity) -
     texts = materialize(texts.join(_open_nodes(members, tried), "node", "semi"))
     entries = _prefix_entries(texts, similarity)
 
-    classes, pivots = links.toDF("node", "component"), FIRST_PIVOTS
+    pivots = FIRST_PIVOTS
+    entries = _contested(entries, links.toDF("node", "component"), pivots)
+    classes = connected_components(links.union(_links(_verify(_representative_pairs(entries), texts, similarity))))
     while True:
         entries = _contested(entries, classes, pivots)
         goes_on = ~F.col("is_pivot") & (F.col("outsiders") > pivots)
         has_pivots, is_unfinished = entries.agg(F.bool_or("is_pivot"), F.bool_or(goes_on)).first()
         if has_pivots:
-            links = links.union(_links(_verify(_pivot_pairs(entries), texts, similarity)))
-        classes = connected_components(links)
+            links = _links(_verify(_pivot_pairs(entries, texts, similarity), texts, similarity))
+            if not links.isEmpty():
+                classes = connected_components(links.union(classes))
         if not is_unfinished:
             return classes
-        links, entries, pivots = classes.toDF("src", "dst"), entries.where(goes_on), pivots * _PIVOT_GROWTH
+        entries, pivots = entries.where(goes_on), pivots * _PIVOT_GROWTH
 
 
 def _verify(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -121,15 +128,29 @@ def _contested(entries: DataFrame, classes: DataFrame, pivots: int) -> DataFrame
     draw = F.pmod(F.xxhash64("node", F.lit(pivots)), F.lit(1 << 40)) / (1 << 40)
     is_pivot = (F.col("component") != F.col("largest_class")) & (draw * F.col("outsiders") < pivots)
     contested = labelled.join(tokens.where("outsiders > 0"), "token")
-    return materialize(contested.withColumn("is_pivot", is_pivot).drop("largest_class"))
+    return materialize(contested.withColumn("is_pivot", is_pivot))
 
 
-def _pivot_pairs(entries: DataFrame) -> DataFrame:
-    """Each pivot with the texts of other classes that share a token with it and are within reach."""
+def _representative_pairs(entries: DataFrame) -> DataFrame:
+    """Each token's outsiders with one member of its largest class, the one that reaches farthest for its size."""
+    inside = F.col("component") == F.col("largest_class")
+    rank = F.struct(F.col("reach") / F.col("size"), "node", "size", "reach")
+    representatives = per_key(entries.where(inside), "token", F.max(rank).alias("best"))
+    pairs = entries.where(~inside).join(representatives, "token").where("size <= best.reach AND best.size <= reach")
+    return materialize(pairs.select("node", F.col("best.node").alias("pivot")).distinct())
+
+
+def _pivot_pairs(entries: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each pivot with the texts of other classes that share a token, are within reach and differ in few bits."""
+    parities = texts.join(entries, "node", "semi").select("node", similarity.parities("text").alias("parities"))
+    entries = materialize(entries.join(parities, "node"))
+    differing = F.expr(" + ".join(f"bit_count(own.parities[{n}] ^ other.parities[{n}])" for n in range(PARITY_WORDS)))
+    allowed = F.expr("own.size + other.size") * (1 - similarity.threshold) / (1 + similarity.threshold)
     possible = F.expr(
         """own.token = other.token AND own.component != other.component
         AND own.size <= other.reach AND other.size <= own.reach
         AND (NOT other.is_pivot OR own.node < other.node)"""
     )
-    pairs = entries.where("is_pivot").alias("own").join(entries.alias("other"), possible)
-    return pairs.select(F.col("other.node").alias("node"), F.col("own.node").alias("pivot")).distinct()
+    close = differing <= allowed + _ROUNDING_SLACK
+    pairs = entries.where("is_pivot").alias("own").join(entries.alias("other"), possible & close)
+    return materialize(pairs.select(F.col("other.node").alias("node"), F.col("own.node").alias("pivot")).distinct())

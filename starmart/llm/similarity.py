@@ -10,6 +10,7 @@ from starmart.llm.bag_minhash import band_keys, signatures
 from starmart.llm.batches import bounds_of, map_texts
 from starmart.llm.shingles import shingle_bags, weighted_jaccard
 
+PARITY_WORDS = 16
 _LONGS = pa.list_(pa.int64())
 
 
@@ -44,6 +45,21 @@ class Similarity:
         """The text's bag, as one distinct token per occurrence of a shingle."""
         return map_texts(lambda texts: _as_lists(shingle_bags(texts, self.shingle_words).as_sets()), _LONGS, text)
 
+    def parities(self, text: str) -> Column:
+        """`PARITY_WORDS` numbers in which each of the text's `tokens` has flipped one bit.
+
+        Common tokens cancel out, so two texts differ in at least as many tokens as bits.
+        """
+
+        def fold(tokens: np.ndarray) -> np.ndarray:
+            flips = np.bincount(tokens % (64 * PARITY_WORDS), minlength=64 * PARITY_WORDS)
+            return np.packbits(flips % 2).view(np.int64)
+
+        def compute(texts: pa.Array) -> pa.Array:
+            return _as_lists([fold(tokens) for tokens in shingle_bags(texts, self.shingle_words).as_sets()])
+
+        return map_texts(compute, _LONGS, text)
+
     def between(self, text: str, other: str) -> Column:
         """The exact similarity of two texts."""
 

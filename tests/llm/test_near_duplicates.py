@@ -86,6 +86,26 @@ def test_families_chains_and_shared_passages(spark, monkeypatch):
     assert_same_rows(find_near_duplicates(corpus(spark, texts)), classes_by_brute_force(dict(enumerate(texts))))
 
 
+@pytest.fixture
+def verified(monkeypatch):
+    """How many pairs of texts each pass compares."""
+    counts, verify = [], linking._verify
+
+    def counting(*arguments):
+        tried = verify(*arguments)
+        counts.append(tried.count())
+        return tried
+
+    monkeypatch.setattr(linking, "_verify", counting)
+    return counts
+
+
+def test_a_family_without_its_original_is_not_compared_pair_by_pair(spark, verified):
+    texts = [edited(prose(1, 150), seed, 1 + seed % 4) for seed in range(600)]
+    assert_same_rows(find_near_duplicates(corpus(spark, texts)), classes_by_brute_force(dict(enumerate(texts))))
+    assert sum(verified) < 5 * len(texts)
+
+
 def test_odd_rows(odd_docs):
     alone = [(doc_id, doc_id, 1, True) for doc_id in (4, 5, 7, 7, None, -10, 11)]
     wordless = [(1, 1, 3, True), (2, 1, 3, False), (3, 1, 3, False)]
