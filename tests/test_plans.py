@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.operators import audits
 from starmart.operators.skew import salted_join
 from starmart.plans.warehouse import facts, layout, maintenance
 from starmart.registry import named_queries
@@ -97,6 +98,22 @@ def test_filters_on_the_wide_view_reach_the_stored_fact(spark, small_folder, tmp
     assert re.search(r"PartitionFilters: \[[^]]*dynamicpruningexpression\(bucket", by_year)
 
 
+def test_the_key_audit_takes_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(audits, "GROUPS_PER_TASK", 100, raising=False)
+    context, tasks = spark.sparkContext, []
+    tracker = context.statusTracker()
+    for n_rows in (100, 2000):
+        table = spark.range(0, n_rows, numPartitions=2).selectExpr("nullif(id DIV 2, 0) AS id", "id % 7 AS value")
+        context.setLocalProperty("spark.jobGroup.id", group := f"audit of {n_rows} rows")
+        found = rows(audits.audit_primary_keys({"pairs": table}))
+        context.setLocalProperty("spark.jobGroup.id", None)
+        assert found == [("pairs", n_rows, 2, n_rows // 2 - 1, n_rows // 2 - 1, 7)]
+        stages = (stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds)
+        tasks.append(max(info.numCompletedTasks for info in map(tracker.getStageInfo, stages) if info))
+    assert tasks[0] < 2 * 2000 / 100 <= tasks[1]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
+
+
 def test_an_employee_with_a_third_of_all_rows_is_split_over_tasks(spark):
     people = ["string(employee_id) AS last_name", "'KIM' AS first_name", "CAST(NULL AS date) AS agency_start_date"]
     employees = materialize(spark.range(150_000).toDF("employee_id").selectExpr("*", *people))
