@@ -11,6 +11,16 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_ROWS = 100_000
+
+
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether a stored table has few enough rows to be broadcast again and again.
+
+    Spark judges a few columns by their share of the compressed files, by which millions of keys pass for small.
+    """
+    return stored.count() <= BROADCAST_ROWS
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join on which null matches null. The keys appear once."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.aggregates import distinct_members, union_all
-from starmart.operators.joins import join_null_safe
+from starmart.operators.joins import fits_broadcast, join_null_safe
 from starmart.operators.numbering import build_composite_dimension, largest_id, unseen_members
 from starmart.plans.intake.records import usable_records
 from starmart.schema import DIMENSIONS, EMPLOYEE, SINGLE_KEY_DIMENSIONS, Dimension
@@ -53,14 +53,18 @@ def extend_dimensions(
 
 
 def extend_for_batch(release: Release, records: DataFrame) -> Members:
-    """`extend_dimensions` for a small stored batch. Returns members enough to look up all its keys.
+    """`extend_dimensions` for a stored batch. Returns members enough to look up all its keys.
 
-    The employees are first narrowed to those of the batch, so that they are only scanned and not shuffled.
+    The employees are first narrowed to those of a small batch, so that they are only scanned and not shuffled.
+    A large batch meets them in a shuffle, so that neither side is broadcast.
     """
+    is_small = fits_broadcast(records)
 
     def relevant(dimension: Dimension) -> DataFrame:
         stored = release.table(dimension.table)
-        return join_null_safe(stored, records, dimension.keys, "semi") if dimension == EMPLOYEE else stored
+        if dimension != EMPLOYEE:
+            return stored
+        return join_null_safe(stored, records, dimension.keys, "semi") if is_small else stored.hint("merge")
 
     map_together(release.spark, lambda dimension: _extend(release, dimension, records, relevant(dimension)), DIMENSIONS)
     return {dimension: relevant(dimension) for dimension in DIMENSIONS}

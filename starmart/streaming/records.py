@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.digests import digest
+from starmart.operators.joins import fits_broadcast
 from starmart.plans.intake.records import clean_payroll
 from starmart.schema import CLEANED_COLUMNS, RECORD_COLUMNS
 from starmart.scratch import materialize
@@ -27,9 +28,10 @@ def on_new_records(apply: Apply) -> Apply:
     def sift(release: Release, raw: DataFrame) -> None:
         release.create(SEEN_TABLE, "high bigint, low bigint")
         arrived = materialize(clean_payroll(raw).select("*", *digest(F.to_json(F.struct(*RECORD_COLUMNS)))))
-        # Narrowing them to the batch first means that the digests are only scanned, unless the batch is large too.
-        copies = release.table(SEEN_TABLE).join(arrived, _DIGEST, "semi")
-        new = arrived.join(copies, _DIGEST, "anti")
+        seen = release.table(SEEN_TABLE)
+        # Narrowed to a small batch first, the digests are only scanned. A large batch meets them in a shuffle.
+        seen = seen.join(arrived, _DIGEST, "semi") if fits_broadcast(arrived) else seen.hint("merge")
+        new = arrived.join(seen, _DIGEST, "anti")
         run_together(
             release.spark,
             lambda: release.append(SEEN_TABLE, new.select(*_DIGEST)),

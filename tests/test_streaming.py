@@ -1,6 +1,7 @@
 """Streams across restarts and crashes, on made-up deliveries."""
 
 import os
+import re
 from datetime import date, datetime
 
 import pytest
@@ -21,7 +22,7 @@ from starmart.streaming.records import SEEN_TABLE
 from starmart.streaming.replay import replay_table
 from starmart.streaming.runtime import read_landing
 from tests.made_up import SCHEMAS, change_row, csv_line, fact_row, feed_row, frame, raw_row, write_file
-from tests.support import assert_matches_sql, assert_same_rows, rows
+from tests.support import assert_matches_sql, assert_same_rows, rows, watching_writes
 
 
 @pytest.fixture
@@ -66,6 +67,19 @@ def test_a_backlog_runs_in_several_batches_without_state(spark, landing, target)
     assert [progress.stateOperators for progress in query.recentProgress] == [[]] * 4
 
 
+def test_large_batches_broadcast_neither_digests_nor_employees(spark, landing, deliver, target):
+    template, plans = frame(spark, FEED_SCHEMA, [feed_row(agency_start_date=None)]), []
+    for first in (0, 105_000):
+        names = spark.range(first, first + 110_000).selectExpr("string(id) AS last_name")
+        names.crossJoin(template.drop("last_name")).write.parquet(f"{landing}/{first}")
+        with watching_writes(plans.append):
+            deliver(loading.load_warehouse)
+    joins = re.findall(r"(\w+Join) \[.*(?:high|last_name)#", "\n".join(plans))
+    assert set(joins) == {"SortMergeJoin"}
+    distinct = (f"count(DISTINCT {column})" for column in ("payroll_id", "employee_id", "last_name"))
+    assert rows(flatten(Star.open(spark, target)).selectExpr("count(*)", *distinct)) == [(215_000,) * 4]
+
+
 @pytest.mark.parametrize("published", [False, True])
 def test_a_crash_around_publishing_loses_and_doubles_nothing(spark, deliver, target, monkeypatch, published):
     deliver(loading.load_warehouse, feed_row(agency_name="PARKS"))
