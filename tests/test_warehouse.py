@@ -18,7 +18,7 @@ from starmart.sources.tables import read_export
 from starmart.star import Star
 from starmart.statements import statement
 from tests.made_up import change_row, fact_row, feed_row, frame, raw_row
-from tests.support import assert_matches_sql, assert_same_rows, final_plan, rows
+from tests.support import assert_matches_sql, assert_same_rows, final_plan, rows, watching_writes
 
 
 def stored_records(spark, target):
@@ -50,6 +50,23 @@ def test_a_stopped_load_is_finished_from_its_stored_dimensions(spark, odd_folder
     assert_same_rows(stored_records(spark, tmp_path), clean_payroll(raw))
 
 
+@pytest.mark.parametrize("is_new_process", [False, True])
+def test_a_resumed_load_writes_nothing_but_the_fact(spark, tmp_path, monkeypatch, is_new_process):
+    raw = frame(spark, RAW_SCHEMA, [raw_row(ot_hours="1"), raw_row(last_name="ELM"), raw_row(last_name="ELM")])
+    crash_while_writing_fact(monkeypatch, raw, tmp_path)
+    if is_new_process:
+        monkeypatch.setattr("starmart.sources.releases._own_writes", {})
+    plans = []
+    with watching_writes(plans.append):
+        release = load.build_warehouse(raw, tmp_path)
+    assert len(plans) == 1 and "HashAggregate" not in plans[0]
+    assert_same_rows(stored_records(spark, tmp_path), clean_payroll(raw))
+
+    assert set(Release.latest(spark, tmp_path).tables) == set(load.LOADED_TABLES)
+    left_over = [Path(folder).parents[1].name for folder in release.unused_paths()]
+    assert left_over == ([FACT_TABLE, load.RECORDS_TABLE] if is_new_process else [FACT_TABLE])
+
+
 def test_a_stopped_load_harms_neither_the_old_warehouse_nor_the_next_export(spark, tmp_path, monkeypatch):
     old, stopped, new = (frame(spark, RAW_SCHEMA, [raw_row(agency_name=name, ot_hours="1")]) for name in "ABC")
     load.build_warehouse(old, tmp_path)
