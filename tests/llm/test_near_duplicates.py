@@ -106,6 +106,16 @@ def test_a_family_without_its_original_is_not_compared_pair_by_pair(spark, verif
     assert sum(verified) < 5 * len(texts)
 
 
+def test_dropping_copies_links_outliers_without_trying_a_whole_class(spark, verified):
+    words = prose(1, 150).split()
+    family = [" ".join([*words, f"note{number}"]) for number in range(200)]
+    outliers = [" ".join([*words[:-10], prose(seed, 30)]) for seed in range(10, 40)]
+    texts = [*family, *(" ".join([*words[:-10], f"end{number}"]) for number in range(100)), *outliers]
+    kept = [(doc_id,) for doc_id, _, _, keep in classes_by_brute_force(dict(enumerate(texts))) if keep]
+    assert_same_rows(drop_near_duplicates(corpus(spark, texts)).select("doc_id"), kept)
+    assert sum(verified) < 2 * len(texts)
+
+
 def test_odd_rows(odd_docs):
     alone = [(doc_id, doc_id, 1, True) for doc_id in (4, 5, 7, 7, None, -10, 11)]
     wordless = [(1, 1, 3, True), (2, 1, 3, False), (3, 1, 3, False)]
